@@ -45,3 +45,11 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: hot groups are split, and no join is broadcast unasked."""
     with settings(spark, {MIN_SLICE_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of tables in turn. The awkward ones also take the paths of large tables."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
@@ -33,7 +35,10 @@ def add_file(folder: Path | str, table: str, records: Sequence[Record]) -> None:
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     rows = pa.Table.from_pylist(list(records), to_arrow_schema(TABLES[table]))
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(rows, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
@@ -50,6 +55,19 @@ def read_records(folder: str, table: str) -> list[dict[str, Any]]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def once(folder: str) -> list[dict[str, Any]]:
+    """The sittings without their repeats."""
+    return list({sitting["sitting_id"]: sitting for sitting in read_records(folder, "sittings")}.values())
+
+
+def grouped(records: Iterable[Record], *columns: str) -> dict[Any, list[Record]]:
+    """The records by their value in one column, or by the tuple of their values in several."""
+    groups = defaultdict(list)
+    for record in records:
+        groups[itemgetter(*columns)(record)].append(record)
+    return dict(groups)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
