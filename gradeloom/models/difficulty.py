@@ -1,47 +1,111 @@
-"""How easy each practice paper is, allowing for the ability of those who took it."""
+"""How easy each practice paper is, allowing for the ability of those who took it.
+
+A score is modelled as the student's ability plus the paper's ease, and the two are estimated in
+turn. Both steps are linear. For an ordinary number of papers, one pass over the students therefore
+gives a small matrix that stands for all iterations; beyond that, each iteration is a Spark job.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gradeloom.operators.joins import attach
 from gradeloom.operators.practice import STUDENT_SUBJECT, distinct_sittings, marked
+from gradeloom.operators.skew import find_hot_keys
+from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
 
+MAX_MATRIX_PAPERS = 512
+
 _PAPER = ["subject", "paper_code"]
 
 
 def paper_ease(sittings: DataFrame, iterations: int = 10) -> DataFrame:
-    """Per subject and paper: ``n_sittings``, ``mean_score`` and ``ease``, which is positive if easier.
-
-    A score is modelled as the student's ability plus the paper's ease, and the two are estimated in
-    turn, starting from an ease of 0.
-    """
-    n, points = F.col("n"), F.col("points")
+    """Per subject and paper: ``n_sittings``, ``mean_score`` and ``ease``, which is positive if easier."""
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
     used = marked(sittings).filter(F.col("paper_code").isNotNull())
-    attempts = (
-        distinct_sittings(used, *STUDENT_SUBJECT, "paper_code", "score")
-        .groupBy(*STUDENT_SUBJECT, "paper_code")
+    papers = used.select(*_PAPER).distinct().take(MAX_MATRIX_PAPERS + 1)
+    if len(papers) > MAX_MATRIX_PAPERS:
+        return _iterate_in_spark(used, iterations)
+    return _iterate_on_matrix(used, papers, iterations)
+
+
+def _attempts(sittings: DataFrame, paper: str) -> DataFrame:
+    """One row per student and paper, however often they took it."""
+    return (
+        distinct_sittings(sittings, *STUDENT_SUBJECT, paper, "score")
+        .groupBy(*STUDENT_SUBJECT, paper)
         .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
-        .repartition(*STUDENT_SUBJECT)
-        .sortWithinPartitions(*STUDENT_SUBJECT)
-        .persist()
     )
-    student = Window.partitionBy(*STUDENT_SUBJECT)
-    ability = F.sum(points - n * F.col("ease")).over(student) / F.sum(n).over(student)
-    try:
-        rated = attempts.withColumn("ease", F.lit(0.0))
-        for _ in range(iterations):
-            papers = materialize(
-                rated.withColumn("ability", ability)
-                .groupBy(*_PAPER)
-                .agg(
-                    F.sum(n).alias("n_sittings"),
-                    (F.sum(points) / F.sum(n)).alias("mean_score"),
-                    (F.sum(points - n * F.col("ability")) / F.sum(n)).alias("ease"),
-                )
+
+
+def _iterate_on_matrix(sittings: DataFrame, papers: Sequence[Row], iterations: int) -> DataFrame:
+    spark, paper = sittings.sparkSession, "subject string, paper_code string"
+    numbers = local_frame(spark, [(*key, number) for number, key in enumerate(papers)], f"{paper}, paper_no int")
+    sums = _paper_sums(_attempts(sittings.join(F.broadcast(numbers), _PAPER), "paper_no"), len(papers))
+    (n, points, expected_points), shared_takers = sums[:3], sums[3:]
+    ease = np.zeros(len(papers))
+    for _ in range(iterations):
+        ease = (points - expected_points + shared_takers @ ease) / n
+    rows = [(*key, int(count), *figures) for key, count, *figures in zip(papers, n, points / n, ease)]
+    return local_frame(spark, rows, f"{paper}, n_sittings bigint, mean_score double, ease double")
+
+
+def _paper_sums(attempts: DataFrame, n_papers: int) -> np.ndarray:
+    """A matrix with one column per paper.
+
+    Its first rows are the paper's sittings, its points, and the points that its takers' own means
+    predict. Each further row says how much another paper's ease weighs in those takers' means.
+    """
+    shape = (n_papers + 3, n_papers)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            paper_no, *figures = (column.to_numpy() for column in batch["papers"].flatten().flatten())
+            n, points = grids = np.zeros((2, len(batch), n_papers))
+            grids[:, batch["papers"].value_parent_indices().to_numpy(), paper_no] = figures
+            share = n / n.sum(axis=1, keepdims=True)
+            sums += np.vstack([n.sum(axis=0), points.sum(axis=0), points.sum(axis=1) @ share, n.T @ share])
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
+
+    totals = (
+        attempts.groupBy(*STUDENT_SUBJECT)
+        .agg(F.collect_list(F.struct("paper_no", "n", "points")).alias("papers"))
+        .select("papers")
+        .mapInArrow(sum_partition, "cell bigint, value double")
+        .groupBy("cell")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
+    matrix = np.zeros(shape)
+    matrix.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    return matrix
+
+
+def _iterate_in_spark(sittings: DataFrame, iterations: int) -> DataFrame:
+    attempts = materialize(_attempts(sittings, "paper_code"))
+    hot_papers, hot_students = find_hot_keys(attempts, _PAPER), find_hot_keys(attempts, STUDENT_SUBJECT)
+    n, points = F.col("n"), F.col("points")
+    rated = attempts.withColumn("ease", F.lit(0.0))
+    for _ in range(iterations):
+        ability = F.sum(points - n * F.col("ease")) / F.sum(n)
+        students = rated.groupBy(*STUDENT_SUBJECT).agg(ability.alias("ability"))
+        papers = materialize(
+            attach(attempts, students, STUDENT_SUBJECT, hot=hot_students)
+            .groupBy(*_PAPER)
+            .agg(
+                F.sum(n).alias("n_sittings"),
+                (F.sum(points) / F.sum(n)).alias("mean_score"),
+                (F.sum(points - n * F.col("ability")) / F.sum(n)).alias("ease"),
             )
-            rated = attempts.join(papers.select(*_PAPER, "ease"), _PAPER)
-    finally:
-        attempts.unpersist()
+        )
+        rated = attach(attempts, papers, _PAPER, hot=hot_papers)
     return papers

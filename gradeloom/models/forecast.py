@@ -45,7 +45,9 @@ def _coefficients(gram: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(gram[:-1, :-1] / np.outer(scale, scale), gram[:-1, -1] / scale, rcond=1e-10)[0] / scale
 
 
-def forecast_final_score(students: DataFrame, sittings: DataFrame, score: str, folds: int = 5, seed: int = 0) -> DataFrame:
+def forecast_final_score(
+    students: DataFrame, sittings: DataFrame, score: str, folds: int = 5, seed: int = 0
+) -> DataFrame:
     """Forecast ``score`` for the students who have it and who practised its subject.
 
     A mean of few sittings is noisy, so the model may trust ``practice_mean`` less for those

@@ -94,13 +94,11 @@ def impute_scores(df: DataFrame, key: str, scores: Sequence[str]) -> DataFrame:
 
     def estimate(target: str) -> Column:
         others = [score for score in scores if score != target]
-        patterns = (known for size in range(len(scores)) for known in combinations(others, size))
-        return F.coalesce(
-            *(
-                F.when(all_of(F.col(score).isNotNull() == (score in known) for score in others), prediction(target, known))
-                for known in patterns
-            )
-        )
+        patterns = [known for size in range(len(scores)) for known in combinations(others, size)]
+        return F.coalesce(*(F.when(has_only(known), prediction(target, known)) for known in patterns))
+
+    def has_only(known: Sequence[str]) -> Column:
+        return all_of(F.col(score).isNotNull() == (score in known) for score in scores)
 
     n_predictors = add_up(F.col(score).isNotNull().cast("int") for score in scores)
     subjects = [

@@ -11,9 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.operators.joins import attach
+from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.files import publish
 from gradeloom.sources.folders import Folder
-from gradeloom.sources.local import local_frame
+from gradeloom.sources.local import is_small, local_frame
 from gradeloom.sources.scratch import materialize
 
 # Labels are hashed to this many coefficients, so the model's size is fixed and any label can be scored.
@@ -50,7 +52,7 @@ def train_risk_model(
     encode = ", ".join(f"{code} AS {name}" for name, code in codes.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {encode} FROM __THIS__"),
-        FeatureHasher(inputCols=list(codes), categoricalCols=list(codes), outputCol="_features", numFeatures=_N_FEATURES),
+        FeatureHasher(inputCols=[*codes], categoricalCols=[*codes], outputCol="_features", numFeatures=_N_FEATURES),
         LogisticRegression(
             featuresCol="_features",
             labelCol="_outcome",
@@ -67,10 +69,16 @@ def train_risk_model(
     publish(Folder(spark, path), model.save, overwrite)
 
 
-def score_risk(df: DataFrame, path: str) -> DataFrame:
-    """Add ``risk``, the probability of the outcome under the model saved at ``path``."""
-    scored = PipelineModel.load(path).transform(df)
-    return scored.select(*df.columns, vector_to_array(F.col("_probability"))[1].alias("risk"))
+def score_risk(df: DataFrame, attributes: Sequence[str], path: str) -> DataFrame:
+    """Add ``risk``, the probability of the outcome under the model saved at ``path``.
+
+    The model is run once per combination of ``attributes``, which must include all that it uses.
+    """
+    scored = PipelineModel.load(path).transform(df.select(*attributes).distinct())
+    risks = materialize(scored.select(*attributes, vector_to_array(F.col("_probability"))[1].alias("risk")))
+    if is_small(risks):
+        return attach(df, F.broadcast(risks), attributes)
+    return attach(df, risks, attributes, hot=find_hot_keys(df, attributes))
 
 
 def _label_code(columns: Sequence[str]) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import add_up
 from gradeloom.operators.joins import attach
 from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import collect_if_small, label_codes
+from gradeloom.sources.local import is_small, label_codes
 from gradeloom.sources.scratch import materialize
 
 _MAX_STEPS = 10_000
@@ -40,10 +40,11 @@ def value_added(df: DataFrame, by: Sequence[str], attributes: Sequence[str], sco
 
 def with_additive_fit(df: DataFrame, attributes: Sequence[str], score: str) -> DataFrame:
     """Add ``fitted``, the additive least-squares prediction of a non-null ``score`` from the labels."""
-    cells = materialize(df.groupBy(*attributes).agg(F.count("*").alias("n"), F.avg(score).cast("double").alias("mean")))
-    local = collect_if_small(cells)
-    if local is None:
+    figures = F.count("*").alias("n"), F.avg(score).cast("double").alias("mean")
+    cells = materialize(df.groupBy(*attributes).agg(*figures))
+    if not is_small(cells):
         return attach(df, _fit_in_spark(cells, attributes), attributes, hot=find_hot_keys(df, attributes))
+    local = cells.toArrow()
     fitted = local.select(attributes).append_column("fitted", pa.array(_fit_locally(local, attributes)))
     return attach(df, F.broadcast(df.sparkSession.createDataFrame(fitted)), attributes)
 

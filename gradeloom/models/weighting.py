@@ -14,7 +14,7 @@ from gradeloom.operators.aggregate import named
 from gradeloom.operators.joins import attach
 from gradeloom.operators.relative import with_cohort_figures
 from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import collect_if_small, label_codes, local_frame
+from gradeloom.sources.local import is_small, label_codes, local_frame
 from gradeloom.sources.scratch import materialize
 
 _MAX_NEWTON_STEPS = 200
@@ -27,11 +27,12 @@ def raking_weights(df: DataFrame, present: Column, attributes: Sequence[str], it
     attributes in turn, and scales each label's weights to the number of all rows with that label.
     Rows with equal labels share a weight, so the fitting runs on one cell per combination.
     """
-    cells = materialize(df.groupBy(*attributes).agg(F.count("*").alias("n_all"), F.count_if(present).alias("n_present")))
-    rows = df.filter(present)
-    local = collect_if_small(cells)
-    if local is None:
-        return attach(rows, _rake_in_spark(cells, attributes, iterations), attributes, hot=find_hot_keys(df, attributes))
+    counts = F.count("*").alias("n_all"), F.count_if(present).alias("n_present")
+    cells, rows = materialize(df.groupBy(*attributes).agg(*counts)), df.filter(present)
+    if not is_small(cells):
+        hot = find_hot_keys(df, attributes)
+        return attach(rows, _rake_in_spark(cells, attributes, iterations), attributes, hot=hot)
+    local = cells.toArrow()
     weights = local.select(attributes).append_column("weight", pa.array(_rake_locally(local, attributes, iterations)))
     return attach(rows, F.broadcast(df.sparkSession.createDataFrame(weights)), attributes)
 

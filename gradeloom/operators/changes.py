@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.functions.scores import subject_of
 from gradeloom.operators.cleaning import check_results, clean_labels
+from gradeloom.operators.grading import grade_by_scale
+from gradeloom.operators.joins import attach, match_roster
 from gradeloom.operators.ordering import Ordering, following, last_known, previous, running_count
+from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.scratch import materialize
 from gradeloom.sources.versioned import KeyedTable
@@ -58,8 +62,8 @@ def _change_order() -> Column:
 
 def deciding_changes(corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each student's last correction: ``fields``, ``withdrawn``, ``changed_at`` and ``correction_id``."""
-    change = F.struct(*fields, "withdrawn", "changed_at", "correction_id")
-    return approved(corrections).groupBy(KEY).agg(F.max_by(change, _change_order()).alias("_last")).select(KEY, "_last.*")
+    last = F.max_by(F.struct(*fields, "withdrawn", "changed_at", "correction_id"), _change_order())
+    return approved(corrections).groupBy(KEY).agg(last.alias("_last")).select(KEY, "_last.*")
 
 
 def newer_changes(decisions: DataFrame, applied: DataFrame) -> DataFrame:
@@ -81,15 +85,14 @@ def apply_corrections(students: DataFrame, corrections: DataFrame, path: str) ->
     if table.exists():
         table.upsert(newer_changes(decisions, table.read()))
     else:
-        corrected = approved(corrections).select(KEY).distinct()
-        untouched = students.join(corrected, KEY, "left_anti").withColumn("withdrawn", F.lit(False))
-        table.replace(untouched.unionByName(decisions, allowMissingColumns=True))
+        untouched = match_roster(students, approved(corrections), [KEY], present=False)
+        table.replace(untouched.withColumn("withdrawn", F.lit(False)).unionByName(decisions, allowMissingColumns=True))
     current = table.read().filter(~F.col("withdrawn"))
     return current.select(*students.columns, F.col("correction_id").alias("last_correction_id"))
 
 
 def _states(students: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every ``state`` that a record was set to, which is null for a delete.
+    """Every ``state`` that a corrected student's record was set to, once; it is null for a delete.
 
     The stored state has a null ``changed_at``, so it sorts before all corrections.
     """
@@ -97,11 +100,8 @@ def _states(students: DataFrame, corrections: DataFrame, fields: Sequence[str])
     changes = approved(corrections).select(
         KEY, "changed_at", "correction_id", F.when(~F.col("withdrawn"), state).alias("state")
     )
-    return changes.unionByName(students.select(KEY, state.alias("state")), allowMissingColumns=True)
-
-
-def _once(corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return corrections.select("correction_id", "change_kind", "changed_at", KEY, *fields).distinct()
+    stored = match_roster(students, changes, [KEY]).select(KEY, state.alias("state"))
+    return changes.distinct().unionByName(stored, allowMissingColumns=True)
 
 
 def record_history(students: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -111,41 +111,108 @@ def record_history(students: DataFrame, corrections: DataFrame, fields: Sequence
     that alters none of the fields starts no new version.
     """
     state = F.col("state")
-    ordering = Ordering(corrections, [KEY], ["changed_at", "correction_id"])
-    states = _states(students, _once(corrections, fields), fields)
+    states = materialize(_states(students, corrections, fields))
+    ordering = Ordering(states, [KEY], ["changed_at", "correction_id"])
     turning_points = ordering.scan(states, before=previous(state)).filter(~state.eqNullSafe(F.col("before")))
     stretches = ordering.scan(
         turning_points, version_no=running_count(state.isNotNull()), valid_to=following(F.col("changed_at"))
     )
-    return stretches.filter(state.isNotNull()).select(
+    versions = stretches.filter(state.isNotNull()).select(
         KEY, F.col("version_no").cast("int"), "state.*", F.col("changed_at").alias("valid_from"), "valid_to"
     )
+    untouched = match_roster(students, approved(corrections), [KEY], present=False)
+    return versions.unionByName(untouched.select(KEY, F.lit(1).alias("version_no"), *fields), allowMissingColumns=True)
 
 
-def with_enrolment(sittings: DataFrame, students: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Per sitting of a named student, the ``enrolled_school_id`` at that moment and its ``correction_id``.
+def sittings_away(sittings: DataFrame, students: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sittings whose school differs from the student's ``enrolled_school_id`` at that moment.
 
-    This is an as-of join. Sittings and changes are merged into one timeline per student, along
-    which the last change is carried forward, so no sitting is paired with more than one change.
+    ``correction_id`` names the change that the enrolment comes from. Most sittings precede any
+    change to their student, and a plain join settles them. Only the rest need an as-of join.
     """
+    first_changes = approved(corrections).groupBy(KEY).agg(F.min("changed_at").alias("first_changed_at"))
+    stored = students.select(KEY, F.col("school_id").alias("enrolled_school_id")).join(first_changes, KEY, "full")
+    taken = sittings.select("sitting_id", KEY, "school_id", "taken_at").dropna()
+    is_away, after_change = F.col("school_id") != F.col("enrolled_school_id"), F.col("after_change")
+    unsettled = materialize(
+        attach(taken, stored, [KEY], "inner", find_hot_keys(sittings, [KEY]))
+        .withColumn("after_change", (F.col("taken_at") >= F.col("first_changed_at")).eqNullSafe(True))
+        .filter(is_away | after_change)
+        .distinct()
+    )
+    by_change = _with_last_change(unsettled.filter(after_change).select(*taken.columns), corrections)
+    return (
+        by_change.unionByName(unsettled.filter(~after_change), allowMissingColumns=True)
+        .filter(is_away)
+        .select("sitting_id", KEY, "school_id", "enrolled_school_id", "correction_id")
+    )
 
-    def timeline(exams: DataFrame, changes: DataFrame) -> DataFrame:
-        enrolments = _states(students, changes, ["school_id"]).select(
-            KEY,
-            F.col("changed_at").alias("at"),
-            F.lit(False).alias("is_sitting"),
-            F.col("correction_id").alias("event_id"),
-            F.col("state.school_id").alias("school_id"),
-        )
-        taken = exams.withColumnsRenamed({"taken_at": "at", "sitting_id": "event_id"})
-        return enrolments.unionByName(taken.withColumn("is_sitting", F.lit(True)))
 
-    delivered = sittings.filter(F.col(KEY).isNotNull()).select("sitting_id", KEY, "school_id", "taken_at")
-    ordering = Ordering(timeline(delivered, corrections), [KEY], ["at", "is_sitting", "event_id"])
-    events = timeline(delivered.distinct(), _once(corrections, ["school_id"]))
-    change = F.struct(F.col("school_id").alias("enrolled_school_id"), F.col("event_id").alias("correction_id"))
+def _with_last_change(sittings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add the ``enrolled_school_id`` and ``correction_id`` of the last change at or before each sitting.
+
+    Sittings and changes are merged into one timeline per student, along which the last change is
+    carried forward, so no sitting is ever paired with more than one.
+    """
+    school = F.when(~F.col("withdrawn"), F.col("school_id")).alias("enrolled_school_id")
+    changes = approved(corrections).select(
+        KEY,
+        F.col("changed_at").alias("taken_at"),
+        "correction_id",
+        F.struct(school, "correction_id").alias("change"),
+    )
+    # A change has no sitting_id, so it sorts before the sittings of the same instant.
+    order = ["taken_at", "sitting_id", "correction_id"]
+    ordering = Ordering(sittings.unionByName(changes, allowMissingColumns=True), [KEY], order)
+    timeline = sittings.unionByName(changes.distinct(), allowMissingColumns=True)
+    carried = ordering.scan(timeline, last_change=last_known(F.col("change")))
+    return carried.filter(F.col("sitting_id").isNotNull()).select(*sittings.columns, "last_change.*")
+
+
+def grade_transitions(
+    students: DataFrame, corrections: DataFrame, scale: DataFrame, scores: Sequence[str]
+) -> DataFrame:
+    """Count per subject the changed scores, by ``old_grade`` and ``new_grade``, with their ``mean_change``.
+
+    Each stored record is compared with its last correction. New and withdrawn students are left out.
+    """
+    corrected = deciding_changes(corrections, scores).filter(~F.col("withdrawn"))
+    subjects = [
+        F.struct(F.lit(subject_of(name)).alias("subject"), F.col(name).alias("old"), F.col("now")[name].alias("new"))
+        for name in scores
+    ]
+    changed = (
+        students.join(corrected.select(KEY, F.struct(*scores).alias("now")), KEY)
+        .select(F.inline(F.array(*subjects)))
+        .filter(~F.col("old").eqNullSafe(F.col("new")))
+    )
+    for side in ("old", "new"):
+        changed = grade_by_scale(changed, scale, side).withColumnRenamed("grade", f"{side}_grade")
+    return changed.groupBy("subject", "old_grade", "new_grade").agg(
+        F.count("*").alias("n_students"), F.avg(F.col("new").cast("long") - F.col("old")).alias("mean_change")
+    )
+
+
+def school_turnover(students: DataFrame, corrections: DataFrame, score: str) -> DataFrame:
+    """Per school, how many students corrections brought in and took away, and their mean ``score``.
+
+    Transfers, new records and withdrawals all count. A leaver's score is the last one that they had
+    at the school, so a school that sheds its weak students shows a low ``mean_left``.
+    """
+    states = materialize(_states(students, corrections, ["school_id", score]))
+    steps = Ordering(states, [KEY], ["changed_at", "correction_id"]).scan(states, before=previous(F.col("state")))
+    moved = F.col("changed_at").isNotNull() & ~F.col("state.school_id").eqNullSafe(F.col("before.school_id"))
+    ends = F.array(F.col("state").withField("joined", F.lit(True)), F.col("before").withField("joined", F.lit(False)))
+    joined = F.col("joined")
     return (
-        ordering.scan(events, enrolment=last_known(F.when(~F.col("is_sitting"), change)))
-        .filter("is_sitting")
-        .select(F.col("event_id").alias("sitting_id"), KEY, "school_id", "enrolment.*")
+        steps.filter(moved)
+        .select(F.inline(ends))
+        .filter(F.col("school_id").isNotNull())
+        .groupBy("school_id")
+        .agg(
+            F.count_if(joined).alias("n_joined"),
+            F.count_if(~joined).alias("n_left"),
+            F.avg(F.when(joined, F.col(score))).alias("mean_joined"),
+            F.avg(F.when(~joined, F.col(score))).alias("mean_left"),
+        )
     )

@@ -13,6 +13,8 @@ from gradeloom.functions.scores import PASS_MARK, subject_of
 from gradeloom.operators.aggregate import summarize, with_all_rows
 from gradeloom.operators.joins import attach
 
+_MOMENTS = ("n", "total", "squares", "n_passed")
+
 
 def exact_moments(df: DataFrame, by: Sequence[str], scores: Sequence[str], mark: int = PASS_MARK) -> DataFrame:
     """Per cohort and subject, ``n``, ``total``, ``squares`` and ``n_passed`` of integer scores.
@@ -35,7 +37,7 @@ def exact_moments(df: DataFrame, by: Sequence[str], scores: Sequence[str], mark:
 
 def pool_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge rows of :func:`exact_moments` into coarser cohorts."""
-    return moments.groupBy(*by, "subject").agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares", "n_passed")))
+    return moments.groupBy(*by, "subject").agg(*(F.sum(name).alias(name) for name in _MOMENTS))
 
 
 def spread_of_moments() -> Column:
@@ -91,7 +93,9 @@ def cohort_gap(
     return summarize(df.filter(F.col(factor).isin(a, b)), by, score, measures)
 
 
-def stratified_gap(df: DataFrame, factor: str, a: str, b: str, scores: Sequence[str], strata: Sequence[str]) -> DataFrame:
+def stratified_gap(
+    df: DataFrame, factor: str, a: str, b: str, scores: Sequence[str], strata: Sequence[str]
+) -> DataFrame:
     """Per subject, the gap between ``a`` and ``b`` among students who are otherwise alike.
 
     Only strata with both labels count. ``adjusted_gap`` weights their gaps by their number of ``a``
@@ -125,9 +129,7 @@ def effect_sizes(moments: DataFrame, by: Sequence[str], factor: str, a: str, b:
     """
 
     def side(label: str) -> tuple[Column, Column, Column, Column]:
-        n, total, squares, n_passed = (
-            F.sum(F.when(F.col(factor) == label, F.col(name))) for name in ("n", "total", "squares", "n_passed")
-        )
+        n, total, squares, n_passed = (F.sum(F.when(F.col(factor) == label, F.col(name))) for name in _MOMENTS)
         return n, total / n, squared_deviations(n, total, squares), n_passed / n
 
     (n_a, mean_a, spread_a, passing_a), (n_b, mean_b, spread_b, passing_b) = side(a), side(b)

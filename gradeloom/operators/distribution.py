@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.functions.scores import MAX_SCORE, MIN_SCORE
+from gradeloom.functions.scores import MAX_SCORE, MIN_SCORE, subject_of
 from gradeloom.operators.joins import attach
 from gradeloom.operators.ordering import Ordering, running_sum, so_far
 from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.transform import to_long
 from gradeloom.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_score": 0.5, "q3": 0.75}
@@ -100,27 +101,27 @@ def cumulative_distribution(df: DataFrame, by: Sequence[str], score: str, band:
     )
 
 
-def score_outliers(df: DataFrame, by: Sequence[str], score: str, reach: float = 1.5) -> DataFrame:
-    """The rows more than ``reach`` interquartile ranges outside their cohort's quartiles, with both fences."""
+def score_outliers(df: DataFrame, by: Sequence[str], scores: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """One row per score that lies more than ``reach`` interquartile ranges outside its cohort's quartiles.
 
-    def outside(value: Column) -> Column:
-        return (value < F.col("low_fence")) | (value > F.col("high_fence"))
-
-    q1, q3 = quantile(score, 0.25), quantile(score, 0.75)
+    The score columns give way to ``subject``, ``score``, ``low_fence`` and ``high_fence``.
+    """
+    q1, q3 = quantile("score", 0.25), quantile("score", 0.75)
     fences = (
-        score_counts(df, by, score)
+        score_counts(to_long(df, by, scores), [*by, "subject"], "score")
+        .groupBy(*by, "subject")
+        .agg((q1 - reach * (q3 - q1)).alias("low_fence"), (q3 + reach * (q3 - q1)).alias("high_fence"))
         .groupBy(*by)
-        .agg(
-            (q1 - reach * (q3 - q1)).alias("low_fence"),
-            (q3 + reach * (q3 - q1)).alias("high_fence"),
-            F.min(score).alias("_lowest"),
-            F.max(score).alias("_highest"),
-        )
-        .filter(outside(F.col("_lowest")) | outside(F.col("_highest")))
-        .drop("_lowest", "_highest")
+        .agg(F.collect_list(F.struct("subject", "low_fence", "high_fence")).alias("_fences"))
+    )
+    score = F.coalesce(*(F.when(F.col("subject") == subject_of(name), F.col(name)) for name in scores))
+    return (
+        attach(df, fences, by, "inner", find_hot_keys(df, by))
+        .select("*", F.inline("_fences"))
+        .withColumn("score", score)
+        .filter(~F.col("score").between(F.col("low_fence"), F.col("high_fence")))
+        .drop("_fences", *scores)
     )
-    scored = df.filter(F.col(score).isNotNull())
-    return attach(scored, fences, by, "inner", find_hot_keys(df, by)).filter(outside(F.col(score)))
 
 
 def distribution_shift(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:

@@ -92,7 +92,8 @@ def _nearest_within_radius(
     )
     radius = F.col("_radius")
     for name, coordinate in cells.items():
-        searches = searches.withColumn(name, F.explode(F.sequence(cell(coordinate - radius), cell(coordinate + radius))))
+        touched = F.sequence(cell(coordinate - radius), cell(coordinate + radius))
+        searches = searches.withColumn(name, F.explode(touched))
 
     on = ["_level", *cells]
     closeness = F.row_number().over(Window.partitionBy(*axes).orderBy("distance", "neighbour"))

@@ -69,16 +69,16 @@ def running_count(condition: Column) -> Running:
     return running_sum(condition.cast("long"))
 
 
+def row_number() -> Running:
+    """The row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
 def running_min(value: Column) -> Running:
     """The least value so far."""
     return _running(value, F.min, F.least)
 
 
-def running_max(value: Column) -> Running:
-    """The greatest value so far."""
-    return _running(value, F.max, F.greatest)
-
-
 def last_known(value: Column) -> Running:
     """The latest non-null value so far."""
     return Running(

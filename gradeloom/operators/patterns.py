@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros, micros_between, period_no
 from gradeloom.operators.joins import attach
-from gradeloom.operators.ordering import Ordering, earlier, running_count
+from gradeloom.operators.ordering import Ordering, earlier, row_number, running_count
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT
 from gradeloom.operators.skew import find_hot_keys
 
@@ -92,7 +92,7 @@ def failing_runs(sittings: DataFrame, mark: int = PASS_MARK, min_length: int = 3
     """
     failed, run_no, taken_at = F.col("score") < mark, F.col("run_no"), F.col("taken_at")
     ordering = Ordering(sittings, STUDENT_SUBJECT, SITTING_ORDER)
-    counted = ordering.scan(sittings, keep_slice=True, position=running_count(F.lit(True)), passes=running_count(~failed))
+    counted = ordering.scan(sittings, keep_slice=True, position=row_number(), passes=running_count(~failed))
     # A run is numbered by the passes before it, so the pass that ends it is its last row.
     runs = counted.withColumn("run_no", F.col("passes") - (~failed).cast("long"))
     # Only a run's first few times in each slice are gathered, however long it is.

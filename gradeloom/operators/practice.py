@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import varies
-from gradeloom.functions.scores import subject_of
+from gradeloom.functions.scores import PASS_MARK, subject_of
 from gradeloom.functions.times import DAY, micros, micros_between, period_no, utc_month
+from gradeloom.operators.aggregate import named
+from gradeloom.operators.enrolments import enrolment_periods
 from gradeloom.operators.joins import match_roster
-from gradeloom.operators.ordering import Ordering, previous, running_count, running_max, running_min
+from gradeloom.operators.ordering import Ordering, previous, row_number, running_min
 from gradeloom.operators.skew import find_hot_keys
 
 STUDENT_SUBJECT = ("student_id", "subject")
@@ -48,7 +50,7 @@ def student_progress(sittings: DataFrame) -> DataFrame:
     used, score = marked(sittings), F.col("score")
     steps = Ordering(used, STUDENT_SUBJECT, SITTING_ORDER).scan(
         distinct_sittings(used, *STUDENT_SUBJECT, "score", "taken_at"),
-        attempt_no=running_count(F.lit(True)),
+        attempt_no=row_number(),
         score_before=previous(score.cast("long")),
         began_at=running_min(F.col("taken_at")),
     )
@@ -94,36 +96,60 @@ def monthly_trend(sittings: DataFrame, by: Sequence[str]) -> DataFrame:
 def enrolment_phases(sittings: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Per subject, the scores of enrolled students ``before``, ``during`` and ``after`` their enrolment.
 
-    ``enrolments`` are roster rows, which may overlap, repeat or have no end. They are merged with
-    the days of practice into one timeline per student, which carries the furthest end of any period
-    begun so far. No sitting is ever paired with a period.
+    ``enrolments`` are roster rows, which may overlap, repeat or have no end. Periods and sittings
+    are summed per day and merged into one timeline per student, which carries the furthest end of
+    any period begun so far. A timeline is thus bounded by the calendar, and no sitting is ever
+    paired with a period.
     """
-    joined, left = F.unix_date("joined_on").cast("long"), F.unix_date("left_on").cast("long")
-    periods = (
-        enrolments.select("student_id", joined.alias("day"), F.coalesce(left, F.lit(2**62)).alias("last_day"))
-        .filter(F.col("student_id").isNotNull() & (F.col("last_day") >= F.col("day")))
-    )
+    periods = enrolment_periods(enrolments, ["student_id"])
     scored = marked(sittings).withColumn("day", period_no("taken_at", DAY))
     enrolled = match_roster(scored, periods, ["student_id"], hot=find_hot_keys(sittings, ["student_id"]))
+    practice_days = (
+        distinct_sittings(enrolled, *STUDENT_SUBJECT, "day", "score")
+        .groupBy(*STUDENT_SUBJECT, "day")
+        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+    )
+    enrolled_until = F.max("last_day").over(Window.partitionBy("student_id").orderBy("day"))
+    phase = F.when(enrolled_until.isNull(), "before").when(F.col("day") <= enrolled_until, "during").otherwise("after")
+    return (
+        practice_days.unionByName(periods, allowMissingColumns=True)
+        .withColumn("phase", phase)
+        .filter(F.col("n").isNotNull())
+        .groupBy("subject", "phase")
+        .agg(
+            F.sum("n").alias("n_sittings"),
+            F.count_distinct("student_id").alias("n_students"),
+            (F.sum("points") / F.sum("n")).alias("mean_score"),
+        )
+    )
 
-    def timeline(exams: DataFrame, spans: DataFrame) -> DataFrame:
-        return exams.unionByName(spans, allowMissingColumns=True)
 
-    # A period has no sitting_id, so it sorts before the sittings of its first day.
-    ordering = Ordering(timeline(scored, periods), ["student_id"], ["day", "sitting_id"])
-    events = timeline(
-        distinct_sittings(enrolled, *STUDENT_SUBJECT, "day", "score"),
-        periods.groupBy("student_id", "day").agg(F.max("last_day").alias("last_day")),
+def results_by_practice(
+    students: DataFrame, sittings: DataFrame, scores: Sequence[str], bands: Sequence[int]
+) -> DataFrame:
+    """Per subject, the final results of students by how often they practised it.
+
+    A student is counted under ``min_sittings``, the highest of ``bands`` that their number of
+    sittings reaches, or else 0.
+    """
+    practised = (
+        distinct_sittings(sittings.filter(F.col("student_id").isNotNull()), *STUDENT_SUBJECT)
+        .groupBy("student_id")
+        .agg(F.struct(*(F.count_if(F.col("subject") == subject_of(name)).alias(name) for name in scores)).alias("n"))
     )
-    reach = F.col("enrolled_until")
-    phase = F.when(reach.isNull(), "before").when(F.col("day") <= reach, "during").otherwise("after")
+
+    def result(name: str) -> Column:
+        band = F.greatest(F.lit(0), *(F.when(F.col("n")[name] >= bound, bound) for bound in bands))
+        return F.struct(*named({"subject": F.lit(subject_of(name)), "min_sittings": band, "score": F.col(name)}))
+
     return (
-        ordering.scan(events, enrolled_until=running_max(F.col("last_day")))
-        .filter(F.col("sitting_id").isNotNull())
-        .groupBy("subject", phase.alias("phase"))
+        students.join(practised, "student_id", "left")
+        .select(F.inline(F.array(*map(result, scores))))
+        .filter(F.col("score").isNotNull())
+        .groupBy("subject", "min_sittings")
         .agg(
-            F.count("*").alias("n_sittings"),
-            F.count_distinct("student_id").alias("n_students"),
+            F.count("*").alias("n_students"),
             F.avg("score").alias("mean_score"),
+            F.avg((F.col("score") >= PASS_MARK).cast("int")).alias("pass_rate"),
         )
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK, has_all, passes_all, subject_of, total_of
+from gradeloom.operators.aggregate import pass_rates
 from gradeloom.operators.distribution import quantile, score_counts
+from gradeloom.operators.joins import attach
 from gradeloom.operators.ranking import with_ranks
 from gradeloom.operators.relative import with_cohort_figures
 from gradeloom.sources.scratch import materialize
@@ -63,3 +66,23 @@ def league_table(students: DataFrame, schools: DataFrame, scores: Sequence[str],
         .join(places(["district_id"], "district_place"), "school_id")
         .join(places([], "overall_place"), "school_id")
     )
+
+
+def pass_rate_intervals(
+    df: DataFrame, by: Sequence[str], score: str, mark: int = PASS_MARK, confidence: float = 0.99
+) -> DataFrame:
+    """Each cohort's pass rate with Wilson's interval, and its ``standing`` against the overall rate.
+
+    A cohort stands ``above`` or ``below`` only if its whole interval does, so chance alone seldom
+    singles out a small school. All others are ``in line``.
+    """
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    n, rate, overall = F.col("n_scored"), F.col("pass_rate"), F.col("overall_rate")
+    centre, margin = F.col("n_passed") + z**2 / 2, z * F.sqrt(n * rate * (1 - rate) + z**2 / 4)
+    low, high = (centre - margin) / (n + z**2), (centre + margin) / (n + z**2)
+    # The same test as comparing with the bounds, but free of their rounding at rates of 0 and 1.
+    stands_out = F.abs(rate - overall) > z * F.sqrt(overall * (1 - overall) / n)
+    standing = F.when(~stands_out, "in line").when(rate > overall, "above").otherwise("below")
+    rates = pass_rates(df.filter(F.col(score).isNotNull()), by, score, mark)
+    everyone = rates.agg((F.sum("n_passed") / F.sum(n)).alias("overall_rate"))
+    return attach(rates, everyone, []).withColumns({"rate_low": low, "rate_high": high, "standing": standing})

@@ -27,7 +27,7 @@ def slice_size(df: DataFrame, at_least: int | None = None) -> int | None:
     """How many rows of one group a task should handle, or None if all of ``df`` is fewer."""
     spark = df.sparkSession
     if at_least is None:
-        at_least = int(spark.conf.get(MIN_SLICE_ROWS, "4000"))
+        at_least = int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     n_rows = df.count()
     size = max(at_least, math.ceil(n_rows / min(tasks * _SLICES_PER_TASK, MAX_SLICES)))

@@ -29,8 +29,8 @@ def _is_record() -> Column:
 def _is_header_of(schema: StructType) -> Column:
     """Whether a row is its file's first line and, snake-cased, names the schema's columns in order."""
     line = F.col("line_text")
-    names = F.transform(raw_fields(line), snake_case)
-    return (F.col("line_no") == HEADER_LINE) & has_fields(line, [TEXT_FIELD] * len(schema)) & (names == F.lit(schema.names))
+    has_names = F.transform(raw_fields(line), snake_case) == F.lit(schema.names)
+    return (F.col("line_no") == HEADER_LINE) & has_fields(line, [TEXT_FIELD] * len(schema)) & has_names
 
 
 def parse_lines(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:

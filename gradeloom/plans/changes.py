@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeloom.operators import changes, cleaning
 from gradeloom.sources.files import write_report
@@ -52,4 +51,16 @@ def student_record_history(
 def sittings_at_other_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find practice exams credited to a school other than the student's own at that moment."""
     tables = (read_table(spark, data_dir, name) for name in ("sittings", "students", "corrections"))
-    return changes.with_enrolment(*tables).filter(F.col("school_id") != F.col("enrolled_school_id"))
+    return changes.sittings_away(*tables)
+
+
+def regrade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections moved students between letter grades in each subject."""
+    tables = (read_table(spark, data_dir, name) for name in ("students", "corrections", "grade_scale"))
+    return changes.grade_transitions(*tables, SCORES)
+
+
+def school_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students joined and left each school during the year, and how strong they were in math."""
+    students, corrections = (read_table(spark, data_dir, name) for name in ("students", "corrections"))
+    return changes.school_turnover(students, corrections, "math_score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.models import weighting
 from gradeloom.models.indicators import indicators
-from gradeloom.operators import comparison, sampling
+from gradeloom.operators import comparison, equity, sampling
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.tables import read_table
 
@@ -26,6 +26,12 @@ def bootstrap_gap_interval(spark: SparkSession, data_dir: str, resamples: int =
     return sampling.bootstrap_gap(students, *PREPARATION, SCORES, resamples=resamples, seed=seed)
 
 
+def prep_gap_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gap that goes with test preparation is wider among weak or among strong students."""
+    gaps = equity.quantile_gaps(read_table(spark, data_dir, "students"), *PREPARATION, SCORES, range(10, 100, 10))
+    return gaps.withColumnsRenamed({"score_a": "score_completed", "score_b": "score_none"})
+
+
 def adjusted_prep_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare prepared and unprepared students within the same school, lunch and parental education."""
     strata = ["school_id", "lunch", "parent_education"]
@@ -47,6 +53,17 @@ def district_lunch_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.effect_sizes(per_school.join(districts, "school_id"), ["district_id"], *LUNCH)
 
 
+def lunch_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the gap between the lunch cohorts into what arises within schools and between them."""
+    return equity.decompose_gap(read_table(spark, data_dir, "students"), *LUNCH, SCORES, "school_id")
+
+
+def district_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each district's students on free or reduced lunch are spread over its schools."""
+    students, schools = (read_table(spark, data_dir, name) for name in ("students", "schools"))
+    return equity.segregation(students, schools, *LUNCH).withColumnsRenamed({"n_a": "n_standard", "n_b": "n_reduced"})
+
+
 def subject_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each pair of subjects goes together, with a least-squares line."""
     return comparison.subject_correlation(read_table(spark, data_dir, "students"), SCORES)

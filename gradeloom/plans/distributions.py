@@ -10,8 +10,8 @@ from gradeloom.sources.schemas import SCORES
 from gradeloom.sources.tables import read_table
 
 
-def _results(spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
-    return transform.to_long(read_table(spark, data_dir, "students"), ids, SCORES)
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transform.to_long(read_table(spark, data_dir, "students"), [], SCORES)
 
 
 def score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def cumulative_distribution(spark: SparkSession, data_dir: str, band: int = 5) -
 
 def score_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5) -> DataFrame:
     """Flag the scores that lie far outside the usual range of their school, for a second look."""
-    results = _results(spark, data_dir, "student_id", "school_id").select("student_id", "subject", "school_id", "score")
-    return distribution.score_outliers(results, ["school_id", "subject"], "score", reach)
+    students = read_table(spark, data_dir, "students").select("student_id", "school_id", *SCORES)
+    outliers = distribution.score_outliers(students, ["school_id"], SCORES, reach)
+    return outliers.select("student_id", "subject", "school_id", "score", "low_fence", "high_fence")
 
 
 def school_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,7 @@ def publish_long_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False, name: str = "scores"
 ) -> DataFrame:
     """Publish one row per student and subject as a table partitioned by subject, queryable as ``name``."""
-    scores = transform.to_long(read_table(spark, data_dir, "students"), ["student_id", "school_id", *ATTRIBUTES], SCORES)
+    students = read_table(spark, data_dir, "students")
+    scores = transform.to_long(students, ["student_id", "school_id", *ATTRIBUTES], SCORES)
     folder = output_folder(spark, output, name)
     return register_table(write_report(scores, folder, partition_by=["subject"], overwrite=overwrite), name)

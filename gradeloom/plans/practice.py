@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def tutoring_phases(spark: SparkSession, data_dir: str, roster: str = "tutoring"
     return practice.enrolment_phases(read_table(spark, data_dir, "sittings"), enrolments)
 
 
+def results_by_practice(spark: SparkSession, data_dir: str, bands: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
+    """Final results in each subject by how often students practised it, from never to twelve times or more."""
+    students, sittings = (read_table(spark, data_dir, name) for name in ("students", "sittings"))
+    return practice.results_by_practice(students, sittings, SCORES, bands)
+
+
 def paper_difficulty(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Estimate how easy each paper is, allowing for the ability of those who happened to take it."""
     return difficulty.paper_ease(read_table(spark, data_dir, "sittings"), iterations)

@@ -65,7 +65,7 @@ def pass_risk_model(
     model = Folder(spark, output_folder(spark, output, "risk_model"))
     if overwrite or not model.is_complete():
         risk.train_risk_model(students, F.col("failed"), RISK_FEATURES, model.path, overwrite)
-    return risk.score_risk(students, model.path).select("student_id", "failed", "risk")
+    return risk.score_risk(students, ATTRIBUTES, model.path).select("student_id", "failed", "risk")
 
 
 def failure_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_lift: float = 1.25) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
-from gradeloom.operators import joins, ranking, sets, transform
+from gradeloom.operators import enrolments, joins, ranking, sets, transform
 from gradeloom.sources.schemas import SCORES
 from gradeloom.sources.scratch import materialize
 from gradeloom.sources.tables import read_table
@@ -39,7 +39,8 @@ def combine_rosters_with_repeats(spark: SparkSession, data_dir: str) -> DataFram
     """The union, intersection and difference of tutoring and summer school, keeping repeated entries."""
     tutoring, summer = (_entries(spark, data_dir, name) for name in SUPPORT_ROSTERS)
     either = sets.combine_cohorts(tutoring, summer, "union", keep_duplicates=True)
-    others = sets.compare_cohorts(tutoring, summer, {"both": "intersect", "tutoring_only": "except"}, keep_duplicates=True)
+    counted = {"both": "intersect", "tutoring_only": "except"}
+    others = sets.compare_cohorts(tutoring, summer, counted, keep_duplicates=True)
     return others.unionByName(either.withColumn("combination", F.lit("either")))
 
 
@@ -59,3 +60,8 @@ def unsupported_at_risk_students(
     listed = materialize(joins.match_roster(at_risk.drop(*SCORES), supported, ["student_id"], present=False))
     ranked = ranking.with_ranks(listed, ["school_id"], "shortfall", "student_id")
     return ranked.select(*listed.columns, F.col("list_position").alias("priority"))
+
+
+def roster_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different students are on each roster from day to day, for planning places and staff."""
+    return enrolments.headcount(read_table(spark, data_dir, "rosters"), ["roster_name"])

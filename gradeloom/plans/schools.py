@@ -15,9 +15,12 @@ from gradeloom.sources.scratch import output_folder
 from gradeloom.sources.tables import read_table
 
 
-def school_report_card(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def school_report_card(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Publish one card per school: size, subject means, median total, pass rate and best student."""
-    cards = schools.report_cards(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "schools"), SCORES)
+    students = read_table(spark, data_dir, "students")
+    cards = schools.report_cards(students, read_table(spark, data_dir, "schools"), SCORES)
     return write_report(cards, output_folder(spark, output, "report_cards"), overwrite=overwrite)
 
 
@@ -27,6 +30,12 @@ def district_league_table(spark: SparkSession, data_dir: str, min_students: int
     return schools.league_table(students, read_table(spark, data_dir, "schools"), SCORES, min_students)
 
 
+def school_pass_rate_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.99) -> DataFrame:
+    """Find the schools whose math pass rate differs from everyone's by more than their size can explain."""
+    students = read_table(spark, data_dir, "students")
+    return schools.pass_rate_intervals(students, ["school_id"], "math_score", confidence=confidence)
+
+
 def public_grade_report(
     spark: SparkSession, data_dir: str, min_count: int = 5, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH results AS (
-    SELECT * FROM students
-    UNPIVOT INCLUDE NULLS (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
+    SELECT * FROM students UNPIVOT INCLUDE NULLS
+        (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
 ), counts AS (
     SELECT subject, score, score::BIGINT AS value, count(*) AS n_students
     FROM results WHERE score IS NOT NULL GROUP BY subject, score

@@ -1,6 +1,6 @@
 WITH results AS (
-    SELECT * FROM students
-    UNPIVOT INCLUDE NULLS (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
+    SELECT * FROM students UNPIVOT INCLUDE NULLS
+        (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
 ), cohorts AS (
     SELECT district_id, subject, lunch, count(*) AS n, avg(score) AS mean, avg((score >= 60)::INT) AS pass_rate,
            if(min(score) < max(score), var_samp(score), 0) AS variance

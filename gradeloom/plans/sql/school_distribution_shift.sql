@@ -4,7 +4,8 @@ WITH counts AS (
     SELECT DISTINCT math_score AS x, cume_dist() OVER (ORDER BY math_score) AS share
     FROM students WHERE math_score IS NOT NULL
 ), gaps AS (
-    SELECT school_id, sum(n)::BIGINT AS n_scored, abs(sum(if(math_score <= point.x, n, 0)) / sum(n) - point.share) AS gap
+    SELECT school_id, sum(n)::BIGINT AS n_scored,
+           abs(sum(if(math_score <= point.x, n, 0)) / sum(n) - point.share) AS gap
     FROM (SELECT *, unnest((SELECT list(everyone) FROM everyone)) AS point FROM counts)
     GROUP BY school_id, point
 )

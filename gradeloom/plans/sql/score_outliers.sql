@@ -1,6 +1,6 @@
 WITH results AS (
-    SELECT * FROM students
-    UNPIVOT INCLUDE NULLS (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
+    SELECT * FROM students UNPIVOT INCLUDE NULLS
+        (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
 ), quartiles AS (
     SELECT *, quantile_cont(score::DOUBLE, 0.25) OVER cohort AS q1, quantile_cont(score::DOUBLE, 0.75) OVER cohort AS q3
     FROM results

@@ -4,7 +4,8 @@ WITH once AS (SELECT DISTINCT * FROM sittings), windowed AS (
     FROM once LEFT JOIN schools USING (school_id)
     WHERE score IS NOT NULL
 )
-SELECT district_id, monday AT TIME ZONE 'UTC' AS window_start, (monday + INTERVAL 28 DAY) AT TIME ZONE 'UTC' AS window_end,
+SELECT district_id, monday AT TIME ZONE 'UTC' AS window_start,
+       (monday + INTERVAL 28 DAY) AT TIME ZONE 'UTC' AS window_end,
        count(*) AS n_scored, count(*) FILTER (score >= 60) AS n_passed, avg(score) AS mean_score
 FROM windowed
 GROUP BY district_id, monday

@@ -1,6 +1,6 @@
 WITH results AS (
-    SELECT * FROM students
-    UNPIVOT INCLUDE NULLS (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
+    SELECT * FROM students UNPIVOT INCLUDE NULLS
+        (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
 ), points AS (
     SELECT a.subject AS subject_x, b.subject AS subject_y, a.score AS x, b.score AS y
     FROM results a JOIN results b USING (student_id)

@@ -1,6 +1,6 @@
 WITH results AS (
-    SELECT * FROM students
-    UNPIVOT INCLUDE NULLS (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
+    SELECT * FROM students UNPIVOT INCLUDE NULLS
+        (score FOR subject IN (math_score AS math, reading_score AS reading, writing_score AS writing))
 ), deviations AS (
     SELECT factor, subject, label, score - avg(score) OVER (PARTITION BY factor, subject) AS from_overall,
            score - avg(score) OVER (PARTITION BY factor, subject, label) AS from_group

@@ -83,9 +83,15 @@ def require_writable(target: Folder, overwrite: bool) -> None:
 def _reader(spark: SparkSession, fmt: str) -> DataFrameReader:
     reader = spark.read.format(_checked(fmt))
     if fmt == "csv":
-        # With a null marker that no field holds, a bare empty field is null and "" stays empty text.
         reader = reader.options(
-            **_CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex
+            **_CSV_DIALECT,
+            multiLine=True,
+            mode="FAILFAST",
+            enforceSchema=False,
+            # With a marker that no field holds, a bare empty field is null and "" stays empty text.
+            nullValue=uuid.uuid4().hex,
+            # The default is the NUL character, which the parser would then drop from quoted text.
+            charToEscapeQuoteEscaping='"',
         )
     return reader
 

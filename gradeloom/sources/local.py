@@ -21,14 +21,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_if_small(summary: DataFrame) -> pa.Table | None:
-    """Fetch a summary if its measured size is within the limit; otherwise return None.
-
-    The summary is read twice, so materialize it first.
-    """
+def is_small(summary: DataFrame) -> bool:
+    """Measure whether a summary is within the limit for being fetched or broadcast."""
     limit = int(summary.sparkSession.conf.get(MAX_LOCAL_BYTES, str(64 * 2**20)))
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return summary.toArrow() if (size or 0) <= limit else None
+    return (size or 0) <= limit
 
 
 def label_codes(labels: pa.ChunkedArray) -> np.ndarray:

@@ -6,6 +6,8 @@ import logging
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,12 @@ def materialize(df: DataFrame) -> DataFrame:
     folder.create_temporary()
     df.write.mode("append").parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -38,9 +38,9 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return any(self._commits())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any write has completed, or any before a version."""
+        return any(before is None or commit.version < before for commit in self._commits())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""

@@ -1,5 +1,7 @@
 """Tables that are kept current from the feeds of sittings and corrections.
 
-Results can be reported months late and must still count, so no job uses a watermark. Each gives
-the same table however its feed is batched, ordered, repeated or interrupted.
+A result may be reported, or repeated, months late and must still count exactly once. No watermark
+could ever expire it, so a state store would grow for ever at the price of a lookup per row. These
+jobs keep their state in Parquet tables instead, which ``foreachBatch`` updates with ordinary joins
+and aggregations. Each gives the same result however its feed is batched, ordered or interrupted.
 """

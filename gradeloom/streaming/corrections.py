@@ -9,9 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.operators.changes import deciding_changes, newer_changes
 from gradeloom.operators.joins import attach
+from gradeloom.sources.scratch import cached
 from gradeloom.sources.versioned import KeyedTable
 from gradeloom.streaming.live import LiveJob
 
+_DECISIONS = """student_id bigint, school_id bigint, score int, withdrawn boolean, changed_at timestamp,
+    correction_id bigint"""
+_COUNTS = "school_id bigint, score int, n bigint"
+_SUMMARY = "school_id bigint, n_students bigint, n_scored bigint, n_passed bigint, mean_score double, max_score int"
+
 
 class CorrectedSchoolSummary(LiveJob):
     """Each school's size, passes, mean and best score in one subject, as corrections arrive.
@@ -27,40 +33,24 @@ class CorrectedSchoolSummary(LiveJob):
         super().__init__(spark, folder)
         self._students = students.select("student_id", "school_id", F.col(score).alias("score"))
         self._score, self._mark = score, mark
-        self.decisions = KeyedTable(
-            spark,
-            self.path("decisions"),
-            "student_id bigint, school_id bigint, score int, withdrawn boolean, changed_at timestamp, correction_id bigint",
-            ["student_id"],
-        )
-        self.counts = KeyedTable(spark, self.path("counts"), "school_id bigint, score int, n bigint", ["school_id", "score"])
-        self.summary = KeyedTable(
-            spark,
-            self.path("summary"),
-            "school_id bigint, n_students bigint, n_scored bigint, n_passed bigint, mean_score double, max_score int",
-            ["school_id"],
-        )
+        self.decisions = KeyedTable(spark, self._path("decisions"), _DECISIONS, ["student_id"])
+        self.counts = KeyedTable(spark, self._path("counts"), _COUNTS, ["school_id", "score"])
+        self.summary = KeyedTable(spark, self._path("summary"), _SUMMARY, ["school_id"])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         stored = self._students.groupBy("school_id", "score").agg(F.count("*").alias("n"))
         self.summary.replace(self._summarize(self.counts.replace(stored, version=0)), version=0)
         return super().start(feed, every)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        score = F.col(self._score).alias("score")
-        return feed.select("correction_id", "change_kind", "changed_at", "student_id", "school_id", score)
-
     def update(self, batch: DataFrame, version: int) -> None:
+        latest = deciding_changes(batch.withColumnRenamed(self._score, "score"), ["school_id", "score"])
         decided = self.decisions.read(before=version)
-        changes = self.decisions.upsert(newer_changes(deciding_changes(batch, ["school_id", "score"]), decided), version)
-        moves = self._moves(changes, decided).persist()
-        try:
+        changes = self.decisions.upsert(newer_changes(latest, decided), version)
+        with cached(self._moves(changes, decided)) as moves:
             schools = moves.select("school_id").distinct()
             held = attach(self.counts.read(before=version), schools, ["school_id"], "left_semi")
             counts = held.unionByName(moves).groupBy("school_id", "score").agg(F.sum("n").alias("n"))
             counts = self.counts.upsert(counts, version, removed=F.col("n") == 0)
-        finally:
-            moves.unpersist()
         self.summary.upsert(self._summarize(counts), version, removed=F.col("n_students") == 0)
 
     def result(self) -> DataFrame:

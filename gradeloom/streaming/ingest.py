@@ -9,8 +9,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from gradeloom.functions.scores import any_out_of_range
 from gradeloom.functions.times import utc_date
 from gradeloom.sources.schemas import TABLES
-from gradeloom.sources.versioned import VersionedTable
-from gradeloom.streaming.live import LiveJob, first_deliveries
+from gradeloom.streaming.live import LiveJob, SittingLog
 
 _LANDED = StructType([*TABLES["sittings"], StructField("exam_day", DateType()), StructField("status", StringType())])
 
@@ -20,22 +19,20 @@ class SittingIngest(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.results = VersionedTable(spark, self.path("results"), _LANDED)
-        self.quarantine = VersionedTable(spark, self.path("quarantine"), _LANDED)
+        self.results = SittingLog(spark, self._path("results"), _LANDED)
+        self.quarantine = SittingLog(spark, self._path("quarantine"), _LANDED)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def update(self, batch: DataFrame, version: int) -> None:
         status = (
             F.when(F.col("student_id").isNull(), "missing_student")
             .when(F.col("score").isNull(), "missing_score")
             .when(any_out_of_range(["score"]), "out_of_range")
             .otherwise("accepted")
         )
-        return first_deliveries(feed).withColumns({"exam_day": utc_date("taken_at"), "status": status})
-
-    def update(self, batch: DataFrame, version: int) -> None:
-        accepted = F.col("status") == "accepted"
-        self.results.append(batch.filter(accepted), version)
-        self.quarantine.append(batch.filter(~accepted), version)
+        judged = batch.withColumns({"exam_day": utc_date("taken_at"), "status": status})
+        # All deliveries of a sitting get the same status, so each table only has to know its own ids.
+        self.results.admit(judged.filter(F.col("status") == "accepted"), version)
+        self.quarantine.admit(judged.filter(F.col("status") != "accepted"), version)
 
     def result(self) -> DataFrame:
         landed = self.results.read().unionByName(self.quarantine.read())

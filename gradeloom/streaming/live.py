@@ -1,14 +1,10 @@
-"""What all streaming jobs share: running, resuming, and counting each delivery once."""
+"""What all streaming jobs share: running, resuming, and counting each sitting once."""
 
 from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +13,31 @@ from pyspark.sql.types import StructType
 from gradeloom.sources.schemas import TABLES
 from gradeloom.sources.versioned import VersionedTable
 
-# Without a watermark the state outgrows the heap, so it is kept on disk, and only changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+class SittingLog(VersionedTable):
+    """A table that takes in each sitting once, however often it is delivered."""
+
+    COMPACT_EVERY = 256
+
+    def admit(self, batch: DataFrame, version: int) -> DataFrame:
+        """Append the sittings of a batch that are new, and return them."""
+        arrivals = batch.select(*self.schema.names).distinct()
+        if self.exists(before=version):
+            arrivals = arrivals.join(self._repeats(batch, version), "sitting_id", "left_anti")
+        new = self.append(arrivals, version)
+        if version % self.COMPACT_EVERY == 0:
+            self.replace(self.read().orderBy("sitting_id"), version)
+        return new
+
+    def _repeats(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch's ids that the log already holds.
+
+        Ids rise as sittings are reported, so their range rules out most stored row groups. The rest
+        is searched with a semi join, for which Spark can broadcast the batch and leave the log in place.
+        """
+        lowest, highest = batch.agg(F.min("sitting_id"), F.max("sitting_id")).first()
+        in_range = self.read(before=version).filter(F.col("sitting_id").between(lowest, highest))
+        return in_range.join(batch.select("sitting_id").distinct(), "sitting_id", "left_semi")
 
 
 class LiveJob(ABC):
@@ -36,36 +49,25 @@ class LiveJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self._spark = spark
         self._folder = str(folder)
 
-    @abstractmethod
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-
     @abstractmethod
     def update(self, batch: DataFrame, version: int) -> None:
-        """Bring the tables up to date with one batch of what :meth:`prepare` emits."""
+        """Bring the tables up to date with one batch of the feed."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The current result. It can be read at any time, also from another application."""
 
-    def path(self, name: str) -> str:
-        """Where a table of this job lies."""
-        return posixpath.join(self._folder, name)
-
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With ``every``, such as ``"1 minute"``, keep running; else stop once caught up."""
-        writer = (
-            self.prepare(feed)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.path("checkpoint"))
+        """Start or resume. With ``every``, such as ``"5 minutes"``, keep running; else stop once caught up."""
+        return (
+            feed.writeStream.foreachBatch(self._run_batch)
+            .option("checkpointLocation", self._path("checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._run_batch)
+            .start()
         )
-        with _defaults(feed.sparkSession, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the result."""
@@ -73,54 +75,12 @@ class LiveJob(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state when it is computed, which must happen even if no write is left.
-        batch.persist().count()
-        try:
-            self.update(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def first_deliveries(sittings: DataFrame) -> DataFrame:
-    """Let each sitting of a stream through once, remembering the ids in the state store.
-
-    That step shuffles every row it is given, so repeats are first dropped within each Arrow batch.
-    A sender stuck in a retry loop then cannot flood the one task that holds its sitting.
-    """
+        self.update(batch, batch_id + 1)
 
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["sitting_id"].to_numpy(), return_index=True)[1])
-
-    return sittings.mapInArrow(drop_nearby_repeats, sittings.schema).dropDuplicates(["sitting_id"])
-
-
-class SittingHistory(VersionedTable):
-    """Every sitting seen so far, once, for the jobs that must look back when a late one arrives."""
-
-    COLUMNS = ("sitting_id", "student_id", "subject", "score", "taken_at")
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, StructType([TABLES["sittings"][name] for name in self.COLUMNS]))
-
-    def admit(self, batch: DataFrame, version: int) -> DataFrame:
-        """Record the sittings of a batch that are new, and return them.
+    def _path(self, name: str) -> str:
+        return posixpath.join(self._folder, name)
 
-        Ids rise as sittings are reported, so the batch's range of ids rules out most stored files.
-        """
-        lowest, highest = batch.agg(F.min("sitting_id"), F.max("sitting_id")).first()
-        seen = self.read(before=version).filter(F.col("sitting_id").between(lowest, highest))
-        return self.append(batch.select(*self.COLUMNS).distinct().join(seen, "sitting_id", "left_anti"), version)
+    def _history(self, *columns: str) -> SittingLog:
+        """This job's log of the sittings it has counted, with the columns that it needs of them."""
+        schema = StructType([TABLES["sittings"][name] for name in ("sitting_id", *columns)])
+        return SittingLog(self._spark, self._path("history"), schema)

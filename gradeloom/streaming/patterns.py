@@ -1,9 +1,7 @@
 """Sessions, retakes and alerts, kept current while sittings arrive in any order.
 
 A late sitting can bridge two sessions or split a run of failures. Each batch therefore works out
-the patterns again for the students it touches, and writes only what differs. The history lies in a
-table rather than in state per student, so even a student with very many sittings is spread over
-many tasks.
+again the patterns that it can have changed, and writes only what differs.
 """
 
 from __future__ import annotations
@@ -13,37 +11,27 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros
-from gradeloom.operators.joins import match_roster
+from gradeloom.operators.joins import attach, match_roster
 from gradeloom.operators.patterns import RETAKE_WINDOW, failing_runs, retake_pairs, sessionize
-from gradeloom.operators.practice import STUDENT_SUBJECT, marked
+from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT, marked
 from gradeloom.operators.skew import find_hot_keys
+from gradeloom.sources.scratch import cached
 from gradeloom.sources.versioned import KeyedTable, VersionedTable
-from gradeloom.streaming.live import LiveJob, SittingHistory
+from gradeloom.streaming.live import LiveJob
 
 
-class _PatternJob(LiveJob):
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.history = SittingHistory(spark, self.path("history"))
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return marked(feed).select(*SittingHistory.COLUMNS)
-
-
-class PracticeSessions(_PatternJob):
+class PracticeSessions(LiveJob):
     """Each student's study sessions, which breaks of more than an hour separate."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.history = self._history("student_id", "score", "taken_at")
         schema = """student_id bigint, first_taken_at timestamp, last_taken_at timestamp, n_sittings bigint,
             n_scored bigint, points bigint, mean_score double"""
-        self.sessions = KeyedTable(spark, self.path("sessions"), schema, ["student_id", "first_taken_at"])
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.filter(F.col("student_id").isNotNull()).select(*SittingHistory.COLUMNS)
+        self.sessions = KeyedTable(spark, self._path("sessions"), schema, ["student_id", "first_taken_at"])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        new = self.history.admit(batch, version)
+        new = self.history.admit(batch.filter(F.col("student_id").isNotNull()), version)
         touched = match_roster(self.sessions.read(before=version), new, ["student_id"])
         self.sessions.revise(touched, sessionize(new, known=touched), version)
 
@@ -51,17 +39,18 @@ class PracticeSessions(_PatternJob):
         return self.sessions.read().drop("n_scored", "points")
 
 
-class RetakePairs(_PatternJob):
+class RetakePairs(LiveJob):
     """Every failed sitting with every pass in its subject that follows within thirty days."""
 
     def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
         super().__init__(spark, folder)
         self._mark = mark
+        self.history = self._history(*STUDENT_SUBJECT, "score", "taken_at")
         schema = "failed_sitting_id bigint, retake_sitting_id bigint, student_id bigint, subject string, gain bigint"
-        self.pairs = VersionedTable(spark, self.path("pairs"), schema)
+        self.pairs = VersionedTable(spark, self._path("pairs"), schema)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        new = self.history.admit(batch, version)
+        new = self.history.admit(marked(batch), version)
         taken, reach = F.unix_micros("taken_at"), micros(RETAKE_WINDOW)
         span = new.agg(F.min(taken) - reach, F.max(taken) + reach).first()
         in_reach = F.col("taken_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
@@ -74,23 +63,36 @@ class RetakePairs(_PatternJob):
         return self.pairs.read()
 
 
-class FailAlerts(_PatternJob):
+class FailAlerts(LiveJob):
     """An alert per run of three or more fails in a subject. A late pass revises or withdraws it."""
 
     def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
         super().__init__(spark, folder)
         self._mark = mark
+        self.history = self._history(*STUDENT_SUBJECT, "score", "taken_at")
         schema = """first_sitting_id bigint, student_id bigint, subject string, raised_at timestamp,
             run_length bigint, cleared_at timestamp"""
-        self.revisited = VersionedTable(spark, self.path("revisited"), self.history.schema)
-        self.alerts = KeyedTable(spark, self.path("alerts"), schema, ["first_sitting_id"])
+        self.alerts = KeyedTable(spark, self._path("alerts"), schema, ["first_sitting_id"])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        new, history = self.history.admit(batch, version), self.history.read(before=version)
-        hot = find_hot_keys(history, STUDENT_SUBJECT)
-        earlier = self.revisited.replace(match_roster(history, new, STUDENT_SUBJECT, hot=hot), version)
-        standing = match_roster(self.alerts.read(before=version), new, STUDENT_SUBJECT, hot=hot)
-        self.alerts.revise(standing, failing_runs(earlier.unionByName(new), self._mark), version)
+        new = self.history.admit(marked(batch), version)
+        with cached(self._reopened(self.history.read(before=version), new)) as reopened:
+            begins_there = F.col("first_sitting_id") == F.col("sitting_id")
+            standing = self.alerts.read(before=version).join(reopened, begins_there, "left_semi")
+            self.alerts.revise(standing, failing_runs(reopened.unionByName(new), self._mark), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _reopened(self, history: DataFrame, new: DataFrame) -> DataFrame:
+        """The earlier sittings whose runs may change: those after the last pass before a new sitting."""
+        order, hot = F.struct(*SITTING_ORDER), find_hot_keys(history, STUDENT_SUBJECT)
+        earliest = new.groupBy(*STUDENT_SUBJECT).agg(F.min(order).alias("earliest_new"))
+        touched = attach(history, earliest, STUDENT_SUBJECT, "inner", hot)
+        settled = (
+            touched.filter((F.col("score") >= self._mark) & (order < F.col("earliest_new")))
+            .groupBy(*STUDENT_SUBJECT)
+            .agg(F.max(order).alias("settled_until"))
+        )
+        is_open = F.col("settled_until").isNull() | (order > F.col("settled_until"))
+        return attach(touched, settled, STUDENT_SUBJECT, hot=hot).filter(is_open).select(*history.columns)

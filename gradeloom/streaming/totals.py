@@ -4,121 +4,92 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros, micros_between, utc_date, utc_midnight, utc_week
-from gradeloom.operators.joins import attach
-from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT, marked
-from gradeloom.sources.versioned import KeyedTable, VersionedTable
-from gradeloom.streaming.live import LiveJob, first_deliveries
+from gradeloom.operators.joins import attach, match_roster
+from gradeloom.operators.practice import STUDENT_SUBJECT, marked
+from gradeloom.sources.versioned import KeyedTable
+from gradeloom.streaming.live import LiveJob
 
 LATE_AFTER = timedelta(hours=24)
 WINDOW_WEEKS = 4
 
+_SCORE_SUMS = "n_scored bigint, n_passed bigint, points bigint"
 
-class DailyPassRates(LiveJob):
-    """Counts, the mean and the pass rate per UTC day and subject. A late result revises its day."""
-
-    def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
-        super().__init__(spark, folder)
-        self._mark = mark
-        schema = """exam_day date, subject string, n_sittings bigint, n_scored bigint, n_late bigint,
-            mean_score double, pass_rate double"""
-        self.days = KeyedTable(spark, self.path("days"), schema, ["exam_day", "subject"])
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        late = micros_between("taken_at", "reported_at") > micros(LATE_AFTER)
-        dated = feed.select("sitting_id", utc_date("taken_at").alias("exam_day"), "subject", "score", late.alias("late"))
-        return (
-            first_deliveries(dated)
-            .groupBy("exam_day", "subject")
-            .agg(
-                F.count("*").alias("n_sittings"),
-                F.count("score").alias("n_scored"),
-                F.count_if("late").alias("n_late"),
-                F.avg("score").alias("mean_score"),
-                F.try_divide(F.count_if(F.col("score") >= self._mark), F.count("score")).alias("pass_rate"),
-            )
-        )
+def _score_sums(mark: int) -> list[Column]:
+    score = F.col("score")
+    return [F.count(score).alias("n_scored"), F.count_if(score >= mark).alias("n_passed"), F.sum(score).alias("points")]
 
-    def update(self, batch: DataFrame, version: int) -> None:
-        self.days.upsert(batch, version)
 
-    def result(self) -> DataFrame:
-        return self.days.read()
+def _add_to(table: KeyedTable, increments: DataFrame, version: int) -> None:
+    """Add one row of increments per key to a table whose other columns are all sums."""
+    sums = [name for name in table.schema.names if name not in table.key]
+    held = table.read(before=version).select(*table.key, F.struct(*sums).alias("held"))
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.col("held")[name]) for name in sums}
+    table.upsert(attach(increments, held, table.key).withColumns(totals), version)
 
 
-class StudentScorebook(LiveJob):
-    """Each student's attempts, best score, latest score and first pass, per subject."""
+class DailyPassRates(LiveJob):
+    """Counts, the mean and the pass rate per UTC day and subject. A late result revises its day."""
 
     def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
         super().__init__(spark, folder)
         self._mark = mark
-        schema = """student_id bigint, subject string, n_attempts bigint, best_score int, latest_score int,
-            latest_taken_at timestamp, first_passed_at timestamp"""
-        self.scorebook = KeyedTable(spark, self.path("scorebook"), schema, STUDENT_SUBJECT)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(marked(feed).select(*STUDENT_SUBJECT, *SITTING_ORDER, "score"))
-            .groupBy(*STUDENT_SUBJECT)
-            .agg(
-                F.count("*").alias("n_attempts"),
-                F.max("score").alias("best_score"),
-                F.max_by("score", F.struct(*SITTING_ORDER)).alias("latest_score"),
-                F.max("taken_at").alias("latest_taken_at"),
-                F.min(F.when(F.col("score") >= self._mark, F.col("taken_at"))).alias("first_passed_at"),
-            )
-        )
+        self.history = self._history("subject", "score", "taken_at", "reported_at")
+        schema = f"exam_day date, subject string, n_sittings bigint, n_late bigint, {_SCORE_SUMS}"
+        self.days = KeyedTable(spark, self._path("days"), schema, ["exam_day", "subject"])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self.scorebook.upsert(batch, version)
+        late = micros_between("taken_at", "reported_at") > micros(LATE_AFTER)
+        increments = (
+            self.history.admit(batch, version)
+            .groupBy(utc_date("taken_at").alias("exam_day"), "subject")
+            .agg(F.count("*").alias("n_sittings"), F.count_if(late).alias("n_late"), *_score_sums(self._mark))
+        )
+        _add_to(self.days, increments, version)
 
     def result(self) -> DataFrame:
-        return self.scorebook.read()
+        return self.days.read().select(
+            "exam_day",
+            "subject",
+            "n_sittings",
+            "n_scored",
+            "n_late",
+            F.try_divide("points", "n_scored").alias("mean_score"),
+            F.try_divide("n_passed", "n_scored").alias("pass_rate"),
+        )
 
 
 class DistrictWindows(LiveJob):
     """Each district's results in four-week windows, one of which starts every Monday at 00:00 UTC.
 
-    A batch is summed per school and week before it meets ``schools``. A join inside the stream
-    would send all sittings of a large school to one task, and copy each into four windows.
+    A batch is summed per school and week first. Only those sums are joined to ``schools`` and
+    copied into their four windows, so a large school weighs no more than a small one.
     """
 
-    _SUMS = ("n_scored", "n_passed", "points")
-
     def __init__(self, spark: SparkSession, folder: str, schools: DataFrame, mark: int = PASS_MARK) -> None:
         super().__init__(spark, folder)
         self._schools, self._mark = schools.select("school_id", "district_id"), mark
-        sums = ", ".join(f"{name} bigint" for name in self._SUMS)
-        self.arrivals = VersionedTable(spark, self.path("arrivals"), f"school_id bigint, week date, {sums}")
-        self.windows = KeyedTable(
-            spark, self.path("windows"), f"district_id bigint, first_day date, {sums}", ["district_id", "first_day"]
-        )
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        scored = feed.filter(F.col("score").isNotNull())
-        return first_deliveries(scored.select("sitting_id", "school_id", utc_week("taken_at").alias("week"), "score"))
+        self.history = self._history("school_id", "score", "taken_at")
+        schema = f"district_id bigint, first_day date, {_SCORE_SUMS}"
+        self.windows = KeyedTable(spark, self._path("windows"), schema, ["district_id", "first_day"])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        weeks = batch.groupBy("school_id", "week").agg(
-            F.count("*").alias("n_scored"),
-            F.count_if(F.col("score") >= self._mark).alias("n_passed"),
-            F.sum("score").alias("points"),
-        )
         first_days = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
-        added = (
-            self.arrivals.replace(weeks, version)
+        increments = (
+            self.history.admit(batch.filter(F.col("score").isNotNull()), version)
+            .groupBy("school_id", utc_week("taken_at").alias("week"))
+            .agg(*_score_sums(self._mark))
             .join(self._schools, "school_id", "left")
             .withColumn("first_day", F.explode(first_days))
-            .groupBy(*self.windows.key)
-            .agg(*(F.sum(name).alias(name) for name in self._SUMS))
+            .groupBy("district_id", "first_day")
+            .agg(*(F.sum(name).alias(name) for name in ("n_scored", "n_passed", "points")))
         )
-        held = self.windows.read(before=version).select(*self.windows.key, F.struct(*self._SUMS).alias("held"))
-        totals = {name: F.col(name) + F.zeroifnull(F.col("held")[name]) for name in self._SUMS}
-        self.windows.upsert(attach(added, held, self.windows.key).withColumns(totals), version)
+        _add_to(self.windows, increments, version)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(
@@ -129,3 +100,40 @@ class DistrictWindows(LiveJob):
             "n_passed",
             (F.col("points") / F.col("n_scored")).alias("mean_score"),
         )
+
+
+class StudentScorebook(LiveJob):
+    """Each student's attempts, best score, latest score and first pass, per subject."""
+
+    def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
+        super().__init__(spark, folder)
+        self._mark = mark
+        self.history = self._history(*STUDENT_SUBJECT, "score", "taken_at")
+        schema = """student_id bigint, subject string, n_attempts bigint, best_score int, latest_score int,
+            latest_taken_at timestamp, latest_sitting_id bigint, first_passed_at timestamp"""
+        self.scorebook = KeyedTable(spark, self._path("scorebook"), schema, STUDENT_SUBJECT)
+
+    def update(self, batch: DataFrame, version: int) -> None:
+        new = self.history.admit(marked(batch), version)
+        single_attempts = new.select(
+            *STUDENT_SUBJECT,
+            F.lit(1).alias("n_attempts"),
+            F.col("score").alias("best_score"),
+            *(F.col(name).alias(f"latest_{name}") for name in ("score", "taken_at", "sitting_id")),
+            F.when(F.col("score") >= self._mark, F.col("taken_at")).alias("first_passed_at"),
+        )
+        entries = (
+            match_roster(self.scorebook.read(before=version), new, STUDENT_SUBJECT)
+            .unionByName(single_attempts)
+            .groupBy(*STUDENT_SUBJECT)
+            .agg(
+                F.sum("n_attempts").alias("n_attempts"),
+                F.max("best_score").alias("best_score"),
+                F.max(F.struct("latest_taken_at", "latest_sitting_id", "latest_score")).alias("latest"),
+                F.min("first_passed_at").alias("first_passed_at"),
+            )
+        )
+        self.scorebook.upsert(entries.select("*", "latest.*"), version)
+
+    def result(self) -> DataFrame:
+        return self.scorebook.read().drop("latest_sitting_id")

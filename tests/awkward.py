@@ -20,11 +20,11 @@ SCHOOL_IDS = [-(2**63), 2**63 - 1, *range(24)]
 
 LABELS = {
     "gender": ["female"] * 8 + ["male"] * 8 + ["nonbinary", "FEMALE", "", None],
-    "student_group": [f"group {letter}" for letter in "AABBCCDE"] * 2 + ["group A ", "", None],
+    "student_group": [f"group {letter}" for letter in "AABBCCDE"] * 2 + ["group\u00a0A ", "", None],
     "parent_education": ["high school", "bachelor", "master", "college, no degree"] * 4
-    + ["doctorate", "high school\n", 'other, "said" \\', "LYCÉE", "lycée", " \t", "高校", "", None],
+    + ["doctorate", "high school\n", 'other, "said" \\', "LYCÉE", "lyce\u0301e", " \t", "高校", "", None],
     "lunch": ["standard"] * 9 + ["free/reduced"] * 7 + ["standard ", "", None],
-    "test_prep": ["none"] * 9 + ["completed"] * 7 + [" None", "a/b=c%20", "007", "", None],
+    "test_prep": ["none"] * 9 + ["completed"] * 7 + ["\u2003None", "a/b=c%20", "007", "", None],
 }
 
 HEADERS = [
@@ -127,7 +127,7 @@ def _correction(rng: random.Random, number: int, students: list[Record]) -> Reco
     stored = next((student for student in students if student["student_id"] == student_id), None)
     record = rng.choice([stored or {}, _record(rng, student_id), {}])
     kind = rng.choice(["upsert"] * 6 + ["delete", "delete", "draft", "Upsert"])
-    return {**record, "student_id": student_id, "correction_id": number, "change_kind": kind, "changed_at": _instant(rng)}
+    return dict(record, student_id=student_id, correction_id=number, change_kind=kind, changed_at=_instant(rng))
 
 
 def _sitting(rng: random.Random, number: int) -> Record:
@@ -146,11 +146,15 @@ def _sitting(rng: random.Random, number: int) -> Record:
     }
 
 
+def _quoted(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"'
+
+
 def _upload(rng: random.Random, file_id: int) -> list[Record]:
     def line() -> str:
         values = _record(rng, rng.choice([None, 1, *[rng.randrange(900)] * 6])).values()
         fields = ["" if value is None else str(value) for value in values]
-        fields = ['"' + field.replace('"', '""') + '"' if "," in field or rng.random() < 0.2 else field for field in fields]
+        fields = [_quoted(field) if "," in field or rng.random() < 0.2 else field for field in fields]
         if rng.random() < (0.3 if file_id % 2 else 0):
             fields[rng.choice([0, 1, 7, 8, 9])] = rng.choice(ODD_NUMBERS)
         elif rng.random() < (0.2 if file_id % 2 else 0):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from operator import itemgetter
 from pathlib import Path
@@ -130,7 +131,8 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
     assert_rows(rows_of(found), rows_of(expected), tolerance=1e-7)
 
 
-def executed_plan(df: DataFrame) -> str:
-    """Run a query, and return the plan that it ended up with."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()

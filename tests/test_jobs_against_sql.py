@@ -1,11 +1,13 @@
-"""Every job that plain SQL can state must give what that SQL gives."""
+"""Every job that plain SQL can state must give what that SQL gives, without pairing all rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gradeloom.plans import all_jobs, plain_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
@@ -19,7 +21,9 @@ def test_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_awkward_tables_in_another_time_zone(spark, awkward_dir, as_if_large, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+        result = JOBS[name](spark, awkward_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

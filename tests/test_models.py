@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.models import risk, tree, value_added
+from gradeloom.models import difficulty, risk, tree, value_added
 from gradeloom.plans import comparisons, practice, predictions, schools
 from gradeloom.sources.local import MAX_LOCAL_BYTES, local_frame
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
@@ -74,7 +74,8 @@ def test_imputation_matches_one_fit_per_pattern_of_gaps(spark, data_dir):
                 centred = complete - complete.mean(axis=0)
                 slopes = np.linalg.lstsq(centred[:, known], centred[:, index])[0]
                 offsets = [student[SCORES[other]] - complete[:, other].mean() for other in known]
-                expected.append((student["student_id"], subject, len(known), complete[:, index].mean() + slopes @ offsets))
+                estimate = complete[:, index].mean() + slopes @ offsets
+                expected.append((student["student_id"], subject, len(known), estimate))
     assert_rows(predictions.impute_by_regression(spark, data_dir), expected)
 
 
@@ -100,7 +101,7 @@ def test_equal_students_have_no_components(spark, tmp_path):
 
 
 def test_clusters_are_settled_and_beat_bands_of_the_total(spark, data_dir):
-    students = sorted(with_scores(data_dir, *SCORES), key=lambda s: (sum(s[score] for score in SCORES), s["student_id"]))
+    students = sorted(with_scores(data_dir, *SCORES), key=lambda s: (sum(map(s.get, SCORES)), s["student_id"]))
     result = {row[0]: row[1:] for row in rows_of(predictions.score_profile_clusters(spark, data_dir))}
     assert set(result) == {s["student_id"] for s in students}
     if not students:
@@ -146,7 +147,7 @@ def test_raking_stays_in_spark_when_the_cells_are_too_many(spark, awkward_dir, a
 
 
 def additive_fit(labels, values):
-    dummies = [[row[axis] == label for row in labels] for axis, column in enumerate(zip(*labels)) for label in set(column)]
+    dummies = [[own == label for own in column] for column in zip(*labels) for label in set(column)]
     design = np.array(dummies, float).T
     return design @ np.linalg.lstsq(design, np.array(values, float))[0]
 
@@ -214,13 +215,19 @@ def test_paper_ease_matches_alternating_means(spark, data_dir):
     assert_rows(practice.paper_difficulty(spark, data_dir), alternating_means(data_dir, 10))
 
 
+def test_paper_ease_stays_in_spark_when_the_papers_are_too_many(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(difficulty, "MAX_MATRIX_PAPERS", 2)
+    assert_rows(practice.paper_difficulty(spark, awkward_dir, iterations=3), alternating_means(awkward_dir, 3))
+
+
 def weighted_effects(students, probabilities):
     rows = []
     for subject, score in SUBJECTS.items():
         sides = defaultdict(list)
         for student, p in zip(students, probabilities):
             if student.get(score) is not None:
-                sides[student["test_prep"]].append((student[score], 1 / (p if student["test_prep"] == "completed" else 1 - p)))
+                weight = 1 / (p if student["test_prep"] == "completed" else 1 - p)
+                sides[student["test_prep"]].append((student[score], weight))
         a, b = (fmean(*zip(*sides[label])) if sides[label] else None for label in ("completed", "none"))
         rows.append((subject, a, b, None if None in (a, b) else a - b))
     return rows
@@ -260,7 +267,8 @@ def test_failure_rules_match_counting_every_rule(spark, data_dir):
                 rate = Fraction(sum(s[score] < 60 for s in cohort), len(cohort))
                 is_rule = labels.count(None) == len(ATTRIBUTES) - len(shape)
                 if is_rule and 100 * len(cohort) >= len(used) and rate / overall >= Fraction(5, 4):
-                    expected.append((subject, *labels, len(cohort), rate * len(cohort), float(rate), float(rate / overall)))
+                    figures = len(cohort), rate * len(cohort), float(rate), float(rate / overall)
+                    expected.append((subject, *labels, *figures))
     assert_rows(predictions.failure_rules(spark, data_dir), expected)
 
 
@@ -284,14 +292,16 @@ def test_held_out_forecast_beats_the_line_on_the_practice_mean(spark, sample_dir
 
 def test_forecast_never_sees_the_final_scores_of_its_own_fold(spark, small_dir, tmp_path):
     def first_fold(data_dir):
-        return rows_of(predictions.final_score_forecast(spark, data_dir).filter("fold_no = 1").select("student_id", "forecast"))
+        forecasts = predictions.final_score_forecast(spark, data_dir)
+        return rows_of(forecasts.filter("fold_no = 1").select("student_id", "forecast"))
 
     before = first_fold(small_dir)
     students = [
         {**s, **dict.fromkeys(SCORES, 0)} if s["student_id"] in dict(before) else s
         for s in read_records(small_dir, "students")
     ]
-    assert_rows(first_fold(write_tables(tmp_path, students=students, sittings=read_records(small_dir, "sittings"))), before)
+    altered_dir = write_tables(tmp_path, students=students, sittings=read_records(small_dir, "sittings"))
+    assert_rows(first_fold(altered_dir), before)
 
 
 def test_risk_is_calibrated_and_beats_the_cohort_shares(spark, data_dir):
@@ -316,10 +326,11 @@ def test_risk_is_calibrated_and_beats_the_cohort_shares(spark, data_dir):
 def test_saved_risk_model_is_used_again_and_copes_with_new_labels(spark, small_dir, tmp_path):
     model = str(tmp_path / "model")
     first = read_records(small_dir, "students")[0]
-    known = predictions.pass_risk_model(spark, small_dir, output=model).filter(F.col("student_id") == first["student_id"])
-    newcomers = students_table(tmp_path, {name: first[name] for name in ATTRIBUTES}, dict.fromkeys(ATTRIBUTES, "unseen"))
+    risks = {row[0]: row[2] for row in rows_of(predictions.pass_risk_model(spark, small_dir, output=model))}
+    same_labels, new_labels = {name: first[name] for name in ATTRIBUTES}, dict.fromkeys(ATTRIBUTES, "unseen")
+    newcomers = students_table(tmp_path, same_labels, new_labels)
     (*_, alike), (*_, unseen) = rows_of(predictions.pass_risk_model(spark, newcomers, output=model))
-    assert alike == known.first().risk
+    assert alike == risks[first["student_id"]]
     assert 0 < unseen < 1
     with pytest.raises(FileExistsError):
         risk.train_risk_model(read_table(spark, small_dir, "students"), F.lit(True), [["lunch"]], model)
@@ -351,10 +362,8 @@ def test_every_split_of_the_tree_is_the_best_possible(spark, awkward_dir):
 
 
 def test_tree_report_finds_a_planted_rule(spark, tmp_path):
-    students = [
-        {"student_id": n, "gender": "fm"[n % 2], "lunch": None if n < 4 else "standard", "math_score": 30 if n < 4 else 80}
-        for n in range(10)
-    ]
+    kinds = [{"lunch": None, "math_score": 30}] * 4 + [{"lunch": "standard", "math_score": 80}] * 6
+    students = [dict(kind, student_id=number, gender="fm"[number % 2]) for number, kind in enumerate(kinds)]
     scale = [{"grade": "F", "lo": 0, "hi": 60}, {"grade": "P", "lo": 60, "hi": 101}]
     report = predictions.grade_decision_tree(spark, write_tables(tmp_path, students=students, grade_scale=scale))
     assert_rows(

@@ -78,7 +78,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path
     assert_matches_sql(job.result(), "stream_daily_pass_rates", awkward_dir)
 
 
-def test_a_running_job_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
     add_file(tmp_path, "sittings", [{**sitting(1, 70, at()), "remark": "kept"}])
     job = SittingIngest(spark, str(tmp_path / "output"))
     query = job.start(stream_table(spark, str(tmp_path), "sittings"), every="200 milliseconds")
@@ -86,13 +86,10 @@ def test_a_running_job_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp
         query.processAllAvailable()
         add_file(tmp_path, "sittings", [sitting(2, 101, at()), sitting(3, None, at(), student_id=None)])
         query.processAllAvailable()
-        state = next(progress for progress in query.recentProgress if progress.numInputRows).stateOperators[0]
     finally:
         query.stop()
     assert_rows(job.results.read().select("sitting_id", "remark"), [(1, "kept")])
     assert_rows(job.quarantine.read().select("sitting_id", "status"), [(2, "out_of_range"), (3, "missing_student")])
-    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_sitting_bridges_two_sessions(deliver):
@@ -120,7 +117,7 @@ def test_a_retake_is_paired_once_whichever_arrives_first(deliver):
 
 def test_a_transfer_lowers_the_maximum_and_a_withdrawal_empties_a_school(deliver, tmp_path):
     def change(number, kind, student_id, day, **record):
-        return {"correction_id": number, "change_kind": kind, "changed_at": at(days=day), "student_id": student_id, **record}
+        return dict(record, correction_id=number, change_kind=kind, changed_at=at(days=day), student_id=student_id)
 
     job = streams.stream_corrected_school_summary
     write_tables(tmp_path, students=[{"student_id": n, "school_id": 1, "math_score": 45 * n} for n in (1, 2)])
