@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.joins import attach
@@ -84,12 +84,15 @@ def _best_splits(cells: DataFrame, attributes: Sequence[str], target: str, min_l
     side are the node's minus those on the "yes" side, so only the latter need rows.
     """
     yes, in_class = F.col("yes"), F.col("in_class")
-    node = Window.partitionBy("node")
     classes = (
         cells.groupBy("node", target)
-        .agg(F.sum("count").cast("double").alias("in_class"), F.max("node").alias("_node"))
-        .withColumn("node", F.col("_node"))
-        .withColumns({"n": F.sum(in_class).over(node), "squares": F.sum(in_class * in_class).over(node)})
+        .agg(F.sum("count").cast("double").alias("in_class"))
+        .groupBy("node")
+        .agg(
+            F.sum(in_class).alias("n"),
+            F.sum(in_class * in_class).alias("squares"),
+            F.inline(F.collect_list(F.struct(target, in_class))),
+        )
     )
     questions = F.array(*(F.struct(F.lit(name).alias("attribute"), F.col(name).alias("label")) for name in attributes))
     answers = (

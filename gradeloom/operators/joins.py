@@ -27,7 +27,8 @@ def attach(
     if not on:
         single = lookup.select(F.struct("*")).scalar()
         return rows.withColumn("_single", single).select(*rows.columns, "_single.*")
-    if hot:
+    # Hot keys are known by their hash, which the two sides only share if their types are the same.
+    if hot and rows.select(*on).dtypes == lookup.select(*on).dtypes:
         # The input partition spreads even identical rows, and is the same when a task is retried.
         rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.n_salts())
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))

@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from gradeloom.operators.joins import attach
 from gradeloom.operators.skew import SAMPLES_PER_SLICE, group_hash, in_groups, slice_size
 
 SLICE = "_slice"
 _GROUP, _KEY = "_group", "_sort_key"
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,17 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
+def group_size() -> Running:
+    """The number of rows in the whole group."""
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return Running(
+        within=lambda window: F.count("*").over(window.rowsBetween(*everything)),
+        summary=lambda _: F.count("*"),
+        across=lambda summary, window: F.sum(summary).over(window.rowsBetween(*everything)),
+        combine=lambda own, whole: F.coalesce(whole, own),
+    )
+
+
 def running_min(value: Column) -> Running:
     """The least value so far."""
     return _running(value, F.min, F.least)
@@ -121,13 +133,10 @@ class Ordering:
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by, self.order = list(by), list(order)
         self._key = F.struct(group_hash(self.by).alias(_GROUP), *self.order)
-        self._key_type = like.select(self._key).schema[0].dataType
-        self._cuts = self._sample_cuts(like)
-
-    @property
-    def is_split(self) -> bool:
-        """Whether any group has more than one slice."""
-        return bool(self._cuts)
+        cuts = self._sample_cuts(like)
+        self.is_split = bool(cuts)
+        self._in_split_group = in_groups(self.by, (json.loads(cut)[_GROUP] for cut in cuts))
+        self._search_steps = _binary_search(cuts, like.select(self._key).schema[0].dataType)
 
     @property
     def partition(self) -> WindowSpec:
@@ -163,21 +172,14 @@ class Ordering:
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number, which never falls along a group's order."""
-        df = df.withColumn(SLICE, F.lit(0))
-        if not self.is_split:
-            return df
-        df = df.withColumn(_KEY, F.when(self._in_split_group(), self._key))
-        # A binary search, one projection per level so that it stays in generated code.
-        for level in reversed(range(len(self._cuts).bit_length())):
-            cuts = self._cuts[2**level - 1 :: 2 ** (level + 1)]
-            pivots = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type))
-            reached = F.col(_KEY) >= F.get(pivots, F.col(SLICE))
-            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(reached, 1).otherwise(0))
+        df = df.withColumns({SLICE: F.lit(0), _KEY: F.when(self._in_split_group, self._key)})
+        for step in self._search_steps:
+            df = df.withColumn(SLICE, step)
         return df.drop(_KEY)
 
     def split_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the groups that are split, with their slice numbers."""
-        return self.sliced(df.filter(self._in_split_group()))
+        return self.sliced(df.filter(self._in_split_group))
 
     def per_slice(self, split_rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the result of :meth:`split_rows` to one row per slice."""
@@ -187,13 +189,10 @@ class Ordering:
         """Give every row the columns of its slice; they are null in groups that are not split."""
         return attach(sliced, F.broadcast(per_slice.drop(_GROUP)), [*self.by, SLICE])
 
-    def _in_split_group(self) -> Column:
-        return in_groups(self.by, (json.loads(cut)[_GROUP] for cut in self._cuts))
-
     def _sample_cuts(self, like: DataFrame) -> list[str]:
         """The sort keys at which slices begin, in order, as JSON."""
-        # Without grouping columns the table is one group, which is always worth splitting.
-        size = slice_size(like, at_least=None if self.by else 1)
+        # Without grouping columns the table is one group, and only slices give its window a partitioning.
+        size = slice_size(like, min_slices=1 if self.by else 2)
         if size is None:
             return []
         stride = max(1, size // SAMPLES_PER_SLICE)
@@ -204,4 +203,18 @@ class Ordering:
             .withColumn("position", F.row_number().over(Window.partitionBy(f"{_KEY}.{_GROUP}").orderBy(_KEY)))
             .filter(F.col("position") % (size // stride) == 0)
         )
-        return cuts.agg(F.transform(F.sort_array(F.collect_list(_KEY)), lambda key: F.to_json(key))).first()[0]
+        in_order = F.sort_array(F.collect_list(_KEY))
+        return cuts.agg(F.transform(in_order, lambda key: F.to_json(key, _JSON_OPTIONS))).first()[0]
+
+
+def _binary_search(cuts: Sequence[str], key_type: DataType) -> list[Column]:
+    """Steps that each add one bit to a row's slice number, which ends as the number of cuts it has reached.
+
+    Applied as one projection each, they stay in generated code, unlike a search by a higher-order function.
+    """
+    steps = []
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(key_type), _JSON_OPTIONS), F.col(SLICE))
+        steps.append(2 * F.col(SLICE) + F.when(F.col(_KEY) >= pivot, 1).otherwise(0))
+    return steps

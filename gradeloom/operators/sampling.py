@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import quotient, wide
 from gradeloom.functions.scores import subject_of
 from gradeloom.operators.aggregate import with_all_rows
-from gradeloom.operators.ranking import with_ranks
+from gradeloom.operators.ordering import Ordering, group_size, row_number
 from gradeloom.operators.transform import to_long
 
 
@@ -29,12 +29,13 @@ def stratified_sample(df: DataFrame, by: Sequence[str], key: str, fraction: floa
     if not 0 < fraction <= 1:
         raise ValueError("The fraction must be above 0 and at most 1")
     share = Fraction(str(fraction))
-    size = F.col("n_ranked")
+    size = F.col("_size")
     wanted = quotient(wide(size) * share.numerator + (share.denominator - 1), share.denominator)
     lottery = df.withColumn("_ticket", F.xxhash64(F.lit(seed), key))
     return (
-        with_ranks(lottery, by, "_ticket", key, ascending=True)
-        .filter(F.col("list_position") <= wanted)
+        Ordering(lottery, by, ["_ticket", key])
+        .scan(lottery, _position=row_number(), _size=group_size())
+        .filter(F.col("_position") <= wanted)
         .select(*df.columns, (size / wanted).alias("weight"))
     )
 

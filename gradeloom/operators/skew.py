@@ -23,14 +23,13 @@ MAX_SLICES = 2**16
 _SLICES_PER_TASK = 4
 
 
-def slice_size(df: DataFrame, at_least: int | None = None) -> int | None:
-    """How many rows of one group a task should handle, or None if all of ``df`` is fewer."""
+def slice_size(df: DataFrame, min_slices: int = 1) -> int | None:
+    """How many rows of one group a task should handle, or None if all of ``df`` is no more than that."""
     spark = df.sparkSession
-    if at_least is None:
-        at_least = int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     n_rows = df.count()
-    size = max(at_least, math.ceil(n_rows / min(tasks * _SLICES_PER_TASK, MAX_SLICES)))
+    fair_share = math.ceil(n_rows / min(tasks * _SLICES_PER_TASK, MAX_SLICES))
+    size = min(max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS, "20000"))), math.ceil(n_rows / min_slices))
     return size if n_rows > size else None
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,6 +27,11 @@ class Question:
         if not re.fullmatch(r"[^\W_][\w-]*", self.name):
             raise ValueError(f"{self.name!r} cannot name a folder; use letters, digits, '_' and '-'")
 
+    @property
+    def fingerprint(self) -> str:
+        """Changes whenever the query or a parameter does."""
+        return hashlib.sha256(repr((self.query, sorted(self.args.items()))).encode()).hexdigest()[:16]
+
 
 def register_table(df: DataFrame, name: str) -> DataFrame:
     """Make a DataFrame queryable by name in its session, and return the named table."""
@@ -49,18 +55,19 @@ def answer_questions(
 ) -> dict[str, DataFrame]:
     """Save each question's answer in ``output/<name>``, and return the answers as read back.
 
-    Answers that are already complete are kept unless ``overwrite`` is set, so running a stopped
-    job again does only the work that is left.
+    A complete answer to the very same question is kept unless ``overwrite`` is set, so running a
+    stopped job again does only the work that is left.
     """
     if len({question.name.casefold() for question in questions}) < len(questions):
         raise ValueError("Every question needs a name of its own")
     # Analysing all queries first reports a mistake in the last one before any work is done.
-    answers = {question.name: run_sql(spark, question.query, question.args) for question in questions}
+    answers = [run_sql(spark, question.query, question.args) for question in questions]
     saved = {}
-    for name, answer in answers.items():
-        folder = Folder(spark, output).child(name)
-        if folder.is_complete() and not overwrite:
-            saved[name] = read_report(spark, folder.path, answer.schema)
-        else:
-            saved[name] = write_report(answer, folder.path, overwrite=True)
+    for question, answer in zip(questions, answers):
+        folder = Folder(spark, output).child(question.name)
+        answered = f"_ANSWERS_{question.fingerprint}"
+        if overwrite or not folder.is_complete(answered):
+            write_report(answer, folder.path, overwrite=True)
+            folder.mark_complete(answered)
+        saved[question.name] = read_report(spark, folder.path, answer.schema)
     return saved

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators import aggregate, cleaning, transform, uploads
 from gradeloom.operators.sql import register_table
-from gradeloom.sources.files import read_results, require_writable, write_report
+from gradeloom.sources.files import read_results, require_writable, write_by_label, write_report
 from gradeloom.sources.folders import Folder
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.scratch import materialize, output_folder
@@ -47,7 +47,7 @@ def file_to_report(spark: SparkSession, data_dir: str, output: str | None = None
     write_report(rejected, folder.child("quarantine").path, overwrite=True)
     valid = cleaning.clean_labels(cleaning.sound_rows(checked), ["test_prep"])
     summary = aggregate.cohort_summary(valid, ["test_prep"], SCORES).drop("n_rows")
-    return write_report(summary, report.path, partition_by=["test_prep"], overwrite=overwrite)
+    return write_by_label(summary, report.path, "test_prep", overwrite)
 
 
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:

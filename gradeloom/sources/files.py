@@ -22,6 +22,10 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Fields may hold line breaks, so a CSV file cannot be split between tasks and has to stay small.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+# File systems allow names of 255 bytes, and escaping can triple a label's length.
+_MAX_LABEL_BYTES = 64
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_results(
     spark: SparkSession, path: str, fmt: str = "csv", schema: StructType = STUDENT_RECORD
@@ -58,6 +62,19 @@ def write_report(
     return read_report(df.sparkSession, path, df.schema, fmt)
 
 
+def write_by_label(df: DataFrame, path: str, label: str, overwrite: bool = False) -> DataFrame:
+    """Save a Parquet report partitioned by a column of free text, and return it as read back.
+
+    A label that cannot name a folder, being empty or long, gets a folder named after its hash and
+    is stored in full in the column ``full_label``.
+    """
+    text = F.col(label)
+    unfit = ~F.octet_length(text).between(1, _MAX_LABEL_BYTES) | text.contains("\0") | (text == _NULL_PARTITION)
+    stored = df.withColumns({label: F.when(unfit, F.md5(text)).otherwise(text), "full_label": F.when(unfit, text)})
+    written = write_report(stored, path, partition_by=[label], overwrite=overwrite)
+    return written.withColumn(label, F.coalesce("full_label", label)).drop("full_label")
+
+
 def publish(target: Folder, save: Callable[[str], None], overwrite: bool = False) -> None:
     """Have ``save`` create the target folder. An existing one is refused unless ``overwrite`` is set.
 

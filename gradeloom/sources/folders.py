@@ -37,13 +37,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
-    def is_complete(self) -> bool:
+    def is_complete(self, marker: str = _COMPLETE) -> bool:
         """Whether the write that made this folder ran to its end."""
-        return self.child(_COMPLETE).exists()
+        return self.child(marker).exists()
 
-    def mark_complete(self) -> None:
+    def mark_complete(self, marker: str = _COMPLETE) -> None:
         """Record a finished write, also on clusters that turn Spark's own marker off."""
-        self._files.createNewFile(self.child(_COMPLETE)._location)
+        self._files.createNewFile(self.child(marker)._location)
 
     def rename(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._location, target._location):

@@ -27,5 +27,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream. A backlog is worked off in batches of bounded size."""
     # The file source refuses the plain path of a single file, but follows a glob to a file or folder.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    batch_bytes = spark.conf.get(MAX_BATCH_BYTES, str(64 * 2**30))
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("maxBytesPerTrigger", spark.conf.get(MAX_BATCH_BYTES, str(64 * 2**30)))
+        # By default a file that is moved in with a modification time over a week old would be ignored.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )

@@ -116,6 +116,17 @@ def test_salted_join_equals_a_plain_join(spark, tied, as_if_large, how):
     assert_rows(attach(tied, lookup, ["cohort"], how, hot), rows_of(plain))
 
 
+def test_hot_rows_still_match_keys_of_a_wider_type(spark, tied, as_if_large):
+    lookup = local_frame(spark, [(50,)], "score bigint")
+    matched = attach(tied, lookup, ["score"], "left_semi", find_hot_keys(tied, ["score"]))
+    assert_rows(matched, rows_of(tied.filter("score = 50")))
+
+
+def test_rows_of_one_microsecond_are_split_too(tied, as_if_large):
+    at_once = tied.withColumn("taken_at", F.lit(at(microseconds=7)))
+    assert Ordering(at_once, [], ["taken_at", "id"]).sliced(at_once).select(SLICE).distinct().count() > 10
+
+
 def test_even_tables_are_left_alone(lopsided):
     even = lopsided.filter("school >= 0")
     assert not find_hot_keys(even, ["school"])

@@ -23,8 +23,8 @@ def stop_after_writes(monkeypatch, count):
     """Make a job fail once it has completed ``count`` writes."""
     original, done = Folder.mark_complete, []
 
-    def mark_complete(folder):
-        original(folder)
+    def mark_complete(folder, *marker):
+        original(folder, *marker)
         done.append(folder)
         if len(done) == count:
             raise ConnectionError("made-up failure")
@@ -59,6 +59,12 @@ def test_a_restarted_question_set_leaves_one_complete_answer_each(spark, small_d
     assert complete == sorted(question.name for question in questions.STANDING_QUESTIONS)
 
 
+def test_a_changed_question_is_answered_again(spark, tmp_path):
+    for value in (1, 2):
+        answers = answer_questions(spark, [Question("echo", "SELECT :x AS x", {"x": value})], str(tmp_path))
+        assert_rows(answers["echo"], [(value,)])
+
+
 def test_question_names_must_be_safe_and_different(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name a folder"):
         Question("../elsewhere", "SELECT 1")

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gradeloom.sources.files import read_report, read_results, write_report
+from gradeloom.sources.files import read_report, read_results, write_by_label, write_report
 from gradeloom.sources.lines import read_lines
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize, shared_root
@@ -95,6 +95,12 @@ def test_a_report_is_replaced_only_on_request_and_only_by_a_whole_one(spark, tmp
     assert (kept / "value=007").is_dir()
 
 
+def test_any_label_can_partition_a_report(spark, tmp_path):
+    labels = [None, "", "plain", "a/b", "..", "%" * 64, "高校", "x\0", "long " * 99, "__HIVE_DEFAULT_PARTITION__"]
+    assert_rows(write_by_label(pairs(spark, *enumerate(labels)), str(tmp_path / "out"), "value"), [*enumerate(labels)])
+    assert (tmp_path / "out" / "value=plain").is_dir()
+
+
 def test_a_version_is_written_once_and_a_failed_write_leaves_no_trace(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     assert not table.exists()

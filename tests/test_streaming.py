@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -92,6 +93,13 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert_rows(job.quarantine.read().select("sitting_id", "status"), [(2, "out_of_range"), (3, "missing_student")])
 
 
+def test_a_file_that_was_written_long_ago_still_counts(deliver, tmp_path):
+    deliver(streams.stream_ingest_sittings, [sitting(1, 70, at())])
+    add_file(tmp_path, "sittings", [sitting(2, 70, at())])
+    os.utime(max(tmp_path.glob("sittings.parquet/*")), (at().timestamp(),) * 2)
+    assert deliver(streams.stream_ingest_sittings, []).count() == 2
+
+
 def test_a_late_sitting_bridges_two_sessions(deliver):
     job = streams.stream_practice_sessions
     assert deliver(job, [sitting(1, 40, at()), sitting(2, None, at(hours=2))]).count() == 2
