@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gradeloom.operators.joins import match_roster
+from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.schemas import TABLES
 from gradeloom.sources.versioned import VersionedTable
 
@@ -29,6 +32,10 @@ class SittingLog(VersionedTable):
             self.replace(self.read().orderBy("sitting_id"), version)
         return new
 
+    def related(self, new: DataFrame, by: Sequence[str], version: int) -> DataFrame:
+        """The sittings of earlier batches that share their ``by`` columns with one of ``new``."""
+        return match_roster(self.read(before=version), new, by, hot=find_hot_keys(new, by))
+
     def _repeats(self, batch: DataFrame, version: int) -> DataFrame:
         """The batch's ids that the log already holds.
 

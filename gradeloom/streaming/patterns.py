@@ -6,13 +6,15 @@ again the patterns that it can have changed, and writes only what differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros
 from gradeloom.operators.joins import attach, match_roster
-from gradeloom.operators.patterns import RETAKE_WINDOW, failing_runs, retake_pairs, sessionize
+from gradeloom.operators.patterns import RETAKE_WINDOW, SESSION_BREAK, failing_runs, retake_pairs, sessionize
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT, marked
 from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.scratch import cached
@@ -20,6 +22,13 @@ from gradeloom.sources.versioned import KeyedTable, VersionedTable
 from gradeloom.streaming.live import LiveJob
 
 
+def _time_span(batch: DataFrame, reach: timedelta) -> tuple[Column, Column]:
+    """The first and last instant within ``reach`` of a batch's sittings, as literals that scans can prune by."""
+    taken = F.unix_micros("taken_at")
+    first, last = batch.agg(F.min(taken) - micros(reach), F.max(taken) + micros(reach)).first()
+    return F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))
+
+
 class PracticeSessions(LiveJob):
     """Each student's study sessions, which breaks of more than an hour separate."""
 
@@ -32,7 +41,9 @@ class PracticeSessions(LiveJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self.history.admit(batch.filter(F.col("student_id").isNotNull()), version)
-        touched = match_roster(self.sessions.read(before=version), new, ["student_id"])
+        since, until = _time_span(new, SESSION_BREAK)
+        in_reach = (F.col("last_taken_at") >= since) & (F.col("first_taken_at") <= until)
+        touched = match_roster(self.sessions.read(before=version).filter(in_reach), new, ["student_id"])
         self.sessions.revise(touched, sessionize(new, known=touched), version)
 
     def result(self) -> DataFrame:
@@ -51,13 +62,14 @@ class RetakePairs(LiveJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self.history.admit(marked(batch), version)
-        taken, reach = F.unix_micros("taken_at"), micros(RETAKE_WINDOW)
-        span = new.agg(F.min(taken) - reach, F.max(taken) + reach).first()
-        in_reach = F.col("taken_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
-        old = self.history.read(before=version).filter(in_reach)
-        # A pair is written by the batch that brings the later of its two deliveries.
-        new_fails = retake_pairs(new, old.unionByName(new), self._mark)
-        self.pairs.append(new_fails.unionByName(retake_pairs(old, new, self._mark)), version)
+        if not self.history.exists(before=version):
+            self.pairs.append(retake_pairs(new, new, self._mark), version)
+            return
+        in_reach = F.col("taken_at").between(*_time_span(new, RETAKE_WINDOW))
+        with cached(self.history.related(new, STUDENT_SUBJECT, version).filter(in_reach)) as old:
+            # A pair is written by the batch that brings the later of its two deliveries.
+            new_fails = retake_pairs(new, old.unionByName(new), self._mark)
+            self.pairs.append(new_fails.unionByName(retake_pairs(old, new, self._mark)), version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -76,23 +88,27 @@ class FailAlerts(LiveJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self.history.admit(marked(batch), version)
-        with cached(self._reopened(self.history.read(before=version), new)) as reopened:
-            begins_there = F.col("first_sitting_id") == F.col("sitting_id")
-            standing = self.alerts.read(before=version).join(reopened, begins_there, "left_semi")
-            self.alerts.revise(standing, failing_runs(reopened.unionByName(new), self._mark), version)
+        if not self.history.exists(before=version):
+            self.alerts.upsert(failing_runs(new, self._mark), version)
+            return
+        with cached(self.history.related(new, STUDENT_SUBJECT, version)) as old:
+            with cached(self._reopened(old, new)) as reopened:
+                begins_there = F.col("first_sitting_id") == F.col("sitting_id")
+                standing = self.alerts.read(before=version).join(reopened, begins_there, "left_semi")
+                self.alerts.revise(standing, failing_runs(reopened.unionByName(new), self._mark), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _reopened(self, history: DataFrame, new: DataFrame) -> DataFrame:
-        """The earlier sittings whose runs may change: those after the last pass before a new sitting."""
-        order, hot = F.struct(*SITTING_ORDER), find_hot_keys(history, STUDENT_SUBJECT)
+    def _reopened(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The old sittings whose runs may change: those after the last pass before a new sitting."""
+        order, hot = F.struct(*SITTING_ORDER), find_hot_keys(old, STUDENT_SUBJECT)
         earliest = new.groupBy(*STUDENT_SUBJECT).agg(F.min(order).alias("earliest_new"))
-        touched = attach(history, earliest, STUDENT_SUBJECT, "inner", hot)
         settled = (
-            touched.filter((F.col("score") >= self._mark) & (order < F.col("earliest_new")))
+            attach(old.filter(F.col("score") >= self._mark), earliest, STUDENT_SUBJECT, "inner", hot)
+            .filter(order < F.col("earliest_new"))
             .groupBy(*STUDENT_SUBJECT)
             .agg(F.max(order).alias("settled_until"))
         )
         is_open = F.col("settled_until").isNull() | (order > F.col("settled_until"))
-        return attach(touched, settled, STUDENT_SUBJECT, hot=hot).filter(is_open).select(*history.columns)
+        return attach(old, settled, STUDENT_SUBJECT, hot=hot).filter(is_open).select(*old.columns)
