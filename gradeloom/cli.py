@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.operators.sql import Question, answer_questions, register_exam_tables
 from gradeloom.plans import all_jobs
@@ -26,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("gradeloom").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (argparse.ArgumentTypeError, FileExistsError) as error:
-        parser.error(str(error))
+    except (argparse.ArgumentTypeError, FileExistsError, AnalysisException) as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,7 +110,10 @@ def _questions(options: argparse.Namespace) -> None:
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.save:
-        write_report(result, options.save, options.format, overwrite=options.overwrite)
-    else:
+    if not options.save:
         result.show(options.rows, truncate=100)
+        return
+    if options.format == "csv":
+        nested = [name for name, kind in result.dtypes if kind.startswith(("array", "map", "struct"))]
+        result = result.withColumns({name: F.to_json(name) for name in nested})
+    write_report(result, options.save, options.format, overwrite=options.overwrite)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import add_up, squared_distance
 from gradeloom.functions.scores import has_all, subject_of, total_of
-from gradeloom.sources.scratch import cached
+from gradeloom.sources.scratch import materialize
 
 Centres = list[tuple[float, ...]]
 
@@ -28,8 +28,8 @@ def profile_clusters(df: DataFrame, scores: Sequence[str], k: int = 4, tolerance
     needs no seed, and are refined until every centre is within ``tolerance`` of its members' mean.
     """
     complete = df.filter(has_all(scores))
-    with cached(complete.groupBy(*scores).agg(F.count("*").alias("_n"))) as points:
-        centres = _fit(points, scores, k, tolerance) or [(0.0,) * len(scores)]
+    points = materialize(complete.groupBy(*scores).agg(F.count("*").alias("_n")))
+    centres = _fit(points, scores, k, tolerance) or [(0.0,) * len(scores)]
     coordinates = {
         f"centre_{subject_of(score)}": F.get(F.lit(list(axis)), F.col("cluster_no") - 1)
         for score, axis in zip(scores, zip(*centres))

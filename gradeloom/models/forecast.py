@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,20 +21,29 @@ def cross_validated_fit(
 ) -> DataFrame:
     """Add a random ``fold_no`` and a least-squares ``forecast`` of ``target`` trained on the other folds.
 
-    Sums of products add up over folds, so one pass over ``df`` trains all the models.
+    Sums of products add up over folds, so one pass over ``df`` trains all the models. A forecast
+    never leaves the range of the targets that it was trained on, however wild a row's features are.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
     rows = df.withColumn("fold_no", (F.pmod(F.xxhash64(F.lit(seed), key), folds) + 1).cast("int"))
     terms = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, target))]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    grams = np.zeros((folds, len(terms), len(terms)))
-    for fold_no, *sums in rows.groupBy("fold_no").agg(*(F.sum(terms[i] * terms[j]) for i, j in pairs)).collect():
-        for (i, j), total in zip(pairs, sums):
-            grams[fold_no - 1, i, j] = grams[fold_no - 1, j, i] = total
-    models = np.array([_coefficients(np.delete(grams, fold, axis=0).sum(axis=0)) for fold in range(folds)])
-    weights = (F.get(F.lit(per_fold.tolist()), F.col("fold_no") - 1) for per_fold in models.T)
-    return rows.withColumn("forecast", add_up(weight * term for weight, term in zip(weights, terms)))
+    upper = np.triu_indices(len(terms))
+    products = F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper)))
+    figures = {"products": products, "lowest": F.min(terms[-1]), "highest": F.max(terms[-1])}
+    per_fold = rows.groupBy("fold_no").agg(*named(figures)).collect()
+
+    def model_for(fold_no: int) -> list[float]:
+        others = [fold for fold in per_fold if fold.fold_no != fold_no]
+        gram = np.zeros((len(terms), len(terms)))
+        gram[upper] = gram.T[upper] = np.sum([fold.products for fold in others], axis=0)
+        bounds = [bound for fold in others for bound in (fold.lowest, fold.highest)] or [0.0]
+        return [min(bounds), max(bounds), *_coefficients(gram).tolist()]
+
+    models = [model_for(fold_no) for fold_no in range(1, folds + 1)]
+    lowest, highest, *weights = (F.get(F.lit(list(values)), F.col("fold_no") - 1) for values in zip(*models))
+    linear = add_up(weight * term for weight, term in zip(weights, terms))
+    return rows.withColumn("forecast", F.greatest(lowest, F.least(linear, highest)))
 
 
 def _coefficients(gram: np.ndarray) -> np.ndarray:

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.scores import subject_of
 from gradeloom.operators.cleaning import check_results, clean_labels
 from gradeloom.operators.grading import grade_by_scale
-from gradeloom.operators.joins import attach, match_roster
-from gradeloom.operators.ordering import Ordering, following, last_known, previous, running_count
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.joins import match_roster
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.scratch import materialize
 from gradeloom.sources.versioned import KeyedTable
@@ -36,18 +34,15 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
 def upsert_records(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
     """Replace or add whole records, with the ``outcome`` ``inserted``, ``updated`` or ``unchanged``.
 
-    ``key`` must be unique and non-null on both sides.
+    ``key`` must be unique and non-null on both sides. Unlike a full join, this lets Spark broadcast
+    a small batch and leave the stored table where it is.
     """
-    fields = [name for name in stored.columns if name != key]
-    old, new = F.col("_old"), F.col("_new")
-    outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    return (
-        stored.select(key, F.struct(*fields).alias("_old"))
-        .join(incoming.select(key, F.struct(*fields).alias("_new")), key, "full")
-        .select(key, F.coalesce(new, old).alias("_record"), outcome.alias("outcome"))
-        .select(key, "_record.*", "outcome")
-        .select(*stored.columns, "outcome")
-    )
+    record = F.struct(*stored.columns)
+    replaced = match_roster(stored, incoming, [key]).select(key, record.alias("_old"))
+    outcome = F.when(F.col("_old").isNull(), "inserted").when(F.col("_old") != record, "updated").otherwise("unchanged")
+    merged = incoming.join(replaced, key, "left").select(*stored.columns, outcome.alias("outcome"))
+    untouched = match_roster(stored, incoming, [key], present=False)
+    return merged.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
 
 
 def approved(corrections: DataFrame) -> DataFrame:
@@ -91,84 +86,6 @@ def apply_corrections(students: DataFrame, corrections: DataFrame, path: str) ->
     return current.select(*students.columns, F.col("correction_id").alias("last_correction_id"))
 
 
-def _states(students: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every ``state`` that a corrected student's record was set to, once; it is null for a delete.
-
-    The stored state has a null ``changed_at``, so it sorts before all corrections.
-    """
-    state = F.struct(*fields)
-    changes = approved(corrections).select(
-        KEY, "changed_at", "correction_id", F.when(~F.col("withdrawn"), state).alias("state")
-    )
-    stored = match_roster(students, changes, [KEY]).select(KEY, state.alias("state"))
-    return changes.distinct().unionByName(stored, allowMissingColumns=True)
-
-
-def record_history(students: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per stretch in which a student's ``fields`` held, as a slowly changing dimension.
-
-    ``valid_from`` is null for the stored state and ``valid_to`` for one that still holds. A change
-    that alters none of the fields starts no new version.
-    """
-    state = F.col("state")
-    states = materialize(_states(students, corrections, fields))
-    ordering = Ordering(states, [KEY], ["changed_at", "correction_id"])
-    turning_points = ordering.scan(states, before=previous(state)).filter(~state.eqNullSafe(F.col("before")))
-    stretches = ordering.scan(
-        turning_points, version_no=running_count(state.isNotNull()), valid_to=following(F.col("changed_at"))
-    )
-    versions = stretches.filter(state.isNotNull()).select(
-        KEY, F.col("version_no").cast("int"), "state.*", F.col("changed_at").alias("valid_from"), "valid_to"
-    )
-    untouched = match_roster(students, approved(corrections), [KEY], present=False)
-    return versions.unionByName(untouched.select(KEY, F.lit(1).alias("version_no"), *fields), allowMissingColumns=True)
-
-
-def sittings_away(sittings: DataFrame, students: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The sittings whose school differs from the student's ``enrolled_school_id`` at that moment.
-
-    ``correction_id`` names the change that the enrolment comes from. Most sittings precede any
-    change to their student, and a plain join settles them. Only the rest need an as-of join.
-    """
-    first_changes = approved(corrections).groupBy(KEY).agg(F.min("changed_at").alias("first_changed_at"))
-    stored = students.select(KEY, F.col("school_id").alias("enrolled_school_id")).join(first_changes, KEY, "full")
-    taken = sittings.select("sitting_id", KEY, "school_id", "taken_at").dropna()
-    is_away, after_change = F.col("school_id") != F.col("enrolled_school_id"), F.col("after_change")
-    unsettled = materialize(
-        attach(taken, stored, [KEY], "inner", find_hot_keys(sittings, [KEY]))
-        .withColumn("after_change", (F.col("taken_at") >= F.col("first_changed_at")).eqNullSafe(True))
-        .filter(is_away | after_change)
-        .distinct()
-    )
-    by_change = _with_last_change(unsettled.filter(after_change).select(*taken.columns), corrections)
-    return (
-        by_change.unionByName(unsettled.filter(~after_change), allowMissingColumns=True)
-        .filter(is_away)
-        .select("sitting_id", KEY, "school_id", "enrolled_school_id", "correction_id")
-    )
-
-
-def _with_last_change(sittings: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Add the ``enrolled_school_id`` and ``correction_id`` of the last change at or before each sitting.
-
-    Sittings and changes are merged into one timeline per student, along which the last change is
-    carried forward, so no sitting is ever paired with more than one.
-    """
-    school = F.when(~F.col("withdrawn"), F.col("school_id")).alias("enrolled_school_id")
-    changes = approved(corrections).select(
-        KEY,
-        F.col("changed_at").alias("taken_at"),
-        "correction_id",
-        F.struct(school, "correction_id").alias("change"),
-    )
-    # A change has no sitting_id, so it sorts before the sittings of the same instant.
-    order = ["taken_at", "sitting_id", "correction_id"]
-    ordering = Ordering(sittings.unionByName(changes, allowMissingColumns=True), [KEY], order)
-    timeline = sittings.unionByName(changes.distinct(), allowMissingColumns=True)
-    carried = ordering.scan(timeline, last_change=last_known(F.col("change")))
-    return carried.filter(F.col("sitting_id").isNotNull()).select(*sittings.columns, "last_change.*")
-
-
 def grade_transitions(
     students: DataFrame, corrections: DataFrame, scale: DataFrame, scores: Sequence[str]
 ) -> DataFrame:
@@ -191,28 +108,3 @@ def grade_transitions(
     return changed.groupBy("subject", "old_grade", "new_grade").agg(
         F.count("*").alias("n_students"), F.avg(F.col("new").cast("long") - F.col("old")).alias("mean_change")
     )
-
-
-def school_turnover(students: DataFrame, corrections: DataFrame, score: str) -> DataFrame:
-    """Per school, how many students corrections brought in and took away, and their mean ``score``.
-
-    Transfers, new records and withdrawals all count. A leaver's score is the last one that they had
-    at the school, so a school that sheds its weak students shows a low ``mean_left``.
-    """
-    states = materialize(_states(students, corrections, ["school_id", score]))
-    steps = Ordering(states, [KEY], ["changed_at", "correction_id"]).scan(states, before=previous(F.col("state")))
-    moved = F.col("changed_at").isNotNull() & ~F.col("state.school_id").eqNullSafe(F.col("before.school_id"))
-    ends = F.array(F.col("state").withField("joined", F.lit(True)), F.col("before").withField("joined", F.lit(False)))
-    joined = F.col("joined")
-    return (
-        steps.filter(moved)
-        .select(F.inline(ends))
-        .filter(F.col("school_id").isNotNull())
-        .groupBy("school_id")
-        .agg(
-            F.count_if(joined).alias("n_joined"),
-            F.count_if(~joined).alias("n_left"),
-            F.avg(F.when(joined, F.col(score))).alias("mean_joined"),
-            F.avg(F.when(~joined, F.col(score))).alias("mean_left"),
-        )
-    )

@@ -2,8 +2,8 @@
 
 A plain window sorts each group in one task. :class:`Ordering` cuts the few groups that are too
 large for that into consecutive slices, and runs the window within each slice. What one slice needs
-from the others, such as a running total or its neighbour's last value, is one row per slice. There
-are at most about ``MAX_SLICES`` of those however large the table is, so they are broadcast.
+from the others, such as a running total or its neighbour's last value, is one row per slice. At most
+``MAX_SLICES`` cuts are made however large the table is, so those rows are broadcast.
 
 The rows themselves are shuffled once, as with a plain window.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import SAMPLES_PER_SLICE, group_hash, in_groups, slice_size
+from gradeloom.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, group_hash, in_groups, slice_size
 
 SLICE = "_slice"
 _GROUP, _KEY = "_group", "_sort_key"
@@ -125,9 +125,9 @@ def following(value: Column) -> Running:
 class Ordering:
     """Rows grouped by the columns ``by``, and sorted within each group by the columns ``order``.
 
-    The order is ascending with nulls first. Where to cut is learnt from ``like``, which is counted
-    and sampled right away. Any cuts give the same results, so ``like`` may be a cheaper stand-in
-    for the rows to be ordered, such as a feed before its repeats are removed.
+    The order is ascending with nulls first, and must leave no ties. Where to cut is learnt from
+    ``like``, which is counted and sampled right away. Any cuts give the same results, so ``like``
+    may be a cheaper stand-in for the rows to be ordered, such as a feed before its repeats are removed.
     """
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
@@ -202,6 +202,7 @@ class Ordering:
             .distinct()
             .withColumn("position", F.row_number().over(Window.partitionBy(f"{_KEY}.{_GROUP}").orderBy(_KEY)))
             .filter(F.col("position") % (size // stride) == 0)
+            .limit(MAX_SLICES)
         )
         in_order = F.sort_array(F.collect_list(_KEY))
         return cuts.agg(F.transform(in_order, lambda key: F.to_json(key, _JSON_OPTIONS))).first()[0]

@@ -74,6 +74,7 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
         .groupBy("key_hash")
         .count()
         .filter(F.col("count") > per_slice)
+        .limit(MAX_SLICES)
     )
     # Powers of two keep the number of different answers, and so the lookup expression, small.
     return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n / per_slice)) for key, n in frequent.collect()})

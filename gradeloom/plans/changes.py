@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators import changes, cleaning
+from gradeloom.operators import changes, cleaning, history
 from gradeloom.sources.files import write_report
 from gradeloom.sources.schemas import SCORES, STUDENT_RECORD
 from gradeloom.sources.scratch import materialize, output_folder
@@ -44,14 +44,14 @@ def student_record_history(
 ) -> DataFrame:
     """Write every version of each student's school and scores, with the time during which it held."""
     students, corrections = (read_table(spark, data_dir, name) for name in ("students", "corrections"))
-    history = changes.record_history(students, corrections, ["school_id", *SCORES])
-    return write_report(history, output_folder(spark, output, "record_history"), overwrite=overwrite)
+    versions = history.record_history(students, corrections, ["school_id", *SCORES])
+    return write_report(versions, output_folder(spark, output, "record_history"), overwrite=overwrite)
 
 
 def sittings_at_other_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find practice exams credited to a school other than the student's own at that moment."""
     tables = (read_table(spark, data_dir, name) for name in ("sittings", "students", "corrections"))
-    return changes.sittings_away(*tables)
+    return history.sittings_away(*tables)
 
 
 def regrade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def regrade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students joined and left each school during the year, and how strong they were in math."""
     students, corrections = (read_table(spark, data_dir, name) for name in ("students", "corrections"))
-    return changes.school_turnover(students, corrections, "math_score")
+    return history.school_turnover(students, corrections, "math_score")

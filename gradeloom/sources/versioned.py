@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +20,20 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from gradeloom.sources.folders import Folder
 from gradeloom.sources.local import local_frame
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMMIT_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-\w+")
+_COMMIT_NAME = re.compile(r"(\d+)-since-(\d+)-\w+")
 _VERSION, _REMOVED = "_version", "_removed"
 
 
 class _Commit(NamedTuple):
+    """One write, which stands for all versions from ``since`` to ``version``."""
+
     version: int
-    kind: str
-    folder: Folder
+    since: int
+    name: str
 
 
 class VersionedTable:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is appended to, or replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -40,65 +42,73 @@ class VersionedTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has completed, or any before a version."""
-        return any(before is None or commit.version < before for commit in self._commits())
+        return any(self._live_commits(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         return self._scan(self._live_commits(before)).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._commit(rows, version, _SNAPSHOT)
-
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, and return them as written."""
-        return self._commit(rows, version, _CHANGES)
+        return self._commit(rows, version)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._commit(rows, version, since=0)
 
     def superseded_paths(self) -> list[str]:
         """Subfolders that neither readers nor a repeat of the last write need, for housekeeping."""
-        needed = self._live_commits(before=self._next_version() - 1)
-        oldest_needed = needed[-1].folder.name if needed else ""
-        names = filter(_COMMIT_NAME.fullmatch, self._folder.child_names())
-        return [self._folder.child(name).path for name in names if name < oldest_needed]
-
-    def _commit(self, rows: DataFrame, version: int | None, kind: str, removed: Column | None = None) -> DataFrame:
+        latest = self._next_version() - 1
+        needed = set(self._live_commits(before=latest))
+        unused = (commit for commit in self._attempts() if commit.version < latest and commit not in needed)
+        return [self._folder.child(commit.name).path for commit in unused]
+
+    def _merge_appends(self, since: int, version: int, sort_by: str) -> None:
+        """Rewrite the appends from ``since`` to ``version`` as one, in few and sorted files."""
+        recent = takewhile(lambda commit: commit.version >= since, self._live_commits(before=version + 1))
+        self._commit(self._scan(recent).orderBy(sort_by), version, since)
+
+    def _commit(
+        self, rows: DataFrame, version: int | None, since: int | None = None, removed: Column | None = None
+    ) -> DataFrame:
         version = self._next_version() if version is None else version
-        commit = next(self._commits(prefix=f"{version:012d}-{kind}"), None)
+        since = version if since is None else since
+        same = (commit for commit in self._attempts() if (commit.version, commit.since) == (version, since))
+        commit = next(filter(self._is_complete, same), None)
         if commit is None:
-            commit = _Commit(version, kind, self._folder.child(f"{version:012d}-{kind}-{uuid.uuid4().hex}"))
+            commit = _Commit(version, since, f"{version:09d}-since-{since}-{uuid.uuid4().hex}")
+            folder = self._folder.child(commit.name)
             rows.select(
                 *(F.col(field.name).cast(field.dataType) for field in self.schema),
                 F.lit(version).cast("long").alias(_VERSION),
                 (F.lit(False) if removed is None else removed).alias(_REMOVED),
-            ).write.parquet(commit.folder.path)
-            commit.folder.mark_complete()
+            ).write.parquet(folder.path)
+            folder.mark_complete()
         return self._scan([commit]).select(*self.schema.names)
 
     def _next_version(self) -> int:
-        return next((commit.version + 1 for commit in self._commits()), 0)
-
-    def _commits(self, prefix: str = "") -> Iterator[_Commit]:
-        """Completed writes, newest first. A snapshot is newer than the changes of its version."""
-        for name in reversed(self._folder.child_names()):
-            parts = _COMMIT_NAME.fullmatch(name)
-            if parts and name.startswith(prefix) and (folder := self._folder.child(name)).is_complete():
-                yield _Commit(int(parts[1]), parts[2], folder)
-
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The writes back to the latest snapshot, newest first."""
-        live = []
-        for commit in self._commits():
-            if before is None or commit.version < before:
-                live.append(commit)
-                if commit.kind == _SNAPSHOT:
-                    break
-        return live
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        return next((commit.version + 1 for commit in self._live_commits()), 0)
+
+    def _attempts(self) -> list[_Commit]:
+        """Every write that was begun: the newest first, and of one version the widest."""
+        names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.child_names()))
+        attempts = (_Commit(int(name[1]), int(name[2]), name[0]) for name in names)
+        return sorted(attempts, key=lambda commit: (-commit.version, commit.since))
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        return self._folder.child(commit.name).is_complete()
+
+    def _live_commits(self, before: int | None = None) -> Iterator[_Commit]:
+        """The completed writes that together make up the table, newest first."""
+        for commit in self._attempts():
+            if (before is None or commit.version < before) and self._is_complete(commit):
+                yield commit
+                before = commit.since
+
+    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_VERSION, LongType()), StructField(_REMOVED, BooleanType())])
-        if not commits:
-            return local_frame(self._spark, [], stored)
-        return self._spark.read.schema(stored).parquet(*(commit.folder.path for commit in commits))
+        paths = [self._folder.child(commit.name).path for commit in commits]
+        return self._spark.read.schema(stored).parquet(*paths) if paths else local_frame(self._spark, [], stored)
 
 
 class KeyedTable(VersionedTable):
@@ -116,7 +126,7 @@ class KeyedTable(VersionedTable):
         self._compact_after = compact_after
 
     def read(self, before: int | None = None) -> DataFrame:
-        commits = self._live_commits(before)
+        commits = list(self._live_commits(before))
         rows = self._scan(commits[-1:])
         if len(commits) > 1:
             changes = self._scan(commits[:-1])
@@ -130,8 +140,8 @@ class KeyedTable(VersionedTable):
 
         No key may come twice in ``rows``. They are returned as written, removed ones included.
         """
-        written = self._commit(rows, version, _CHANGES, removed)
-        commits = self._live_commits()
+        written = self._commit(rows, version, removed=removed)
+        commits = list(self._live_commits())
         if len(commits) > self._compact_after:
             self.replace(self.read(), commits[0].version)
         return written

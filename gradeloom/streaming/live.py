@@ -20,7 +20,8 @@ from gradeloom.sources.versioned import VersionedTable
 class SittingLog(VersionedTable):
     """A table that takes in each sitting once, however often it is delivered."""
 
-    COMPACT_EVERY = 256
+    # Each run of this many batches is merged once, so that small batches do not leave countless files.
+    COMPACT_EVERY = 128
 
     def admit(self, batch: DataFrame, version: int) -> DataFrame:
         """Append the sittings of a batch that are new, and return them."""
@@ -29,7 +30,7 @@ class SittingLog(VersionedTable):
             arrivals = arrivals.join(self._repeats(batch, version), "sitting_id", "left_anti")
         new = self.append(arrivals, version)
         if version % self.COMPACT_EVERY == 0:
-            self.replace(self.read().orderBy("sitting_id"), version)
+            self._merge_appends(version - self.COMPACT_EVERY + 1, version, sort_by="sitting_id")
         return new
 
     def related(self, new: DataFrame, by: Sequence[str], version: int) -> DataFrame:

@@ -19,6 +19,17 @@ def test_run_passes_parameters_and_saves_the_result(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
 
 
+def test_lists_are_saved_to_csv_as_json(spark, small_dir, tmp_path):
+    main(["sql", "SELECT array(1, 2) AS pair", "--data", small_dir, "--save", str(tmp_path / "out"), "--format", "csv"])
+    assert next(tmp_path.glob("out/*.csv")).read_text() == 'pair\n"[1,2]"\n'
+
+
+def test_a_misspelt_table_is_reported_without_a_traceback(spark, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["sql", "SELECT * FROM studnts", "--data", small_dir])
+    assert "`studnts` cannot be found" in capsys.readouterr().err
+
+
 def test_sql_prints_the_answer(spark, small_dir, capsys):
     main(["sql", "SELECT lo FROM grade_scale WHERE grade = :grade", "--data", small_dir, "--param", "grade=B"])
     assert "80" in capsys.readouterr().out

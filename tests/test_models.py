@@ -304,6 +304,15 @@ def test_forecast_never_sees_the_final_scores_of_its_own_fold(spark, small_dir,
     assert_rows(first_fold(altered_dir), before)
 
 
+def test_one_impossible_practice_score_gives_no_impossible_forecast(spark, small_dir, tmp_path):
+    students = with_scores(small_dir, "math_score")
+    typo = {"sitting_id": 0, "student_id": students[0]["student_id"], "subject": "math", "score": 2**31 - 1}
+    data_dir = write_tables(tmp_path, students=students, sittings=[typo, *read_records(small_dir, "sittings")])
+    known = [s["math_score"] for s in students]
+    forecasts = [row[-1] for row in rows_of(predictions.final_score_forecast(spark, data_dir))]
+    assert min(known) <= min(forecasts) <= max(forecasts) <= max(known)
+
+
 def test_risk_is_calibrated_and_beats_the_cohort_shares(spark, data_dir):
     result = {row[0]: row[1:] for row in rows_of(predictions.pass_risk_model(spark, data_dir))}
     trained = [{**s, "failed": min(s[score] for score in SCORES) < 60} for s in with_scores(data_dir, *SCORES)]

@@ -145,7 +145,8 @@ def test_a_sitting_log_still_knows_its_ids_after_compaction(spark, tmp_path, mon
     for version, (ids, new) in enumerate([([1, 1, 5], [1, 5]), ([], []), ([5, 3], [3]), ([1, 3, 9], [9])], start=1):
         assert_rows(log.admit(local_frame(spark, zip(ids), log.schema), version), list(zip(new)))
     assert_rows(log.read(), [(1,), (3,), (5,), (9,)])
-    assert len({Path(file).parent for file in log.read().inputFiles()}) == 1
+    in_use = {Path(file).parent.name.rpartition("-")[0] for file in log.read().inputFiles()}
+    assert in_use == {"000000002-since-1", "000000004-since-3"}
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
