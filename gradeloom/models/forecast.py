@@ -1,4 +1,4 @@
-"""Forecasting a final score from practice results, judged by cross-validation."""
+"""Forecasting a final score from practice results, with cross-validation."""
 
 from __future__ import annotations
 

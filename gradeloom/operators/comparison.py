@@ -122,10 +122,13 @@ def stratified_gap(
     return with_all_rows(gaps, {"subject": [subject_of(score) for score in scores]}, ["n_strata", "n_a", "n_b"])
 
 
-def effect_sizes(moments: DataFrame, by: Sequence[str], factor: str, a: str, b: str) -> DataFrame:
-    """From :func:`exact_moments`, the ``gap`` between two labels, Cohen's d and the gap in pass rates.
+def effect_sizes(
+    df: DataFrame, factor: str, a: str, b: str, scores: Sequence[str], units: DataFrame, on: str, by: str
+) -> DataFrame:
+    """Per ``by`` and subject, the ``gap`` between two labels, Cohen's d and the gap in pass rates.
 
-    Cohorts in which either label has fewer than two scores are left out.
+    ``units`` maps ``on`` to ``by``, as schools map to districts. It is joined to sums per unit, not
+    to students. Cohorts in which either label has fewer than two scores are left out.
     """
 
     def side(label: str) -> tuple[Column, Column, Column, Column]:
@@ -135,7 +138,9 @@ def effect_sizes(moments: DataFrame, by: Sequence[str], factor: str, a: str, b:
     (n_a, mean_a, spread_a, passing_a), (n_b, mean_b, spread_b, passing_b) = side(a), side(b)
     pooled_deviation = F.sqrt(F.try_divide(spread_a + spread_b, n_a + n_b - 2))
     return (
-        moments.groupBy(*by, "subject")
+        exact_moments(df.filter(F.col(factor).isin(a, b)), [on, factor], scores)
+        .join(units.select(on, by).dropna(), on)
+        .groupBy(by, "subject")
         .agg(
             n_a.alias("n_a"),
             n_b.alias("n_b"),

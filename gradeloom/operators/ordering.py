@@ -132,11 +132,13 @@ class Ordering:
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by, self.order = list(by), list(order)
-        self._key = F.struct(group_hash(self.by).alias(_GROUP), *self.order)
+        key = [group_hash(self.by).alias(_GROUP), *self.order]
+        key_type = like.select(*key).schema.toNullable()
+        self._key = F.struct(*key).cast(key_type)
         cuts = self._sample_cuts(like)
         self.is_split = bool(cuts)
         self._in_split_group = in_groups(self.by, (json.loads(cut)[_GROUP] for cut in cuts))
-        self._search_steps = _binary_search(cuts, like.select(self._key).schema[0].dataType)
+        self._search_steps = _binary_search(cuts, key_type)
 
     @property
     def partition(self) -> WindowSpec:

@@ -1,6 +1,6 @@
 """Uploaded CSV files, held as one row per line: ``file_id``, ``line_no`` and ``line_text``.
 
-Lines are parsed where they lie and only verdicts per file are exchanged, so a huge file is worked
+Lines are parsed where they lie and only one status per file is exchanged, so a huge file is worked
 on by as many tasks as a pile of small ones.
 """
 
@@ -66,7 +66,7 @@ def parse_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
     return parse_lines(records.fillna(True, ["bad_header"]), schema)
 
 
-def judge_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:
+def check_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:
     """One row per file: its ``status``, ``n_records``, and ``first_bad_line`` if it is malformed.
 
     The status is ``bad_header``, ``malformed`` if any record is, or else ``loaded``.
@@ -86,16 +86,16 @@ def load_files(lines: DataFrame, path: str, schema: StructType = STUDENT_RECORD)
     """Add the records of all flawless files to the versioned table at ``path``, in one atomic write.
 
     Files that the table already holds are skipped, so a repeated run loads nothing twice. Returns
-    :func:`judge_files` with ``n_loaded``, the number of rows that the table holds for each file.
+    :func:`check_files` with ``n_loaded``, the number of rows that the table holds for each file.
     """
-    verdicts = materialize(judge_files(lines, schema))
+    statuses = materialize(check_files(lines, schema))
     table = VersionedTable(lines.sparkSession, path, StructType([*lines.select("file_id", "line_no").schema, *schema]))
 
     def loaded_counts() -> DataFrame:
         return table.read().groupBy("file_id").agg(F.count("*").alias("n_loaded"))
 
-    new_files = verdicts.filter(F.col("status") == "loaded").join(loaded_counts(), "file_id", "left_anti")
+    new_files = statuses.filter(F.col("status") == "loaded").join(loaded_counts(), "file_id", "left_anti")
     hot = find_hot_keys(lines, ["file_id"])
     records = attach(lines.filter(_is_record()), new_files.select("file_id"), ["file_id"], "left_semi", hot)
     table.append(parse_lines(records, schema))
-    return verdicts.join(loaded_counts(), "file_id", "left").fillna(0, ["n_loaded"])
+    return statuses.join(loaded_counts(), "file_id", "left").fillna(0, ["n_loaded"])

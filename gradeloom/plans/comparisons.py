@@ -48,9 +48,8 @@ def prep_effect_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_lunch_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and subject, how far students on free or reduced lunch trail the others."""
-    districts = read_table(spark, data_dir, "schools").select("school_id", "district_id").dropna()
-    per_school = comparison.exact_moments(read_table(spark, data_dir, "students"), ["school_id", "lunch"], SCORES)
-    return comparison.effect_sizes(per_school.join(districts, "school_id"), ["district_id"], *LUNCH)
+    students, schools = (read_table(spark, data_dir, name) for name in ("students", "schools"))
+    return comparison.effect_sizes(students, *LUNCH, SCORES, schools, on="school_id", by="district_id")
 
 
 def lunch_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

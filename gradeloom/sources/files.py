@@ -27,9 +27,7 @@ _MAX_LABEL_BYTES = 64
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_results(
-    spark: SparkSession, path: str, fmt: str = "csv", schema: StructType = STUDENT_RECORD
-) -> DataFrame:
+def read_results(spark: SparkSession, path: str, fmt: str = "csv", schema: StructType = STUDENT_RECORD) -> DataFrame:
     """Read files whose column names, once snake-cased, are those of ``schema`` in its order.
 
     Other names raise ``ValueError``. A malformed row, or a CSV file whose header differs from the
@@ -104,6 +102,7 @@ def _reader(spark: SparkSession, fmt: str) -> DataFrameReader:
             **_CSV_DIALECT,
             multiLine=True,
             mode="FAILFAST",
+            unescapedQuoteHandling="RAISE_ERROR",
             enforceSchema=False,
             # With a marker that no field holds, a bare empty field is null and "" stays empty text.
             nullValue=uuid.uuid4().hex,

@@ -44,6 +44,10 @@ class VersionedTable:
         """Whether any write has completed, or any before a version."""
         return any(self._live_commits(before))
 
+    def next_version(self) -> int:
+        """The version after the last completed one, from 0."""
+        return next((commit.version + 1 for commit in self._live_commits()), 0)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         return self._scan(self._live_commits(before)).select(*self.schema.names)
@@ -58,7 +62,7 @@ class VersionedTable:
 
     def superseded_paths(self) -> list[str]:
         """Subfolders that neither readers nor a repeat of the last write need, for housekeeping."""
-        latest = self._next_version() - 1
+        latest = self.next_version() - 1
         needed = set(self._live_commits(before=latest))
         unused = (commit for commit in self._attempts() if commit.version < latest and commit not in needed)
         return [self._folder.child(commit.name).path for commit in unused]
@@ -71,7 +75,7 @@ class VersionedTable:
     def _commit(
         self, rows: DataFrame, version: int | None, since: int | None = None, removed: Column | None = None
     ) -> DataFrame:
-        version = self._next_version() if version is None else version
+        version = self.next_version() if version is None else version
         since = version if since is None else since
         same = (commit for commit in self._attempts() if (commit.version, commit.since) == (version, since))
         commit = next(filter(self._is_complete, same), None)
@@ -86,9 +90,6 @@ class VersionedTable:
             folder.mark_complete()
         return self._scan([commit]).select(*self.schema.names)
 
-    def _next_version(self) -> int:
-        return next((commit.version + 1 for commit in self._live_commits()), 0)
-
     def _attempts(self) -> list[_Commit]:
         """Every write that was begun: the newest first, and of one version the widest."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.child_names()))

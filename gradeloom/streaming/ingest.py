@@ -29,10 +29,10 @@ class SittingIngest(LiveJob):
             .when(any_out_of_range(["score"]), "out_of_range")
             .otherwise("accepted")
         )
-        judged = batch.withColumns({"exam_day": utc_date("taken_at"), "status": status})
+        checked = batch.withColumns({"exam_day": utc_date("taken_at"), "status": status})
         # All deliveries of a sitting get the same status, so each table only has to know its own ids.
-        self.results.admit(judged.filter(F.col("status") == "accepted"), version)
-        self.quarantine.admit(judged.filter(F.col("status") != "accepted"), version)
+        self.results.admit(checked.filter(F.col("status") == "accepted"), version)
+        self.quarantine.admit(checked.filter(F.col("status") != "accepted"), version)
 
     def result(self) -> DataFrame:
         landed = self.results.read().unionByName(self.quarantine.read())

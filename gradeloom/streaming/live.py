@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from gradeloom.operators.joins import match_roster
 from gradeloom.operators.skew import find_hot_keys
+from gradeloom.sources.folders import Folder
 from gradeloom.sources.schemas import TABLES
 from gradeloom.sources.versioned import VersionedTable
 
@@ -70,9 +71,14 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With ``every``, such as ``"5 minutes"``, keep running; else stop once caught up."""
+        checkpoint = Folder(self._spark, self._path("checkpoint"))
+        tables = (member for member in vars(self).values() if isinstance(member, VersionedTable))
+        # Spark would number its batches from the start again, and they would all pass as written.
+        if not checkpoint.exists() and any(table.next_version() > 1 for table in tables):
+            raise FileExistsError(f"{self._folder} holds tables whose checkpoint is gone; start in a new folder")
         return (
             feed.writeStream.foreachBatch(self._run_batch)
-            .option("checkpointLocation", self._path("checkpoint"))
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )

@@ -70,9 +70,10 @@ def test_other_columns_are_refused(spark, tmp_path, header):
         f"{HEADERS[0]}\n{GOOD_LINE.replace('70', '72.5')}",
         f"{HEADERS[0]}\n{GOOD_LINE},extra",
         f"{HEADERS[0]}\n1,2",
+        f"{HEADERS[0]}\n" + GOOD_LINE.replace("female", '"fe"male"'),
         f"{BAD_HEADERS[1]}\n{GOOD_LINE}",
     ],
-    ids=["text", "fraction", "extra field", "cut short", "other header"],
+    ids=["text", "fraction", "extra field", "cut short", "stray quote", "other header"],
 )
 def test_a_malformed_file_fails_the_read(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text("\n".join([HEADERS[0], *[GOOD_LINE] * 5]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -100,6 +101,13 @@ def test_a_file_that_was_written_long_ago_still_counts(deliver, tmp_path):
     assert deliver(streams.stream_ingest_sittings, []).count() == 2
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, deliver, tmp_path):
+    deliver(streams.stream_ingest_sittings, [sitting(1, 70, at())])
+    copy = shutil.copytree(tmp_path / "output", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileExistsError, match="checkpoint is gone"):
+        streams.stream_ingest_sittings(spark, str(tmp_path), output=str(copy))
+
+
 def test_a_late_sitting_bridges_two_sessions(deliver):
     job = streams.stream_practice_sessions
     assert deliver(job, [sitting(1, 40, at()), sitting(2, None, at(hours=2))]).count() == 2
