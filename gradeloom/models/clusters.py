@@ -39,7 +39,8 @@ def profile_clusters(df: DataFrame, scores: Sequence[str], k: int = 4, tolerance
 
 def _fit(points: DataFrame, scores: Sequence[str], k: int, tolerance: float) -> Centres:
     total = total_of(scores)
-    borders = points.agg(F.percentile(total, [band / k for band in range(1, k + 1)], F.col("_n"))).first()[0]
+    totals = points.groupBy(total.alias("total")).agg(F.sum("_n").alias("_n"))
+    borders = totals.agg(F.percentile("total", [band / k for band in range(1, k + 1)], F.col("_n"))).first()[0]
     if not borders:
         return []
     centres = sorted(_means(points, scores, add_up((total > border).cast("int") for border in borders)), key=sum)

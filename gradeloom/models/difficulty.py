@@ -58,7 +58,7 @@ def _iterate_on_matrix(sittings: DataFrame, papers: Sequence[Row], iterations: i
 
 
 def _paper_sums(attempts: DataFrame, n_papers: int) -> np.ndarray:
-    """A matrix with one column per paper.
+    """A matrix with one column per paper. No student has more than ``n_papers`` rows of ``attempts``.
 
     Its first rows are the paper's sittings, its points, and the points that its takers' own means
     predict. Each further row says how much another paper's ease weighs in those takers' means.

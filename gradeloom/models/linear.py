@@ -52,6 +52,7 @@ def indicator_regression(df: DataFrame, terms: Mapping[str, Column], scores: Seq
     Returns one row per subject and ``term``, with the ``estimate`` and its classical ``std_error``.
     Both are null if the terms are linearly dependent or leave no degree of freedom.
     """
+    # At most 2 ** len(terms) rows per subject.
     cells = exact_moments(df.withColumns(dict(terms)), list(terms), scores).collect()
     names = ["intercept", *terms]
     rows = []

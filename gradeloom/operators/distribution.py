@@ -1,7 +1,8 @@
 """Exact distributions of scores.
 
-Marks take few different values, so a cohort of any size shrinks to a short table of scores and
-their counts before it is shuffled. Quantiles and running shares come from windows over that table.
+A cohort is reduced to one row per different score before it is shuffled, and quantiles and running
+shares come from windows over those rows. A window's length thus depends on the marking scale, not
+on the number of students. No range of scores is assumed.
 """
 
 from __future__ import annotations
