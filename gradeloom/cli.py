@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("gradeloom").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (argparse.ArgumentTypeError, FileExistsError, AnalysisException) as error:
+    except (argparse.ArgumentTypeError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 

@@ -25,6 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream. A backlog is worked off in batches of bounded size."""
+    # A pattern that matches nothing is an empty stream, so a mistyped folder would pass unnoticed.
+    if name not in tables_in(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds no {name}.parquet")
     # The file source refuses the plain path of a single file, but follows a glob to a file or folder.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
     return (

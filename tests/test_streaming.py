@@ -108,6 +108,11 @@ def test_tables_without_their_checkpoint_are_refused(spark, deliver, tmp_path):
         streams.stream_ingest_sittings(spark, str(tmp_path), output=str(copy))
 
 
+def test_a_missing_feed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sittings.parquet"):
+        streams.stream_daily_pass_rates(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_late_sitting_bridges_two_sessions(deliver):
     job = streams.stream_practice_sessions
     assert deliver(job, [sitting(1, 40, at()), sitting(2, None, at(hours=2))]).count() == 2
