@@ -8,6 +8,7 @@ gives a small matrix that stands for all iterations; beyond that, each iteration
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradeloom.operators.joins import attach
-from gradeloom.operators.practice import STUDENT_SUBJECT, distinct_sittings, marked
+from gradeloom.operators.practice import STUDENT_SUBJECT, marked, summarize_sittings
 from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
@@ -37,18 +38,21 @@ def paper_ease(sittings: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _attempts(sittings: DataFrame, paper: str) -> DataFrame:
-    """One row per student and paper, however often they took it."""
-    return (
-        distinct_sittings(sittings, *STUDENT_SUBJECT, paper, "score")
-        .groupBy(*STUDENT_SUBJECT, paper)
-        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
-    )
+    """One row per student and paper, however often they took it, from sittings without repeats."""
+    return sittings.groupBy(*STUDENT_SUBJECT, paper).agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+
+
+def _papers_taken(sittings: DataFrame) -> DataFrame:
+    """One list of ``papers`` per student and subject, which is no longer than the number of papers."""
+    taken = F.collect_list(F.struct("paper_no", "n", "points")).alias("papers")
+    return _attempts(sittings, "paper_no").groupBy(*STUDENT_SUBJECT).agg(taken).select("papers")
 
 
 def _iterate_on_matrix(sittings: DataFrame, papers: Sequence[Row], iterations: int) -> DataFrame:
     spark, paper = sittings.sparkSession, "subject string, paper_code string"
     numbers = local_frame(spark, [(*key, number) for number, key in enumerate(papers)], f"{paper}, paper_no int")
-    sums = _paper_sums(_attempts(sittings.join(F.broadcast(numbers), _PAPER), "paper_no"), len(papers))
+    numbered = sittings.join(F.broadcast(numbers), _PAPER)
+    sums = _paper_sums(summarize_sittings(numbered, STUDENT_SUBJECT, ["paper_no", "score"], _papers_taken), len(papers))
     (n, points, expected_points), shared_takers = sums[:3], sums[3:]
     ease = np.zeros(len(papers))
     for _ in range(iterations):
@@ -57,8 +61,8 @@ def _iterate_on_matrix(sittings: DataFrame, papers: Sequence[Row], iterations: i
     return local_frame(spark, rows, f"{paper}, n_sittings bigint, mean_score double, ease double")
 
 
-def _paper_sums(attempts: DataFrame, n_papers: int) -> np.ndarray:
-    """A matrix with one column per paper. No student has more than ``n_papers`` rows of ``attempts``.
+def _paper_sums(papers_taken: DataFrame, n_papers: int) -> np.ndarray:
+    """A matrix with one column per paper, summed over all students.
 
     Its first rows are the paper's sittings, its points, and the points that its takers' own means
     predict. Each further row says how much another paper's ease weighs in those takers' means.
@@ -77,10 +81,7 @@ def _paper_sums(attempts: DataFrame, n_papers: int) -> np.ndarray:
         yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
 
     totals = (
-        attempts.groupBy(*STUDENT_SUBJECT)
-        .agg(F.collect_list(F.struct("paper_no", "n", "points")).alias("papers"))
-        .select("papers")
-        .mapInArrow(sum_partition, "cell bigint, value double")
+        papers_taken.mapInArrow(sum_partition, "cell bigint, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
         .toArrow()
@@ -91,7 +92,8 @@ def _paper_sums(attempts: DataFrame, n_papers: int) -> np.ndarray:
 
 
 def _iterate_in_spark(sittings: DataFrame, iterations: int) -> DataFrame:
-    attempts = materialize(_attempts(sittings, "paper_code"))
+    per_paper = partial(_attempts, paper="paper_code")
+    attempts = materialize(summarize_sittings(sittings, STUDENT_SUBJECT, ["paper_code", "score"], per_paper))
     hot_papers, hot_students = find_hot_keys(attempts, _PAPER), find_hot_keys(attempts, STUDENT_SUBJECT)
     n, points = F.col("n"), F.col("points")
     rated = attempts.withColumn("ease", F.lit(0.0))

@@ -12,7 +12,7 @@ from gradeloom.functions.arithmetic import add_up
 from gradeloom.functions.scores import subject_of
 from gradeloom.models.indicators import indicators
 from gradeloom.operators.aggregate import named
-from gradeloom.operators.practice import distinct_sittings, marked
+from gradeloom.operators.practice import marked, per_student
 from gradeloom.sources.scratch import materialize
 
 
@@ -62,11 +62,8 @@ def forecast_final_score(
     students. It also sees their traits, but none of their final scores.
     """
     own_subject = marked(sittings).filter(F.col("subject") == subject_of(score))
-    practice = (
-        distinct_sittings(own_subject, "student_id", "score")
-        .groupBy("student_id")
-        .agg(F.avg("score").alias("practice_mean"), F.count("*").alias("n_sittings"))
-    )
+    figures = F.avg("score").alias("practice_mean"), F.count("*").alias("n_sittings")
+    practice = per_student(own_subject, ["score"], *figures)
     features = {
         "practice_mean": F.col("practice_mean"),
         "noise": 1 / F.col("n_sittings"),

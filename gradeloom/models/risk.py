@@ -11,11 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.files import publish
 from gradeloom.sources.folders import Folder
-from gradeloom.sources.local import is_small, local_frame
+from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
 
 # Labels are hashed to this many coefficients, so the model's size is fixed and any label can be scored.
@@ -75,10 +74,8 @@ def score_risk(df: DataFrame, attributes: Sequence[str], path: str) -> DataFrame
     The model is run once per combination of ``attributes``, which must include all that it uses.
     """
     scored = PipelineModel.load(path).transform(df.select(*attributes).distinct())
-    risks = materialize(scored.select(*attributes, vector_to_array(F.col("_probability"))[1].alias("risk")))
-    if is_small(risks):
-        return attach(df, F.broadcast(risks), attributes)
-    return attach(df, risks, attributes, hot=find_hot_keys(df, attributes))
+    risks = scored.select(*attributes, vector_to_array(F.col("_probability"))[1].alias("risk"))
+    return attach_summary(df, risks, attributes)
 
 
 def _label_code(columns: Sequence[str]) -> str:

@@ -35,14 +35,18 @@ def upsert_records(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> Da
     """Replace or add whole records, with the ``outcome`` ``inserted``, ``updated`` or ``unchanged``.
 
     ``key`` must be unique and non-null on both sides. Unlike a full join, this lets Spark broadcast
-    a small batch and leave the stored table where it is.
+    a small batch and leave the stored table where it is. New records are found from the keys alone.
     """
-    record = F.struct(*stored.columns)
-    replaced = match_roster(stored, incoming, [key]).select(key, record.alias("_old"))
-    outcome = F.when(F.col("_old").isNull(), "inserted").when(F.col("_old") != record, "updated").otherwise("unchanged")
-    merged = incoming.join(replaced, key, "left").select(*stored.columns, outcome.alias("outcome"))
-    untouched = match_roster(stored, incoming, [key], present=False)
-    return merged.unionByName(untouched.withColumn("outcome", F.lit("unchanged")))
+    record, new = F.struct(*stored.columns), F.col("_new")
+    outcome = F.when(new != record, "updated").otherwise("unchanged")
+    kept = (
+        stored.join(incoming.select(key, record.alias("_new")), key, "left")
+        .select(F.coalesce(new, record).alias("_record"), outcome.alias("outcome"))
+        .select("_record.*", "outcome")
+    )
+    known = stored.select(key).join(incoming, key, "left_semi")
+    inserted = incoming.join(known, key, "left_anti").select(*stored.columns, F.lit("inserted").alias("outcome"))
+    return kept.unionByName(inserted)
 
 
 def approved(corrections: DataFrame) -> DataFrame:

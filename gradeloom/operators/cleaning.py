@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import MAX_SCORE, MIN_SCORE, any_out_of_range, has_all
 from gradeloom.functions.text import lower_case, squeeze_spaces
-from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.joins import attach_summary
 
 
 def clean_labels(df: DataFrame, columns: Sequence[str], keep_case: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +47,7 @@ def check_results(
         "out_of_range": any_out_of_range(scores, lo, hi),
     }
     reasons = F.concat(*(F.when(broken, F.array(F.lit(name))).otherwise(F.array()) for name, broken in rules.items()))
-    return attach(df, shared_keys, [key], hot=find_hot_keys(df, [key])).select(*df.columns, reasons.alias("reasons"))
+    return attach_summary(df, shared_keys, [key]).select(*df.columns, reasons.alias("reasons"))
 
 
 def sound_rows(checked: DataFrame) -> DataFrame:

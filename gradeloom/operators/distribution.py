@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import MAX_SCORE, MIN_SCORE, subject_of
-from gradeloom.operators.joins import attach
+from gradeloom.operators.joins import attach_summary
 from gradeloom.operators.ordering import Ordering, running_sum, so_far
-from gradeloom.operators.skew import find_hot_keys
 from gradeloom.operators.transform import to_long
 from gradeloom.sources.scratch import materialize
 
@@ -117,7 +116,7 @@ def score_outliers(df: DataFrame, by: Sequence[str], scores: Sequence[str], reac
     )
     score = F.coalesce(*(F.when(F.col("subject") == subject_of(name), F.col(name)) for name in scores))
     return (
-        attach(df, fences, by, "inner", find_hot_keys(df, by))
+        attach_summary(df, fences, by, "inner")
         .select("*", F.inline("_fences"))
         .withColumn("score", score)
         .filter(~F.col("score").between(F.col("low_fence"), F.col("high_fence")))

@@ -7,8 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.joins import attach_summary
 
 MAX_INLINE_RANGES = 128
 
@@ -28,7 +27,7 @@ def grade_by_scale(df: DataFrame, scale: DataFrame, score: str) -> DataFrame:
     ranges = scale.select("grade", "lo", "hi").take(MAX_INLINE_RANGES + 1)
     if len(ranges) > MAX_INLINE_RANGES:
         grades = _grade_distinct_scores(df.select(score).distinct(), scale, score)
-        return attach(df, grades, [score], hot=find_hot_keys(df, [score]))
+        return attach_summary(df, grades, [score])
     ranges.sort(key=lambda row: (-row.lo, row.grade))
     value = F.col(score)
     return df.withColumn("grade", _first_match(((value >= lo) & (value < hi), grade) for grade, lo, hi in ranges))

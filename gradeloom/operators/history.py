@@ -53,12 +53,17 @@ def sittings_away(sittings: DataFrame, students: DataFrame, corrections: DataFra
     ``correction_id`` names the change that the enrolment comes from. Most sittings precede any
     change to their student, and a plain join settles them. Only the rest need an as-of join.
     """
-    first_changes = approved(corrections).groupBy(KEY).agg(F.min("changed_at").alias("first_changed_at"))
-    stored = students.select(KEY, F.col("school_id").alias("enrolled_school_id")).join(first_changes, KEY, "full")
+    # Unlike a full join, grouping leaves the students partitioned as the next join needs them.
+    stored = (
+        students.select(KEY, "school_id")
+        .unionByName(approved(corrections).select(KEY, "changed_at"), allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.max("school_id").alias("enrolled_school_id"), F.min("changed_at").alias("first_changed_at"))
+    )
     taken = sittings.select("sitting_id", KEY, "school_id", "taken_at").dropna()
     is_away, after_change = F.col("school_id") != F.col("enrolled_school_id"), F.col("after_change")
     unsettled = materialize(
-        attach(taken, stored, [KEY], "inner", find_hot_keys(sittings, [KEY]))
+        attach(taken, stored, [KEY], "inner", find_hot_keys(sittings, [KEY]), match_nulls=False)
         .withColumn("after_change", (F.col("taken_at") >= F.col("first_changed_at")).eqNullSafe(True))
         .filter(is_away | after_change)
         .distinct()

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of a table.
 
-No side is forced to be broadcast. Spark does that when it has measured the side to be small.
+A side is broadcast only once it has been measured to be small, by Spark or by :func:`attach_summary`.
 """
 
 from __future__ import annotations
@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.skew import HotKeys, find_hot_keys
+from gradeloom.sources.local import is_small
+from gradeloom.sources.scratch import materialize
 
 _SALT = "_salt"
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    match_nulls: bool = True,
 ) -> DataFrame:
-    """Join ``lookup`` to ``rows``, with null matching null.
+    """Join ``lookup`` to ``rows``, by default with null matching null.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows of ``hot`` keys are
     spread over several tasks, each of which gets a copy of those keys' lookup rows. With no ``on``
     columns, ``lookup`` must be a single row, which is added to every row as a scalar subquery.
+    Turn ``match_nulls`` off where it is not needed: only then can Spark reuse a side's partitioning.
     """
     if not on:
         single = lookup.select(F.struct("*")).scalar()
@@ -32,12 +40,26 @@ def attach(
         # The input partition spreads even identical rows, and is the same when a task is retried.
         rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.n_salts())
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
-        return attach(rows, lookup, [*on, _SALT], how).drop(_SALT)
+        return attach(rows, lookup, [*on, _SALT], how, match_nulls=match_nulls).drop(_SALT)
     theirs = {name: f"_lookup_{name}" for name in on}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    pairs = [(F.col(name), F.col(other)) for name, other in theirs.items()]
+    same = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
     return rows.join(lookup.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`attach` for an aggregate, whose size Spark would learn only after shuffling ``rows``.
+
+    The summary is computed and measured first. A small one is broadcast, unless the session has
+    turned broadcasts off, and ``rows`` stay where they are. A large one gets a salted join.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        summary = materialize(summary)
+        if is_small(summary):
+            return attach(rows, F.broadcast(summary), on, how)
+    return attach(rows, summary, on, how, find_hot_keys(rows, on))
+
+
 def attach_dimension(df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of a dimension such as the schools. As in SQL, a null key matches nothing.
 
@@ -47,7 +69,7 @@ def attach_dimension(df: DataFrame, dimension: DataFrame, on: Sequence[str], how
     if how not in ("inner", "left", "full"):
         raise ValueError(f"Unknown join type {how!r}; choose inner, left or full")
     known = dimension.dropna(subset=list(on))
-    joined = attach(df, known, on, "inner" if how == "inner" else "left", find_hot_keys(df, on))
+    joined = attach(df, known, on, "inner" if how == "inner" else "left", find_hot_keys(df, on), match_nulls=False)
     if how != "full":
         return joined
     unused = dimension.join(df.select(*on).distinct(), list(on), "left_anti")
@@ -62,4 +84,4 @@ def match_roster(
     The roster may repeat a key any number of times. If ``df`` does too, pass its ``hot`` keys.
     """
     listed = roster.select(*on).dropna().distinct()
-    return attach(df, listed, on, "left_semi" if present else "left_anti", hot)
+    return attach(df, listed, on, "left_semi" if present else "left_anti", hot, match_nulls=False)

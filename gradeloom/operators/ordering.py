@@ -128,14 +128,15 @@ class Ordering:
     The order is ascending with nulls first, and must leave no ties. Where to cut is learnt from
     ``like``, which is counted and sampled right away. Any cuts give the same results, so ``like``
     may be a cheaper stand-in for the rows to be ordered, such as a feed before its repeats are removed.
+    Turn ``split`` off for rows that are known to hold no hot group.
     """
 
-    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str], split: bool = True) -> None:
         self.by, self.order = list(by), list(order)
         key = [group_hash(self.by).alias(_GROUP), *self.order]
         key_type = like.select(*key).schema.toNullable()
         self._key = F.struct(*key).cast(key_type)
-        cuts = self._sample_cuts(like)
+        cuts = self._sample_cuts(like) if split else []
         self.is_split = bool(cuts)
         self._in_split_group = in_groups(self.by, (json.loads(cut)[_GROUP] for cut in cuts))
         self._search_steps = _binary_search(cuts, key_type)

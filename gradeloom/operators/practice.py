@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import varies
@@ -14,10 +15,11 @@ from gradeloom.operators.aggregate import named
 from gradeloom.operators.enrolments import enrolment_periods
 from gradeloom.operators.joins import match_roster
 from gradeloom.operators.ordering import Ordering, previous, row_number, running_min
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.skew import Step, find_hot_keys, per_group
 
 STUDENT_SUBJECT = ("student_id", "subject")
 SITTING_ORDER = ("taken_at", "sitting_id")
+LATE_AFTER = timedelta(hours=24)
 
 
 def distinct_sittings(sittings: DataFrame, *columns: str) -> DataFrame:
@@ -28,6 +30,37 @@ def distinct_sittings(sittings: DataFrame, *columns: str) -> DataFrame:
     return sittings.select("sitting_id", *columns).distinct()
 
 
+def summarize_sittings(sittings: DataFrame, by: Sequence[str], columns: Sequence[str], summarize: Step) -> DataFrame:
+    """Apply ``summarize``, which must work within the groups of ``by``, to each sitting once.
+
+    It is given ``sitting_id``, ``by`` and ``columns``. Outside hot groups, dropping the repeats and
+    summarizing share one shuffle.
+    """
+    return per_group(
+        sittings.select("sitting_id", *by, *columns),
+        by,
+        ordinary=lambda rows: summarize(_first_deliveries(rows, Window.partitionBy(*by).orderBy("sitting_id"))),
+        hot=lambda rows: summarize(rows.distinct()),
+    )
+
+
+def per_student(sittings: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per student, with ``aggregates`` of the ``columns`` of their sittings, each counted once."""
+    known = sittings.filter(F.col("student_id").isNotNull())
+    return summarize_sittings(known, ["student_id"], columns, lambda rows: rows.groupBy("student_id").agg(*aggregates))
+
+
+def _first_deliveries(sittings: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Drop the repeats, given a window in which the deliveries of a sitting follow one another."""
+    is_repeat = F.lag("sitting_id").over(in_order).eqNullSafe(F.col("sitting_id"))
+    return sittings.withColumn("_is_repeat", is_repeat).filter(~F.col("_is_repeat")).drop("_is_repeat")
+
+
+def is_late() -> Column:
+    """Whether a sitting's result was reported more than a day after it was taken."""
+    return micros_between("taken_at", "reported_at") > micros(LATE_AFTER)
+
+
 def marked(sittings: DataFrame) -> DataFrame:
     """The sittings that have both a student and a score."""
     return sittings.filter(F.col("student_id").isNotNull() & F.col("score").isNotNull())
@@ -38,18 +71,27 @@ def latest_scores(sittings: DataFrame, scores: Sequence[str]) -> DataFrame:
     subject, order = F.col("subject"), F.struct(*SITTING_ORDER)
     used = marked(sittings).filter(subject.isin([subject_of(score) for score in scores]))
     latest = [F.max_by("score", F.when(subject == subject_of(score), order)).alias(score) for score in scores]
-    return (
-        distinct_sittings(used, *STUDENT_SUBJECT, "score", "taken_at")
-        .groupBy("student_id")
-        .agg(*latest, F.count("*").alias("n_sittings"), F.max("taken_at").alias("last_taken_at"))
-    )
+    activity = F.count("*").alias("n_sittings"), F.max("taken_at").alias("last_taken_at")
+    return per_student(used, ["subject", "score", "taken_at"], *latest, *activity)
 
 
 def student_progress(sittings: DataFrame) -> DataFrame:
     """Per student and subject with two scores or more: the gain, the largest drop and the trend."""
-    used, score = marked(sittings), F.col("score")
-    steps = Ordering(used, STUDENT_SUBJECT, SITTING_ORDER).scan(
-        distinct_sittings(used, *STUDENT_SUBJECT, "score", "taken_at"),
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        ordering = Ordering(rows, STUDENT_SUBJECT, SITTING_ORDER, split=False)
+        return _progress(_first_deliveries(rows, ordering.window), ordering)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        return _progress(rows.distinct(), Ordering(rows, STUDENT_SUBJECT, SITTING_ORDER))
+
+    return per_group(marked(sittings).select(*STUDENT_SUBJECT, *SITTING_ORDER, "score"), STUDENT_SUBJECT, ordinary, hot)
+
+
+def _progress(sittings: DataFrame, ordering: Ordering) -> DataFrame:
+    score = F.col("score")
+    steps = ordering.scan(
+        sittings,
         attempt_no=row_number(),
         score_before=previous(score.cast("long")),
         began_at=running_min(F.col("taken_at")),
@@ -73,10 +115,12 @@ def student_progress(sittings: DataFrame) -> DataFrame:
 
 def monthly_trend(sittings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per cohort and UTC month: the mean score, its change on the month before, and a three-month mean."""
-    scored = distinct_sittings(sittings.filter(F.col("score").isNotNull()), *by, "score", "taken_at")
-    months = scored.groupBy(*by, utc_month("taken_at").alias("month_start")).agg(
-        F.count("*").alias("n_scored"), F.sum("score").alias("points")
-    )
+    scored = sittings.filter(F.col("score").isNotNull()).withColumn("month_start", utc_month("taken_at"))
+    return summarize_sittings(scored, by, ["month_start", "score"], lambda rows: _trend(rows, by))
+
+
+def _trend(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    months = scored.groupBy(*by, "month_start").agg(F.count("*").alias("n_scored"), F.sum("score").alias("points"))
     calendar = Window.partitionBy(*by).orderBy("month_no")
     mean = F.col("points") / F.col("n_scored")
     month_before, three_months = (
@@ -132,11 +176,8 @@ def results_by_practice(
     A student is counted under ``min_sittings``, the highest of ``bands`` that their number of
     sittings reaches, or else 0.
     """
-    practised = (
-        distinct_sittings(sittings.filter(F.col("student_id").isNotNull()), *STUDENT_SUBJECT)
-        .groupBy("student_id")
-        .agg(F.struct(*(F.count_if(F.col("subject") == subject_of(name)).alias(name) for name in scores)).alias("n"))
-    )
+    counts = F.struct(*(F.count_if(F.col("subject") == subject_of(name)).alias(name) for name in scores))
+    practised = per_student(sittings, ["subject"], counts.alias("n"))
 
     def result(name: str) -> Column:
         band = F.greatest(F.lit(0), *(F.when(F.col("n")[name] >= bound, bound) for bound in bands))
@@ -153,3 +194,20 @@ def results_by_practice(
             F.avg((F.col("score") >= PASS_MARK).cast("int")).alias("pass_rate"),
         )
     )
+
+
+def retention(sittings: DataFrame) -> DataFrame:
+    """Of the ``n_starters`` who first practised in a UTC month, the ``n_active`` in each month from then on.
+
+    A student is reduced to the set of months in which they practised, which the calendar bounds.
+    """
+    starters = F.max("n_active").over(Window.partitionBy("first_month"))
+    return (
+        sittings.filter(F.col("student_id").isNotNull())
+        .groupBy("student_id")
+        .agg(F.collect_set(utc_month("taken_at")).alias("months"))
+        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month_start"))
+        .groupBy("first_month", "month_start")
+        .agg(F.count("*").alias("n_active"))
+        .withColumns({"n_starters": starters, "share_active": F.col("n_active") / starters})
+    )

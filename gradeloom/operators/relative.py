@@ -1,7 +1,6 @@
 """Each score seen against its cohort.
 
-The cohort's figures are aggregated and joined back with the large cohorts salted. A window would
-send a whole cohort through one task.
+The cohort's figures are aggregated and joined back. A window would send a whole cohort through one task.
 """
 
 from __future__ import annotations
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import sample_variance
 from gradeloom.operators.aggregate import named
-from gradeloom.operators.joins import attach
+from gradeloom.operators.joins import attach, attach_summary
 from gradeloom.operators.skew import find_hot_keys
 
 
 def with_cohort_figures(df: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
     """Add aggregates over each row's cohort, or over all rows if ``by`` is empty."""
-    return attach(df, df.groupBy(*by).agg(*named(figures)), by, hot=find_hot_keys(df, by))
+    summary = df.groupBy(*by).agg(*named(figures))
+    return attach_summary(df, summary, by) if by else attach(df, summary, [])
 
 
 def above_mean(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,18 +1,17 @@
 """Finding the groups that are too large for one task.
 
-One online school can hold a third of all students. Such groups are found from a sample whose size
-depends on the cluster, not on the table. The sample only decides how work is spread; no result
-depends on it.
+One online school can hold a third of all students. Such groups are found from a sample, which only
+decides how work is spread; no result depends on it.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS = "spark.gradeloom.minSliceRows"
@@ -22,14 +21,24 @@ MAX_SLICES = 2**16
 # Slices are hashed to tasks, so several per task even out the collisions.
 _SLICES_PER_TASK = 4
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _wanted_slices(spark: SparkSession) -> int:
+    """Into how many equal slices a table has to be cut to keep the cluster busy."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
+
 
 def slice_size(df: DataFrame, min_slices: int = 1) -> int | None:
     """How many rows of one group a task should handle, or None if all of ``df`` is no more than that."""
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_rows = df.count()
-    fair_share = math.ceil(n_rows / min(tasks * _SLICES_PER_TASK, MAX_SLICES))
-    size = min(max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS, "20000"))), math.ceil(n_rows / min_slices))
+    spark, n_rows = df.sparkSession, df.count()
+    fair_share = math.ceil(n_rows / _wanted_slices(spark))
+    size = min(max(fair_share, _min_slice_rows(spark)), math.ceil(n_rows / min_slices))
     return size if n_rows > size else None
 
 
@@ -63,18 +72,37 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than one task should join. Reads only those columns of ``df``."""
-    size = slice_size(df) if columns else None
-    if size is None:
+    """Find the keys with more rows than one task should get, in one pass over only those columns."""
+    if not columns:
         return HotKeys(columns, {})
-    per_slice = min(size, SAMPLES_PER_SLICE)
-    frequent = (
+    n_slices, min_rows = _wanted_slices(df.sparkSession), _min_slice_rows(df.sparkSession)
+    min_samples = min(min_rows, SAMPLES_PER_SLICE)
+    # The rollup adds the size of the sample under a null key. Fewer than n_slices keys can exceed a slice.
+    counts = dict(
         df.select(group_hash(columns).alias("key_hash"))
-        .sample(per_slice / size, seed=0)
-        .groupBy("key_hash")
+        .sample(min_samples / min_rows, seed=0)
+        .rollup("key_hash")
         .count()
-        .filter(F.col("count") > per_slice)
-        .limit(MAX_SLICES)
+        .filter(F.col("count") > min_samples)
+        .orderBy(F.desc("count"))
+        .take(n_slices + 1)
     )
+    per_slice = max(counts.pop(None, 0) / n_slices, min_samples)
+    slices = {key: n / per_slice for key, n in counts.items() if n > per_slice}
     # Powers of two keep the number of different answers, and so the lookup expression, small.
-    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n / per_slice)) for key, n in frequent.collect()})
+    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n)) for key, n in slices.items()})
+
+
+def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Compute a result group by group, in one way for the ``ordinary`` groups and in another for the ``hot`` ones.
+
+    Ordinary groups arrive whole in one task each, so any number of windows and aggregations within
+    them share a single shuffle. Hot groups arrive as they are stored, to be combined before they move.
+    """
+    if not by:
+        return hot(df)
+    hot_keys = find_hot_keys(df, by)
+    if not hot_keys:
+        return ordinary(df.repartition(*by))
+    is_hot = in_groups(by, hot_keys.tasks)
+    return ordinary(df.filter(~is_hot).repartition(*by)).unionByName(hot(df.filter(is_hot)))

@@ -13,8 +13,7 @@ from pyspark.sql.types import IntegralType, StructType
 from gradeloom.functions.arithmetic import all_of
 from gradeloom.functions.csv_text import INTEGER_FIELD, TEXT_FIELD, has_fields, raw_fields, unquote
 from gradeloom.functions.text import snake_case
-from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.schemas import STUDENT_RECORD
 from gradeloom.sources.scratch import materialize
 from gradeloom.sources.versioned import VersionedTable
@@ -61,9 +60,10 @@ def parse_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
 
     The values of a line with a bad header cannot be trusted, as its columns may be in another order.
     """
-    usable = lines.filter(_is_header_of(schema)).select("file_id", F.lit(False).alias("bad_header"))
-    records = attach(lines.filter(_is_record()), usable, ["file_id"], hot=find_hot_keys(lines, ["file_id"]))
-    return parse_lines(records.fillna(True, ["bad_header"]), schema)
+    files = lines.groupBy("file_id").agg((~F.bool_or(_is_header_of(schema))).alias("bad_header"))
+    # Bad headers are rare, so their list can be broadcast long after that of all files could not.
+    records = attach_summary(lines.filter(_is_record()), files.filter("bad_header"), ["file_id"])
+    return parse_lines(records.fillna(False, ["bad_header"]), schema)
 
 
 def check_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:
@@ -95,7 +95,6 @@ def load_files(lines: DataFrame, path: str, schema: StructType = STUDENT_RECORD)
         return table.read().groupBy("file_id").agg(F.count("*").alias("n_loaded"))
 
     new_files = statuses.filter(F.col("status") == "loaded").join(loaded_counts(), "file_id", "left_anti")
-    hot = find_hot_keys(lines, ["file_id"])
-    records = attach(lines.filter(_is_record()), new_files.select("file_id"), ["file_id"], "left_semi", hot)
+    records = attach_summary(lines.filter(_is_record()), new_files.select("file_id"), ["file_id"], "left_semi")
     table.append(parse_lines(records, schema))
     return statuses.join(loaded_counts(), "file_id", "left").fillna(0, ["n_loaded"])

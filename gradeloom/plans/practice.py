@@ -7,15 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros_between, utc_month
 from gradeloom.models import difficulty
-from gradeloom.operators import practice, sketches
+from gradeloom.operators import growth, practice, sketches
 from gradeloom.sources.schemas import SCORES
 from gradeloom.sources.tables import read_table
 
 DELAY_QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
 
 
+def _practice_and_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    students, sittings = (read_table(spark, data_dir, name) for name in ("students", "sittings"))
+    return growth.practice_and_final(students, sittings, SCORES)
+
+
 def latest_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's latest practice score per subject, in the shape of the exam table."""
     return practice.latest_scores(read_table(spark, data_dir, "sittings"), SCORES)
@@ -43,6 +49,26 @@ def results_by_practice(spark: SparkSession, data_dir: str, bands: Sequence[int]
     return practice.results_by_practice(students, sittings, SCORES, bands)
 
 
+def practice_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the students who began to practise in each month were still at it in later months."""
+    return practice.retention(read_table(spark, data_dir, "sittings"))
+
+
+def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each final score among those of the students who did equally well in practice."""
+    return growth.growth_percentiles(_practice_and_final(spark, data_dir))
+
+
+def early_warning_thresholds(spark: SparkSession, data_dir: str, mark: int = PASS_MARK) -> DataFrame:
+    """For each practice level at which students might be warned, the final fails caught and the false alarms."""
+    return growth.warning_thresholds(_practice_and_final(spark, data_dir), mark)
+
+
+def practice_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a single practice score in each subject is ability, and how many points are noise."""
+    return growth.retest_reliability(read_table(spark, data_dir, "sittings"))
+
+
 def paper_difficulty(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Estimate how easy each paper is, allowing for the ability of those who happened to take it."""
     return difficulty.paper_ease(read_table(spark, data_dir, "sittings"), iterations)

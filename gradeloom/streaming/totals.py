@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
-from gradeloom.functions.times import micros, micros_between, utc_date, utc_midnight, utc_week
+from gradeloom.functions.times import utc_date, utc_midnight, utc_week
 from gradeloom.operators.joins import attach, match_roster
-from gradeloom.operators.practice import STUDENT_SUBJECT, marked
+from gradeloom.operators.practice import STUDENT_SUBJECT, is_late, marked
 from gradeloom.sources.versioned import KeyedTable
 from gradeloom.streaming.live import LiveJob
 
-LATE_AFTER = timedelta(hours=24)
 WINDOW_WEEKS = 4
 
 _SCORE_SUMS = "n_scored bigint, n_passed bigint, points bigint"
@@ -44,11 +41,10 @@ class DailyPassRates(LiveJob):
         self.days = KeyedTable(spark, self._path("days"), schema, ["exam_day", "subject"])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        late = micros_between("taken_at", "reported_at") > micros(LATE_AFTER)
         increments = (
             self.history.admit(batch, version)
             .groupBy(utc_date("taken_at").alias("exam_day"), "subject")
-            .agg(F.count("*").alias("n_sittings"), F.count_if(late).alias("n_late"), *_score_sums(self._mark))
+            .agg(F.count("*").alias("n_sittings"), F.count_if(is_late()).alias("n_late"), *_score_sums(self._mark))
         )
         _add_to(self.days, increments, version)
 

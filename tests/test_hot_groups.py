@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gradeloom.operators import ordering, ranking, sets
-from gradeloom.operators.joins import attach
+from gradeloom.operators import ordering, practice, ranking, sets
+from gradeloom.operators.joins import attach, attach_summary
 from gradeloom.operators.ordering import SLICE, Ordering, so_far
 from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import local_frame
-from tests.support import assert_rows, at, rows_of, settings
+from gradeloom.sources.local import MAX_LOCAL_BYTES, local_frame
+from tests.support import assert_rows, at, plan_of, rows_of, settings
 
 NO_REPLANNING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -143,6 +143,26 @@ def test_no_task_gets_the_hot_school(spark, lopsided):
         assert largest_task_share(ranked.filter("list_position > 0")) < 0.15
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("1000", "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_within_the_limit(spark, lopsided, limit, join):
+    tuning = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.shuffle.partitions": "32", MAX_LOCAL_BYTES: limit}
+    with settings(spark, NO_REPLANNING | tuning):
+        sized = attach_summary(lopsided, lopsided.groupBy("school").agg(F.count("*").alias("n")), ["school"], "inner")
+        assert join in plan_of(sized)
+        assert largest_task_share(sized) < 0.15
+        assert_rows(sized.groupBy("n").count(), [(200_000, 200_000), (80, 400_000)])
+
+
+@pytest.mark.parametrize(("hot_sitting", "n_sittings"), [("id", 600_000), ("-1", 400_001)])
+def test_neither_a_busy_student_nor_a_much_repeated_sitting_fills_a_task(spark, lopsided, hot_sitting, n_sittings):
+    sittings = lopsided.selectExpr(f"if(school < 0, {hot_sitting}, id) AS sitting_id", "school AS student_id")
+    with settings(spark, {**NO_REPLANNING, "spark.sql.shuffle.partitions": "32"}):
+        kept = practice.summarize_sittings(sittings, ["student_id"], [], lambda rows: rows)
+        assert "Union" in plan_of(kept)
+        assert kept.count() == n_sittings
+        assert largest_task_share(kept) < 0.15
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(lopsided):
     schools = lopsided.select("school")
     rest = sets.combine_cohorts(schools, schools.filter("school >= 0"), "except", keep_duplicates=True)

@@ -28,7 +28,13 @@ JOBS = all_jobs()
         ("subject_correlation", 1),
         ("rank_in_school", 1),
         ("subtotals_all_combinations", 2),
-        ("student_progress", 2),
+        ("standardize", 0),
+        ("score_outliers", 0),
+        ("validate_results", 0),
+        ("parse_result_lines", 0),
+        ("latest_scores_wide", 1),
+        ("monthly_school_trend", 1),
+        ("student_progress", 1),
     ],
 )
 def test_number_of_shuffles(spark, small_dir, name, shuffles):
