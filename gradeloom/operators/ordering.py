@@ -11,6 +11,7 @@ The rows themselves are shuffled once, as with a plain window.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, group_hash, in_groups, slice_size
+from gradeloom.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, find_hot_keys, group_hash, in_groups, slice_size
 
 SLICE = "_slice"
 _GROUP, _KEY = "_group", "_sort_key"
@@ -126,7 +127,7 @@ class Ordering:
     """Rows grouped by the columns ``by``, and sorted within each group by the columns ``order``.
 
     The order is ascending with nulls first, and must leave no ties. Where to cut is learnt from
-    ``like``, which is counted and sampled right away. Any cuts give the same results, so ``like``
+    ``like``, which is sampled right away. Any cuts give the same results, so ``like``
     may be a cheaper stand-in for the rows to be ordered, such as a feed before its repeats are removed.
     Turn ``split`` off for rows that are known to hold no hot group.
     """
@@ -136,7 +137,7 @@ class Ordering:
         key = [group_hash(self.by).alias(_GROUP), *self.order]
         key_type = like.select(*key).schema.toNullable()
         self._key = F.struct(*key).cast(key_type)
-        cuts = self._sample_cuts(like) if split else []
+        cuts = self._choose_cuts(like) if split else []
         self.is_split = bool(cuts)
         self._in_split_group = in_groups(self.by, (json.loads(cut)[_GROUP] for cut in cuts))
         self._search_steps = _binary_search(cuts, key_type)
@@ -192,12 +193,18 @@ class Ordering:
         """Give every row the columns of its slice; they are null in groups that are not split."""
         return attach(sliced, F.broadcast(per_slice.drop(_GROUP)), [*self.by, SLICE])
 
-    def _sample_cuts(self, like: DataFrame) -> list[str]:
+    def _choose_cuts(self, like: DataFrame) -> list[str]:
         """The sort keys at which slices begin, in order, as JSON."""
-        # Without grouping columns the table is one group, and only slices give its window a partitioning.
-        size = slice_size(like, min_slices=1 if self.by else 2)
-        if size is None:
-            return []
+        if self.by:
+            hot = find_hot_keys(like, self.by)
+            return self._sample_cuts(like.filter(hot.is_hot()), hot.task_rows) if hot else []
+        # The table is one group, and only being cut at least once gives its window a partitioning.
+        n_rows = like.count()
+        size = min(slice_size(like.sparkSession, n_rows), math.ceil(n_rows / 2))
+        return self._sample_cuts(like, size) if n_rows > 1 else []
+
+    def _sample_cuts(self, like: DataFrame, size: int) -> list[str]:
+        """Cuts that lie about ``size`` rows apart."""
         stride = max(1, size // SAMPLES_PER_SLICE)
         cuts = (
             like.filter(F.xxhash64(self._key) % stride == 0)

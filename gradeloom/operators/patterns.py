@@ -6,6 +6,7 @@ These take sittings without repeats, and serve batch queries and the streaming j
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gradeloom.functions.times import micros, micros_between, period_no
 from gradeloom.operators.joins import attach
 from gradeloom.operators.ordering import Ordering, earlier, row_number, running_count
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.skew import find_hot_keys, per_group
 
 SESSION_BREAK = timedelta(minutes=60)
 RETAKE_WINDOW = timedelta(days=30)
@@ -31,21 +32,27 @@ def sessionize(sittings: DataFrame, known: DataFrame | None = None, gap: timedel
     """Group each student's sittings into sessions, which a break of more than ``gap`` ends.
 
     ``known`` are sessions from an earlier call, which new sittings may extend or bridge. Sittings
-    within one period of the gap's length always share a session and are combined first. That bounds
-    a student's rows by the calendar, however many sittings they have.
+    within one period of the gap's length always share a session. Combining those of a hot student
+    first bounds their rows by the calendar, however many sittings they have.
     """
-    single = sittings.filter(F.col("student_id").isNotNull()).select(
+
+    def by_periods(rows: DataFrame) -> DataFrame:
+        return _sessions(_join_spans(rows.withColumn("period", period_no("first_taken_at", gap)), "period"), gap)
+
+    spans = sittings.filter(F.col("student_id").isNotNull()).select(
         "student_id",
-        period_no("taken_at", gap).alias("period"),
         F.col("taken_at").alias("first_taken_at"),
         F.col("taken_at").alias("last_taken_at"),
         F.lit(1).alias("n_sittings"),
         F.col("score").isNotNull().cast("int").alias("n_scored"),
         F.col("score").alias("points"),
     )
-    spans = _join_spans(single, "period")
     if known is not None:
         spans = spans.unionByName(known.select(*spans.columns))
+    return per_group(spans, ["student_id"], ordinary=partial(_sessions, gap=gap), hot=by_periods)
+
+
+def _sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("student_id").orderBy("first_taken_at")
     pause = micros_between(F.max("last_taken_at").over(earlier(in_order)), "first_taken_at")
     numbered = spans.withColumn("after_break", pause > micros(gap)).withColumn(
@@ -90,19 +97,29 @@ def failing_runs(sittings: DataFrame, mark: int = PASS_MARK, min_length: int = 3
     ``raised_at`` is when the run reached that length, and ``cleared_at`` when a pass ended it.
     Every sitting must have a student and a score.
     """
+    runs = partial(_failing_runs, mark=mark, min_length=min_length)
+    return per_group(sittings, STUDENT_SUBJECT, ordinary=partial(runs, split=False), hot=partial(runs, split=True))
+
+
+def _failing_runs(sittings: DataFrame, mark: int, min_length: int, split: bool) -> DataFrame:
     failed, run_no, taken_at = F.col("score") < mark, F.col("run_no"), F.col("taken_at")
-    ordering = Ordering(sittings, STUDENT_SUBJECT, SITTING_ORDER)
+    ordering = Ordering(sittings, STUDENT_SUBJECT, SITTING_ORDER, split)
     counted = ordering.scan(sittings, keep_slice=True, position=row_number(), passes=running_count(~failed))
     # A run is numbered by the passes before it, so the pass that ends it is its last row.
     runs = counted.withColumn("run_no", F.col("passes") - (~failed).cast("long"))
-    # Only a run's first few times in each slice are gathered, however long it is.
-    is_early = ~F.lag(run_no, min_length).over(ordering.window).eqNullSafe(run_no)
+    if ordering.is_split:
+        # A run can begin in one slice and be raised in another, so its first few times in each are gathered.
+        may_raise = ~F.lag(run_no, min_length).over(ordering.window).eqNullSafe(run_no)
+        raised_at = F.get(F.sort_array(F.collect_list("candidate")), min_length - 1)
+    else:
+        may_raise = F.lag(run_no, min_length - 1).over(ordering.window) == run_no
+        raised_at = F.min("candidate")
     return (
-        runs.withColumn("early_time", F.when(is_early, taken_at))
+        runs.withColumn("candidate", F.when(may_raise, taken_at))
         .groupBy(*STUDENT_SUBJECT, "run_no")
         .agg(
             F.min_by("sitting_id", "position").alias("first_sitting_id"),
-            F.get(F.sort_array(F.collect_list("early_time")), min_length - 1).alias("raised_at"),
+            raised_at.alias("raised_at"),
             F.count_if(failed).alias("run_length"),
             F.max(F.when(~failed, taken_at)).alias("cleared_at"),
         )

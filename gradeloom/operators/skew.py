@@ -34,12 +34,9 @@ def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
 
 
-def slice_size(df: DataFrame, min_slices: int = 1) -> int | None:
-    """How many rows of one group a task should handle, or None if all of ``df`` is no more than that."""
-    spark, n_rows = df.sparkSession, df.count()
-    fair_share = math.ceil(n_rows / _wanted_slices(spark))
-    size = min(max(fair_share, _min_slice_rows(spark)), math.ceil(n_rows / min_slices))
-    return size if n_rows > size else None
+def slice_size(spark: SparkSession, n_rows: float) -> int:
+    """How many rows of one group a task should handle, in a table of ``n_rows``."""
+    return max(math.ceil(n_rows / _wanted_slices(spark)), _min_slice_rows(spark))
 
 
 def group_hash(by: Sequence[str]) -> Column:
@@ -54,14 +51,19 @@ def in_groups(by: Sequence[str], hashes: Iterable[int]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The frequent values of some columns, by hash, with the number of tasks that each deserves."""
+    """The frequent values of some columns, by hash, with the number of tasks of ``task_rows`` that each fills."""
 
     columns: Sequence[str]
     tasks: Mapping[int, int]
+    task_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return in_groups(self.columns, self.tasks)
+
     def n_salts(self) -> Column:
         """Into how many parts a row's key is split; 1 for an ordinary key."""
         by_count = defaultdict(list)
@@ -73,24 +75,21 @@ class HotKeys:
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Find the keys with more rows than one task should get, in one pass over only those columns."""
-    if not columns:
-        return HotKeys(columns, {})
-    n_slices, min_rows = _wanted_slices(df.sparkSession), _min_slice_rows(df.sparkSession)
-    min_samples = min(min_rows, SAMPLES_PER_SLICE)
-    # The rollup adds the size of the sample under a null key. Fewer than n_slices keys can exceed a slice.
-    counts = dict(
+    spark = df.sparkSession
+    rate = min(1.0, SAMPLES_PER_SLICE / _min_slice_rows(spark))
+    # The rollup adds the whole table under a null key. There are fewer hot keys than slices.
+    sizes = dict(
         df.select(group_hash(columns).alias("key_hash"))
-        .sample(min_samples / min_rows, seed=0)
+        .sample(rate, seed=0)
         .rollup("key_hash")
-        .count()
-        .filter(F.col("count") > min_samples)
-        .orderBy(F.desc("count"))
-        .take(n_slices + 1)
+        .agg((F.count("*") / rate).alias("n_rows"))
+        .filter(F.col("n_rows") > _min_slice_rows(spark))
+        .orderBy(F.desc("n_rows"))
+        .take(_wanted_slices(spark))
     )
-    per_slice = max(counts.pop(None, 0) / n_slices, min_samples)
-    slices = {key: n / per_slice for key, n in counts.items() if n > per_slice}
+    size = slice_size(spark, sizes.pop(None, 0))
     # Powers of two keep the number of different answers, and so the lookup expression, small.
-    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n)) for key, n in slices.items()})
+    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n / size)) for key, n in sizes.items() if n > size}, size)
 
 
 def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
@@ -104,5 +103,5 @@ def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> Da
     hot_keys = find_hot_keys(df, by)
     if not hot_keys:
         return ordinary(df.repartition(*by))
-    is_hot = in_groups(by, hot_keys.tasks)
+    is_hot = hot_keys.is_hot()
     return ordinary(df.filter(~is_hot).repartition(*by)).unionByName(hot(df.filter(is_hot)))

@@ -41,10 +41,13 @@ class PracticeSessions(LiveJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self.history.admit(batch.filter(F.col("student_id").isNotNull()), version)
+        if not self.history.exists(before=version):
+            self.sessions.upsert(sessionize(new), version)
+            return
         since, until = _time_span(new, SESSION_BREAK)
         in_reach = (F.col("last_taken_at") >= since) & (F.col("first_taken_at") <= until)
-        touched = match_roster(self.sessions.read(before=version).filter(in_reach), new, ["student_id"])
-        self.sessions.revise(touched, sessionize(new, known=touched), version)
+        with cached(match_roster(self.sessions.read(before=version).filter(in_reach), new, ["student_id"])) as touched:
+            self.sessions.revise(touched, sessionize(new, known=touched), version)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("n_scored", "points")

@@ -71,6 +71,13 @@ def test_batches_repeats_and_crashes_change_nothing(spark, tmp_path, monkeypatch
     assert_matches_sql(resume(), name, data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_practice_sessions", "stream_retake_pairs", "stream_fail_alerts"])
+def test_a_later_batch_revises_the_patterns_of_a_hot_student(deliver, tmp_path, as_if_large, name):
+    data_dir, sittings = write_tables(tmp_path), awkward.tables(seed=3)["sittings"]
+    deliver(STREAMS[name], sittings[::2])
+    assert_matches_sql(deliver(STREAMS[name], sittings[1::2]), name, data_dir)
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
     job = DailyPassRates(spark, str(tmp_path))
     with settings(spark, {MAX_BATCH_BYTES: "1"}):
