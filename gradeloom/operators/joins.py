@@ -7,15 +7,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.operators.skew import HotKeys, find_hot_keys
+from gradeloom.operators.skew import HotKeys, find_hot_keys, spread
 from gradeloom.sources.local import is_small
 from gradeloom.sources.scratch import materialize
 
 _SALT = "_salt"
 
+# Two blocks of this many rows give a million pairs, which is about a second's work.
+_BLOCK_ROWS = 1000
+
+
+def _every_salt(hot: HotKeys) -> Column:
+    return F.explode(F.sequence(F.lit(0), hot.n_salts() - 1))
+
 
 def attach(
     rows: DataFrame,
@@ -39,7 +46,7 @@ def attach(
     if hot and rows.select(*on).dtypes == lookup.select(*on).dtypes:
         # The input partition spreads even identical rows, and is the same when a task is retried.
         rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.n_salts())
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.n_salts() - 1)))
+        lookup = lookup.withColumn(_SALT, _every_salt(hot))
         return attach(rows, lookup, [*on, _SALT], how, match_nulls=match_nulls).drop(_SALT)
     theirs = {name: f"_lookup_{name}" for name in on}
     pairs = [(F.col(name), F.col(other)) for name, other in theirs.items()]
@@ -60,6 +67,25 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how:
     return attach(rows, summary, on, how, find_hot_keys(rows, on))
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows, for keys that may be frequent on either side or on both.
+
+    A key's work is the product of its two counts, so a few thousand rows can stall a task. Each
+    side deals the rows of such a key into blocks, and the pairs of blocks are shared between tasks.
+    """
+    hot_left, hot_right = (find_hot_keys(side, on, _BLOCK_ROWS) for side in (left, right))
+    if not (hot_left or hot_right) or left.select(*on).dtypes != right.select(*on).dtypes:
+        return left.join(right, list(on))
+
+    def own_salt(side: DataFrame, hot: HotKeys) -> Column:
+        return F.pmod(F.hash(*side.columns), hot.n_salts())
+
+    left = left.withColumns({"_left": own_salt(left, hot_left), "_right": _every_salt(hot_right)})
+    right = right.withColumns({"_left": _every_salt(hot_left), "_right": own_salt(right, hot_right)})
+    blocks = [*on, "_left", "_right"]
+    return spread(left, blocks).join(spread(right, blocks), blocks).drop("_left", "_right")
+
+
 def attach_dimension(df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of a dimension such as the schools. As in SQL, a null key matches nothing.
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros, micros_between, period_no
-from gradeloom.operators.joins import attach
+from gradeloom.operators.joins import join_many_to_many
 from gradeloom.operators.ordering import Ordering, earlier, row_number, running_count
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT
-from gradeloom.operators.skew import find_hot_keys, per_group
+from gradeloom.operators.skew import per_group
 
 SESSION_BREAK = timedelta(minutes=60)
 RETAKE_WINDOW = timedelta(days=30)
@@ -80,7 +80,7 @@ def retake_pairs(
         *STUDENT_SUBJECT, period.alias("period"), sitting.alias("retake")
     )
     return (
-        attach(passes, fails, on, "inner", find_hot_keys(passes, on))
+        join_many_to_many(passes, fails, on)
         .filter(micros_between("failed.taken_at", "retake.taken_at").between(1, micros(within)))
         .select(
             F.col("failed.sitting_id").alias("failed_sitting_id"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import quotient
+from gradeloom.operators.skew import spread
 
 # How often a row is in the result, given how often it is on each side.
 _COPIES: dict[str, Callable[[Column, Column], Column]] = {
@@ -62,11 +63,9 @@ def _repeat_rows(df: DataFrame) -> DataFrame:
     columns = [name for name in df.columns if name != "_copies"]
     last_chunk = quotient(F.col("_copies") - 1, _COPIES_PER_CHUNK)
     in_chunk = F.least(F.col("_copies") - F.col("_chunk") * _COPIES_PER_CHUNK, F.lit(_COPIES_PER_CHUNK))
-    # A stated number of partitions is not coalesced, which would happen to so few bytes.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     return (
-        df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .repartition(partitions, *columns, "_chunk")
+        spread(chunks, [*columns, "_chunk"])
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .select(*columns)
     )

@@ -24,6 +24,11 @@ _SLICES_PER_TASK = 4
 Step = Callable[[DataFrame], DataFrame]
 
 
+def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are few in bytes but much in work. A stated number of partitions is not coalesced."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def _wanted_slices(spark: SparkSession) -> int:
     """Into how many equal slices a table has to be cut to keep the cluster busy."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -73,23 +78,29 @@ class HotKeys:
         return F.coalesce(*choices, F.lit(1))
 
 
-def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than one task should get, in one pass over only those columns."""
+def find_hot_keys(df: DataFrame, columns: Sequence[str], task_rows: int | None = None) -> HotKeys:
+    """Find the keys with more rows than one task should get, in one pass over only those columns.
+
+    That is a fair share of the table, unless work that is costly per row calls for fewer ``task_rows``.
+    """
     spark = df.sparkSession
-    rate = min(1.0, SAMPLES_PER_SLICE / _min_slice_rows(spark))
-    # The rollup adds the whole table under a null key. There are fewer hot keys than slices.
+    n_slices, min_rows = _wanted_slices(spark), task_rows or _min_slice_rows(spark)
+    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    # The rollup adds the whole table under a null key. No key beyond the first n_slices exceeds a fair share.
     sizes = dict(
         df.select(group_hash(columns).alias("key_hash"))
         .sample(rate, seed=0)
         .rollup("key_hash")
         .agg((F.count("*") / rate).alias("n_rows"))
-        .filter(F.col("n_rows") > _min_slice_rows(spark))
+        .filter(F.col("n_rows") > min_rows)
         .orderBy(F.desc("n_rows"))
-        .take(_wanted_slices(spark))
+        .take(n_slices)
     )
-    size = slice_size(spark, sizes.pop(None, 0))
+    n_rows = sizes.pop(None, 0)
+    size = task_rows or slice_size(spark, n_rows)
+    tasks = {key: min(n / size, n_slices) for key, n in sizes.items() if n > size}
     # Powers of two keep the number of different answers, and so the lookup expression, small.
-    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n / size)) for key, n in sizes.items() if n > size}, size)
+    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n)) for key, n in tasks.items()}, size)
 
 
 def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:

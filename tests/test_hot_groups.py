@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gradeloom.operators import ordering, practice, ranking, sets
-from gradeloom.operators.joins import attach, attach_summary
+from gradeloom.operators.joins import attach, attach_summary, join_many_to_many
 from gradeloom.operators.ordering import SLICE, Ordering, so_far
 from gradeloom.operators.skew import find_hot_keys
 from gradeloom.sources.local import MAX_LOCAL_BYTES, local_frame
@@ -163,6 +163,17 @@ def test_neither_a_busy_student_nor_a_much_repeated_sitting_fills_a_task(spark,
         assert largest_task_share(kept) < 0.15
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(5000, 5000), (40_000, 3), (3, 40_000)])
+def test_the_pairs_of_one_key_are_made_once_by_many_tasks(spark, n_left, n_right):
+    left = spark.range(-2, n_left).selectExpr("least(id, 0) AS key", "id AS a")
+    right = spark.range(-1, n_right).selectExpr("least(id, 0) AS key", "id AS b")
+    fingerprint = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = join_many_to_many(left, right, ["key"])
+        assert_rows(pairs.agg(*fingerprint), rows_of(left.join(right, "key").agg(*fingerprint)))
+        assert largest_task_share(pairs) < 0.15
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(lopsided):
     schools = lopsided.select("school")
     rest = sets.combine_cohorts(schools, schools.filter("school >= 0"), "except", keep_duplicates=True)
