@@ -60,6 +60,8 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how:
     The summary is computed and measured first. A small one is broadcast, unless the session has
     turned broadcasts off, and ``rows`` stay where they are. A large one gets a salted join.
     """
+    if not on:
+        return attach(rows, summary, on)
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
         summary = materialize(summary)
         if is_small(summary):

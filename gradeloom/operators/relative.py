@@ -18,8 +18,7 @@ from gradeloom.operators.skew import find_hot_keys
 
 def with_cohort_figures(df: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
     """Add aggregates over each row's cohort, or over all rows if ``by`` is empty."""
-    summary = df.groupBy(*by).agg(*named(figures))
-    return attach_summary(df, summary, by) if by else attach(df, summary, [])
+    return attach_summary(df, df.groupBy(*by).agg(*named(figures)), by)
 
 
 def above_mean(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +39,6 @@ def fill_missing(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     gaps = df.filter(F.col(score).isNull())
     means = df.groupBy(*by).agg(F.avg(score).cast("double").alias("filled_score"))
     # Only the few rows with a gap need the join.
-    filled = attach(gaps, means, by, hot=find_hot_keys(gaps, by))
+    filled = attach(gaps, means, by, hot=find_hot_keys(gaps, by) if by else None)
     kept = df.filter(F.col(score).isNotNull()).withColumn("filled_score", F.col(score).cast("double"))
     return kept.unionByName(filled).withColumn("was_filled", F.col(score).isNull() & F.col("filled_score").isNotNull())

@@ -209,3 +209,10 @@ def test_one_run_of_fails_may_span_all_slices(spark, as_if_large):
 def test_misuse_is_refused(students, misuse, error):
     with pytest.raises(error):
         misuse(students)
+
+
+def test_without_cohort_columns_everyone_is_one_cohort(students):
+    filled = relative.fill_missing(students, [], "math_score").filter("was_filled")
+    assert_rows(filled.select("id", "filled_score"), [(7, 65.0)])
+    outliers = distribution.score_outliers(students, [], ["math_score"])
+    assert_rows(outliers.select("id", "score", "low_fence", "high_fence"), [(3, 0, 16.25, 126.25)])
