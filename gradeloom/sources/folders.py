@@ -57,9 +57,17 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder that is removed when the application ends, at the latest. No other folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -11,7 +11,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.sources.folders import Folder
+from gradeloom.sources.folders import TemporaryFolder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
 
@@ -39,17 +41,59 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
+def _write_temporary(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    spark = df.sparkSession
+    folder = TemporaryFolder(spark, _unused_path(spark, "scratch"))
+    df.write.mode("append").parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path), folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an intermediate result once, into a table that lasts until the application ends.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, and tells the optimizer its
     real size, so that it is broadcast only if it is small.
     """
-    spark = df.sparkSession
-    folder = Folder(spark, _unused_path(spark, "scratch"))
-    folder.create_temporary()
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return _write_temporary(df)[0]
+
+
+class Workspace:
+    """The intermediate tables of a job with many steps, which take up room only while they are needed.
+
+    A step's shuffle files go as soon as its table is written. The tables go when they are released,
+    or else at the end of the ``with`` block, unless they are kept.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Compute a step, as :func:`materialize` does."""
+        conf = df.sparkSession.conf
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            table, folder = _write_temporary(df)
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table last until the application ends, because the job's result reads it."""
+        del self._folders[table]
+        return table
 
 
 @contextmanager
