@@ -38,6 +38,14 @@ def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def smallest_in_component(nodes: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+    """Each ``node`` with the smallest value that ``column`` has in its component."""
+    rooted = with_roots(nodes.select("node", column), roots)
+    smallest = rooted.groupBy("root").agg(F.min(column).alias(column))
+    hot = find_hot_keys(roots, ["root"])
+    return attach(rooted.drop(column), smallest, ["root"], "inner", hot, match_nulls=False).drop("root")
+
+
 def _link_ends(forest: DataFrame) -> DataFrame:
     return forest.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gradeloom.operators.joins import attach
 from gradeloom.operators.skew import find_hot_keys
@@ -41,6 +44,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
@@ -69,6 +77,11 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a schema that is written as in SQL. This needs the session, so tasks cannot call it."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges whose sizes sum to at most ``limit``. A larger item stands alone."""
     totals = offsets_of(sizes)

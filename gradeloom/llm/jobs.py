@@ -7,25 +7,90 @@ form that is easy to audit, with digests in place of bulky values. Vocabulary fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.llm.corpus import read_corpus_table, tokenizer_file
+from gradeloom.llm.corpus import document_id, read_corpus_table, tokenizer_file
+from gradeloom.llm.embedding_dedup import link_embeddings
+from gradeloom.llm.likelihood import score_documents
 from gradeloom.llm.line_dedup import dedup_lines
 from gradeloom.llm.packing import cut_documents, pack_pieces
 from gradeloom.llm.piece_codec import decode_pieces, encode_pieces
+from gradeloom.llm.pii import PATTERNS, find_personal_data, fit_tagger
+from gradeloom.llm.pii_examples import labelled_examples
+from gradeloom.llm.quality import judge_quality
+from gradeloom.llm.sharding import assign_ranges, text_size
+from gradeloom.llm.simhash import simhash_components
+from gradeloom.llm.url_filter import ALLOW, BLOCK, judge_urls
+from gradeloom.sources.local import local_frame
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
+# The crawl's rules, as verdict, host and path.
+URL_RULES = [
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its host and path, the longest rule that fits, and the verdict. Pages that no rule fits are allowed."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = local_frame(spark, URL_RULES, "verdict STRING, host STRING, path STRING")
+    return judge_urls(pages, rules).drop("url")
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and digest of the patterns' spans, and all spans as ``kind:start:end``."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), fit_tagger(labelled_examples(spark)))
+    matches = F.filter("spans", lambda span: span.by_pattern)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(matches), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERNS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def lattice_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability. A fifth of them, chosen by a checksum of the id, are held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = score_documents(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+    """Each document's shard and slot, under the law ``bytes``: the shards are nearly equal in size.
+
+    One more shard would move all borders, so no ``grown_shard`` is promised.
+    """
+    digests = read_corpus_table(spark, data_dir, "documents").select(
+        document_id(),
+        text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    placed = assign_ranges(digests, F.col("text_hash"), n_shards)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "key_range")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and digest of its SentencePiece ids, and the digest of the text they decode to."""
     model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
@@ -40,7 +105,30 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`sequence_packing` for any documents."""
     pieces = cut_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digests, SEQUENCE_TOKENS)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles, and its group of documents linked by 3 bits or fewer."""
+    return simhash_components(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+
+
+def fertility_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Whether each document is kept, with the counts and token measures behind that."""
+    vocabularies = (tokenizer_file(name, tokenizer_dir) for name in (PIECE_MODEL, BYTE_PAIR_RANKS))
+    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), *vocabularies)
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    details = judged.drop(*leading, "text_hash", "out_of_band").columns
+    return judged.select(*leading, F.array_join("out_of_band", ",").alias("out_of_band"), *details)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.98 or more within its label, and the group that they form."""
+    return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)

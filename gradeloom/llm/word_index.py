@@ -23,10 +23,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gradeloom.llm.corpus import bounded_batches, bounded_ranges, document_id, offsets_of, whole_text
+from gradeloom.llm.corpus import arrow_schema, bounded_batches, bounded_ranges, document_id, offsets_of, whole_text
 from gradeloom.operators.skew import spread
 from gradeloom.sources.scratch import materialize
 
@@ -72,7 +70,7 @@ class WordIndex:
         n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_buckets = max(n_tasks, math.ceil(n_bytes / block_bytes / _BLOCKS_PER_BUCKET))
-        schema = to_arrow_schema(StructType.fromDDL(_INDEX))
+        schema = arrow_schema(_INDEX)
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = itertools.count(TaskContext.get().partitionId() << 32)
