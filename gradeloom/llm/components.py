@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import HotKeys, find_hot_keys
+from gradeloom.operators.skew import HotKeys, find_hot_keys, slice_size
 from gradeloom.sources.scratch import Workspace
 
 
@@ -26,11 +26,14 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     ends = links.toDF("one", "other").filter(F.col("one") != F.col("other"))
     pointers = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
     forest = work.table(pointers.distinct())
-    while not _is_flat(forest):
-        hot = find_hot_keys(_link_ends(forest), ["node"])
+    while True:
+        is_flat, most_links = _inspect(forest)
+        if is_flat:
+            return forest.withColumnRenamed("parent", "root")
+        task_rows = slice_size(forest.sparkSession, 0)
+        hot = find_hot_keys(_link_ends(forest), ["node"]) if most_links > task_rows else HotKeys([], {}, task_rows)
         previous, forest = forest, work.table(_union(_find(forest, hot), hot))
         work.release(previous)
-    return forest.withColumnRenamed("parent", "root")
 
 
 def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -50,10 +53,10 @@ def _link_ends(forest: DataFrame) -> DataFrame:
     return forest.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node that has a parent takes part in no other link."""
+def _inspect(forest: DataFrame) -> tuple[bool, int]:
+    """Whether every node that has a parent takes part in no other link, and the most links that any node has."""
     roles = _link_ends(forest).groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n_links"))
-    return roles.filter((F.col("is_child") == 1) & (F.col("n_links") > 1)).isEmpty()
+    return roles.agg(F.count_if((F.col("is_child") == 1) & (F.col("n_links") > 1)) == 0, F.max("n_links")).first()
 
 
 def _smallest_parents(forest: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ form that is easy to audit, with digests in place of bulky values. Vocabulary fi
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,21 @@ URL_RULES = [
     (BLOCK, "com", "/de/"),
 ]
 
+# The result of ``url_verdicts`` in plain DuckDB SQL, which tries every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
+parsed AS (
+    SELECT page_id, translate(part.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.path AS path FROM parts
+)
+SELECT page_id, parsed.host, parsed.path, rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, verdict FROM rules
+    WHERE ends_with('.' || parsed.host, '.' || rules.host) AND starts_with(parsed.path, rules.path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its host and path, the longest rule that fits, and the verdict. Pages that no rule fits are allowed."""

@@ -99,13 +99,13 @@ def score_documents(docs: DataFrame, model_file: str, training: Column, rounds:
         model = adapt_weights(load_piece_model(model_file), vocabulary, rounds)
 
     def score_words(words: list[str], counts: np.ndarray) -> pa.ListArray:
-        terms = np.column_stack([counts > 0, np.log10(counts + _WORD_SMOOTHING), model.lattice(words).log_marginals()])
+        terms = np.column_stack([counts > 0, _log_smoothed(counts), model.lattice(words).log_marginals()])
         return pa.ListArray.from_arrays(np.arange(0, terms.size + 1, 3), terms.ravel())
 
     n_tokens = F.col("n_words") + 1
     train_tokens, n_types = n_words + n_ends, n_distinct + (n_ends > 0)
-    log_total = math.log10(train_tokens + _WORD_SMOOTHING * (n_types + 1))
-    base_score = F.col("log_counts") + math.log10(n_ends + _WORD_SMOOTHING) - n_tokens * log_total
+    log_total = math.log10(train_tokens / _WORD_SMOOTHING + n_types + 1)
+    base_score = F.col("log_counts") + float(_log_smoothed(n_ends)) - n_tokens * log_total
     # Before each word, the text ends with this probability.
     ending = (n_ends + 1) / (train_tokens + 2)
     score = F.col("log_marginal") / math.log(10) + F.col("n_words") * math.log10(1 - ending) + math.log10(ending)
@@ -119,6 +119,11 @@ def score_documents(docs: DataFrame, model_file: str, training: Column, rounds:
     )
 
 
+def _log_smoothed(counts: np.ndarray | int) -> np.ndarray:
+    """The log10 of smoothed counts, as multiples of an unseen token's."""
+    return np.log10(counts / _WORD_SMOOTHING + 1)
+
+
 def _expected_uses(model: PieceModel, words: DataFrame) -> np.ndarray:
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(model.pieces))
