@@ -41,20 +41,32 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
-def _write_temporary(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+def _write_temporary(df: DataFrame, clustered_by: str | None) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
     folder = TemporaryFolder(spark, _unused_path(spark, "scratch"))
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path), folder
+    if clustered_by is None:
+        df.write.mode("append").parquet(folder.path)
+        return spark.read.schema(df.schema).parquet(folder.path), folder
+    # Only a catalog table can be bucketed. The DataFrame keeps the layout, so the name is given up at once.
+    name = f"gradeloom_scratch_{uuid.uuid4().hex}"
+    limits = (int(spark.conf.get(f"spark.sql.{key}")) for key in ("shuffle.partitions", "sources.bucketing.maxBuckets"))
+    df.write.bucketBy(min(limits), clustered_by).saveAsTable(name, format="parquet", path=folder.path)
+    try:
+        return spark.table(name), folder
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, clustered_by: str | None = None) -> DataFrame:
     """Compute an intermediate result once, into a table that lasts until the application ends.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, and tells the optimizer its
     real size, so that it is broadcast only if it is small.
+
+    The table can be grouped or joined by the column that it is ``clustered_by`` without a shuffle. The
+    rows of each value should be in one partition already, or there will be many small files.
     """
-    return _write_temporary(df)[0]
+    return _write_temporary(df, clustered_by)[0]
 
 
 class Workspace:
@@ -73,13 +85,13 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def table(self, df: DataFrame) -> DataFrame:
+    def table(self, df: DataFrame, clustered_by: str | None = None) -> DataFrame:
         """Compute a step, as :func:`materialize` does."""
         conf = df.sparkSession.conf
         before = conf.get(_SHUFFLE_CLEANUP)
         conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            table, folder = _write_temporary(df)
+            table, folder = _write_temporary(df, clustered_by)
         finally:
             conf.set(_SHUFFLE_CLEANUP, before)
         self._folders[table] = folder
