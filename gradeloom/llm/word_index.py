@@ -3,10 +3,10 @@
 A plain join would shuffle one row per word of running text, twice. Here the corpus is stored as *blocks*
 of documents, each with its own dictionary, and the texts as positions in that dictionary. The dictionaries
 are cut by word hash into *parcels*. One shuffle brings all parcels of a hash bucket together, where each
-distinct word is counted and described once. A second takes the answers back to their blocks.
+distinct word is counted and described once. A second takes the answers back to their blocks, which never move.
 
 Even the most frequent word travels only once per block, so no key is hot. Blocks and buckets have bounded
-sizes, and their number grows with the corpus. Both shuffles together are smaller than the text.
+sizes, and their number grows with the corpus. Both shuffles together are about a third of the text.
 """
 
 from __future__ import annotations
@@ -54,6 +54,11 @@ def split_on_whitespace(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
 
 
+def encode_words(lists: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The number of words in each list, and all of them as codes of a dictionary."""
+    return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().dictionary_encode()
+
+
 def id_lists(ids: Sequence[Sequence[int]]) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()))
 
@@ -78,9 +83,10 @@ class WordIndex:
                 yield pa.RecordBatch.from_pylist(list(_index_block(block, batch, split, n_buckets)), schema)
 
         texts = docs.select(document_id(), whole_text(), F.lit(True if counted is None else counted).alias("counted"))
-        table = materialize(texts.mapInArrow(index, _INDEX))
-        self._parcels = table.filter(F.isnotnull("bucket")).select("block", "bucket", "words", "counts")
-        self._blocks = table.filter(F.isnull("bucket")).drop("words", "counts")
+        table = materialize(texts.mapInArrow(index, _INDEX), clustered_by="block")
+        parcels = table.filter(F.isnotnull("bucket")).select("block", "bucket", "words", "counts")
+        self._buckets = spread(parcels, ["bucket"]).groupBy("bucket")
+        self._blocks = table.filter(F.isnull("bucket")).drop("bucket", "words", "counts").groupBy("block")
 
     def vocabulary(self) -> DataFrame:
         """Every distinct ``word`` with its ``count``, which is 0 if it occurs only in rows that are not counted."""
@@ -89,7 +95,7 @@ class WordIndex:
             words, counts, _ = _merge_parcels(parcels)
             return pa.table({"word": words, "count": counts})
 
-        return _grouped(self._parcels, "bucket").applyInArrow(count_words, "word STRING, count LONG")
+        return self._buckets.applyInArrow(count_words, "word STRING, count LONG")
 
     def look_up(self, make_describe: Callable[[], Describe], finish: Finish, schema: str) -> DataFrame:
         """Describe each distinct word once, and give ``finish`` every document's words in described form.
@@ -100,16 +106,11 @@ class WordIndex:
         def answer(parcels: pa.Table) -> pa.Table:
             return _answer_parcels(parcels, make_describe())
 
-        def join_back(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return itertools.starmap(finish, _describe_documents(pa.Table.from_batches(rows)))
-
-        answers = _grouped(self._parcels, "bucket").applyInArrow(answer, _ANSWERS)
-        both = self._blocks.unionByName(answers, allowMissingColumns=True)
-        return _grouped(both, "block").applyInArrow(join_back, schema)
+        def join_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(itertools.starmap(finish, _describe_documents(block, answers)))
 
-
-def _grouped(rows: DataFrame, key: str) -> GroupedData:
-    return spread(rows, [key]).groupBy(key)
+        answered = spread(self._buckets.applyInArrow(answer, _ANSWERS), ["block"])
+        return self._blocks.cogroup(answered.groupBy("block")).applyInArrow(join_back, schema)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -127,7 +128,7 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 def _index_block(block: int, batch: pa.RecordBatch, split: Split, n_buckets: int) -> Iterable[dict]:
     """The rows of one block. Its dictionary lists frequent words first, so most positions are small numbers."""
-    doc_words, encoded = _encode_words(split(batch["text"]))
+    doc_words, encoded = encode_words(split(batch["text"]))
     codes, n_words = encoded.indices.to_numpy(), len(encoded.dictionary)
     dictionary = pa.table({"frequency": np.bincount(codes, minlength=n_words), "word": encoded.dictionary})
     order = pc.sort_indices(dictionary, [("frequency", "descending"), ("word", "ascending")]).to_numpy()
@@ -149,11 +150,6 @@ def _index_block(block: int, batch: pa.RecordBatch, split: Split, n_buckets: int
         yield {"block": block, "bucket": bucket, "words": parcel, "counts": _pack(counts[members])}
 
 
-def _encode_words(lists: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """The number of words in each list, and all of them as codes of a dictionary."""
-    return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().dictionary_encode()
-
-
 def _inverse(permutation: np.ndarray) -> np.ndarray:
     inverse = np.empty(len(permutation), np.int32)
     inverse[permutation] = np.arange(len(permutation))
@@ -163,7 +159,7 @@ def _inverse(permutation: np.ndarray) -> np.ndarray:
 def _merge_parcels(parcels: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
     """A bucket's distinct words, their counts, and each parcel's words as positions among them."""
     texts = pa.array([zstandard.decompress(parcel.as_py()) for parcel in parcels["words"]], pa.string())
-    sizes, encoded = _encode_words(pc.split_pattern(texts, " "))
+    sizes, encoded = encode_words(pc.split_pattern(texts, " "))
     codes = encoded.indices.to_numpy()
     counts = np.bincount(codes, np.concatenate([_unpack(counts) for counts in parcels["counts"]]))
     return encoded.dictionary, counts.astype(np.int64), np.split(codes, offsets_of(sizes)[1:-1])
@@ -181,9 +177,9 @@ def _answer_parcels(parcels: pa.Table, describe: Describe) -> pa.Table:
     return pa.table({"block": parcels["block"], "bucket": parcels["bucket"], "lengths": lengths, "numbers": numbers})
 
 
-def _describe_documents(rows: pa.Table) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+def _describe_documents(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """From a block and the answers to its parcels, a few documents at a time with their words' numbers."""
-    block, answers = rows.filter(pc.is_null(rows["bucket"])), rows.filter(pc.is_valid(rows["bucket"])).sort_by("bucket")
+    answers = answers.sort_by("bucket")
     lengths, numbers = (
         np.concatenate([np.empty(0, np.int32), *map(_unpack, answers[name])]) for name in ("lengths", "numbers")
     )
