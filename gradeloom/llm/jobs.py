@@ -17,7 +17,7 @@ from gradeloom.llm.embedding_dedup import link_embeddings
 from gradeloom.llm.likelihood import score_documents
 from gradeloom.llm.line_dedup import dedup_lines
 from gradeloom.llm.packing import cut_documents, pack_pieces
-from gradeloom.llm.piece_codec import decode_pieces, encode_pieces
+from gradeloom.llm.piece_codec import encode_pieces
 from gradeloom.llm.pii import PATTERNS, find_personal_data, fit_tagger
 from gradeloom.llm.pii_examples import labelled_examples
 from gradeloom.llm.quality import judge_quality
@@ -110,9 +110,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and digest of its SentencePiece ids, and the digest of the text they decode to."""
-    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model_file)
-    return decode_pieces(encoded, model_file).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

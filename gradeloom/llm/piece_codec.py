@@ -8,7 +8,6 @@ another. Each distinct word of the corpus is thus segmented once, and its ids ar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,12 +21,13 @@ from gradeloom.llm.word_index import BLOCK_BYTES, Describe, WordIndex, id_lists
 MARKER = "▁"
 
 
-def encode_pieces(docs: DataFrame, model_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, decode: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row of ``docs``, its ``doc_id`` and the ``ids`` that the SentencePiece library gives its whole text.
 
-    No begin or end ids are added. Null and empty texts have no ids. Null ids and repeated rows come out as
-    they went in, other columns are left out, and an empty table gives an empty one. A model that cannot be
-    applied word by word raises ``ValueError``.
+    No begin or end ids are added. With ``decode``, :func:`decode_pieces` is applied in the same pass, which saves
+    a Python worker per task. Null and empty texts have no ids. Null ids and repeated rows come out as they went
+    in, other columns are left out, and an empty table gives an empty one. A model that cannot be applied word by
+    word raises ``ValueError``.
     """
     _require_separate_words(SentencePieceProcessor(model_file=model_file))
     model = share_file(docs.sparkSession, model_file)
@@ -43,9 +43,11 @@ def encode_pieces(docs: DataFrame, model_file: str, block_bytes: int = BLOCK_BYT
         return lambda chunks, _: id_lists([ids or bare_marker for ids in processor.encode(chunks, num_threads=1)])
 
     def finish(doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "ids": ids})
+        encoded = pa.record_batch({"doc_id": doc_ids, "ids": ids})
+        return encoded.append_column("decoded", _decode(ids, model.value)) if decode else encoded
 
-    return WordIndex(docs, split, block_bytes=block_bytes).look_up(make_segmenter, finish, "doc_id LONG, ids ARRAY<INT>")
+    schema = "doc_id LONG, ids ARRAY<INT>" + (", decoded STRING" if decode else "")
+    return WordIndex(docs, split, block_bytes=block_bytes).look_up(make_segmenter, finish, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -53,16 +55,19 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     model = share_file(encoded.sparkSession, model_file)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
+    def decode(ids: pa.Array) -> pa.Array:
+        return _decode(ids, model.value)
 
-        def text_of(ids: pa.Array | None) -> str | None:
-            return None if ids is None or ids.null_count else processor.decode(ids.to_numpy().tolist())
+    return encoded.withColumn("decoded", decode("ids"))
 
-        for batch in batches:
-            yield pa.array((text_of(ids.values) for ids in batch), pa.string(), size=len(batch))
 
-    return encoded.withColumn("decoded", decode("ids"))
+def _decode(documents: pa.ListArray, model: bytes) -> pa.Array:
+    processor = SentencePieceProcessor(model_proto=model)
+
+    def text_of(ids: pa.Array | None) -> str | None:
+        return None if ids is None or ids.null_count else processor.decode(ids.to_numpy().tolist())
+
+    return pa.array((text_of(ids.values) for ids in documents), pa.string(), size=len(documents))
 
 
 def _require_separate_words(processor: SentencePieceProcessor) -> None:
