@@ -8,26 +8,29 @@
    time. Only the lines that this leaves apart from their leader meet the rest of the bucket, block by
    block. The components are the same as if all candidates had been compared.
 4. Union-find gives the components, and each keeps the one line that comes first in the corpus.
+
+Lines and shingles are known by 64-bit hashes. Among 10^12 distinct lines, one in 10^7 is mistaken for another.
 """
 
 from __future__ import annotations
 
 import random
+import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.llm.components import find_roots, with_roots
 from gradeloom.llm.corpus import DOCUMENT_KEY, document_key, join_decisions, with_text
 from gradeloom.operators.joins import attach
-from gradeloom.operators.skew import find_hot_keys, spread
+from gradeloom.operators.skew import HotKeys, find_hot_keys, per_group, spread
 from gradeloom.sources.scratch import Workspace
 
 # In UTF-32 a character is found by its index, without reading the line up to it.
 _CHAR_BYTES = 4
 # Shingles that are hashed per generated row, which spreads the cost of updating the signature.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -56,134 +59,154 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     gives an empty one.
     """
     with Workspace() as work:
-        lines = work.table(_distinct_lines(docs))
-        roots = similar_lines(lines, similarity, work)
-        firsts = with_roots(lines.select("node", "first"), roots).groupBy("root").agg(F.min("first").alias("first"))
-        by_document = firsts.select("first.*").groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
-        kept = work.keep(work.table(by_document))
+        lines = work.table(_distinct_lines(docs), clustered_by="node")
+        firsts = lines.join(_later_near_copies(lines, similarity, work), "node", "left_anti").select("first.*")
+        kept = work.keep(work.table(firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))))
     rows = join_decisions(docs, kept, "left").withColumn("lines", F.split("row.text", "\n"))
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(_is_blank(line), line_no)))
     staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
     return with_text(rows, F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n"))
 
 
-def similar_lines(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
-    """The components of distinct lines, given as ``node`` and ``line``, in the form of :func:`find_roots`."""
+def _later_near_copies(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """The ``node`` of each distinct line whose component holds an earlier line."""
     banded = work.table(_band(lines, similarity))
-    members = work.table(_shared_buckets(banded, work))
-    buckets = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
-    candidates = work.table(lines.select("node", "line").join(buckets.hint("shuffle_hash"), "node"))
+    members = work.table(_shared_buckets(banded))
     work.release(banded)
+    buckets = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    candidates = work.table(lines.join(buckets.hint("shuffle_hash"), "node"), clustered_by="node")
 
-    roots = find_roots(_links_to_leaders(members, candidates, similarity), work)
-    unsettled = work.table(_unsettled_buckets(members, roots).join(candidates, "node"))
-    return find_roots(roots.union(_links_of_strays(unsettled, similarity)), work)
+    followers = members.filter(F.col("node") != F.col("leader"))
+    hot = find_hot_keys(followers, ["leader"])
+    roots = find_roots(_links_to_leaders(followers, hot, candidates, similarity), work)
+    unsettled = work.table(_unsettled_buckets(followers, hot, roots))
+    roots = find_roots(roots.union(_links_of_strays(unsettled.join(candidates, "node"), similarity)), work)
+
+    rooted = with_roots(candidates.select("node", "first"), roots)
+    earliest = rooted.groupBy("root").agg(F.min_by("node", "first").alias("node"))
+    return candidates.join(earliest, "node", "left_anti").select("node")
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    return F.btrim(line, F.lit(string.whitespace)) == ""
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different ``line`` with its ``first`` place, and a number that holds once the table is written."""
+    """Each different ``line`` with its 64-bit hash as ``node``, its ``first`` place, and its number of ``copies``."""
     return (
         docs.select(*document_key(), F.split("text", "\n").alias("lines"))
-        .select(*DOCUMENT_KEY, F.posexplode("lines").alias("line_no", "line"))
+        .select(*DOCUMENT_KEY, F.posexplode_outer("lines").alias("line_no", "line"))
         .filter(~_is_blank(F.col("line")))
-        .groupBy(F.xxhash64("line"), "line")
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "line", "first")
+        .groupBy(F.xxhash64("line").alias("node"))
+        .agg(
+            F.first("line").alias("line"),
+            F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("first"),
+            F.count("*").alias("copies"),
+        )
     )
 
 
+def _code_points(line: str) -> Column:
+    return F.encode(F.make_valid_utf8(line), "UTF-32")
+
+
+def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
+    """The byte at which the last shingle starts. A line that is too short to have one is its own."""
+    return F.greatest(F.octet_length(chars) - _CHAR_BYTES * similarity.shingle_chars, F.lit(0)) + 1
+
+
+def _shingle_hash(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
+    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
+
+
 def _permutations(similarity: LineSimilarity) -> list[list[int]]:
     """Per band and row, the mask whose XOR permutes the 64-bit shingle hashes.
 
-    A mask ranks first the hashes that share its leading bits. These bits are the row, and then the band,
-    so that the rows of a band pick different shingles, and the bands do too where the line has enough.
+    A mask ranks the hashes by how far their leading bits go with its own. The masks are spread evenly, with the rows
+    of a band furthest apart, so that these pick different shingles, and the bands do too where the line has enough.
     """
-    row_bits, band_bits = (similarity.band_rows - 1).bit_length(), (similarity.bands - 1).bit_length()
-    free_bits = 63 - row_bits - band_bits
-    draw = random.Random(0).getrandbits
+    stride = 2**64 // (similarity.bands * similarity.band_rows)
+    draw = random.Random(0).randrange
     return [
-        [(row << band_bits | band) << free_bits | draw(free_bits) for row in range(similarity.band_rows)]
+        [(row * similarity.bands + band) * stride + draw(stride // 4) - 2**63 for row in range(similarity.band_rows)]
         for band in range(similarity.bands)
     ]
 
 
 def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``node`` with its ``buckets``, one per band. Shingles are made and folded in one stage of generated code."""
-    last_start = F.greatest(F.octet_length("chars") - _CHAR_BYTES * similarity.shingle_chars, F.lit(0)) + 1
-    starts = F.sequence(F.lit(1), "last_start", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-
-    def shingle_hash(step: int) -> Column:
-        start = F.least(F.col("start") + _CHAR_BYTES * step, "last_start")
-        return F.xxhash64(F.substring("chars", start, _CHAR_BYTES * similarity.shingle_chars))
-
-    hashes = {f"hash_{step}": shingle_hash(step) for step in range(_SHINGLES_PER_ROW)}
+    """Each line's ``buckets``, one per band. Shingles are made and folded in generated code, without a shuffle."""
+    chars = F.col("chars")
+    starts = (F.least(F.col("start") + _CHAR_BYTES * step, "last_start") for step in range(_SHINGLES_PER_ROW))
+    hashes = {f"hash_{step}": _shingle_hash(chars, start, similarity) for step, start in enumerate(starts)}
 
     def min_hash(mask: int) -> Column:
         return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
 
     buckets = (F.xxhash64(*map(min_hash, masks)) for masks in _permutations(similarity))
     return (
-        lines.select("node", F.encode(F.make_valid_utf8("line"), "UTF-32").alias("chars"))
-        .withColumn("last_start", last_start)
-        .withColumn("start", F.explode(starts))
+        lines.select("node", "copies", _code_points("line").alias("chars"))
+        .withColumn("last_start", _last_start(chars, similarity))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))))
         .withColumns(hashes)
-        .groupBy("node")
+        .groupBy("node", "copies")
         .agg(F.array(*buckets).alias("buckets"))
     )
 
 
-def _shared_buckets(banded: DataFrame, work: Workspace) -> DataFrame:
-    """``bucket``, ``node`` and ``leader`` for the buckets that hold more than one line."""
-    members = banded.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n_lines"))
-    leaders = work.table(sizes.filter(F.col("n_lines") > 1).drop("n_lines"))
-    hot = find_hot_keys(members, ["bucket"])
-    return attach(members, leaders.hint("shuffle_hash"), ["bucket"], "inner", hot, match_nulls=False)
+def _shared_buckets(banded: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``leader`` for the buckets that hold more than one line.
+
+    The leader is the most frequent line. It is the likeliest original, and so the closest to all the others.
+    """
+    leader, bucket = F.max_by("node", F.struct("copies", "node")), Window.partitionBy("bucket")
+
+    def by_window(members: DataFrame) -> DataFrame:
+        shared = members.withColumn("n_lines", F.count("*").over(bucket)).filter(F.col("n_lines") > 1)
+        return shared.select("bucket", "node", leader.over(bucket).alias("leader"))
+
+    def by_broadcast(members: DataFrame) -> DataFrame:
+        # However long the table is, no more buckets are hot than it has slices.
+        leaders = members.groupBy("bucket").agg(leader.alias("leader"))
+        return members.join(F.broadcast(leaders), "bucket").drop("copies")
 
+    entries = banded.select("node", "copies", F.explode_outer("buckets").alias("bucket"))
+    return per_group(entries, ["bucket"], ordinary=by_window, hot=by_broadcast)
 
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    """The set of a line's shingles. A line that is too short to have one is its own."""
-    pattern = f"(?s)(?=(.{{{similarity.shingle_chars}}}|^.+))"
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern), 1))
+
+def _shingles(chars: Column, similarity: LineSimilarity) -> Column:
+    """The set of a line's shingles, each as its 64-bit hash."""
+    starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
+    return F.array_distinct(F.transform(starts, lambda start: _shingle_hash(chars, start, similarity)))
 
 
 def _are_similar(one: Column, other: Column, threshold: float) -> Column:
     """Whether two sets reach a Jaccard similarity, which is stated in terms of their overlap."""
     needed = (F.size(one) + F.size(other)) * (threshold / (1 + threshold)) - 1e-9
-    return (F.least(F.size(one), F.size(other)) >= needed) & (F.size(F.array_intersect(one, other)) >= needed)
+    return (F.least(F.size(one), F.size(other)) >= needed) & (F.size(one) - F.size(F.array_except(one, other)) >= needed)
 
 
-def _links_to_leaders(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    pairs = members.filter(F.col("node") != F.col("leader")).select("node", "leader").distinct()
+def _links_to_leaders(followers: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     texts = candidates.select("node", "line")
-    hot = find_hot_keys(members, ["leader"])
-    both = attach(pairs.join(texts, "node"), texts.toDF("leader", "other"), ["leader"], "inner", hot, match_nulls=False)
-    sets = spread(both, ["node", "leader"]).withColumns({name: _shingles(name, similarity) for name in ("line", "other")})
+    pairs = followers.select("node", "leader").distinct().join(texts, "node")
+    pairs = attach(pairs, texts.toDF("leader", "leading_line"), ["leader"], "inner", hot, match_nulls=False)
+    sides = ("line", "leading_line")
+    sets = (
+        spread(pairs, ["node", "leader"])
+        .withColumns({side: _code_points(side) for side in sides})
+        .withColumns({side: _shingles(F.col(side), similarity) for side in sides})
+    )
     # As a filter, the test would be pushed below the shuffle, and would build each set several times over.
-    linked = F.when(_are_similar(F.col("line"), F.col("other"), similarity.threshold), F.array("leader"))
+    linked = F.when(_are_similar(*map(F.col, sides), similarity.threshold), F.array("leader"))
     return sets.select("node", F.explode(linked))
 
 
-def _unsettled_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lines, leaders aside, of buckets where a *stray*, a line outside its leader's component, has company."""
-    hot_leaders, hot_buckets = find_hot_keys(members, ["leader"]), find_hot_keys(members, ["bucket"])
-    followers = with_roots(members.filter(F.col("node") != F.col("leader")), roots)
-    followers = attach(followers, roots.toDF("leader", "main"), ["leader"], "left", hot_leaders, match_nulls=False)
-    followers = followers.select("bucket", "node", "root", (F.col("root") != F.coalesce("main", "leader")).alias("stray"))
-    unsettled = (
-        followers.groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("stray").alias("n_strays"),
-            (F.min("root") < F.max("root")).alias("mixed"),
-        )
-        .filter("mixed")
-    )
-    return attach(followers, unsettled.drop("mixed"), ["bucket"], "inner", hot_buckets, match_nulls=False)
+def _unsettled_buckets(followers: DataFrame, hot: HotKeys, roots: DataFrame) -> DataFrame:
+    """The followers in buckets where they are not all of one component. A ``stray`` is outside that of its leader."""
+    rooted = attach(with_roots(followers, roots), roots.toDF("leader", "main"), ["leader"], hot=hot, match_nulls=False)
+    rooted = rooted.withColumn("stray", F.col("root") != F.coalesce("main", "leader"))
+    counts = F.count("*").alias("n_lines"), F.count_if("stray").alias("n_strays")
+    mixed = rooted.groupBy("leader", "bucket").agg(*counts, (F.min("root") < F.max("root")).alias("mixed")).filter("mixed")
+    return attach(rooted, mixed, ["leader", "bucket"], "inner", hot, match_nulls=False).drop("leader", "main", "mixed")
 
 
 def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -200,16 +223,18 @@ def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFr
         return F.explode(F.sequence(F.lit(0).cast("long"), n_blocks(count) - 1))
 
     def side(name: str, lines: DataFrame, **blocks: Column) -> DataFrame:
-        shingles = _shingles("line", similarity).alias("shingles")
-        facts = F.struct("node", "root", "stray", "buckets", shingles)
-        return spread(lines.withColumns(blocks), tile).select(*tile, facts.alias(name))
+        dealt = spread(lines.withColumns(blocks), tile).withColumn("chars", _code_points("line"))
+        shingles = _shingles(F.col("chars"), similarity).alias("shingles")
+        earlier = F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier")
+        return dealt.select(*tile, "node", "root", "stray", earlier, shingles).alias(name)
 
-    strays = side("one", unsettled.filter("stray"), stray_block=own_block("n_strays"), line_block=every_block("n_lines"))
+    strays = unsettled.filter("stray")
+    strays = side("one", strays, stray_block=own_block("n_strays"), line_block=every_block("n_lines"))
     others = side("other", unsettled, stray_block=every_block("n_strays"), line_block=own_block("n_lines"))
-    one, other = F.col("one"), F.col("other")
+    apart = F.col("one.root") != F.col("other.root")
     # Two lines are compared once: in one order, and in the first of the buckets that they share.
-    in_order = ~other.stray | (one.node < other.node)
-    first_shared = F.get(F.array_intersect(one.buckets, other.buckets), 0) == F.col("bucket")
-    similar = _are_similar(one.shingles, other.shingles, similarity.threshold)
-    linked = (one.root != other.root) & in_order & first_shared & similar
-    return strays.hint("merge").join(others, tile).filter(linked).select(one.root, other.root)
+    in_order = ~F.col("other.stray") | (F.col("one.node") < F.col("other.node"))
+    met_before = F.arrays_overlap("one.earlier", "other.earlier")
+    similar = _are_similar(F.col("one.shingles"), F.col("other.shingles"), similarity.threshold)
+    linked = strays.hint("merge").join(others, tile).filter(apart & in_order & ~met_before & similar)
+    return linked.select("one.root", "other.root")
