@@ -1,16 +1,19 @@
-"""Measuring one text: how it repeats itself, and how public vocabularies cut it into tokens."""
+"""Measuring texts: how they repeat themselves, and how public vocabularies cut them into tokens."""
 
 from __future__ import annotations
 
 import base64
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from gradeloom.llm.corpus import code_points
+from gradeloom.llm.corpus import code_points, offsets_of
+from gradeloom.llm.word_index import encode_words, id_lists, split_on_whitespace
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -22,8 +25,9 @@ SCRIPTS = (
 
 # The split pattern that belongs to byte-level BPE rank files.
 _BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts are tokenised a stretch at a time, to bound time and memory. Only words of over 512 characters are cut.
-_STRETCH = re.compile(r"(?s)[^ ].{0,511}(?= |\Z)|[^ ]{512}")
+# The byte-level encoder cannot take a word of any length, so it gets a longer one in parts of this many characters.
+_LONGEST_WORD = 512
+_WORDS_AT_ONCE = 2**14
 
 
 def count_words(text: bytes) -> dict[str, int]:
@@ -65,23 +69,44 @@ class FertilityGauge:
             for run in regex.finditer(rf"\p{{Script={script}}}+", characters):
                 self._script_of[run.start() : run.end()] = number
 
-    def measure(self, text: bytes) -> dict[str, float | str]:
-        """The main script and the token measures of a text's words, joined by single spaces; none if it has no words."""
-        spaced = b" ".join(text.split()).decode()
-        if not spaced:
-            return {}
-        stretches = _STRETCH.findall(spaced)
-        ids = np.concatenate([np.array(self._pieces.encode(stretch), np.int32) for stretch in stretches])
-        n_byte_pairs = sum(len(self._byte_pairs.encode_ordinary(f" {stretch}")) for stretch in stretches)
-        used, counts = np.unique(ids, return_counts=True)
-        shares = counts / len(ids)
-        letters = np.bincount(self._script_of.take(code_points(spaced), mode="clip"))[1:]
-        n_chars = len(spaced) - spaced.count(" ")
-        return {
-            "script": SCRIPTS[letters.argmax()] if len(letters) else "Other",
-            "n_pieces": len(ids),
-            "chars_per_piece": n_chars / max(len(ids), 1),
-            "chars_per_byte_pair": n_chars / n_byte_pairs,
-            "byte_fallback_share": float(shares[self._is_byte[used]].sum()),
-            "piece_entropy": float((shares * np.log2(1 / shares)).sum()),
-        }
+    def measure(self, texts: pa.Array) -> Iterator[dict[str, float | str]]:
+        """Per text, its main script and the token measures of its words; nothing if it has none.
+
+        Each word is tokenised as if it followed a space, and only once however often the texts repeat it.
+        """
+        n_words, encoded = encode_words(split_on_whitespace(texts))
+        pieces, n_byte_pairs = self._tokenize(encoded.dictionary)
+        word_chars = pc.utf8_length(encoded.dictionary).to_numpy()
+        for text, words in zip(texts, np.split(encoded.indices.to_numpy(), offsets_of(n_words)[1:-1])):
+            ids = pieces.take(words).flatten().to_numpy()
+            if not len(ids):
+                yield {}
+                continue
+            used, counts = np.unique(ids, return_counts=True)
+            shares, n_chars = counts / len(ids), word_chars[words].sum()
+            yield {
+                "script": self._main_script(text.as_py()),
+                "n_pieces": len(ids),
+                "chars_per_piece": n_chars / len(ids),
+                "chars_per_byte_pair": n_chars / n_byte_pairs[words].sum(),
+                "byte_fallback_share": shares[self._is_byte[used]].sum(),
+                "piece_entropy": (shares * np.log2(1 / shares)).sum(),
+            }
+
+    def _tokenize(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Each word's pieces, and its number of byte-level tokens."""
+        pieces, n_byte_pairs = [id_lists([])], []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            pieces.append(id_lists(self._pieces.encode(some, num_threads=1)))
+            n_byte_pairs += map(self._count_byte_pairs, some)
+        return pa.concat_arrays(pieces), np.array(n_byte_pairs)
+
+    def _count_byte_pairs(self, word: str) -> int:
+        if len(word) <= _LONGEST_WORD:
+            return len(self._byte_pairs.encode_ordinary(f" {word}"))
+        return sum(self._count_byte_pairs(word[at : at + _LONGEST_WORD]) for at in range(0, len(word), _LONGEST_WORD))
+
+    def _main_script(self, text: str) -> str:
+        letters = np.bincount(self._script_of.take(code_points(text), mode="clip"))[1:]
+        return SCRIPTS[letters.argmax()] if len(letters) else "Other"

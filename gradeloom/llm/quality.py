@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.corpus import DOCUMENT_KEY, arrow_schema, document_key, join_decisions, share_file, whole_text
+from gradeloom.llm.corpus import (
+    DOCUMENT_KEY,
+    arrow_schema,
+    bounded_batches,
+    document_key,
+    join_decisions,
+    share_file,
+    whole_text,
+)
 from gradeloom.llm.fertility import FertilityGauge, count_words
 from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.scratch import materialize
@@ -25,6 +33,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_PEERS = 20
 
+_MEASURED_BYTES = 16 * 2**20
 _QUARTILE_SIGMAS = 0.6745
 _MEASURES = (
     "doc_id LONG, text_hash LONG, n_words LONG, word_chars LONG, n_symbols LONG, n_dup_lines LONG, "
@@ -55,7 +64,7 @@ BANDS = {
     "chars_per_piece": Band(fixed=(0.25, 12), share=0.12, noise=3),
     "chars_per_byte_pair": Band(fixed=(0.25, 12), share=0.12, noise=3),
     "byte_fallback_share": Band(fixed=(0, 1), share=0.25, noise=3, margin=0.15, below=False),
-    "piece_entropy": Band(fixed=(2, 32), share=0.07, noise=1.3, above=False),
+    "piece_entropy": Band(fixed=(2, 32), share=0.03, noise=1.5, sigmas=5, above=False),
 }
 
 
@@ -100,13 +109,14 @@ def _measure(docs: DataFrame, model_file: str, ranks_file: str) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gauge = None
-        for batch in batches:
+        for batch in bounded_batches(batches, _MEASURED_BYTES):
             gauge = gauge or FertilityGauge(model.value, ranks.value)
-            rows = zip(batch.drop_columns("text").to_pylist(), (text.as_py() for text in batch["text"]))
-            yield pa.RecordBatch.from_pylist([row | count_words(text) | gauge.measure(text) for row, text in rows], schema)
+            counts = (count_words(text.as_py()) for text in batch["text"].cast(pa.binary()))
+            parts = zip(batch.drop_columns("text").to_pylist(), counts, gauge.measure(batch["text"]))
+            yield pa.RecordBatch.from_pylist([keys | counted | measured for keys, counted, measured in parts], schema)
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(*document_key(), lang.cast("string").alias("lang"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(*document_key(), lang.cast("string").alias("lang"), whole_text())
     return texts.mapInArrow(measure, _MEASURES)
 
 
