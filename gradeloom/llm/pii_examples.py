@@ -59,7 +59,8 @@ _LOOKALIKES = [
     *("{too_large}.{too_large}.{too_large}.{too_large}", "{word}.{domain}", "xxxxx://xxx.{word}.{domain}/{word}"),
     *("{word}.{word}", "{word}_{word}", "{word}-{word}", "{word}'x", "@{word}", '{word} = "{word}"', "({word})"),
     *("{Word} {Word}", "{Word} {Word} {Word}", "XXX {Word}", "XX XX-XX 9.9", "X. {Word}", "{word}. {Word}"),
-    *("{at}", "{at} {word}", "{at} {at}", "{dot}", "{domain}", "{phone}", "{card}", "{secret}", "|", "{mark}", "{word}{mark}"),
+    *("{at}", "{at} {word}", "{at} {at}", "{dot}", "{domain}", "{phone}", "{card}", "{secret}", "X", "XXX", "XXxx"),
+    *("|", "{mark}", "{word}{mark}", "{word}{mark}{word}", "{mark}{word}{mark}", "{mark}{mark}{word}{mark}{mark}"),
 ]
 
 
@@ -118,6 +119,7 @@ def _line(draw: random.Random) -> tuple[str, list[dict]]:
             spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
             text += before + value + after
         else:
-            text += _fill(draw.choice(_LOOKALIKES) if choice < 0.35 else "{Word}" if choice < 0.45 else "{word}", draw)
+            filler = _fill(draw.choice(_LOOKALIKES) if choice < 0.4 else "{Word}" if choice < 0.5 else "{word}", draw)
+            text += " ".join([filler] * (10 if draw.random() < 0.03 and not filler[0].isdigit() else 1))
         text += draw.choice(["", "", "", "", "", "", ",", "."]) + separator
     return (text.upper() if draw.random() < 0.08 else text), spans
