@@ -10,6 +10,7 @@ length, whatever the size of the corpus.
 from __future__ import annotations
 
 import heapq
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gradeloom.llm.corpus import share_file
 from gradeloom.llm.word_index import Describe, WordIndex, id_lists, split_on_whitespace
 from gradeloom.operators.ordering import Ordering, row_number
 from gradeloom.sources.local import local_frame
@@ -53,11 +53,14 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     with null or repeated ids are documents like any other, and further columns are left out. Each distinct
     word is tokenised once, so a tokenizer that does not drop white space raises ``ValueError``.
     """
-    _require_separate_words(Tokenizer.from_file(tokenizer_file))
-    vocabulary = share_file(docs.sparkSession, tokenizer_file)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    _require_separate_words(tokenizer)
+    # A tokenizer leaves a cache behind in each of its threads, so a worker loads one, and runs it in one thread.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make_tokenizer() -> Describe:
-        encode = Tokenizer.from_buffer(vocabulary.value).encode_batch_fast
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encode = shared.value.encode_batch_fast
         return lambda words, _: id_lists([word.ids for word in encode(words, add_special_tokens=False)])
 
     def cut(doc_ids: pa.Array, documents: pa.ListArray) -> pa.RecordBatch:

@@ -37,7 +37,7 @@ Finish = Callable[[pa.Array, pa.ListArray], pa.RecordBatch]
 
 BLOCK_BYTES = 16 * 2**20
 _BLOCKS_PER_BUCKET = 8
-_DESCRIBED_BYTES = 2**18
+_DESCRIBED_BYTES = 2**17
 _FINISHED_WORDS = 2**18
 
 # A row is a block if ``bucket`` is null, and otherwise one of the block's parcels.
@@ -56,7 +56,11 @@ def split_on_whitespace(texts: pa.Array) -> pa.ListArray:
 
 def encode_words(lists: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The number of words in each list, and all of them as codes of a dictionary."""
-    return lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().dictionary_encode()
+    lengths, encoded = lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().dictionary_encode()
+    # Arrow would keep its large working buffers, which neither NumPy nor Python could then use.
+    del lists
+    pa.default_memory_pool().release_unused()
+    return lengths, encoded
 
 
 def id_lists(ids: Sequence[Sequence[int]]) -> pa.ListArray:
