@@ -173,10 +173,15 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
     return per_group(entries, ["bucket"], ordinary=by_window, hot=by_broadcast)
 
 
-def _shingles(chars: Column, similarity: LineSimilarity) -> Column:
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
     """The set of a line's shingles, each as its 64-bit hash."""
-    starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle_hash(chars, start, similarity)))
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _shingle_hash(chars, start, similarity))
+
+    # As the argument of a function the characters are made once. A column would be copied for every shingle.
+    return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
 
 
 def _are_similar(one: Column, other: Column, threshold: float) -> Column:
@@ -190,11 +195,7 @@ def _links_to_leaders(followers: DataFrame, hot: HotKeys, candidates: DataFrame,
     pairs = followers.select("node", "leader").distinct().join(texts, "node")
     pairs = attach(pairs, texts.toDF("leader", "leading_line"), ["leader"], "inner", hot, match_nulls=False)
     sides = ("line", "leading_line")
-    sets = (
-        spread(pairs, ["node", "leader"])
-        .withColumns({side: _code_points(side) for side in sides})
-        .withColumns({side: _shingles(F.col(side), similarity) for side in sides})
-    )
+    sets = spread(pairs, ["node", "leader"]).withColumns({side: _shingles(side, similarity) for side in sides})
     # As a filter, the test would be pushed below the shuffle, and would build each set several times over.
     linked = F.when(_are_similar(*map(F.col, sides), similarity.threshold), F.array("leader"))
     return sets.select("node", F.explode(linked))
@@ -223,8 +224,8 @@ def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFr
         return F.explode(F.sequence(F.lit(0).cast("long"), n_blocks(count) - 1))
 
     def side(name: str, lines: DataFrame, **blocks: Column) -> DataFrame:
-        dealt = spread(lines.withColumns(blocks), tile).withColumn("chars", _code_points("line"))
-        shingles = _shingles(F.col("chars"), similarity).alias("shingles")
+        dealt = spread(lines.withColumns(blocks), tile)
+        shingles = _shingles("line", similarity).alias("shingles")
         earlier = F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier")
         return dealt.select(*tile, "node", "root", "stray", earlier, shingles).alias(name)
 
