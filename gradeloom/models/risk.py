@@ -26,15 +26,22 @@ _PRIOR_VARIANCE = 100.0
 # The weight of one imagined student of each outcome, so that a model exists for any table.
 _IMAGINED_WEIGHT = 0.01
 
+_PREDICTS = "_PREDICTS_"
+
 
 def train_risk_model(
-    df: DataFrame, outcome: Column, features: Sequence[Sequence[str]], path: str, overwrite: bool = False
+    df: DataFrame,
+    outcome: Column,
+    features: Sequence[Sequence[str]],
+    path: str,
+    overwrite: bool = False,
+    outcome_name: str = "outcome",
 ) -> None:
     """Fit a logistic regression of a boolean ``outcome``, and save it as an MLlib pipeline.
 
     Each feature is a list of columns whose combined labels get one coefficient each. Rows with a
     null outcome are left out. Equal rows are merged into weights first, so the table is read once
-    however many iterations the fit takes.
+    however many iterations the fit takes. ``outcome_name`` is saved with the model; see :func:`predicts`.
     """
     spark = df.sparkSession
     columns = sorted({name for feature in features for name in feature})
@@ -65,7 +72,17 @@ def train_risk_model(
         ),
     ]
     model = Pipeline(stages=stages).fit(cells)
-    publish(Folder(spark, path), model.save, overwrite)
+
+    def save(staged: str) -> None:
+        model.save(staged)
+        Folder(spark, staged).mark_complete(_PREDICTS + outcome_name)
+
+    publish(Folder(spark, path), save, overwrite)
+
+
+def predicts(model: Folder, outcome_name: str) -> bool:
+    """Whether a saved model was trained for the outcome of this name."""
+    return model.is_complete(_PREDICTS + outcome_name)
 
 
 def score_risk(df: DataFrame, attributes: Sequence[str], path: str) -> DataFrame:

@@ -6,11 +6,13 @@ import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.sources.files import read_report, write_report
+from gradeloom.sources.files import has_stamp, read_report, write_report
 from gradeloom.sources.folders import Folder
 from gradeloom.sources.tables import read_table, tables_in
 
@@ -27,11 +29,6 @@ class Question:
         if not re.fullmatch(r"[^\W_][\w-]*", self.name):
             raise ValueError(f"{self.name!r} cannot name a folder; use letters, digits, '_' and '-'")
 
-    @property
-    def fingerprint(self) -> str:
-        """Changes whenever the query or a parameter does."""
-        return hashlib.sha256(repr((self.query, sorted(self.args.items()))).encode()).hexdigest()[:16]
-
 
 def register_table(df: DataFrame, name: str) -> DataFrame:
     """Make a DataFrame queryable by name in its session, and return the named table."""
@@ -55,19 +52,24 @@ def answer_questions(
 ) -> dict[str, DataFrame]:
     """Save each question's answer in ``output/<name>``, and return the answers as read back.
 
-    A complete answer to the very same question is kept unless ``overwrite`` is set, so running a
-    stopped job again does only the work that is left.
+    A complete answer to the very same question, from the very same files, is kept unless ``overwrite``
+    is set. Running a stopped job again thus does only the work that is left.
     """
     if len({question.name.casefold() for question in questions}) < len(questions):
         raise ValueError("Every question needs a name of its own")
     # Analysing all queries first reports a mistake in the last one before any work is done.
     answers = [run_sql(spark, question.query, question.args) for question in questions]
+
+    @cache
+    def version_of(file: str) -> tuple[str, int, int]:
+        return file, *Folder(spark, unquote(file)).size_and_time()
+
     saved = {}
     for question, answer in zip(questions, answers):
         folder = Folder(spark, output).child(question.name)
-        answered = f"_ANSWERS_{question.fingerprint}"
-        if overwrite or not folder.is_complete(answered):
-            write_report(answer, folder.path, overwrite=True)
-            folder.mark_complete(answered)
+        origin = question.query, sorted(question.args.items()), sorted(map(version_of, answer.inputFiles()))
+        stamp = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
+        if overwrite or not has_stamp(folder, stamp):
+            write_report(answer, folder.path, overwrite=True, stamp=stamp)
         saved[question.name] = read_report(spark, folder.path, answer.schema)
     return saved

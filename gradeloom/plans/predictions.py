@@ -58,13 +58,17 @@ def pass_risk_model(
     """Score every student's risk of failing a subject, from their five attributes alone.
 
     The model is trained on the students with all scores, and saved in ``output``. If one is there
-    already it is used as it is, unless ``overwrite`` asks for training again.
+    already it is used as it is, unless ``overwrite`` asks for training again. One that was trained
+    for another ``mark`` is refused.
     """
     failed = F.when(has_all(SCORES), ~passes_all(SCORES, mark))
     students = read_table(spark, data_dir, "students").withColumn("failed", failed)
     model = Folder(spark, output_folder(spark, output, "risk_model"))
+    outcome_name = f"any_score_below_{mark}"
     if overwrite or not model.is_complete():
-        risk.train_risk_model(students, F.col("failed"), RISK_FEATURES, model.path, overwrite)
+        risk.train_risk_model(students, F.col("failed"), RISK_FEATURES, model.path, overwrite, outcome_name)
+    elif not risk.predicts(model, outcome_name):
+        raise FileExistsError(f"{model.path} holds a model for another mark than {mark}; ask for overwriting")
     return risk.score_risk(students, ATTRIBUTES, model.path).select("student_id", "failed", "risk")
 
 

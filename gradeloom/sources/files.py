@@ -1,4 +1,4 @@
-"""Reading result files and publishing reports, as CSV or Parquet."""
+"""Reading result files and publishing reports, as Parquet, CSV or JSON lines."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from gradeloom.sources.folders import Folder
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.schemas import STUDENT_RECORD
 
-FORMATS = ("parquet", "csv")
+FORMATS = ("parquet", "csv", "json")
 
 # RFC 4180 with a header, in which white space is data.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,17 +22,20 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Fields may hold line breaks, so a CSV file cannot be split between tasks and has to stay small.
 _CSV_ROWS_PER_FILE = 2_000_000
 
-# File systems allow names of 255 bytes, and escaping can triple a label's length.
-_MAX_LABEL_BYTES = 64
+# File systems allow names of 255 bytes, and Spark writes each of these characters in one as three.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_STAMP = "_STAMP_"
+
 
 def read_results(spark: SparkSession, path: str, fmt: str = "csv", schema: StructType = STUDENT_RECORD) -> DataFrame:
     """Read files whose column names, once snake-cased, are those of ``schema`` in its order.
 
     Other names raise ``ValueError``. A malformed row, or a CSV file whose header differs from the
-    first file's, fails the query that reads it. For a mixed pile of uploads in which each file
-    stands or falls alone, see :mod:`gradeloom.operators.uploads`.
+    first file's, fails the query that reads it, whichever columns that uses. For a mixed pile of
+    uploads in which each file stands or falls alone, see :mod:`gradeloom.operators.uploads`.
     """
     headings = _reader(spark, fmt).load(path).columns
     spelled = local_frame(spark, ([heading] for heading in headings), "heading string")
@@ -40,7 +43,9 @@ def read_results(spark: SparkSession, path: str, fmt: str = "csv", schema: Struc
     if names != schema.names:
         raise ValueError(f"{path} has the columns {names}, expected {schema.names}")
     as_spelled = StructType([StructField(heading, field.dataType) for heading, field in zip(headings, schema)])
-    return _reader(spark, fmt).schema(as_spelled).load(path).toDF(*names)
+    rows = _reader(spark, fmt).schema(as_spelled).load(path).toDF(*names)
+    # Spark parses only the CSV fields that a query uses. This filter drops nothing, but uses them all.
+    return rows.dropna(thresh=0) if fmt == "csv" else rows
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -49,13 +54,18 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
 
 def write_report(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), overwrite: bool = False
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    overwrite: bool = False,
+    stamp: str | None = None,
 ) -> DataFrame:
     """Save a result as a folder of files by the rules of :func:`publish`, and return it as read back."""
     writer = df.write.format(_checked(fmt)).partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-    publish(Folder(df.sparkSession, path), writer.save, overwrite)
+    publish(Folder(df.sparkSession, path), writer.save, overwrite, stamp)
     df.sparkSession.catalog.refreshByPath(path)
     return read_report(df.sparkSession, path, df.schema, fmt)
 
@@ -63,30 +73,45 @@ def write_report(
 def write_by_label(df: DataFrame, path: str, label: str, overwrite: bool = False) -> DataFrame:
     """Save a Parquet report partitioned by a column of free text, and return it as read back.
 
-    A label that cannot name a folder, being empty or long, gets a folder named after its hash and
-    is stored in full in the column ``full_label``.
+    Every row also holds its label in the data column ``full_label``, which readers should rely on. A
+    label that no folder can be named after, such as an empty one, has its hash as the folder's name.
     """
     text = F.col(label)
-    unfit = ~F.octet_length(text).between(1, _MAX_LABEL_BYTES) | text.contains("\0") | (text == _NULL_PARTITION)
-    stored = df.withColumns({label: F.when(unfit, F.md5(text)).otherwise(text), "full_label": F.when(unfit, text)})
+    name_bytes = len(f"{label}=".encode()) + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    unfit = (name_bytes > _MAX_NAME_BYTES) | text.contains("\0") | text.isin("", _NULL_PARTITION)
+    stored = df.withColumns({label: F.when(unfit, F.md5(text)).otherwise(text), "full_label": text})
     written = write_report(stored, path, partition_by=[label], overwrite=overwrite)
-    return written.withColumn(label, F.coalesce("full_label", label)).drop("full_label")
+    return written.withColumn(label, F.col("full_label")).drop("full_label")
+
 
+def publish(target: Folder, save: Callable[[str], None], overwrite: bool = False, stamp: str | None = None) -> None:
+    """Have ``save`` write a hidden folder, which becomes the target once it is complete.
 
-def publish(target: Folder, save: Callable[[str], None], overwrite: bool = False) -> None:
-    """Have ``save`` create the target folder. An existing one is refused unless ``overwrite`` is set.
+    A failed write thus changes nothing, and can simply be run again. An existing target is refused
+    unless ``overwrite`` is set. Even then it is not deleted, but kept as ``.<name>.replaced-<id>``.
 
-    Even then nothing is deleted: the new folder is written in full beside the old one, which is
-    then kept as a hidden ``.<name>.replaced-<id>``. A failed write leaves the old folder in place.
+    A ``stamp`` says what the content was made from; see :func:`has_stamp`. If a stopped run has left a
+    complete folder with the same stamp, that one is published and nothing is written.
     """
     require_writable(target, overwrite)
-    attempt = uuid.uuid4().hex
-    staged = target.sibling(f".{target.name}.staged-{attempt}") if target.exists() else target
-    save(staged.path)
-    staged.mark_complete()
-    if staged is not target:
+    attempt, prefix = uuid.uuid4().hex, f".{target.name}.staged-{stamp or ''}-"
+    neighbours = target.sibling(".").child_names() if stamp else []
+    earlier = (target.sibling(name) for name in neighbours if name.startswith(prefix))
+    staged = next(filter(Folder.is_complete, earlier), None)
+    if staged is None:
+        staged = target.sibling(prefix + attempt)
+        save(staged.path)
+        staged.mark_complete()
+    if stamp:
+        staged.mark_complete(_STAMP + stamp)
+    if target.exists():
         target.rename(target.sibling(f".{target.name}.replaced-{attempt}"))
-        staged.rename(target)
+    staged.rename(target)
+
+
+def has_stamp(target: Folder, stamp: str) -> bool:
+    """Whether a folder was published with this stamp."""
+    return target.is_complete(_STAMP + stamp)
 
 
 def require_writable(target: Folder, overwrite: bool) -> None:

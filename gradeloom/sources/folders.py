@@ -43,7 +43,20 @@ class Folder:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        # The paths are joined in the JVM, since fetching them one by one takes seconds for a large folder.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def size_and_time(self) -> tuple[int, int]:
+        """For the path of a file, its bytes and when it was last changed."""
+        status = self._files.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
 
     def is_complete(self, marker: str = _COMPLETE) -> bool:
         """Whether the write that made this folder ran to its end."""
