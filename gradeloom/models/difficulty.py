@@ -1,29 +1,18 @@
 """How easy each practice paper is, allowing for the ability of those who took it.
 
 A score is modelled as the student's ability plus the paper's ease, and the two are estimated in
-turn. Both steps are linear. For an ordinary number of papers, one pass over the students therefore
-gives a small matrix that stands for all iterations; beyond that, each iteration is a Spark job.
+turn. Both steps are linear, so one pass over the students gives a table of how much each paper's
+ease weighs in the abilities of another paper's takers. The iterations then need only that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.operators.joins import attach
+from gradeloom.models.sparse import SparseMatrix
 from gradeloom.operators.practice import STUDENT_SUBJECT, marked, summarize_sittings
-from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import local_frame
-from gradeloom.sources.scratch import materialize
-
-MAX_MATRIX_PAPERS = 512
-
-_PAPER = ["subject", "paper_code"]
+from gradeloom.sources.scratch import Workspace
 
 
 def paper_ease(sittings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -31,83 +20,30 @@ def paper_ease(sittings: DataFrame, iterations: int = 10) -> DataFrame:
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     used = marked(sittings).filter(F.col("paper_code").isNotNull())
-    papers = used.select(*_PAPER).distinct().take(MAX_MATRIX_PAPERS + 1)
-    if len(papers) > MAX_MATRIX_PAPERS:
-        return _iterate_in_spark(used, iterations)
-    return _iterate_on_matrix(used, papers, iterations)
-
-
-def _attempts(sittings: DataFrame, paper: str) -> DataFrame:
-    """One row per student and paper, however often they took it, from sittings without repeats."""
-    return sittings.groupBy(*STUDENT_SUBJECT, paper).agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+    n, points = F.sum("n"), F.sum("points")
+    with Workspace() as work:
+        students = work.table(summarize_sittings(used, STUDENT_SUBJECT, ["paper_code", "score"], _papers_taken))
+        taken = students.select("*", F.inline("papers")).withColumn("share", F.col("n") / F.col("n_taken"))
+        pairs = taken.select(F.col("key").alias("row"), "share", F.inline("papers")).withColumnRenamed("key", "column")
+        shared_takers = SparseMatrix(pairs.groupBy("row", "column").agg(F.expr("sum(share * n) AS weight")), work)
+        surplus = points - F.sum(F.col("share") * F.col("points_taken"))
+        figures = n.alias("n_sittings"), (points / n).alias("mean_score"), (surplus / n).alias("ease")
+        papers = work.table(taken.groupBy("key").agg(*figures, surplus.alias("surplus")))
+        for _ in range(iterations - 1):
+            weighed = shared_takers.times(papers, F.col("ease"))
+            ease = (F.col("surplus") + F.col("product")) / F.col("n_sittings")
+            previous, papers = papers, work.table(weighed.withColumn("ease", ease))
+            work.release(previous)
+        return work.keep(papers).select("key.*", "n_sittings", "mean_score", "ease")
 
 
 def _papers_taken(sittings: DataFrame) -> DataFrame:
-    """One list of ``papers`` per student and subject, which is no longer than the number of papers."""
-    taken = F.collect_list(F.struct("paper_no", "n", "points")).alias("papers")
-    return _attempts(sittings, "paper_no").groupBy(*STUDENT_SUBJECT).agg(taken).select("papers")
-
-
-def _iterate_on_matrix(sittings: DataFrame, papers: Sequence[Row], iterations: int) -> DataFrame:
-    spark, paper = sittings.sparkSession, "subject string, paper_code string"
-    numbers = local_frame(spark, [(*key, number) for number, key in enumerate(papers)], f"{paper}, paper_no int")
-    numbered = sittings.join(F.broadcast(numbers), _PAPER)
-    sums = _paper_sums(summarize_sittings(numbered, STUDENT_SUBJECT, ["paper_no", "score"], _papers_taken), len(papers))
-    (n, points, expected_points), shared_takers = sums[:3], sums[3:]
-    ease = np.zeros(len(papers))
-    for _ in range(iterations):
-        ease = (points - expected_points + shared_takers @ ease) / n
-    rows = [(*key, int(count), *figures) for key, count, *figures in zip(papers, n, points / n, ease)]
-    return local_frame(spark, rows, f"{paper}, n_sittings bigint, mean_score double, ease double")
-
-
-def _paper_sums(papers_taken: DataFrame, n_papers: int) -> np.ndarray:
-    """A matrix with one column per paper, summed over all students.
-
-    Its first rows are the paper's sittings, its points, and the points that its takers' own means
-    predict. Each further row says how much another paper's ease weighs in those takers' means.
-    """
-    shape = (n_papers + 3, n_papers)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            paper_no, *figures = (column.to_numpy() for column in batch["papers"].flatten().flatten())
-            n, points = grids = np.zeros((2, len(batch), n_papers))
-            grids[:, batch["papers"].value_parent_indices().to_numpy(), paper_no] = figures
-            share = n / n.sum(axis=1, keepdims=True)
-            sums += np.vstack([n.sum(axis=0), points.sum(axis=0), points.sum(axis=1) @ share, n.T @ share])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
-
-    totals = (
-        papers_taken.mapInArrow(sum_partition, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    """Per student and subject, their totals and one entry in ``papers`` for each, however often they took it."""
+    paper = F.struct(F.struct("subject", "paper_code").alias("key"), "n", "points")
+    return (
+        sittings.groupBy(*STUDENT_SUBJECT, "paper_code")
+        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+        .groupBy(*STUDENT_SUBJECT)
+        .agg(F.collect_list(paper).alias("papers"), F.sum("n").alias("n_taken"), F.sum("points").alias("points_taken"))
+        .drop(*STUDENT_SUBJECT)
     )
-    matrix = np.zeros(shape)
-    matrix.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-    return matrix
-
-
-def _iterate_in_spark(sittings: DataFrame, iterations: int) -> DataFrame:
-    per_paper = partial(_attempts, paper="paper_code")
-    attempts = materialize(summarize_sittings(sittings, STUDENT_SUBJECT, ["paper_code", "score"], per_paper))
-    hot_papers, hot_students = find_hot_keys(attempts, _PAPER), find_hot_keys(attempts, STUDENT_SUBJECT)
-    n, points = F.col("n"), F.col("points")
-    rated = attempts.withColumn("ease", F.lit(0.0))
-    for _ in range(iterations):
-        ability = F.sum(points - n * F.col("ease")) / F.sum(n)
-        students = rated.groupBy(*STUDENT_SUBJECT).agg(ability.alias("ability"))
-        papers = materialize(
-            attach(attempts, students, STUDENT_SUBJECT, hot=hot_students)
-            .groupBy(*_PAPER)
-            .agg(
-                F.sum(n).alias("n_sittings"),
-                (F.sum(points) / F.sum(n)).alias("mean_score"),
-                (F.sum(points - n * F.col("ability")) / F.sum(n)).alias("ease"),
-            )
-        )
-        rated = attach(attempts, papers, _PAPER, hot=hot_papers)
-    return papers

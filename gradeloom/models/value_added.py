@@ -1,30 +1,21 @@
 """What a cohort achieves beyond what its intake predicts.
 
 The expectation is a least-squares fit with one additive effect per label of several attributes.
-Labels may be free text, so there can be any number of effects, and no matrix is ever built. The
-fitted values are found by conjugate gradients (Hestenes and Stiefel, 1952) on one cell per
-combination of labels, in which a step only needs the mean residual of each label.
+Labels may be free text, so there can be any number of effects. The normal equations are therefore
+kept as a table of how often two labels occur together, and solved in Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.arithmetic import add_up
-from gradeloom.operators.joins import attach
+from gradeloom.models.sparse import SparseMatrix
+from gradeloom.operators.joins import attach, attach_summary
 from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import is_small, label_codes
-from gradeloom.sources.scratch import materialize
-
-_MAX_STEPS = 10_000
-
-# The fit is done when the squared gradient has fallen to this share of its first value.
-_TOLERANCE = 1e-26
+from gradeloom.sources.scratch import Workspace
 
 
 def value_added(df: DataFrame, by: Sequence[str], attributes: Sequence[str], score: str) -> DataFrame:
@@ -40,55 +31,17 @@ def value_added(df: DataFrame, by: Sequence[str], attributes: Sequence[str], sco
 
 def with_additive_fit(df: DataFrame, attributes: Sequence[str], score: str) -> DataFrame:
     """Add ``fitted``, the additive least-squares prediction of a non-null ``score`` from the labels."""
-    figures = F.count("*").alias("n"), F.avg(score).cast("double").alias("mean")
-    cells = materialize(df.groupBy(*attributes).agg(*figures))
-    if not is_small(cells):
-        return attach(df, _fit_in_spark(cells, attributes), attributes, hot=find_hot_keys(df, attributes))
-    local = cells.toArrow()
-    fitted = local.select(attributes).append_column("fitted", pa.array(_fit_locally(local, attributes)))
-    return attach(df, F.broadcast(df.sparkSession.createDataFrame(fitted)), attributes)
-
-
-def _fit_locally(cells: pa.Table, attributes: Sequence[str]) -> np.ndarray:
-    n, mean = cells["n"].to_numpy(), cells["mean"].to_numpy()
-    factors = [label_codes(cells[name]) for name in attributes]
-    residual, direction = mean, np.zeros(len(cells))
-    norms = []
-    for _ in range(_MAX_STEPS):
-        gradient = sum((np.bincount(labels, n * residual) / np.bincount(labels, n))[labels] for labels in factors)
-        norms.append(sum((np.bincount(labels, n * residual) ** 2 / np.bincount(labels, n)).sum() for labels in factors))
-        if norms[-1] <= _TOLERANCE * norms[0]:
-            return mean - residual
-        direction = gradient + _momentum(norms) * direction
-        residual = residual - norms[-1] / (n @ direction**2) * direction
-    raise ArithmeticError("The additive fit did not converge")
-
-
-def _fit_in_spark(cells: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    n, residual, direction = F.col("n"), F.col("residual"), F.col("direction")
-    label_means = {name: f"_mean_by_{name}" for name in attributes}
-    hot = {name: find_hot_keys(cells, [name]) for name in attributes}
-
-    def weighted_sum(value: Column) -> float:
-        return cells.agg(F.sum(n * value)).first()[0]
-
-    cells = cells.withColumns({"residual": F.col("mean"), "direction": F.lit(0.0)})
-    norms = []
-    for _ in range(_MAX_STEPS):
-        widened = cells
-        for name, label_mean in label_means.items():
-            means = cells.groupBy(name).agg((F.sum(n * residual) / F.sum(n)).alias(label_mean))
-            widened = attach(widened, means, [name], hot=hot[name])
-        cells = materialize(widened)
-        norms.append(weighted_sum(add_up(F.pow(name, 2) for name in label_means.values())))
-        if norms[-1] <= _TOLERANCE * norms[0]:
-            return cells.select(*attributes, (F.col("mean") - residual).alias("fitted"))
-        gradient = add_up(map(F.col, label_means.values()))
-        cells = cells.withColumn("direction", gradient + _momentum(norms) * direction).drop(*label_means.values())
-        cells = cells.withColumn("residual", residual - norms[-1] / weighted_sum(direction * direction) * direction)
-    raise ArithmeticError("The additive fit did not converge")
-
-
-def _momentum(norms: Sequence[float]) -> float:
-    """How much of the last search direction carries over into the next."""
-    return norms[-1] / norms[-2] if len(norms) > 1 else 0.0
+    labels = F.explode(F.array(*map(_label, attributes)))
+    with Workspace() as work:
+        cells = work.table(df.groupBy(*attributes).agg(F.count("*").alias("n"), F.sum(score).alias("points")))
+        by_label = cells.withColumn("key", labels)
+        pairs = by_label.select(F.col("key").alias("row"), labels.alias("column"), "n")
+        together = SparseMatrix(pairs.groupBy("row", "column").agg(F.sum("n").alias("weight")), work)
+        sums = by_label.groupBy("key").agg(F.sum("n").alias("diagonal"), F.sum("points").alias("target"))
+        effects = attach(by_label, together.solve(sums), ["key"], hot=find_hot_keys(by_label, ["key"]))
+        fitted = work.keep(work.table(effects.groupBy(*attributes).agg(F.sum("solution").alias("fitted"))))
+    return attach_summary(df, fitted, attributes)
+
+
+def _label(attribute: str) -> Column:
+    return F.struct(F.lit(attribute).alias("attribute"), F.col(attribute).cast("string").alias("label"))

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import subject_of
 from gradeloom.operators.aggregate import named
-from gradeloom.operators.joins import attach
-from gradeloom.operators.relative import with_cohort_figures
+from gradeloom.operators.joins import attach, attach_summary
 from gradeloom.operators.skew import find_hot_keys
-from gradeloom.sources.local import is_small, label_codes, local_frame
-from gradeloom.sources.scratch import materialize
+from gradeloom.sources.local import local_frame
+from gradeloom.sources.scratch import Workspace
 
-_MAX_NEWTON_STEPS = 200
+MAX_NEWTON_STEPS = 200
 
 
 def raking_weights(df: DataFrame, present: Column, attributes: Sequence[str], iterations: int = 10) -> DataFrame:
@@ -25,35 +24,28 @@ def raking_weights(df: DataFrame, present: Column, attributes: Sequence[str], it
 
     This is iterative proportional fitting (Deming and Stephan, 1940). An iteration takes the
     attributes in turn, and scales each label's weights to the number of all rows with that label.
-    Rows with equal labels share a weight, so the fitting runs on one cell per combination.
+    A weight is thus the product of one factor per label. A step reads the counts of each combination
+    of labels, and writes only the factors of one attribute.
     """
-    counts = F.count("*").alias("n_all"), F.count_if(present).alias("n_present")
-    cells, rows = materialize(df.groupBy(*attributes).agg(*counts)), df.filter(present)
-    if not is_small(cells):
-        hot = find_hot_keys(df, attributes)
-        return attach(rows, _rake_in_spark(cells, attributes, iterations), attributes, hot=hot)
-    local = cells.toArrow()
-    weights = local.select(attributes).append_column("weight", pa.array(_rake_locally(local, attributes, iterations)))
-    return attach(rows, F.broadcast(df.sparkSession.createDataFrame(weights)), attributes)
-
-
-def _rake_locally(cells: pa.Table, attributes: Sequence[str], iterations: int) -> np.ndarray:
-    n_all, n_present = cells["n_all"].to_numpy(), cells["n_present"].to_numpy()
-    weight = np.ones(len(cells))
-    for labels in [label_codes(cells[name]) for name in attributes] * iterations:
-        wanted, held = (np.bincount(labels, values)[labels] for values in (n_all, n_present * weight))
-        weight *= np.divide(wanted, held, out=np.ones(len(cells)), where=n_present > 0)
-    return weight
-
-
-def _rake_in_spark(cells: DataFrame, attributes: Sequence[str], iterations: int) -> DataFrame:
-    weight, n_present = F.col("weight"), F.col("n_present")
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for name in list(attributes) * iterations:
-        scaled = with_cohort_figures(cells, [name], factor=F.try_divide(F.sum("n_all"), F.sum(n_present * weight)))
-        raked = F.when(n_present > 0, weight * F.col("factor")).otherwise(weight)
-        cells = materialize(scaled.withColumn("weight", raked).drop("factor"))
-    return cells.select(*attributes, "weight")
+    with Workspace() as work:
+        counts = F.count("*").alias("_n_all"), F.count_if(present).alias("_n_present")
+        cells = work.table(df.groupBy(*attributes).agg(*counts))
+        hot = {name: find_hot_keys(cells, [name]) for name in attributes}
+        factors: dict[str, DataFrame] = {}
+
+        def weighted_cells() -> DataFrame:
+            joined = cells
+            for name, table in factors.items():
+                joined = attach(joined, table, [name], "inner", hot[name])
+            return joined.withColumn("weight", math.prod((F.col(f"_by_{name}") for name in factors), start=F.lit(1.0)))
+
+        factor = F.try_divide(F.sum("_n_all"), F.sum(F.col("_n_present") * F.col("weight")))
+        for name in list(attributes) * iterations:
+            if name in factors:
+                work.release(factors.pop(name))
+            factors[name] = work.table(weighted_cells().groupBy(name).agg(factor.alias(f"_by_{name}")))
+        weights = work.keep(work.table(weighted_cells().select(*attributes, "weight")))
+    return attach_summary(df.filter(present), weights, attributes)
 
 
 def propensity_weighted_gap(
@@ -97,7 +89,7 @@ def _own_label_probability(design: np.ndarray, positive: np.ndarray, n: np.ndarr
         return n @ np.logaddexp(0, -margins)
 
     margin = np.zeros(len(n))
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(MAX_NEWTON_STEPS):
         own, other = np.exp(-np.logaddexp(0, -margin)), np.exp(-np.logaddexp(0, margin))
         root_weight = np.sqrt(n * own * other)
         step = signed @ np.linalg.lstsq(signed * root_weight[:, None], np.sqrt(n * other / own), rcond=1e-9)[0]
@@ -105,5 +97,5 @@ def _own_label_probability(design: np.ndarray, positive: np.ndarray, n: np.ndarr
             step /= 2
         margin += step
         if np.all(np.abs(step) * other < 1e-13):
-            break
-    return np.exp(-np.logaddexp(0, -margin))
+            return np.exp(-np.logaddexp(0, -margin))
+    raise ArithmeticError(f"The propensity model did not converge in {MAX_NEWTON_STEPS} steps")

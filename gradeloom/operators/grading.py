@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.joins import attach_summary
 
-MAX_INLINE_RANGES = 128
+# Ranges and scores meet in blocks that are up to this power of two wide.
+_WIDEST_LEVEL = 62
 
 
 def grade_bands(df: DataFrame, score: str, cutoffs: Mapping[str, float]) -> DataFrame:
@@ -21,40 +22,41 @@ def grade_bands(df: DataFrame, score: str, cutoffs: Mapping[str, float]) -> Data
 def grade_by_scale(df: DataFrame, scale: DataFrame, score: str) -> DataFrame:
     """Add the ``grade`` of the scale's row with ``lo <= score < hi``; null if there is none.
 
-    Where ranges overlap, the greatest ``lo`` wins, and then the first grade. A scale of ordinary
-    size becomes a CASE expression, so grading needs no join. A larger one is joined.
+    Where ranges overlap, the greatest ``lo`` wins, and then the first grade. Bounds may be fractional
+    or infinite, and an existing ``grade`` column is replaced. Each different score is graded once.
     """
-    ranges = scale.select("grade", "lo", "hi").take(MAX_INLINE_RANGES + 1)
-    if len(ranges) > MAX_INLINE_RANGES:
-        grades = _grade_distinct_scores(df.select(score).distinct(), scale, score)
-        return attach_summary(df, grades, [score])
-    ranges.sort(key=lambda row: (-row.lo, row.grade))
-    value = F.col(score)
-    return df.withColumn("grade", _first_match(((value >= lo) & (value < hi), grade) for grade, lo, hi in ranges))
+    grades = _grade_distinct_scores(df.select(F.col(score).alias("_score")).distinct(), scale)
+    graded = attach_summary(df, grades.toDF(score, "_grade"), [score])
+    return graded.withColumn("grade", F.col("_grade")).drop("_grade")
 
 
 def _first_match(cases: Iterable[tuple[Column, str]]) -> Column:
     return F.coalesce(*(F.when(condition, grade) for condition, grade in cases), F.lit(None).cast("string"))
 
 
-def _grade_distinct_scores(scores: DataFrame, scale: DataFrame, score: str) -> DataFrame:
+def _grade_distinct_scores(scores: DataFrame, scale: DataFrame) -> DataFrame:
     """A range join as an equi-join: a range no wider than 2**n touches at most two blocks of 2**n."""
+    score, lo, hi = F.col("_score"), F.col("lo"), F.col("hi")
+
+    def finite(value: Column) -> Column:
+        limit = F.lit(2.0 ** (_WIDEST_LEVEL - 1))
+        return F.greatest(F.least(value.cast("double"), limit), -limit)
 
     def block(value: Column) -> Column:
-        return F.floor(value / F.pow(2, "_level"))
+        return F.floor(finite(value) / F.pow(2, "_level"))
 
     ranges = (
-        scale.filter(F.col("lo") < F.col("hi"))
-        .withColumn("_level", F.length(F.bin(F.col("hi").cast("long") - F.col("lo"))))
-        .withColumn("_block", F.explode(F.sequence(block(F.col("lo")), block(F.col("hi")))))
+        scale.filter(lo < hi)
+        .withColumn("_level", F.ceil(F.log2(F.greatest(finite(hi) - finite(lo), F.lit(1.0)))))
+        .withColumn("_block", F.explode(F.sequence(block(lo), block(hi))))
     )
-    probes = scores.withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(32))))
+    probes = scores.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_WIDEST_LEVEL + 1))))
     return (
-        probes.withColumn("_block", block(F.col(score)))
+        probes.withColumn("_block", block(score))
         .join(ranges, ["_level", "_block"])
-        .filter((F.col(score) >= F.col("lo")) & (F.col(score) < F.col("hi")))
+        .filter((score >= lo) & (score < hi))
         .groupBy(score)
-        .agg(F.min_by("grade", F.struct(F.bitwise_not("lo"), "grade")).alias("grade"))
+        .agg(F.min_by("grade", F.struct(-lo.cast("double"), "grade")))
     )
 
 

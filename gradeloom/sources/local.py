@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,3 @@ def is_small(summary: DataFrame) -> bool:
     limit = int(summary.sparkSession.conf.get(MAX_LOCAL_BYTES, str(64 * 2**20)))
     size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit
-
-
-def label_codes(labels: pa.ChunkedArray) -> np.ndarray:
-    """Number the different labels of a fetched column from 0; null is a label like any other."""
-    return labels.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()

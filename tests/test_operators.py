@@ -21,10 +21,9 @@ from gradeloom.operators import (
     sets,
     transform,
 )
-from gradeloom.plans import students as student_jobs
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.schemas import SCORES
-from tests.support import assert_matches_sql, assert_rows, at, rows_of
+from tests.support import assert_rows, at, rows_of
 
 
 @pytest.fixture
@@ -138,9 +137,13 @@ def test_top_lists_with_and_without_ties(students):
     assert len(listed(99, ties=True)) == 7
 
 
-def test_a_large_grade_scale_is_joined_with_the_same_result(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(grading, "MAX_INLINE_RANGES", 2)
-    assert_matches_sql(student_jobs.grade_by_scale(spark, awkward_dir), "grade_by_scale", awkward_dir)
+@pytest.mark.parametrize("n_ranges", [128, 129, 5000])
+def test_scales_of_any_size_take_fractional_and_infinite_bounds(spark, n_ranges):
+    ranges = [(f"g{n}", n / 2 - 0.25, n / 2 + 0.25) for n in range(n_ranges - 1)] + [("any", -float("inf"), float("inf"))]
+    scale = local_frame(spark, ranges, "grade string, lo double, hi double")
+    scores = local_frame(spark, [("old", score) for score in (None, -1, 0, 7, 2**31 - 1)], "grade string, score int")
+    expected = [(None, None), ("any", -1), ("g0", 0), ("g14", 7), ("any", 2**31 - 1)]
+    assert_rows(grading.grade_by_scale(scores, scale, "score"), expected)
 
 
 def test_a_lone_small_count_takes_the_next_smallest_with_it(spark):
