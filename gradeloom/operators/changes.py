@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.scores import subject_of
 from gradeloom.operators.cleaning import check_results, clean_labels
 from gradeloom.operators.grading import grade_by_scale
-from gradeloom.operators.joins import match_roster
+from gradeloom.operators.joins import attach_summary, match_roster
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.scratch import materialize
 from gradeloom.sources.versioned import KeyedTable
@@ -49,6 +49,19 @@ def upsert_records(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> Da
     return kept.unionByName(inserted)
 
 
+def merge_records(students: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch into the table at ``path``, and return all its records with this batch's ``outcome``.
+
+    The first batch starts the table from ``students``; later ones write only what they insert or update.
+    """
+    table = KeyedTable(students.sparkSession, path, f"{students.schema.toDDL()}, outcome string", [KEY])
+    if not table.exists():
+        return table.replace(upsert_records(students, incoming))
+    touched = upsert_records(table.look_up(incoming.select(KEY)).drop("outcome"), incoming)
+    changed = table.upsert(touched.filter(F.col("outcome") != "unchanged")).select(KEY, "outcome")
+    return attach_summary(table.read().drop("outcome"), changed, [KEY]).fillna("unchanged", ["outcome"])
+
+
 def approved(corrections: DataFrame) -> DataFrame:
     """The corrections that count, with ``withdrawn`` true for a delete."""
     kind = F.col("change_kind")
@@ -82,7 +95,7 @@ def apply_corrections(students: DataFrame, corrections: DataFrame, path: str) ->
     decisions = deciding_changes(corrections, [name for name in students.columns if name != KEY])
     table = KeyedTable(students.sparkSession, path, decisions.schema.toNullable(), [KEY])
     if table.exists():
-        table.upsert(newer_changes(decisions, table.read()))
+        table.upsert(newer_changes(decisions, table.look_up(corrections.select(KEY))))
     else:
         untouched = match_roster(students, approved(corrections), [KEY], present=False)
         table.replace(untouched.withColumn("withdrawn", F.lit(False)).unionByName(decisions, allowMissingColumns=True))

@@ -8,19 +8,23 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloom.functions.arithmetic import quotient
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros, micros_between, period_no
 from gradeloom.operators.joins import join_many_to_many
 from gradeloom.operators.ordering import Ordering, earlier, row_number, running_count
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT
 from gradeloom.operators.skew import per_group
+from gradeloom.sources.scratch import materialize
 
 SESSION_BREAK = timedelta(minutes=60)
 RETAKE_WINDOW = timedelta(days=30)
 
+_PASSES_PER_BLOCK = 256
+
 
 def _join_spans(spans: DataFrame, part: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_sittings", "n_scored", "points"))
@@ -66,22 +70,38 @@ def retake_pairs(
 ) -> DataFrame:
     """Pair each fail in ``attempts`` with each later pass in ``retakes``, by student and subject.
 
-    A retake lies in the same period of length ``within`` as the fail, or in the next. Joining on
-    the period too means that sittings far apart in time never meet.
+    A student's passes are numbered in time. Counting them up to a fail, and up to the end of its window,
+    gives the range of numbers that it pairs with. The fail then meets only the blocks of passes in that
+    range, so the work follows the number of pairs that come out.
     """
-    on = [*STUDENT_SUBJECT, "period"]
-    period = period_no("taken_at", within)
-    sitting = F.struct("sitting_id", "taken_at", F.col("score").cast("long").alias("score"))
-    has_student = F.col("student_id").isNotNull()
-    fails = attempts.filter(has_student & (F.col("score") < mark)).select(
-        *STUDENT_SUBJECT, F.explode(F.array(period, period + 1)).alias("period"), sitting.alias("failed")
+
+    def events(sittings: DataFrame, wanted: Column, kind: Column) -> DataFrame:
+        chosen = sittings.filter(F.col("student_id").isNotNull() & wanted).withColumn("kind", kind)
+        instant = F.unix_micros("taken_at") + F.when(F.col("kind") == closes, micros(within)).otherwise(0)
+        return chosen.select(*STUDENT_SUBJECT, instant.alias("instant"), "kind", "sitting_id", "score")
+
+    # Of events at one instant, a pass comes first: it is too early for a fail there, and in time for a window's end.
+    passed, opens, closes = 0, 1, 2
+    timeline = events(retakes, F.col("score") >= mark, F.lit(passed)).union(
+        events(attempts, F.col("score") < mark, F.explode(F.lit([opens, closes])))
+    )
+    is_pass, n_passes = F.col("kind") == passed, F.col("n_passes")
+    ordering = Ordering(timeline, STUDENT_SUBJECT, ["instant", "kind", "sitting_id"])
+    ranges = materialize(
+        ordering.scan(timeline, n_passes=running_count(is_pass))
+        .groupBy(*STUDENT_SUBJECT, "sitting_id", "score", is_pass.alias("is_pass"))
+        .agg(F.min(n_passes + (~is_pass).cast("long")).alias("first"), F.max(n_passes).alias("last"))
+        .filter(F.col("first") <= F.col("last"))
     )
-    passes = retakes.filter(has_student & (F.col("score") >= mark)).select(
-        *STUDENT_SUBJECT, period.alias("period"), sitting.alias("retake")
+    blocks = F.sequence(*(quotient(F.col(end), _PASSES_PER_BLOCK) for end in ("first", "last")))
+    sitting = F.struct("sitting_id", F.col("score").cast("long").alias("score"), "first", "last")
+    passes, fails = (
+        ranges.filter(side).select(*STUDENT_SUBJECT, F.explode(blocks).alias("block"), sitting.alias(name))
+        for name, side in (("retake", F.col("is_pass")), ("failed", ~F.col("is_pass")))
     )
     return (
-        join_many_to_many(passes, fails, on)
-        .filter(micros_between("failed.taken_at", "retake.taken_at").between(1, micros(within)))
+        join_many_to_many(passes, fails, [*STUDENT_SUBJECT, "block"])
+        .filter(F.col("retake.first").between(F.col("failed.first"), F.col("failed.last")))
         .select(
             F.col("failed.sitting_id").alias("failed_sitting_id"),
             F.col("retake.sitting_id").alias("retake_sitting_id"),

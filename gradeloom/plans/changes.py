@@ -5,8 +5,9 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.operators import changes, cleaning, history
+from gradeloom.operators import changes, cleaning, history, transcripts
 from gradeloom.sources.files import write_report
 from gradeloom.sources.schemas import SCORES, STUDENT_RECORD
 from gradeloom.sources.scratch import materialize, output_folder
@@ -17,17 +18,16 @@ from gradeloom.sources.versioned import VersionedTable
 def merge_submissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and validate a batch of submitted records, and upsert it into the exam table.
 
-    Each run writes a new version of ``output/merged``, which starts from the last one or else from
-    ``students``. The rejected rows and their reasons become a new version of ``output/quarantine``.
+    The table ``output/merged`` starts from ``students``, and each further run adds only its changes.
+    The rejected rows and their reasons become a new version of ``output/quarantine``.
     """
     folder, record = output_folder(spark, output, "merged_students"), STUDENT_RECORD.toDDL()
-    merged = VersionedTable(spark, posixpath.join(folder, "merged"), f"{record}, outcome string")
     quarantine = VersionedTable(spark, posixpath.join(folder, "quarantine"), f"{record}, reasons array<string>")
 
     checked = materialize(changes.check_submissions(read_table(spark, data_dir, "submissions")))
-    stored = merged.read().drop("outcome") if merged.exists() else read_table(spark, data_dir, "students")
     quarantine.replace(cleaning.rejected_rows(checked))
-    return merged.replace(changes.upsert_records(stored, cleaning.sound_rows(checked)))
+    students = read_table(spark, data_dir, "students")
+    return changes.merge_records(students, cleaning.sound_rows(checked), posixpath.join(folder, "merged"))
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,6 +48,22 @@ def student_record_history(
     return write_report(versions, output_folder(spark, output, "record_history"), overwrite=overwrite)
 
 
+def student_transcripts(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Publish one JSON transcript per student, with corrected scores, grades, practice history and enrolments.
+
+    The result is what was published, with one row per student and subject.
+    """
+    students, corrections = (read_table(spark, data_dir, name) for name in ("students", "corrections"))
+    records = transcripts.corrected_records(students, corrections, ["school_id", *SCORES])
+    tables = (read_table(spark, data_dir, name) for name in ("schools", "grade_scale", "sittings", "rosters"))
+    nested = transcripts.transcripts(records, *tables, SCORES)
+    published = write_report(nested, output_folder(spark, output, "transcripts"), "json", overwrite=overwrite)
+    subjects = published.select("*", F.inline("subjects"))
+    return subjects.select("student_id", "subject", "school_name", "score", "grade", "practice_scores", "roster_names")
+
+
 def sittings_at_other_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find practice exams credited to a school other than the student's own at that moment."""
     tables = (read_table(spark, data_dir, name) for name in ("sittings", "students", "corrections"))

@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.folders import Folder
 from gradeloom.sources.local import local_frame
 
 _COMMIT_NAME = re.compile(r"(\d+)-since-(\d+)-\w+")
 _VERSION, _REMOVED = "_version", "_removed"
 
+# A keyed table gets a new snapshot once its changes have this share of the bytes of the last one.
+_SNAPSHOT_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     """One write, which stands for all versions from ``since`` to ``version``."""
@@ -115,8 +119,9 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which an update writes only the rows that changed.
 
-    Reading lays the changes over the last snapshot. After ``compact_after`` updates a new snapshot
-    is written, so the cost of reading does not grow with the age of the table.
+    Reading lays the changes over the last snapshot. After ``compact_after`` updates the changes are
+    merged into one, so the cost of reading does not grow with the age of the table. Only once they are
+    large in relation to the snapshot is that written anew.
     """
 
     def __init__(
@@ -131,9 +136,19 @@ class KeyedTable(VersionedTable):
         rows = self._scan(commits[-1:])
         if len(commits) > 1:
             changes = self._scan(commits[:-1])
-            latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*changes.columns), _VERSION).alias("row"))
             untouched = rows.alias("old").join(changes.alias("new"), self._same_key(), "left_anti")
-            rows = untouched.unionByName(latest.select("row.*"))
+            rows = untouched.unionByName(self._latest(changes))
+        return rows.filter(~F.col(_REMOVED)).select(*self.schema.names)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match a row of ``keys``, which has some or all of the key columns.
+
+        The keys are measured, and broadcast if they are few, so that only the matching rows are shuffled.
+        """
+        commits = list(self._live_commits(before))
+        rows = self._scan(commits)
+        if commits:
+            rows = self._latest(attach_summary(rows, keys.distinct(), keys.columns, "left_semi"))
         return rows.filter(~F.col(_REMOVED)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: Column | None = None) -> DataFrame:
@@ -142,9 +157,9 @@ class KeyedTable(VersionedTable):
         No key may come twice in ``rows``. They are returned as written, removed ones included.
         """
         written = self._commit(rows, version, removed=removed)
-        commits = list(self._live_commits())
-        if len(commits) > self._compact_after:
-            self.replace(self.read(), commits[0].version)
+        *changes, snapshot = self._live_commits()
+        if len(changes) >= self._compact_after:
+            self._compact(changes, snapshot)
         return written
 
     def revise(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
@@ -160,5 +175,15 @@ class KeyedTable(VersionedTable):
         )
         self.upsert(differences.select("row.*", _REMOVED), version, removed=F.col(_REMOVED))
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row")).select("row.*")
+
+    def _compact(self, changes: Sequence[_Commit], snapshot: _Commit) -> None:
+        *changed_bytes, snapshot_bytes = (self._folder.child(commit.name).size() for commit in (*changes, snapshot))
+        if sum(changed_bytes) >= _SNAPSHOT_SHARE * snapshot_bytes:
+            self.replace(self.read(), changes[0].version)
+        else:
+            self._commit(self._latest(self._scan(changes)), changes[0].version, changes[-1].since, F.col(_REMOVED))
+
     def _same_key(self) -> list[Column]:
         return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.operators.changes import deciding_changes, newer_changes
-from gradeloom.operators.joins import attach
+from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.scratch import cached
 from gradeloom.sources.versioned import KeyedTable
 from gradeloom.streaming.live import LiveJob
@@ -44,11 +44,10 @@ class CorrectedSchoolSummary(LiveJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         latest = deciding_changes(batch.withColumnRenamed(self._score, "score"), ["school_id", "score"])
-        decided = self.decisions.read(before=version)
+        decided = self.decisions.look_up(batch.select("student_id"), version)
         changes = self.decisions.upsert(newer_changes(latest, decided), version)
         with cached(self._moves(changes, decided)) as moves:
-            schools = moves.select("school_id").distinct()
-            held = attach(self.counts.read(before=version), schools, ["school_id"], "left_semi")
+            held = self.counts.look_up(moves.select("school_id"), version)
             counts = held.unionByName(moves).groupBy("school_id", "score").agg(F.sum("n").alias("n"))
             counts = self.counts.upsert(counts, version, removed=F.col("n") == 0)
         self.summary.upsert(self._summarize(counts), version, removed=F.col("n_students") == 0)
@@ -63,7 +62,8 @@ class CorrectedSchoolSummary(LiveJob):
             n = F.when(F.col("withdrawn"), 0).otherwise(sign).cast("long")
             return df.select("student_id", F.struct("school_id", "score", n.alias("n")).alias(name))
 
-        stored = self._students.join(changes, "student_id", "left_semi").withColumn("withdrawn", F.lit(False))
+        stored = attach_summary(self._students, changes.select("student_id"), ["student_id"], "left_semi")
+        stored = stored.withColumn("withdrawn", F.lit(False))
         return (
             records(changes, "now", 1)
             .join(records(decided, "corrected", -1), "student_id", "left")

@@ -6,13 +6,13 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gradeloom.operators.joins import match_roster
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.functions.arithmetic import any_of
+from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.folders import Folder
 from gradeloom.sources.schemas import TABLES
 from gradeloom.sources.versioned import VersionedTable
@@ -28,25 +28,28 @@ class SittingLog(VersionedTable):
         """Append the sittings of a batch that are new, and return them."""
         arrivals = batch.select(*self.schema.names).distinct()
         if self.exists(before=version):
-            arrivals = arrivals.join(self._repeats(batch, version), "sitting_id", "left_anti")
+            arrivals = arrivals.join(self.repeats(batch, version), "sitting_id", "left_anti")
         new = self.append(arrivals, version)
         if version % self.COMPACT_EVERY == 0:
             self._merge_appends(version - self.COMPACT_EVERY + 1, version, sort_by="sitting_id")
         return new
 
-    def related(self, new: DataFrame, by: Sequence[str], version: int) -> DataFrame:
-        """The sittings of earlier batches that share their ``by`` columns with one of ``new``."""
-        return match_roster(self.read(before=version), new, by, hot=find_hot_keys(new, by))
+    def related(self, new: DataFrame, by: Sequence[str], version: int, where: Column) -> DataFrame:
+        """The sittings of earlier batches that meet ``where`` and share their ``by`` columns with one of ``new``."""
+        return attach_summary(self.read(before=version).filter(where), new.select(*by).distinct(), by, "left_semi")
 
-    def _repeats(self, batch: DataFrame, version: int) -> DataFrame:
-        """The batch's ids that the log already holds.
+    def repeats(self, batch: DataFrame, version: int) -> DataFrame:
+        """The sittings of a batch that the log already holds.
 
-        Ids rise as sittings are reported, so their range rules out most stored row groups. The rest
-        is searched with a semi join, for which Spark can broadcast the batch and leave the log in place.
+        Ids rise as sittings are reported, so a few ranges around the batch's ids rule out most stored row
+        groups. The ids are grouped by the logarithm of how far they lag behind the highest. That gives
+        under a hundred ranges, and the repeat of an old sitting one to itself.
         """
-        lowest, highest = batch.agg(F.min("sitting_id"), F.max("sitting_id")).first()
-        in_range = self.read(before=version).filter(F.col("sitting_id").between(lowest, highest))
-        return in_range.join(batch.select("sitting_id").distinct(), "sitting_id", "left_semi")
+        sitting_id = F.col("sitting_id")
+        lag = float(batch.agg(F.max(sitting_id)).first()[0] or 0) - sitting_id
+        ranges = batch.groupBy(F.floor(2 * F.log2(1 + lag / 2**16))).agg(F.min(sitting_id), F.max(sitting_id)).collect()
+        in_range = any_of([F.lit(False), *(sitting_id.between(lowest, highest) for _, lowest, highest in ranges)])
+        return self.related(batch, ["sitting_id"], version, in_range)
 
 
 class LiveJob(ABC):

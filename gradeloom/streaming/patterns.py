@@ -69,7 +69,7 @@ class RetakePairs(LiveJob):
             self.pairs.append(retake_pairs(new, new, self._mark), version)
             return
         in_reach = F.col("taken_at").between(*_time_span(new, RETAKE_WINDOW))
-        with cached(self.history.related(new, STUDENT_SUBJECT, version).filter(in_reach)) as old:
+        with cached(self.history.related(new, STUDENT_SUBJECT, version, in_reach)) as old:
             # A pair is written by the batch that brings the later of its two deliveries.
             new_fails = retake_pairs(new, old.unionByName(new), self._mark)
             self.pairs.append(new_fails.unionByName(retake_pairs(old, new, self._mark)), version)
@@ -94,7 +94,7 @@ class FailAlerts(LiveJob):
         if not self.history.exists(before=version):
             self.alerts.upsert(failing_runs(new, self._mark), version)
             return
-        with cached(self.history.related(new, STUDENT_SUBJECT, version)) as old:
+        with cached(self.history.related(new, STUDENT_SUBJECT, version, F.lit(True))) as old:
             with cached(self._reopened(old, new)) as reopened:
                 begins_there = F.col("first_sitting_id") == F.col("sitting_id")
                 standing = self.alerts.read(before=version).join(reopened, begins_there, "left_semi")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import utc_date, utc_midnight, utc_week
-from gradeloom.operators.joins import attach, match_roster
 from gradeloom.operators.practice import STUDENT_SUBJECT, is_late, marked
 from gradeloom.sources.versioned import KeyedTable
 from gradeloom.streaming.live import LiveJob
@@ -25,9 +24,11 @@ def _score_sums(mark: int) -> list[Column]:
 def _add_to(table: KeyedTable, increments: DataFrame, version: int) -> None:
     """Add one row of increments per key to a table whose other columns are all sums."""
     sums = [name for name in table.schema.names if name not in table.key]
-    held = table.read(before=version).select(*table.key, F.struct(*sums).alias("held"))
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.col("held")[name]) for name in sums}
-    table.upsert(attach(increments, held, table.key).withColumns(totals), version)
+    totals = increments.fillna(0, sums)
+    if table.exists(before=version):
+        both = totals.unionByName(table.look_up(totals.select(*table.key), version))
+        totals = both.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in sums))
+    table.upsert(totals, version)
 
 
 class DailyPassRates(LiveJob):
@@ -119,7 +120,7 @@ class StudentScorebook(LiveJob):
             F.when(F.col("score") >= self._mark, F.col("taken_at")).alias("first_passed_at"),
         )
         entries = (
-            match_roster(self.scorebook.read(before=version), new, STUDENT_SUBJECT)
+            self.scorebook.look_up(new.select(*STUDENT_SUBJECT), version)
             .unionByName(single_attempts)
             .groupBy(*STUDENT_SUBJECT)
             .agg(

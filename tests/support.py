@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from operator import itemgetter
@@ -136,3 +136,21 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
+
+
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]:
+    """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs, and its ``shuffles``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first, work = next_stage(), Counter()
+    action()
+    for stage_id in range(first, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            shuffled = stage.shuffleWriteRecords()
+            work.update(read=stage.inputRecords(), shuffled=shuffled, written=stage.outputRecords(), shuffles=shuffled > 0)
+    return work

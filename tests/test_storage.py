@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from gradeloom.sources.files import read_report, read_results, write_by_label, write_report
 from gradeloom.sources.lines import read_lines
 from gradeloom.sources.local import local_frame
-from gradeloom.sources.scratch import materialize, shared_root
+from gradeloom.sources.scratch import Workspace, materialize, shared_root
 from gradeloom.sources.versioned import KeyedTable, VersionedTable
 from gradeloom.streaming.live import SittingLog
 from tests.awkward import BAD_HEADERS, HEADERS
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 PAIRS = "key int, value string"
@@ -78,8 +78,15 @@ def test_other_columns_are_refused(spark, tmp_path, header):
 def test_a_malformed_file_fails_the_read(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text("\n".join([HEADERS[0], *[GOOD_LINE] * 5]))
     (tmp_path / "b.csv").write_text(second_file)
-    with pytest.raises((ValueError, *SPARK_ERRORS), match="FAILED_READ_FILE|has the columns"):
-        read_results(spark, str(tmp_path)).collect()
+    for query in (lambda rows: rows.collect(), lambda rows: rows.count(), lambda rows: rows.select("student_id").collect()):
+        with pytest.raises((ValueError, *SPARK_ERRORS), match="FAILED_READ_FILE|has the columns"):
+            query(read_results(spark, str(tmp_path)))
+
+
+def test_a_failed_first_write_can_simply_be_run_again(spark, tmp_path):
+    with pytest.raises(SPARK_ERRORS):
+        write_report(failing_pairs(spark), str(tmp_path / "report"))
+    assert_rows(write_report(pairs(spark, (1, "a")), str(tmp_path / "report")), [(1, "a")])
 
 
 def test_a_report_is_replaced_only_on_request_and_only_by_a_whole_one(spark, tmp_path):
@@ -98,8 +105,10 @@ def test_a_report_is_replaced_only_on_request_and_only_by_a_whole_one(spark, tmp
 
 def test_any_label_can_partition_a_report(spark, tmp_path):
     labels = [None, "", "plain", "a/b", "..", "%" * 64, "高校", "x\0", "long " * 99, "__HIVE_DEFAULT_PARTITION__"]
+    labels += ["x" * 64, "x" * 65, "x" * 249, "x" * 250, "%" * 84, "x" * 5000]
     assert_rows(write_by_label(pairs(spark, *enumerate(labels)), str(tmp_path / "out"), "value"), [*enumerate(labels)])
-    assert (tmp_path / "out" / "value=plain").is_dir()
+    assert all((tmp_path / "out" / f"value={label}").is_dir() for label in ("plain", "x" * 65, "x" * 249))
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("key", "full_label"), [*enumerate(labels)])
 
 
 def test_a_version_is_written_once_and_a_failed_write_leaves_no_trace(spark, tmp_path):
@@ -132,6 +141,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     assert not in_use & superseded
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for change in [(1, "a"), (2, "gone"), (1, "b"), (-1, "new")]:
+        table.upsert(pairs(spark, change), removed=F.col("value") == "gone")
+    in_use = {Path(file).parent.name.rpartition("-")[0] for file in table.read().inputFiles()}
+    assert in_use == {"000000000-since-0", "000000004-since-1"}
+    assert table.read().count() == 20_000
+    assert_rows(table.look_up(local_frame(spark, zip([-1, 1, 1, 2]), "key int")), [(-1, "new"), (1, "b")])
+
+
 def test_revising_writes_only_the_differences(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(pairs(spark, (0, "elsewhere"), (1, "same"), (2, "old"), (3, "dropped")))
@@ -166,6 +186,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_workspace_removes_the_tables_that_are_not_kept(spark):
+    with Workspace() as work:
+        released, forgotten, kept = (work.table(spark.range(3)) for _ in range(3))
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (released, forgotten, work.keep(kept))]
+        work.release(released)
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
+def test_a_clustered_table_is_grouped_without_a_shuffle_and_leaves_no_name(spark):
+    counts = materialize(spark.range(100).selectExpr("id % 2 AS key"), clustered_by="key").groupBy("key").count()
+    assert "Exchange" not in plan_of(counts)
+    assert_rows(counts, [(0, 50), (1, 50)])
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
