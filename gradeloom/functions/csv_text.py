@@ -11,20 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers never backtrack, so matching takes linear time on lines of any length.
-TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 INTEGER_FIELD = r'(?:"(?:-?[0-9]++)?+"|(?:-?[0-9]++)?+)'
 
 
-def has_fields(line: Column, patterns: Sequence[str]) -> Column:
-    """Whether the line consists of exactly these fields, separated by commas."""
-    return line.rlike(r"\A" + ",".join(patterns) + r"\z")
+def text_field(separator: str = ",") -> str:
+    """The pattern of any field. Possessive quantifiers never backtrack, so matching takes linear time."""
+    return rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+)'
 
 
-def raw_fields(line: Column) -> Column:
+def has_fields(line: Column, patterns: Sequence[str], separator: str = ",") -> Column:
+    """Whether the line consists of exactly these fields."""
+    return line.rlike(r"\A" + separator.join(patterns) + r"\z")
+
+
+def raw_fields(line: Column, separator: str = ",") -> Column:
     """The fields of a well-formed line, still with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({TEXT_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({text_field(separator)}){separator}"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
 
 def unquote(field: Column) -> Column:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from gradeloom.functions.arithmetic import all_of
-from gradeloom.functions.csv_text import INTEGER_FIELD, TEXT_FIELD, has_fields, raw_fields, unquote
+from gradeloom.functions.csv_text import INTEGER_FIELD, has_fields, raw_fields, text_field, unquote
 from gradeloom.functions.text import snake_case
 from gradeloom.operators.joins import attach_summary
 from gradeloom.sources.schemas import STUDENT_RECORD
 from gradeloom.sources.scratch import materialize
-from gradeloom.sources.versioned import VersionedTable
+from gradeloom.sources.versioned import KeyedTable
 
 HEADER_LINE = 1
 
@@ -29,7 +29,7 @@ def _is_header_of(schema: StructType) -> Column:
     """Whether a row is its file's first line and, snake-cased, names the schema's columns in order."""
     line = F.col("line_text")
     has_names = F.transform(raw_fields(line), snake_case) == F.lit(schema.names)
-    return (F.col("line_no") == HEADER_LINE) & has_fields(line, [TEXT_FIELD] * len(schema)) & has_names
+    return (F.col("line_no") == HEADER_LINE) & has_fields(line, [text_field()] * len(schema)) & has_names
 
 
 def parse_lines(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:
@@ -39,7 +39,7 @@ def parse_lines(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
     or a value of its column's type. Integers are plain digits with an optional minus.
     """
     line = F.col("line_text")
-    shape = [INTEGER_FIELD if isinstance(field.dataType, IntegralType) else TEXT_FIELD for field in schema]
+    shape = [INTEGER_FIELD if isinstance(field.dataType, IntegralType) else text_field() for field in schema]
     texts = {field.name: unquote(F.get("_fields", index)) for index, field in enumerate(schema)}
     values = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     all_fit = all_of(F.col(name).isNull() | value.isNotNull() for name, value in values.items())
@@ -60,7 +60,9 @@ def parse_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
 
     The values of a line with a bad header cannot be trusted, as its columns may be in another order.
     """
-    files = lines.groupBy("file_id").agg((~F.bool_or(_is_header_of(schema))).alias("bad_header"))
+    headers = lines.filter(F.col("line_no") == HEADER_LINE).select("file_id", _is_header_of(schema).alias("usable"))
+    every_file = lines.select("file_id", F.lit(False))
+    files = headers.union(every_file).groupBy("file_id").agg((~F.bool_or("usable")).alias("bad_header"))
     # Bad headers are rare, so their list can be broadcast long after that of all files could not.
     records = attach_summary(lines.filter(_is_record()), files.filter("bad_header"), ["file_id"])
     return parse_lines(records.fillna(False, ["bad_header"]), schema)
@@ -69,9 +71,11 @@ def parse_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
 def check_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFrame:
     """One row per file: its ``status``, ``n_records``, and ``first_bad_line`` if it is malformed.
 
-    The status is ``bad_header``, ``malformed`` if any record is, or else ``loaded``.
+    The status is ``bad_header``, ``malformed`` if any record is, or else ``loaded``. The file's
+    ``fingerprint`` changes whenever one of its lines does.
     """
-    checked = parse_lines(lines.withColumns({"_record": _is_record(), "_header": _is_header_of(schema)}), schema)
+    marks = {"_record": _is_record(), "_header": _is_header_of(schema), "_hash": F.xxhash64("line_no", "line_text")}
+    checked = parse_lines(lines.withColumns(marks), schema)
     has_header = F.bool_or("_header")
     first_bad_line = F.min(F.when(F.col("_record") & F.col("malformed"), F.col("line_no")))
     status = F.when(~has_header, "bad_header").when(first_bad_line.isNotNull(), "malformed").otherwise("loaded")
@@ -79,22 +83,30 @@ def check_files(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataFr
         status.alias("status"),
         F.count_if("_record").alias("n_records"),
         F.when(has_header, first_bad_line).alias("first_bad_line"),
+        F.bit_xor("_hash").alias("fingerprint"),
     )
 
 
 def load_files(lines: DataFrame, path: str, schema: StructType = STUDENT_RECORD) -> DataFrame:
-    """Add the records of all flawless files to the versioned table at ``path``, in one atomic write.
+    """Bring the keyed table at ``path`` in line with these files, in one atomic write.
 
-    Files that the table already holds are skipped, so a repeated run loads nothing twice. Returns
-    :func:`check_files` with ``n_loaded``, the number of rows that the table holds for each file.
+    A flawless file's records are added, unless the table holds them already. If a file has changed
+    since it was loaded, its rows are replaced, or withdrawn if it now has a flaw. Other files stay.
+    Returns :func:`check_files` with ``n_loaded``, the number of rows that the table holds for each file.
     """
     statuses = materialize(check_files(lines, schema))
-    table = VersionedTable(lines.sparkSession, path, StructType([*lines.select("file_id", "line_no").schema, *schema]))
-
-    def loaded_counts() -> DataFrame:
-        return table.read().groupBy("file_id").agg(F.count("*").alias("n_loaded"))
-
-    new_files = statuses.filter(F.col("status") == "loaded").join(loaded_counts(), "file_id", "left_anti")
-    records = attach_summary(lines.filter(_is_record()), new_files.select("file_id"), ["file_id"], "left_semi")
-    table.append(parse_lines(records, schema))
-    return statuses.join(loaded_counts(), "file_id", "left").fillna(0, ["n_loaded"])
+    line, content = ["file_id", "line_no"], ["file_id", "fingerprint"]
+    stored = StructType([*lines.select(*line).schema, *schema, statuses.schema["fingerprint"]])
+    table = KeyedTable(lines.sparkSession, path, stored, line)
+
+    def records_of(files: DataFrame) -> DataFrame:
+        flawless = files.filter(F.col("status") == "loaded").select(*content)
+        return parse_lines(attach_summary(lines.filter(_is_record()), flawless, ["file_id"], "inner"), schema)
+
+    if table.exists():
+        changed = materialize(statuses.join(table.read().select(*content).distinct(), content, "left_anti"))
+        table.revise(table.look_up(changed.select("file_id")), records_of(changed))
+    else:
+        table.replace(records_of(statuses))
+    counts = table.read().groupBy("file_id").agg(F.count("*").alias("n_loaded"))
+    return statuses.drop("fingerprint").join(counts, "file_id", "left").fillna(0, ["n_loaded"])

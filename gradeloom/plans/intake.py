@@ -1,32 +1,70 @@
-"""Getting results in and out: uploads, submissions and exports."""
+"""Getting results in and out: uploads, submissions and exports.
+
+The jobs on uploads read the table ``result_lines``, or else the CSV files in and below ``csv_folder``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.operators import aggregate, cleaning, transform, uploads
+from gradeloom.operators import aggregate, cleaning, imports, transform, uploads
 from gradeloom.operators.sql import register_table
 from gradeloom.sources.files import read_results, require_writable, write_by_label, write_report
 from gradeloom.sources.folders import Folder
+from gradeloom.sources.lines import read_lines
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
 from gradeloom.sources.scratch import materialize, output_folder
 from gradeloom.sources.tables import read_table
 
 
-def parse_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _uploaded_lines(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    return read_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "result_lines")
+
+
+def parse_result_lines(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
     """Turn the lines of uploads with a correct header into typed rows, marking the malformed ones."""
-    parsed = uploads.parse_files(read_table(spark, data_dir, "result_lines"))
+    parsed = uploads.parse_files(_uploaded_lines(spark, data_dir, csv_folder))
     return parsed.filter(~F.col("bad_header")).drop("bad_header")
 
 
-def load_result_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_result_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Load each uploaded file whole or not at all, never twice, and account for every file."""
-    lines = read_table(spark, data_dir, "result_lines")
+    lines = _uploaded_lines(spark, data_dir, csv_folder)
     return uploads.load_files(lines, output_folder(spark, output, "loaded_results"))
 
 
-def file_to_report(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def import_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    name: str = "imported_students",
+    id_pattern: str = r"(\d+)[^/\d]*$",
+) -> DataFrame:
+    """Build one exam table from a data folder of CSV files in any layout, later records replacing earlier ones.
+
+    A file's ``file_id`` is what ``id_pattern`` finds in its path, by default the last number in its name. Every run
+    builds ``output/students`` anew, so it follows files that were added, corrected or removed. The table is
+    queryable as ``name``, and ``output/quarantine`` lists the unusable files and rejected lines.
+    """
+    folder = Folder(spark, output_folder(spark, output, name))
+    records = materialize(imports.read_records(read_lines(spark, data_dir)))
+    rejected = records.filter(F.isnotnull("reason")).select("file_path", "line_no", "reason")
+    write_report(rejected, folder.child("quarantine").path, overwrite=True)
+    file_id = F.regexp_extract("file_path", id_pattern, 1).try_cast("long")
+    students = imports.latest_records(records.filter(F.isnull("reason")), file_id)
+    return register_table(write_report(students, folder.child("students").path, overwrite=True), name)
+
+
+def file_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    csv_folder: str | None = None,
+) -> DataFrame:
     """Turn uploaded files into a saved report of scores by test preparation, setting bad lines aside.
 
     ``output/quarantine`` lists every rejected line with its reasons. ``output/report`` is written
@@ -38,7 +76,7 @@ def file_to_report(spark: SparkSession, data_dir: str, output: str | None = None
 
     line = ["file_id", "line_no"]
     flaw = F.when(F.col("bad_header"), "bad_header").when(F.col("malformed"), "malformed")
-    parsed = uploads.parse_files(read_table(spark, data_dir, "result_lines"))
+    parsed = uploads.parse_files(_uploaded_lines(spark, data_dir, csv_folder))
     records = materialize(parsed.select(*line, flaw.alias("flaw"), "student_id", "test_prep", *SCORES))
     unreadable = records.filter(F.col("flaw").isNotNull()).select(*line, F.array("flaw").alias("reasons"))
     checked = cleaning.check_results(records.filter(F.col("flaw").isNull()), "student_id", SCORES)

@@ -9,7 +9,7 @@ from gradeloom.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Turn UTF-8 files into the shape of ``result_lines``, with each file's ``file_path`` added.
+    """Turn the UTF-8 files in and below a folder into the shape of ``result_lines``, with each file's ``file_path`` added.
 
     ``file_id`` is a hash of the path, so a file keeps its id from run to run. A large file is read
     in blocks by many tasks. Each numbers its own lines, and the sizes of the blocks before it turn
@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     block = ["file_path", "block_start"]
     # The running ids depend on how files are packed into tasks, so they are fixed before their two uses.
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("running_id"),

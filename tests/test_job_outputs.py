@@ -8,9 +8,9 @@ import re
 import pytest
 
 from gradeloom.operators.sql import Question, answer_questions, run_sql
-from gradeloom.plans import all_jobs, changes, cohorts, intake, questions, schools
+from gradeloom.plans import all_jobs, changes, cohorts, intake, predictions, questions, schools
 from gradeloom.sources.folders import Folder
-from gradeloom.sources.versioned import VersionedTable
+from gradeloom.sources.versioned import KeyedTable, VersionedTable
 from tests import awkward
 from tests.support import add_file, assert_matches_sql, assert_rows, plan_of, rows_of, write_tables
 
@@ -43,18 +43,20 @@ def test_parameters_stay_data(spark, small_dir):
     assert_rows(questions.sql_ad_hoc(spark, small_dir, query, {"lunch": text}), [(0, text)])
 
 
-def test_a_restarted_question_set_leaves_one_complete_answer_each(spark, small_dir, tmp_path, monkeypatch):
-    stop_after_writes(monkeypatch, 2)
+@pytest.mark.parametrize("n_writes", [1, 2, 3, 4, 11, 12])
+def test_a_restarted_question_set_leaves_one_complete_answer_each(spark, small_dir, tmp_path, monkeypatch, n_writes):
+    stop_after_writes(monkeypatch, n_writes)
     with pytest.raises(ConnectionError):
         questions.sql_question_set(spark, small_dir, output=str(tmp_path))
-    finished = set(tmp_path.glob("*/*.parquet"))
+    finished = {file.name for file in tmp_path.glob("*/*.parquet")}
     half_written = tmp_path / questions.STANDING_QUESTIONS[2].name
-    half_written.mkdir()
-    (half_written / "part-0.parquet").write_text("cut short")
+    if not half_written.exists():
+        half_written.mkdir()
+        (half_written / "part-0.parquet").write_text("cut short")
 
     answers = questions.sql_question_set(spark, small_dir, output=str(tmp_path))
     assert_matches_sql(answers, "sql_question_set", small_dir)
-    assert finished < set(tmp_path.glob("*/*.parquet"))
+    assert finished <= {file.name for file in tmp_path.glob("[!.]*/*.parquet")}
     complete = sorted(marker.parent.name for marker in tmp_path.rglob("_SUCCESS"))
     assert complete == sorted(question.name for question in questions.STANDING_QUESTIONS)
 
@@ -65,6 +67,20 @@ def test_a_changed_question_is_answered_again(spark, tmp_path):
         assert_rows(answers["echo"], [(value,)])
 
 
+def test_changed_input_is_answered_again(spark, tmp_path):
+    question = Question("size", "SELECT 'all' AS label, count(*) AS value FROM students")
+    for n_students in (1, 2):
+        data_dir = write_tables(tmp_path / "with space", students=[{"student_id": n_students}])
+        answers = questions.sql_question_set(spark, data_dir, [question], str(tmp_path / "out"))
+        assert_rows(answers, [("size", "all", float(n_students))])
+
+
+def test_a_model_saved_for_another_mark_is_refused(spark, small_dir, tmp_path):
+    predictions.pass_risk_model(spark, small_dir, 60, str(tmp_path / "model"))
+    with pytest.raises(FileExistsError, match="another mark than 80"):
+        predictions.pass_risk_model(spark, small_dir, 80, str(tmp_path / "model"))
+
+
 def test_question_names_must_be_safe_and_different(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot name a folder"):
         Question("../elsewhere", "SELECT 1")
@@ -127,6 +143,38 @@ def test_a_rerun_loads_only_the_files_that_are_new(spark, tmp_path):
         assert_matches_sql(loaded, "load_result_files", data_dir)
 
 
+def test_a_rerun_follows_files_that_grew_shrank_broke_or_were_corrected(spark, tmp_path):
+    one, two, broken = "1,,,,,,,1,2,3", "2,,,,,,,4,5,6", "3,,,,,,,x,2,3"
+    # Per file, its records in the first run and in the second.
+    files = [([one], [one, two]), ([one, two], [two]), ([one], [one, broken]), ([broken], [one]), ([one], [one])]
+    for run in (0, 1):
+        lines = [line for file_id, runs in enumerate(files) for line in upload(file_id, awkward.HEADERS[0], *runs[run])]
+        loaded = intake.load_result_files(spark, write_tables(tmp_path / str(run), result_lines=lines), str(tmp_path / "out"))
+    expected = [(0, "loaded", 2, None, 2), (2, "malformed", 2, 3, 0), *((n, "loaded", 1, None, 1) for n in (1, 3, 4))]
+    assert_rows(loaded, expected)
+    table = KeyedTable(spark, str(tmp_path / "out"), "file_id bigint, line_no int, student_id bigint", ["file_id", "line_no"])
+    assert_rows(table.read(), [(0, 2, 1), (0, 3, 2), (1, 2, 2), (3, 2, 1), (4, 2, 1)])
+
+
+def test_importing_a_folder_again_follows_its_files(spark, tmp_path):
+    folder, output, header = tmp_path / "uploads", tmp_path / "out", awkward.HEADERS[0]
+    backwards = ";".join(reversed(header.split(",")))
+    folder.mkdir()
+    (folder / "week-9.csv").write_text(f"{header}\n1,,,,,,,1,2,3\n\n2,,,,,,,101,2,3\n,,,,,,,1,2,3\n3,,,,,,,+1,2,3\n")
+    (folder / "week-10.csv").write_bytes(f'{backwards}\r\n6;5;4;;;college, no degree;"a;""b";"";7;1\r\n'.encode())
+    (folder / "notes.csv").write_text("id,score\n1,2\n")
+
+    students = intake.import_uploads(spark, str(folder), str(output))
+    assert_rows(students, [(1, 7, None, 'a;"b', "college, no degree", None, None, 4, 5, 6, 10, 2)])
+    quarantine = spark.read.parquet(str(output / "quarantine")).select("line_no", "reason")
+    assert_rows(quarantine, [(1, "bad_header"), (4, "out_of_range"), (5, "missing_key"), (6, "malformed")])
+    assert intake.parse_result_lines(spark, "unused", csv_folder=str(folder)).count() == 4
+
+    (folder / "week-10.csv").unlink()
+    intake.import_uploads(spark, str(folder), str(output))
+    assert_rows(spark.sql("SELECT student_id, math_score, file_id, n_lines FROM imported_students"), [(1, 1, 9, 1)])
+
+
 def test_merging_again_changes_nothing_and_a_stop_leaves_the_table(spark, awkward_dir, tmp_path, monkeypatch):
     def merge():
         return changes.merge_submissions(spark, awkward_dir, output=str(tmp_path))
