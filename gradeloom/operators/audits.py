@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gradeloom.functions.arithmetic import add_up
 from gradeloom.functions.scores import PASS_MARK, any_out_of_range
 from gradeloom.operators.aggregate import named
-from gradeloom.operators.joins import attach
 from gradeloom.operators.practice import is_late
 
 
@@ -20,7 +19,9 @@ def bunching(
     """Per cohort, how its scores within ``width`` points of the mark divide into narrow fails and passes.
 
     Lenient marking turns the first into the second. ``z_score`` says by how many standard errors a
-    cohort's narrow passes exceed the ``expected_share``, which is that of all cohorts together.
+    cohort's narrow passes exceed the ``expected_share``. A strong cohort has more of them anyway, so that
+    share follows from its own slope between the next bands out. These are three times as far apart, so
+    for a bell curve the odds of a narrow pass are the cube root of their ratio.
     """
 
     def scores_from(start: int) -> Column:
@@ -28,12 +29,14 @@ def bunching(
 
     passes, expected = F.col("n_narrow_passes"), F.col("expected_share")
     near = F.col("n_narrow_fails") + passes
-    counts = df.groupBy(*by).agg(
-        scores_from(mark - width).alias("n_narrow_fails"), scores_from(mark).alias("n_narrow_passes")
-    )
-    everyone = counts.agg(F.try_divide(F.sum(passes), F.sum(near)).alias("expected_share"))
-    z_score = F.try_divide(passes - near * expected, F.sqrt(near * expected * (1 - expected)))
-    return attach(counts.filter(near > 0), everyone, []).withColumn("z_score", z_score)
+    starts = {"below": mark - 2 * width, "n_narrow_fails": mark - width, "n_narrow_passes": mark, "above": mark + width}
+    counts = df.groupBy(*by).agg(*(scores_from(start).alias(name) for name, start in starts.items())).filter(near > 0)
+    below, above = F.col("below") + 0.5, F.col("above") + 0.5
+    binomial = near * expected * (1 - expected)
+    # The slope is an estimate too, and adds its own variance.
+    z_score = (passes - near * expected) / F.sqrt(binomial + binomial**2 * (1 / below + 1 / above) / 9)
+    shares = counts.withColumn("expected_share", 1 / (1 + F.cbrt(below / above)))
+    return shares.withColumn("z_score", z_score).drop("below", "above")
 
 
 def disclosure_risk(df: DataFrame, by: Sequence[str], attributes: Sequence[str], min_count: int = 5) -> DataFrame:

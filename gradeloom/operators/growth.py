@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from gradeloom.functions.scores import PASS_MARK, subject_of
 from gradeloom.operators.aggregate import named
 from gradeloom.operators.distribution import score_counts
 from gradeloom.operators.joins import attach_summary
-from gradeloom.operators.practice import STUDENT_SUBJECT, marked, per_student, summarize_sittings
+from gradeloom.operators.practice import STUDENT_SUBJECT, known_before, marked, per_student, summarize_sittings
+from gradeloom.operators.transform import to_long
+from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
 
 _PEERS = ["subject", "practice_level"]
@@ -74,6 +77,52 @@ def warning_thresholds(results: DataFrame, mark: int = PASS_MARK) -> DataFrame:
     )
 
 
+def backtest_warnings(
+    students: DataFrame, sittings: DataFrame, scores: Sequence[str], cutoffs: Sequence[date], mark: int = PASS_MARK
+) -> DataFrame:
+    """Per cut-off date (``as_of``) and subject, how well the practice results known by then foretold the final fails.
+
+    A student is warned if those results average below the mark. The feed is read once for all cut-offs.
+    """
+    days = sorted(set(cutoffs))
+    if not days:
+        raise ValueError("At least one cut-off date is needed")
+    margin = F.col("score").cast("long") - mark
+    warnings = F.array(*(F.sum(F.when(known_before(F.lit(day)), margin)) < 0 for day in days)).alias("warnings")
+    practised = summarize_sittings(
+        marked(sittings),
+        STUDENT_SUBJECT,
+        ["score", "taken_at", "reported_at"],
+        lambda rows: rows.groupBy(*STUDENT_SUBJECT).agg(warnings),
+    )
+    warned, fails = F.col("warned").eqNullSafe(True), F.col("score") < mark
+    counted = {
+        "n_known": F.isnotnull("warned"),
+        "n_warned": warned,
+        "n_first_warned": F.array_position("warnings", True) == F.col("turn") + 1,
+        "n_caught": warned & fails,
+        "n_missed": ~warned & fails,
+    }
+    never_known = F.array_repeat(F.lit(None).cast("boolean"), len(days))
+    counts = (
+        to_long(students, ["student_id"], scores)
+        .dropna(subset="score")
+        .join(practised, list(STUDENT_SUBJECT), "left")
+        .select("*", F.posexplode(F.coalesce("warnings", never_known)).alias("turn", "warned"))
+        .groupBy("turn", "subject")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
+    grid = [(turn, day, subject_of(name)) for turn, day in enumerate(days) for name in scores]
+    every_row = local_frame(students.sparkSession, grid, "turn int, as_of date, subject string")
+    return every_row.join(counts, ["turn", "subject"], "left").select(
+        "as_of",
+        "subject",
+        *(F.zeroifnull(name).alias(name) for name in counted),
+        F.try_divide("n_caught", "n_warned").alias("warning_precision"),
+        F.try_divide("n_caught", F.col("n_caught") + F.col("n_missed")).alias("warning_recall"),
+    )
+
+
 def retest_reliability(sittings: DataFrame) -> DataFrame:
     """Per subject, how far one practice score can be trusted, judged on the students with two or more.
 

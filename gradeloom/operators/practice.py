@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.arithmetic import varies
 from gradeloom.functions.scores import PASS_MARK, subject_of
-from gradeloom.functions.times import DAY, micros, micros_between, period_no, utc_month
+from gradeloom.functions.times import DAY, micros, micros_between, period_no, utc_midnight, utc_month
 from gradeloom.operators.aggregate import named
 from gradeloom.operators.enrolments import enrolment_periods
-from gradeloom.operators.joins import match_roster
+from gradeloom.operators.joins import attach, match_roster
 from gradeloom.operators.ordering import Ordering, previous, row_number, running_min
 from gradeloom.operators.skew import Step, find_hot_keys, per_group
 
@@ -61,6 +61,11 @@ def is_late() -> Column:
     return micros_between("taken_at", "reported_at") > micros(LATE_AFTER)
 
 
+def known_before(day: Column) -> Column:
+    """Whether a sitting was both taken and reported before a UTC date began."""
+    return F.greatest("taken_at", "reported_at") < utc_midnight(day)
+
+
 def marked(sittings: DataFrame) -> DataFrame:
     """The sittings that have both a student and a score."""
     return sittings.filter(F.col("student_id").isNotNull() & F.col("score").isNotNull())
@@ -199,15 +204,23 @@ def results_by_practice(
 def retention(sittings: DataFrame) -> DataFrame:
     """Of the ``n_starters`` who first practised in a UTC month, the ``n_active`` in each month from then on.
 
+    The months run up to the last in which any student practised, also those in which none of a cohort did.
     A student is reduced to the set of months in which they practised, which the calendar bounds.
     """
-    starters = F.max("n_active").over(Window.partitionBy("first_month"))
-    return (
+    cohorts = (
         sittings.filter(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(F.collect_set(utc_month("taken_at")).alias("months"))
-        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month_start"))
-        .groupBy("first_month", "month_start")
-        .agg(F.count("*").alias("n_active"))
-        .withColumns({"n_starters": starters, "share_active": F.col("n_active") / starters})
+        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+        .groupBy("first_month", "month")
+        .count()
+        .groupBy("first_month")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"))
     )
+    last = sittings.filter(F.col("student_id").isNotNull()).agg(utc_month(F.max("taken_at")).alias("last_month"))
+    active, starters = (F.zeroifnull(F.try_element_at("active", month)) for month in ("month_start", "first_month"))
+    figures = {"n_active": active, "n_starters": starters, "share_active": active / starters}
+    later = F.explode(F.sequence(F.lit(0), F.months_between("last_month", "first_month").cast("int")))
+    months = attach(cohorts, last, []).withColumn("later", later)
+    months = months.withColumn("month_start", F.add_months("first_month", "later"))
+    return months.select("first_month", "month_start", *named(figures))

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.scores import PASS_MARK
-from gradeloom.operators import audits
+from gradeloom.operators import audits, release
+from gradeloom.operators.joins import attach_dimension
+from gradeloom.sources.files import require_writable, write_report
+from gradeloom.sources.folders import Folder
+from gradeloom.sources.local import local_frame
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
+from gradeloom.sources.scratch import output_folder
 from gradeloom.sources.tables import read_table
 
+# The traits by which a student could be recognized, in the order in which a release hides them.
+HIDING_ORDER = ("school_id", "district_id", "parent_education", "student_group", "gender", "lunch", "test_prep")
+
+_log = logging.getLogger(__name__)
+
 
 def pass_mark_bunching(spark: SparkSession, data_dir: str, mark: int = PASS_MARK, width: int = 3) -> DataFrame:
     """Show which schools have suspiciously many narrow passes for their number of narrow fails."""
@@ -20,6 +32,26 @@ def reidentification_risk(spark: SparkSession, data_dir: str, min_count: int = 5
     return audits.disclosure_risk(read_table(spark, data_dir, "students"), ["school_id"], ATTRIBUTES, min_count)
 
 
+def anonymous_release(
+    spark: SparkSession, data_dir: str, min_count: int = 5, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Release the records without ids, hiding school and attributes until five students share what is left.
+
+    The release is ``output/records``. ``output/withheld`` says how many students are not in it.
+    """
+    folder = Folder(spark, output_folder(spark, output, "anonymous_release"))
+    require_writable(folder.child("records"), overwrite)
+    students, schools = (read_table(spark, data_dir, name) for name in ("students", "schools"))
+    placed = attach_dimension(students, schools.select("school_id", "district_id"), ["school_id"])
+    records = placed.select("student_id", "school_id", "district_id", *ATTRIBUTES, *SCORES)
+    released, n_withheld = release.anonymize(records, "student_id", HIDING_ORDER, min_count)
+    _log.info("%d students are withheld", n_withheld)
+    write_report(local_frame(spark, [(n_withheld,)], "n_withheld bigint"), folder.child("withheld").path, overwrite=True)
+    # Sorting keeps the order of the rows from giving their ids away.
+    shuffled = released.orderBy(*SCORES, *HIDING_ORDER)
+    return write_report(shuffled, folder.child("records").path, overwrite=overwrite)
+
+
 def school_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each school's repeated, late, unmarked and impossible practice results, to follow them up."""
     return audits.feed_quality(read_table(spark, data_dir, "sittings"), ["school_id"])

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.functions.scores import PASS_MARK
+from gradeloom.functions.scores import PASS_MARK, subject_of
 from gradeloom.functions.times import micros_between, utc_month
-from gradeloom.models import difficulty
-from gradeloom.operators import growth, practice, sketches
+from gradeloom.models import difficulty, panel
+from gradeloom.operators import equating, growth, practice, sketches, survival
+from gradeloom.sources.files import write_report
 from gradeloom.sources.schemas import SCORES
+from gradeloom.sources.scratch import output_folder
 from gradeloom.sources.tables import read_table
 
 DELAY_QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
+MONTH_STARTS = (*(f"2024-{month}-01" for month in (10, 11, 12)), *(f"2025-0{month}-01" for month in range(1, 7)))
 
 
-def _practice_and_final(spark: SparkSession, data_dir: str) -> DataFrame:
+def _practice_and_final(spark: SparkSession, data_dir: str, as_of: date | str | None = None) -> DataFrame:
     students, sittings = (read_table(spark, data_dir, name) for name in ("students", "sittings"))
+    if as_of:
+        sittings = sittings.filter(practice.known_before(F.lit(date.fromisoformat(str(as_of)))))
     return growth.practice_and_final(students, sittings, SCORES)
 
 
@@ -59,9 +65,40 @@ def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.growth_percentiles(_practice_and_final(spark, data_dir))
 
 
-def early_warning_thresholds(spark: SparkSession, data_dir: str, mark: int = PASS_MARK) -> DataFrame:
-    """For each practice level at which students might be warned, the final fails caught and the false alarms."""
-    return growth.warning_thresholds(_practice_and_final(spark, data_dir), mark)
+def early_warning_thresholds(
+    spark: SparkSession, data_dir: str, mark: int = PASS_MARK, as_of: date | str | None = None
+) -> DataFrame:
+    """For each practice level at which students might be warned, the final fails caught and the false alarms.
+
+    The levels come from the results known before the date ``as_of``, or else from the whole year.
+    """
+    return growth.warning_thresholds(_practice_and_final(spark, data_dir, as_of), mark)
+
+
+def early_warning_backtest(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date | str] = MONTH_STARTS, mark: int = PASS_MARK
+) -> DataFrame:
+    """Replay the year with only the practice results known at each cut-off, to see how early fails can be flagged."""
+    students, sittings = (read_table(spark, data_dir, name) for name in ("students", "sittings"))
+    return growth.backtest_warnings(students, sittings, SCORES, [date.fromisoformat(str(day)) for day in cutoffs], mark)
+
+
+def time_to_pass(spark: SparkSession, data_dir: str, mark: int = PASS_MARK) -> DataFrame:
+    """Per subject, the share of students who have passed so many days after their first fail."""
+    return survival.passing_curve(survival.waits_for_a_pass(read_table(spark, data_dir, "sittings"), mark), ["subject"])
+
+
+def tutoring_effect(spark: SparkSession, data_dir: str, roster: str = "tutoring") -> DataFrame:
+    """Estimate the points that tutoring adds, net of each student's own level and of everyone's progress."""
+    enrolments = read_table(spark, data_dir, "rosters").filter(F.col("roster_name") == roster)
+    effects = panel.enrolment_effect(read_table(spark, data_dir, "sittings"), enrolments, list(map(subject_of, SCORES)))
+    return effects.withColumnRenamed("n_enrolled", "n_tutored")
+
+
+def paper_equating(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Write a table that converts each practice paper's raw scores to the scale of the final exam."""
+    table = equating.equate_papers(*(read_table(spark, data_dir, name) for name in ("sittings", "students")), SCORES)
+    return write_report(table, output_folder(spark, output, "paper_conversions"), overwrite=overwrite)
 
 
 def practice_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.models import difficulty, risk, tree, value_added
-from gradeloom.plans import comparisons, practice, predictions, schools
-from gradeloom.sources.local import MAX_LOCAL_BYTES, local_frame
+from gradeloom.models import risk, sparse, tree, value_added, weighting
+from gradeloom.plans import audits, comparisons, practice, predictions, schools
+from gradeloom.sources.local import local_frame
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
+from gradeloom.sources.scratch import shared_root
 from gradeloom.sources.tables import read_table
-from tests.support import assert_rows, grouped, once, read_records, rows_of, settings, write_tables
+from tests.support import assert_rows, grouped, once, read_records, rows_of, write_tables
 
 SUBJECTS = dict(zip(("math", "reading", "writing"), SCORES))
 
@@ -140,10 +142,20 @@ def test_absence_weights_match_raking_row_by_row(spark, data_dir):
     assert_rows(predictions.absence_weights(spark, data_dir), raked(read_records(data_dir, "students"), 10))
 
 
-def test_raking_stays_in_spark_when_the_cells_are_too_many(spark, awkward_dir, as_if_large):
-    with settings(spark, {MAX_LOCAL_BYTES: "0"}):
-        result = predictions.absence_weights(spark, awkward_dir, iterations=2)
-    assert_rows(result, raked(read_records(awkward_dir, "students"), 2))
+@pytest.mark.parametrize("job", [predictions.absence_weights, practice.paper_difficulty])
+def test_iterating_leaves_no_table_per_step(spark, small_dir, job):
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.glob("*/scratch-*"))
+    assert not job(spark, small_dir, iterations=4).isEmpty()
+    assert 1 <= len(set(root.glob("*/scratch-*")) - before) <= 2
+
+
+def test_a_fit_that_does_not_converge_raises(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(weighting, "MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(sparse, "MAX_STEPS", 1)
+    for job in (comparisons.prep_effect_weighted, schools.school_value_added):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            job(spark, small_dir)
 
 
 def additive_fit(labels, values):
@@ -164,12 +176,10 @@ def test_value_added_matches_least_squares_on_dummies(spark, data_dir):
     assert_rows(schools.school_value_added(spark, data_dir), [(*row, row[2] - row[3]) for row in means], 1e-7)
 
 
-@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["in Spark", "locally"])
-def test_additive_fit_with_nested_and_null_labels(spark, limit):
+def test_additive_fit_with_nested_and_null_labels(spark):
     rows = [(n, "xyz"[n % 3], [None, "u", "u"][n % 3], [None, ""][n % 5 < 2], n * n % 17) for n in range(30)]
     df = local_frame(spark, rows, "id int, a string, b string, c string, score int")
-    with settings(spark, {MAX_LOCAL_BYTES: limit}):
-        fitted = value_added.with_additive_fit(df, ["a", "b", "c"], "score").select("id", "fitted")
+    fitted = value_added.with_additive_fit(df, ["a", "b", "c"], "score").select("id", "fitted")
     assert_rows(fitted, list(enumerate(additive_fit([row[1:4] for row in rows], [row[4] for row in rows]))))
 
 
@@ -215,9 +225,40 @@ def test_paper_ease_matches_alternating_means(spark, data_dir):
     assert_rows(practice.paper_difficulty(spark, data_dir), alternating_means(data_dir, 10))
 
 
-def test_paper_ease_stays_in_spark_when_the_papers_are_too_many(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(difficulty, "MAX_MATRIX_PAPERS", 2)
-    assert_rows(practice.paper_difficulty(spark, awkward_dir, iterations=3), alternating_means(awkward_dir, 3))
+def test_tutoring_effect_matches_least_squares_on_dummies(spark, data_dir):
+    joined = [r for r in read_records(data_dir, "rosters") if r["roster_name"] == "tutoring" and r["joined_on"]]
+    starts = {student: min(r["joined_on"] for r in own) for student, own in grouped(joined, "student_id").items()}
+    by_subject = grouped((s for s in once(data_dir) if None not in (s["student_id"], s["score"])), "subject")
+    expected = [(subject, 0, 0, None, None) for subject in SUBJECTS if subject not in by_subject]
+    for subject in SUBJECTS.keys() & by_subject:
+        days, students = zip(*((s["taken_at"].date(), s["student_id"]) for s in by_subject[subject]))
+        tutored = np.array([student in starts and day >= starts[student] for student, day in zip(students, days)])
+        months = np.array([12 * day.year + day.month for day in days])
+        student = np.unique(students, return_inverse=True)[1]
+        columns = [[s["score"] for s in by_subject[subject]], tutored, *(months == month for month in set(months))]
+        y, *terms = (column - (np.bincount(student, column) / np.bincount(student))[student] for column in columns)
+        design = np.array(terms).T
+        fit = np.linalg.lstsq(design, y)[0]
+        x = design[:, 0] - design[:, 1:] @ np.linalg.lstsq(design[:, 1:], design[:, 0])[0]
+        std_error = np.linalg.norm(np.bincount(student, x * (y - design @ fit))) / (x @ x)
+        expected.append((subject, len(y), tutored.sum(), fit[0], std_error))
+    assert_rows(practice.tutoring_effect(spark, data_dir), expected, 1e-7)
+
+
+def test_a_release_hides_traits_until_five_students_are_alike(spark, data_dir, tmp_path):
+    districts = {school["school_id"]: school["district_id"] for school in read_records(data_dir, "schools")}
+    waiting = [{**s, "district_id": districts.get(s["school_id"])} for s in read_records(data_dir, "students")]
+    released = []
+    for n_hidden in range(8):
+        groups = grouped(({**s, "n_hidden": n_hidden} for s in waiting), "n_hidden", *audits.HIDING_ORDER[n_hidden:])
+        hidden = dict.fromkeys(audits.HIDING_ORDER[:n_hidden])
+        released += [s | hidden for group in groups.values() if len(group) >= 5 for s in group]
+        waiting = [s for group in groups.values() if len(group) < 5 for s in group]
+    result = audits.anonymous_release(spark, data_dir, output=str(tmp_path))
+    columns = ["school_id", "district_id", *ATTRIBUTES, *SCORES, "n_hidden"]
+    assert spark.read.parquet(str(tmp_path / "records")).columns == columns
+    assert_rows(result, [tuple(s[name] for name in columns) for s in released])
+    assert_rows(spark.read.parquet(str(tmp_path / "withheld")), [(len(waiting),)])
 
 
 def weighted_effects(students, probabilities):
