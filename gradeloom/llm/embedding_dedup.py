@@ -9,6 +9,7 @@ links, and a few links that connect them, without any list of all pairs.
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -56,18 +57,17 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, index: Hammi
     gives an empty one.
     """
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    usable = F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", usable.eqNullSafe(True).alias("usable"))
-    linkable = rows.filter("usable").drop("usable")
+    usable = (F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)).eqNullSafe(True)
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", usable.alias("usable"))
+    linkable, same = rows.filter("usable").drop("usable"), ["label", "embedding"]
     with Workspace() as work:
-        merged = linkable.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+        merged = linkable.groupBy(*same).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         vectors = work.keep(work.table(merged.withColumn("node", F.monotonically_increasing_id())))
         found = work.table(_search(vectors, threshold, index, work))
         components = smallest_in_component(vectors, find_roots(found.select("node", "neighbour"), work), "first")
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
         outcomes = work.keep(work.table(components.join(counts, "node", "left")))
     by_vector = vectors.drop("first").join(outcomes, "node")
-    same = ["label", "embedding"]
     linked = attach(linkable, by_vector, same, "inner", find_hot_keys(linkable, same), match_nulls=False)
     n_links = F.col("copies") - 1 + F.zeroifnull("n_others")
     alone = rows.filter(~F.col("usable")).select("vec_id", F.lit(0).cast("long"), "vec_id")
@@ -77,7 +77,9 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, index: Hammi
 
 def _fit(vectors: DataFrame, threshold: float, index: HammingIndex) -> Quantiser:
     """Fit the code to those sampled vectors that have the most common dimension."""
-    drawn = vectors.select("embedding").orderBy(F.xxhash64("embedding")).limit(index.sample_size).toArrow()
+    stride = math.ceil(vectors.count() / index.sample_size) or 1
+    thinned = vectors.filter(F.xxhash64("label", "embedding") % stride == 0).select("embedding")
+    drawn = thinned.orderBy(F.hash("embedding")).limit(index.sample_size).toArrow()
     sample = list(drawn["embedding"].to_numpy()) or [np.ones(1)]
     dimension = Counter(map(len, sample)).most_common(1)[0][0]
     sample = unit_vectors(np.array([vector for vector in sample if len(vector) == dimension]))

@@ -24,7 +24,7 @@ SCRIPTS = (
 ).split()
 
 # The split pattern that belongs to byte-level BPE rank files.
-_BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The byte-level encoder cannot take a word of any length, so it gets a longer one in parts of this many characters.
 _LONGEST_WORD = 512
 _WORDS_AT_ONCE = 2**14
@@ -62,7 +62,7 @@ class FertilityGauge:
         self._is_byte = np.array(self._pieces.is_byte(list(range(self._pieces.get_piece_size()))))
         lines = map(bytes.split, byte_pair_ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._byte_pairs = tiktoken.Encoding("gauge", pat_str=_BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._byte_pairs = tiktoken.Encoding("gauge", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._script_of = np.zeros(2**16, np.uint8)
         characters = "".join(map(chr, range(len(self._script_of))))
         for number, script in enumerate(SCRIPTS, 1):

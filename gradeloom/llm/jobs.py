@@ -44,7 +44,9 @@ URL_RULES = [
 # The result of ``url_verdicts`` in plain DuckDB SQL, which tries every rule on every page.
 URL_VERDICTS_SQL = f"""
 WITH rules (verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
-parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages
+),
 parsed AS (
     SELECT page_id, translate(part.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.path AS path FROM parts
 )

@@ -187,10 +187,14 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
 def _are_similar(one: Column, other: Column, threshold: float) -> Column:
     """Whether two sets reach a Jaccard similarity, which is stated in terms of their overlap."""
     needed = (F.size(one) + F.size(other)) * (threshold / (1 + threshold)) - 1e-9
-    return (F.least(F.size(one), F.size(other)) >= needed) & (F.size(one) - F.size(F.array_except(one, other)) >= needed)
+    overlap = F.size(one) - F.size(F.array_except(one, other))
+    return (F.least(F.size(one), F.size(other)) >= needed) & (overlap >= needed)
 
 
-def _links_to_leaders(followers: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _links_to_leaders(
+    followers: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The links that comparing each line with each of its different leaders confirms."""
     texts = candidates.select("node", "line")
     pairs = followers.select("node", "leader").distinct().join(texts, "node")
     pairs = attach(pairs, texts.toDF("leader", "leading_line"), ["leader"], "inner", hot, match_nulls=False)
@@ -206,7 +210,8 @@ def _unsettled_buckets(followers: DataFrame, hot: HotKeys, roots: DataFrame) ->
     rooted = attach(with_roots(followers, roots), roots.toDF("leader", "main"), ["leader"], hot=hot, match_nulls=False)
     rooted = rooted.withColumn("stray", F.col("root") != F.coalesce("main", "leader"))
     counts = F.count("*").alias("n_lines"), F.count_if("stray").alias("n_strays")
-    mixed = rooted.groupBy("leader", "bucket").agg(*counts, (F.min("root") < F.max("root")).alias("mixed")).filter("mixed")
+    is_mixed = F.min("root") < F.max("root")
+    mixed = rooted.groupBy("leader", "bucket").agg(*counts, is_mixed.alias("mixed")).filter("mixed")
     return attach(rooted, mixed, ["leader", "bucket"], "inner", hot, match_nulls=False).drop("leader", "main", "mixed")
 
 

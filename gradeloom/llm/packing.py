@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gradeloom.llm.corpus import arrow_schema
 from gradeloom.llm.word_index import Describe, WordIndex, id_lists, split_on_whitespace
 from gradeloom.operators.ordering import Ordering, row_number
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
 
 _ID_BYTES = 4
-_PIECES = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
+_PIECES = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY"
 _SLOTS = "length LONG, first_rank LONG, end_rank LONG, repeats LONG, first_sequence LONG, first_offset LONG"
 
 
@@ -57,6 +58,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     _require_separate_words(tokenizer)
     # A tokenizer leaves a cache behind in each of its threads, so a worker loads one, and runs it in one thread.
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    schema = arrow_schema(_PIECES)
 
     def make_tokenizer() -> Describe:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,10 +72,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
                 pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
-        return pa.record_batch(list(map(pa.array, zip(*pieces), _PIECES.values())), list(_PIECES))
+        return pa.record_batch(list(zip(*pieces)), schema=schema)
 
-    schema = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY"
-    return WordIndex(docs, split_on_whitespace).look_up(make_tokenizer, cut, schema)
+    return WordIndex(docs, split_on_whitespace).look_up(make_tokenizer, cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

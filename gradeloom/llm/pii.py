@@ -24,6 +24,7 @@ from gradeloom.llm.crf import Crf, train_crf
 from gradeloom.llm.word_shapes import Shaper, passes_luhn
 
 _TAGGED_BYTES = 2**21
+_USER = "[A-Za-z0-9._%+-]"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 
 
@@ -55,7 +56,7 @@ def _is_phone(match: str) -> bool:
 # By kind, a pattern and the test that a match must pass. A match can start only where a run of its first characters
 # does, or where the last match ended. Saying so changes no result, and keeps the search linear on long runs.
 PATTERNS = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"), bool),
+    "email": (regex.compile(rf"(?:\G|(?<!{_USER})){_USER}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"), bool),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
@@ -115,8 +116,8 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 20_000) -> Tagger:
     rows, the model finds nothing and only the patterns apply.
     """
     rows = labelled.select(whole_text(), "spans").orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
-    texts = rows["text"].to_pylist()
-    marked = [[span for span in spans or [] if span and None not in span.values()] for spans in rows["spans"].to_pylist()]
+    texts, labels = rows.to_pydict().values()
+    marked = [[span for span in spans or [] if span and None not in span.values()] for spans in labels]
     kinds = [*PATTERNS, *sorted({span["kind"] for spans in marked for span in spans} - set(PATTERNS))]
     shaper = Shaper()
     tokens = shaper.tokenize("\n".join(texts))
@@ -152,7 +153,9 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_text(rows, F.when(F.isnotnull("row.text"), F.col("redacted")))
 
 
-def _per_text(tagger: Tagger, result: Callable[[str, list[Span]], object], sql_type: str, arrow_type: pa.DataType) -> Column:
+def _per_text(
+    tagger: Tagger, result: Callable[[str, list[Span]], object], sql_type: str, arrow_type: pa.DataType
+) -> Column:
     """A column of some ``result`` of each text and its spans."""
 
     @F.arrow_udf(sql_type)

@@ -76,7 +76,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return once.join(firsts, "key", "left_semi").select("row.*")
 
 
-def close_fingerprints(fingerprints: DataFrame, max_distance: int, work: Workspace, block_size: int = 1024) -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, max_distance: int, work: Workspace, block_size: int = 1024
+) -> DataFrame:
     """Links that connect distinct fingerprints, given as ``node``, just as all pairs within ``max_distance`` would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys find fingerprints that differ in 0 to {MAX_DISTANCE} bits")

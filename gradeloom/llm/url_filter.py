@@ -80,10 +80,11 @@ def _longest_rules(urls: DataFrame, rules: DataFrame, work: Workspace) -> DataFr
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame, work: Workspace) -> DataFrame:
-    """Give each point the ``stack`` of the ``value`` of every ``prefix`` that its ``key`` starts with, shortest first."""
+    """Give each point a ``stack``: the ``value`` of every ``prefix`` of its ``key``, shortest first."""
     start = F.col("prefix").cast("binary")
+    end = F.concat(start, F.lit(_END_OF_PREFIX))
     push = F.struct(start.alias("key"), F.lit(1).alias("step"), F.col("value").alias("pushed"))
-    pop = F.struct(F.concat(start, F.lit(_END_OF_PREFIX)).alias("key"), F.lit(-1).alias("step"), F.lit(None).alias("pushed"))
+    pop = F.struct(end.alias("key"), F.lit(-1).alias("step"), F.lit(None).alias("pushed"))
     bounds = work.table(prefixes.select(F.inline(F.array(push, pop))))
     bounds = work.table(Ordering(bounds, [], ["key"]).scan(bounds, height=running_sum(F.col("step"))).drop("step"))
     deepest = bounds.agg(F.max("height")).first()[0] or 1

@@ -26,7 +26,7 @@ def compare_all_rows(rows: list[tuple]) -> list[tuple]:
     links = [(a, b) for a, b in alike if usable[a][1] @ usable[b][1] >= 0.98]
     reach, n_links = components(range(len(rows)), links), Counter(end for link in links for end in link)
     firsts = [min({rows[other][0] for other in reach[number]} - {None}, default=None) for number in range(len(rows))]
-    return in_order((row[0], n_links[number], firsts[number], row[0] == firsts[number]) for number, row in enumerate(rows))
+    return in_order((row[0], n_links[n], firsts[n], row[0] == firsts[n]) for n, row in enumerate(rows))
 
 
 def test_odd_rows_chains_and_a_tiled_crowd(spark, as_if_large):
@@ -37,7 +37,8 @@ def test_odd_rows_chains_and_a_tiled_crowd(spark, as_if_large):
     vectors = [*scattered, *crowd, *chain, *[scattered[1]] * 20, scattered[2] * 1e-20, scattered[2] * 1e30]
     rows = [(1000 - number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
     same = scattered[3].tolist()
-    rows += [(1, same, 2), (2, same, None), (3, same, None), (None, same, 1), (4, same, 3), (4, same, 3), (None, same, 4)]
+    rows += [(1, same, 2), (2, same, None), (3, same, None), (None, same, 1)]
+    rows += [(4, same, 3), (4, same, 3), (None, same, 4)]
     broken = [None, [], [0.0] * 16, [None, *same[1:]], [math.nan, *same[1:]], [-math.inf, *same[1:]]]
     rows += [(10 + number, vector, 1) for number, vector in enumerate(broken * 2)]
     rows += [(30, [1.0, 2.0, 0.0], 1), (31, [1.0, 2.1, -0.0], 1), (32, [1.0, 2.0, -0.0], 1), (33, same * 2, 1)]

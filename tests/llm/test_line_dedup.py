@@ -47,7 +47,8 @@ def test_matches_comparing_all_pairs(spark, as_if_large):
     lines = crowd + drift + ["Accept all cookies"] * 70 + [prose(seed, 12) for seed in range(10, 40)]
     draw.shuffle(lines)
     rows = [(100 + start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
-    rows += [(None, "short\nshort\nshorts"), (1, None), (2, ""), (3, "\n \n\t\n"), (4, "short\n\nown\r\n"), (5, "short")]
+    rows += [(None, "short\nshort\nshorts"), (1, None), (2, ""), (3, "\n \n\t\n")]
+    rows += [(4, "short\n\nown\r\n"), (5, "short")]
     rows += [(6, prose(3, 9)), (6, prose(3, 9)), (7, prose(4, 9000)), (8, edited(prose(4, 9000), 50, draw))]
     # The first two lines share exactly four of their five shingles, and the last two share three.
     rows += [(9, "abcdefghijk\nabcdefghijkl\nABCDEFGHIJ\nABCDEFGHIJKL")]
@@ -57,7 +58,8 @@ def test_matches_comparing_all_pairs(spark, as_if_large):
 
 def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark):
     draw = random.Random(3)
-    pairs = [(line := prose(seed, 8 + seed % 50), line[: round(len(line) * draw.uniform(0.78, 0.88))]) for seed in range(1500)]
+    lines = (prose(seed, 8 + seed % 50) for seed in range(1500))
+    pairs = [(line, line[: round(len(line) * draw.uniform(0.78, 0.88))]) for line in lines]
     result = dict(collect(dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs))))), "doc_id", "text"))
     found = {doc_id for doc_id, text in result.items() if "\n" not in text}
     similar = {doc_id for doc_id, pair in enumerate(pairs) if jaccard(*map(shingles, pair)) >= Fraction(4, 5)}

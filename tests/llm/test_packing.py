@@ -45,7 +45,8 @@ def test_patterns_equal_placing_the_pieces_one_by_one(seed):
             sequences.append(length)
     planned = [pattern for pattern in plan_patterns(Counter(lengths), 64) for _ in range(pattern.n_sequences)]
     assert sorted(pattern.used for pattern in planned) == sorted(sequences)
-    assert sorted(length for each in planned for length, repeats in each.runs for _ in range(repeats)) == sorted(lengths)
+    placed = (length for pattern in planned for length, repeats in pattern.runs for _ in range(repeats))
+    assert sorted(placed) == sorted(lengths)
 
 
 def test_sequences_hold_every_id_once_and_then_padding(spark, word_tokenizer, as_if_large):
@@ -67,7 +68,8 @@ def test_sequences_hold_every_id_once_and_then_padding(spark, word_tokenizer, as
 
 
 def test_job_has_checksums_and_little_padding(spark, mixed_rows, mixed_dir, word_tokenizer):
-    result = collect(jobs.sequence_packing(spark, mixed_dir), "doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id")
+    columns = "doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id"
+    result = collect(jobs.sequence_packing(spark, mixed_dir), *columns)
     expected = in_order((*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(mixed_rows, word_tokenizer, 2048))
     assert in_order(row[:5] for row in result) == expected
     assert sum(row[2] for row in result) > 0.98 * 2048 * len({row[5] for row in result})

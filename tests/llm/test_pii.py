@@ -37,7 +37,9 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(digit if place % 2 == 0 else 2 * digit - 9 * (digit > 4) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
@@ -104,11 +106,14 @@ def test_accuracy_on_held_out_lines(spark, tagger):
 def test_redaction_covers_patterns_and_model_and_leaves_the_rest(spark, tagger):
     redacted = {
         "😀 Mail jo.doe@mail.example.com today": "😀 Mail <EMAIL> today",
-        "Ask Dr. Jane Roe on (555) 010-9999 or\nat jane [at] example [dot] org": "Ask Dr. <NAME> on <PHONE> or\nat <EMAIL>",
+        "Ask Dr. Jane Roe on (555) 010-9999 or\nat jane [at] example [dot] org": (
+            "Ask Dr. <NAME> on <PHONE> or\nat <EMAIL>"
+        ),
         'set token = "04dbebab91ab85687d33eeaaf9ac699e" on 10.0.0.7': 'set token = "<SECRET>" on <IP>',
         "both at once +4222222222222 here": "both at once <PHONE> here",
     }
-    clean = [*odd_documents(), (20, "Version 2.0 of the Apache License came out on 2004-01-15, as order 1234567812345678.")]
+    lookalikes = "Version 2.0 of the Apache License came out on 2004-01-15, as order 1234567812345678."
+    clean = [*odd_documents(), (20, lookalikes)]
     docs = documents(spark, [*enumerate(redacted, 30), *clean])
     assert collect(redact_personal_data(docs, tagger)) == as_documents([*enumerate(redacted.values(), 30), *clean])
     assert find_personal_data(docs, tagger).count() == len(redacted) + len(clean)

@@ -62,7 +62,7 @@ def test_bands_follow_the_script_and_survive_a_flood_of_copies(spark, vocabulari
 def test_labelled_prose_is_kept_and_the_bands_catch_junk_that_the_base_rules_miss(spark, sample_dir):
     quality = {row["doc_id"]: row["quality"] for row in read_records(sample_dir, "labels")}
     judged = collect(jobs.fertility_quality(spark, sample_dir), "doc_id", "base_failed", "kept")
-    kept = Counter((quality[doc_id], kept) for doc_id, base_failed, kept in judged if doc_id in quality and not base_failed)
+    kept = Counter((quality[doc_id], kept) for doc_id, failed, kept in judged if doc_id in quality and not failed)
     assert kept[1, False] <= 0.005 * kept[1, True]
     assert kept[0, False] >= 2 * kept[0, True]
 

@@ -31,7 +31,8 @@ def test_segments_two_bits_apart_share_a_codeword(spark):
     flips = [1 << one ^ 1 << other for one, other in combinations(range(24), 2)]
     segments = [((centre ^ flip) % 2**23,) for centre in centres for flip in [0, *flips]]
     decoded = local_frame(spark, segments, "segment LONG").select("segment", *nearby_codewords(F.col("segment")))
-    nearby = {segment: {top ^ error for error in errors} for segment, top, errors in collect(decoded.toDF("a", "b", "c"))}
+    rows = collect(decoded.toDF("segment", "top", "errors"))
+    nearby = {segment: {top ^ error for error in errors} for segment, top, errors in rows}
     assert set(map(len, nearby.values())) == {1, 6}
     assert all(nearby[centre] & nearby[(centre ^ flip) % 2**23] for centre in centres for flip in flips)
 
@@ -57,7 +58,7 @@ def test_job_matches_comparing_all_pairs(spark, mixed_rows, mixed_dir):
     reach = components(fingerprints, close_pairs(fingerprints, 3))
 
     def smallest_id(fingerprint: int) -> int | None:
-        return min((doc_id for doc_id, other in rows if other in reach[fingerprint] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, other in rows if other in reach[fingerprint]} - {None}, default=None)
 
     expected = in_order((doc_id, f"{fingerprint:016x}", smallest_id(fingerprint)) for doc_id, fingerprint in rows)
     assert collect(jobs.simhash_groups(spark, mixed_dir)) == expected

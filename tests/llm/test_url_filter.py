@@ -16,7 +16,8 @@ RULES = "verdict STRING, host STRING, path STRING"
 
 ODD_URLS = [
     *(None, "", "example.org/es/", "://", "http://", "http://org", "http://org/", "http://example.org?x=/es/"),
-    *("HTTP://WWW.Example.ORG/es/A#b", "http://example.org/ES/", "http://badexample.org/es/", "http://example.org/en/1"),
+    *("HTTP://WWW.Example.ORG/es/A#b", "http://example.org/ES/", "http://badexample.org/es/"),
+    *("http://example.org/en/1", "http://example.org/en/"),
     *("http://example.org:80/es/", "http://É.com/de/ü", "a?b=http://x.com/fr/://y", "http://a\n.com/de/\n😀"),
     "http://" + "a." * 5000 + "com/de/" + "b" * 50_000,
 ]
@@ -55,7 +56,8 @@ def test_nested_rules_and_odd_rows_across_slices(spark, as_if_large):
 
 def test_either_table_may_be_empty(spark):
     page = local_frame(spark, [(1, "http://a.org/b", "stale")], f"{PAGES}, verdict STRING")
-    assert collect(judge_urls(page, local_frame(spark, [], RULES)), "host", "rule", "verdict") == [("a.org", None, "allow")]
+    judged = judge_urls(page, local_frame(spark, [], RULES))
+    assert collect(judged, "host", "rule", "verdict") == [("a.org", None, "allow")]
     assert judge_urls(page.limit(0), local_frame(spark, jobs.URL_RULES, RULES)).count() == 0
 
 
