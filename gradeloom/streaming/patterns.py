@@ -79,7 +79,11 @@ class RetakePairs(LiveJob):
 
 
 class FailAlerts(LiveJob):
-    """An alert per run of three or more fails in a subject. A late pass revises or withdraws it."""
+    """An alert per run of three or more fails in a subject. A late pass revises or withdraws it.
+
+    The history is read back only to the last pass of the students in a batch, or to their first
+    sitting if a new one is older than that pass. ``milestones`` keeps those two times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, mark: int = PASS_MARK) -> None:
         super().__init__(spark, folder)
@@ -88,13 +92,23 @@ class FailAlerts(LiveJob):
         schema = """first_sitting_id bigint, student_id bigint, subject string, raised_at timestamp,
             run_length bigint, cleared_at timestamp"""
         self.alerts = KeyedTable(spark, self._path("alerts"), schema, ["first_sitting_id"])
+        schema = "student_id bigint, subject string, first_taken_at timestamp, last_passed_at timestamp"
+        self.milestones = KeyedTable(spark, self._path("milestones"), schema, STUDENT_SUBJECT)
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self.history.admit(marked(batch), version)
+        known = self.milestones.look_up(new.select(*STUDENT_SUBJECT), version)
+        reached = known.union(new.select(*STUDENT_SUBJECT, "taken_at", F.when(new.score >= self._mark, new.taken_at)))
+        extremes = F.min("first_taken_at").alias("first_taken_at"), F.max("last_passed_at").alias("last_passed_at")
+        self.milestones.upsert(reached.groupBy(*STUDENT_SUBJECT).agg(*extremes), version)
         if not self.history.exists(before=version):
             self.alerts.upsert(failing_runs(new, self._mark), version)
             return
-        with cached(self.history.related(new, STUDENT_SUBJECT, version, F.lit(True))) as old:
+        last_pass = F.col("last_passed_at")
+        needed = F.when(last_pass < F.col("taken_at"), last_pass).otherwise(F.col("first_taken_at"))
+        earliest = new.groupBy(*STUDENT_SUBJECT).agg(F.min("taken_at").alias("taken_at"))
+        since, _ = _time_span(earliest.join(known, list(STUDENT_SUBJECT)).select(needed.alias("taken_at")), timedelta())
+        with cached(self.history.related(new, STUDENT_SUBJECT, version, F.col("taken_at") >= since)) as old:
             with cached(self._reopened(old, new)) as reopened:
                 begins_there = F.col("first_sitting_id") == F.col("sitting_id")
                 standing = self.alerts.read(before=version).join(reopened, begins_there, "left_semi")

@@ -9,7 +9,9 @@ from gradeloom.operators.patterns import retake_pairs
 from gradeloom.operators.skew import MIN_SLICE_ROWS
 from gradeloom.plans import all_jobs
 from gradeloom.sources.local import local_frame
+from gradeloom.sources.schemas import TABLES
 from gradeloom.streaming.live import SittingLog
+from gradeloom.streaming.patterns import FailAlerts
 from tests.support import add_file, assert_rows, at, settings, work_done, write_tables
 
 N_STORED = 30_000
@@ -21,7 +23,8 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "64k", MIN_SLICE_ROWS: "5
 
 def sitting(number, student_id, day):
     record = {"sitting_id": number, "student_id": student_id, "school_id": student_id, "subject": "math"}
-    return {**record, "score": number % 100, "taken_at": at(days=day, minutes=number % 997), "reported_at": at(days=day)}
+    taken_at = at(days=day, minutes=number % 997)
+    return {**record, "score": number % 100, "taken_at": taken_at, "reported_at": taken_at}
 
 
 def correction(number):
@@ -74,6 +77,20 @@ def test_an_old_repeat_does_not_make_the_whole_log_be_read(spark, tmp_path):
     assert work["read"] < 250_000
 
 
+def test_alerts_read_the_history_only_back_to_the_last_pass(spark, tmp_path):
+    job = FailAlerts(spark, str(tmp_path))
+
+    def deliver(version, records):
+        rows = [[record.get(name) for name in TABLES["sittings"].names] for record in records]
+        job.update(local_frame(spark, rows, TABLES["sittings"]), version)
+
+    deliver(1, [sitting(number, number % 50, number // 150) for number in range(N_STORED)])
+    deliver(2, [sitting(N_STORED + 99, HOT_STUDENT, 210), sitting(N_STORED + 100, HOT_STUDENT, 211)])
+    two_more_fails = [sitting(N_STORED + number, HOT_STUDENT, 212) for number in (101, 102)]
+    assert work_done(spark, lambda: deliver(3, two_more_fails))["read"] < N_STORED / 10
+    assert_rows(job.result().filter(f"first_sitting_id > {N_STORED}").select("run_length"), [(3,)])
+
+
 def test_passes_that_all_precede_the_fails_are_not_compared_with_them(spark):
     sittings = spark.range(400_000).select(
         F.col("id").alias("sitting_id"),
