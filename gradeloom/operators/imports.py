@@ -63,5 +63,5 @@ def latest_records(accepted: DataFrame, file_id: Column, schema: StructType = ST
     Files follow one another by that id, null first, and then by their path.
     """
     last = F.max_by(F.struct(*schema.names, "file_id"), F.struct("file_id", "file_path", "line_no"))
-    students = accepted.withColumn("file_id", file_id).groupBy(KEY).agg(last.alias("last"), F.count("*").alias("n_lines"))
-    return students.select("last.*", "n_lines")
+    students = accepted.withColumn("file_id", file_id).groupBy(KEY)
+    return students.agg(last.alias("last"), F.count("*").alias("n_lines")).select("last.*", "n_lines")

@@ -22,7 +22,7 @@ def waits_for_a_pass(sittings: DataFrame, mark: int = PASS_MARK) -> DataFrame:
     """
     used = marked(sittings).select(*STUDENT_SUBJECT, "taken_at", (F.col("score") >= mark).alias("is_pass"))
     taken_at, is_pass = F.col("taken_at"), F.col("is_pass")
-    first_fail = F.min(F.when(~is_pass, taken_at))
+    first_fail, own = F.min(F.when(~is_pass, taken_at)), Window.partitionBy(*STUDENT_SUBJECT)
 
     def waits(rows: DataFrame) -> DataFrame:
         passed_at = F.min(F.when(is_pass & (taken_at > F.col("failed_at")), taken_at)).alias("passed_at")
@@ -31,7 +31,7 @@ def waits_for_a_pass(sittings: DataFrame, mark: int = PASS_MARK) -> DataFrame:
     spans = per_group(
         used,
         STUDENT_SUBJECT,
-        ordinary=lambda rows: waits(rows.withColumn("failed_at", first_fail.over(Window.partitionBy(*STUDENT_SUBJECT)))),
+        ordinary=lambda rows: waits(rows.withColumn("failed_at", first_fail.over(own))),
         hot=lambda rows: waits(with_cohort_figures(rows, STUDENT_SUBJECT, failed_at=first_fail)),
     )
     n_days = F.datediff(utc_date(F.coalesce("passed_at", "feed_end")), utc_date("failed_at"))

@@ -24,7 +24,12 @@ def corrected_records(students: DataFrame, corrections: DataFrame, fields: Seque
 
 
 def transcripts(
-    records: DataFrame, schools: DataFrame, scale: DataFrame, sittings: DataFrame, rosters: DataFrame, scores: Sequence[str]
+    records: DataFrame,
+    schools: DataFrame,
+    scale: DataFrame,
+    sittings: DataFrame,
+    rosters: DataFrame,
+    scores: Sequence[str],
 ) -> DataFrame:
     """Per record: ``school_name``, ``roster_names``, and ``subjects`` with score, grade and ``practice_scores``.
 

@@ -46,10 +46,11 @@ def anonymous_release(
     records = placed.select("student_id", "school_id", "district_id", *ATTRIBUTES, *SCORES)
     released, n_withheld = release.anonymize(records, "student_id", HIDING_ORDER, min_count)
     _log.info("%d students are withheld", n_withheld)
-    write_report(local_frame(spark, [(n_withheld,)], "n_withheld bigint"), folder.child("withheld").path, overwrite=True)
+    withheld = local_frame(spark, [(n_withheld,)], "n_withheld bigint")
+    write_report(withheld, folder.child("withheld").path, overwrite=True)
     # Sorting keeps the order of the rows from giving their ids away.
-    shuffled = released.orderBy(*SCORES, *HIDING_ORDER)
-    return write_report(shuffled, folder.child("records").path, overwrite=overwrite)
+    unlinked = released.orderBy(*SCORES, *HIDING_ORDER)
+    return write_report(unlinked, folder.child("records").path, overwrite=overwrite)
 
 
 def school_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

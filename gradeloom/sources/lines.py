@@ -9,20 +9,20 @@ from gradeloom.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Turn the UTF-8 files in and below a folder into the shape of ``result_lines``, with each file's ``file_path`` added.
+    """Turn the UTF-8 files in and below a folder into the shape of ``result_lines``, with ``file_path`` added.
 
     ``file_id`` is a hash of the path, so a file keeps its id from run to run. A large file is read
     in blocks by many tasks. Each numbers its own lines, and the sizes of the blocks before it turn
-    those numbers into ``line_no``.
+    those numbers into ``line_no``. A line ends in LF or CR LF.
     """
-    block = ["file_path", "block_start"]
+    block, line = ["file_path", "block_start"], F.col("value")
     # The running ids depend on how files are packed into tasks, so they are fixed before their two uses.
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("running_id"),
-            F.col("value").alias("line_text"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block_start"))

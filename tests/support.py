@@ -139,7 +139,7 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
 
 
 def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]:
-    """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs, and its ``shuffles``."""
+    """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -151,6 +151,5 @@ def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]
     for stage_id in range(first, next_stage()):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
-            shuffled = stage.shuffleWriteRecords()
-            work.update(read=stage.inputRecords(), shuffled=shuffled, written=stage.outputRecords(), shuffles=shuffled > 0)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
     return work

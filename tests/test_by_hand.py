@@ -179,7 +179,8 @@ def test_only_the_lenient_school_stands_out_for_bunching(spark, tmp_path):
 
 
 def test_an_open_wait_counts_only_for_as_long_as_it_was_seen(spark, tmp_path):
-    results = [(1, 10, 0), (1, 60, 2), (2, 90, 0), (2, 10, 5), (2, 90, 5), (3, 10, 0), (3, 20, 1), (3, 70, 8), (4, 10, 0)]
+    results = [(1, 10, 0), (1, 60, 2), (2, 90, 0), (2, 10, 5), (2, 90, 5)]
+    results += [(3, 10, 0), (3, 20, 1), (3, 70, 8), (4, 10, 0)]
     curve = JOBS["time_to_pass"](spark, tables(tmp_path, sittings=math_sittings(*results)))
     assert_rows(curve, [("math", 2, 4, 1, 0, 1 / 4), ("math", 3, 3, 0, 1, 1 / 4), ("math", 8, 2, 1, 1, 1 - 3 / 4 / 2)])
 
@@ -187,9 +188,9 @@ def test_an_open_wait_counts_only_for_as_long_as_it_was_seen(spark, tmp_path):
 def test_raw_scores_convert_to_the_final_scores_of_the_same_rank(spark, tmp_path):
     students = [(number, *[None] * 6, final) for number, final in enumerate([80, 50, 60])]
     data_dir = tables(tmp_path, students=students, sittings=math_sittings((0, 20, 0), (1, 20, 0), (2, 40, 0)))
-    table = JOBS["paper_equating"](spark, data_dir).filter("raw_score IN (0, 20, 30, 40, 100)").drop("subject", "paper_code")
-    expected = [(0, 0, 0.0, 50.0), (20, 2, 1 / 3, 55.0), (30, 0, 2 / 3, 70.0), (40, 1, 5 / 6, 80.0), (100, 0, 1.0, 80.0)]
-    assert_rows(table, expected)
+    table = JOBS["paper_equating"](spark, data_dir).drop("subject", "paper_code")
+    expected = [(0, 0, 0.0, 50.0), (20, 2, 1 / 3, 55.0), (30, 0, 2 / 3, 70.0), (40, 1, 5 / 6, 80.0), (99, 0, 1.0, 80.0)]
+    assert_rows(table.filter("raw_score IN (0, 20, 30, 40, 99)"), expected)
 
 
 def test_warning_thresholds_use_only_what_was_known_by_a_date(spark, few_rows):

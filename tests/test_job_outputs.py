@@ -149,10 +149,12 @@ def test_a_rerun_follows_files_that_grew_shrank_broke_or_were_corrected(spark, t
     files = [([one], [one, two]), ([one, two], [two]), ([one], [one, broken]), ([broken], [one]), ([one], [one])]
     for run in (0, 1):
         lines = [line for file_id, runs in enumerate(files) for line in upload(file_id, awkward.HEADERS[0], *runs[run])]
-        loaded = intake.load_result_files(spark, write_tables(tmp_path / str(run), result_lines=lines), str(tmp_path / "out"))
+        data_dir = write_tables(tmp_path / str(run), result_lines=lines)
+        loaded = intake.load_result_files(spark, data_dir, str(tmp_path / "out"))
     expected = [(0, "loaded", 2, None, 2), (2, "malformed", 2, 3, 0), *((n, "loaded", 1, None, 1) for n in (1, 3, 4))]
     assert_rows(loaded, expected)
-    table = KeyedTable(spark, str(tmp_path / "out"), "file_id bigint, line_no int, student_id bigint", ["file_id", "line_no"])
+    columns = "file_id bigint, line_no int, student_id bigint"
+    table = KeyedTable(spark, str(tmp_path / "out"), columns, ["file_id", "line_no"])
     assert_rows(table.read(), [(0, 2, 1), (0, 3, 2), (1, 2, 2), (3, 2, 1), (4, 2, 1)])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -139,7 +140,7 @@ def test_top_lists_with_and_without_ties(students):
 
 @pytest.mark.parametrize("n_ranges", [128, 129, 5000])
 def test_scales_of_any_size_take_fractional_and_infinite_bounds(spark, n_ranges):
-    ranges = [(f"g{n}", n / 2 - 0.25, n / 2 + 0.25) for n in range(n_ranges - 1)] + [("any", -float("inf"), float("inf"))]
+    ranges = [(f"g{n}", n / 2 - 0.25, n / 2 + 0.25) for n in range(n_ranges - 1)] + [("any", -math.inf, math.inf)]
     scale = local_frame(spark, ranges, "grade string, lo double, hi double")
     scores = local_frame(spark, [("old", score) for score in (None, -1, 0, 7, 2**31 - 1)], "grade string, score int")
     expected = [(None, None), ("any", -1), ("g0", 0), ("g14", 7), ("any", 2**31 - 1)]

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from gradeloom.plans import all_jobs
-from tests.support import plan_of
+from gradeloom.sources.tables import read_table
+from tests.support import plan_of, work_done
 
 JOBS = all_jobs()
 
@@ -37,10 +38,27 @@ JOBS = all_jobs()
         ("student_progress", 1),
     ],
 )
-def test_number_of_shuffles(spark, small_dir, name, shuffles):
+def test_number_of_shuffles_in_the_last_step(spark, small_dir, name, shuffles):
     assert len(re.findall(r"- Exchange ", plan_of(JOBS[name](spark, small_dir)))) == shuffles
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "share"),
+    [
+        ("grade_by_scale", "students", 0.05),
+        ("standardize", "students", 0.05),
+        ("impute_by_regression", "students", 0.05),
+        ("parse_result_lines", "result_lines", 0.1),
+        ("validate_results", "submissions", 1),
+        # At most one count per student and subject, which schools of fifty students hardly combine.
+        ("score_outliers", "students", 3),
+    ],
+)
+def test_rows_shuffled_in_all_steps_as_a_share_of_the_table(spark, sample_dir, name, table, share):
+    work = work_done(spark, lambda: JOBS[name](spark, sample_dir).write.format("noop").mode("overwrite").save())
+    assert 0 < work["shuffled"] <= share * read_table(spark, sample_dir, table).count()
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = plan_of(JOBS["filter_students"](spark, small_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(math_score,80\).*In\(student_group", plan)

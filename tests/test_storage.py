@@ -78,7 +78,7 @@ def test_other_columns_are_refused(spark, tmp_path, header):
 def test_a_malformed_file_fails_the_read(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text("\n".join([HEADERS[0], *[GOOD_LINE] * 5]))
     (tmp_path / "b.csv").write_text(second_file)
-    for query in (lambda rows: rows.collect(), lambda rows: rows.count(), lambda rows: rows.select("student_id").collect()):
+    for query in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("student_id").collect()):
         with pytest.raises((ValueError, *SPARK_ERRORS), match="FAILED_READ_FILE|has the columns"):
             query(read_results(spark, str(tmp_path)))
 
