@@ -88,7 +88,7 @@ def _later_near_copies(lines: DataFrame, similarity: LineSimilarity, work: Works
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(string.whitespace)) == ""
+    return F.ltrim(line, F.lit(string.whitespace)) == ""
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
