@@ -27,8 +27,6 @@ from gradeloom.operators.joins import attach
 from gradeloom.operators.skew import HotKeys, find_hot_keys, per_group, spread
 from gradeloom.sources.scratch import Workspace
 
-# In UTF-32 a character is found by its index, without reading the line up to it.
-_CHAR_BYTES = 4
 # Shingles that are hashed per generated row, which spreads the cost of updating the signature.
 _SHINGLES_PER_ROW = 16
 
@@ -48,6 +46,25 @@ class LineSimilarity:
     block_lines: int = 256
 
 
+@dataclass(frozen=True)
+class _Shingler:
+    """Shingles of ``n_chars`` in an encoding of fixed width, where one is found without reading the line up to it."""
+
+    n_chars: int
+    encoding: str
+    char_bytes: int
+
+    def encode(self, line: str) -> Column:
+        return F.encode(F.make_valid_utf8(line), self.encoding)
+
+    def last_start(self, chars: Column) -> Column:
+        """The byte at which the last shingle starts. A line that is too short to have one is its own."""
+        return F.greatest(F.octet_length(chars) - self.char_bytes * self.n_chars, F.lit(0)) + 1
+
+    def hash_at(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(chars, start, self.char_bytes * self.n_chars))
+
+
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Return every row of ``docs``, with only the first line of each group of similar lines left in ``text``.
 
@@ -106,19 +123,6 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _code_points(line: str) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
-
-def _last_start(chars: Column, similarity: LineSimilarity) -> Column:
-    """The byte at which the last shingle starts. A line that is too short to have one is its own."""
-    return F.greatest(F.octet_length(chars) - _CHAR_BYTES * similarity.shingle_chars, F.lit(0)) + 1
-
-
-def _shingle_hash(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
-
-
 def _permutations(similarity: LineSimilarity) -> list[list[int]]:
     """Per band and row, the mask whose XOR permutes the 64-bit shingle hashes.
 
@@ -135,18 +139,19 @@ def _permutations(similarity: LineSimilarity) -> list[list[int]]:
 
 def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, one per band. Shingles are made and folded in generated code, without a shuffle."""
-    chars = F.col("chars")
-    starts = (F.least(F.col("start") + _CHAR_BYTES * step, "last_start") for step in range(_SHINGLES_PER_ROW))
-    hashes = {f"hash_{step}": _shingle_hash(chars, start, similarity) for step, start in enumerate(starts)}
+    # UTF-16 is the cheaper encoding. That it takes a rare character for two only nudges the choice of candidates.
+    shingler, chars = _Shingler(similarity.shingle_chars, "UTF-16BE", 2), F.col("chars")
+    steps = range(0, _SHINGLES_PER_ROW * shingler.char_bytes, shingler.char_bytes)
+    hashes = {f"hash_{step}": shingler.hash_at(chars, F.least(F.col("start") + step, "last_start")) for step in steps}
 
     def min_hash(mask: int) -> Column:
         return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
 
     buckets = (F.xxhash64(*map(min_hash, masks)) for masks in _permutations(similarity))
     return (
-        lines.select("node", "copies", _code_points("line").alias("chars"))
-        .withColumn("last_start", _last_start(chars, similarity))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start", F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))))
+        lines.select("node", "copies", shingler.encode("line").alias("chars"))
+        .withColumn("last_start", shingler.last_start(chars))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start", F.lit(steps.stop))))
         .withColumns(hashes)
         .groupBy("node", "copies")
         .agg(F.array(*buckets).alias("buckets"))
@@ -175,13 +180,14 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
 def _shingles(line: str, similarity: LineSimilarity) -> Column:
     """The set of a line's shingles, each as its 64-bit hash."""
+    shingler = _Shingler(similarity.shingle_chars, "UTF-32", 4)
 
     def hashes(chars: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, similarity), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle_hash(chars, start, similarity))
+        starts = F.sequence(F.lit(1), shingler.last_start(chars), F.lit(shingler.char_bytes))
+        return F.transform(starts, lambda start: shingler.hash_at(chars, start))
 
     # As the argument of a function the characters are made once. A column would be copied for every shingle.
-    return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
+    return F.array_distinct(F.transform(F.array(shingler.encode(line)), hashes)[0])
 
 
 def _are_similar(one: Column, other: Column, threshold: float) -> Column:
