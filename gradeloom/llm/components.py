@@ -2,7 +2,7 @@
 
 Every link points from a node to a smaller parent. *Find* lets each link skip to its grandparent, and
 *union* hangs all parents of one node under the smallest of them. Alternating the two turns every
-component into a star in O(log^2 n) rounds, and never makes the table longer. These are the large-star
+component into a star in O(log^2 n) steps, and never makes the table longer. These are the large-star
 and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 

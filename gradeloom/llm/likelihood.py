@@ -4,7 +4,7 @@ The model draws pieces independently, and may end the text before any word. A te
 sequences of pieces, and its probability is their sum, which :mod:`gradeloom.llm.lattice` finds by the forward
 recursion. Pieces do not cross words, so that is done once per distinct word of the corpus.
 
-The pieces and their first weights are those of an existing SentencePiece vocabulary. Rounds of expectation
+The pieces and their first weights are those of an existing SentencePiece vocabulary. Steps of expectation
 maximisation over the word counts of all training documents then adapt the weights to the corpus; the
 vocabulary itself never changes. A smoothed unigram model of whole words is computed alongside, as a baseline.
 """
@@ -65,26 +65,26 @@ def load_piece_model(model_file: str) -> PieceModel:
     return PieceModel(pieces + fallback, scores - np.logaddexp.reduce(scores), PieceTrie(pieces + fallback))
 
 
-def adapt_weights(model: PieceModel, vocabulary: DataFrame, rounds: int) -> PieceModel:
+def adapt_weights(model: PieceModel, vocabulary: DataFrame, iterations: int) -> PieceModel:
     """Re-estimate the weights from every ``word`` and its ``count``.
 
-    The given weights act as a prior worth one use per piece, so none falls to zero. The driver gets one sum per piece.
+    The given weights act as a prior worth one use per piece, so none falls to zero. One sum per piece is fetched.
     """
     prior = np.exp(model.log_weights) * len(model.pieces)
     words = vocabulary.select(F.col("word").alias("text"), "count")
-    for _ in range(rounds):
+    for _ in range(iterations):
         uses = prior + _expected_uses(model, words)
         model = replace(model, log_weights=np.log(uses / uses.sum()))
     return model
 
 
-def score_documents(docs: DataFrame, model_file: str, training: Column, rounds: int = 1) -> DataFrame:
+def score_documents(docs: DataFrame, model_file: str, training: Column, iterations: int = 1) -> DataFrame:
     """Score every row of ``docs``, learning from those for which ``training`` is true.
 
     The tokens of a text are its words, separated by ASCII white space and with A to Z in lower case, and one end.
     The result has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, the word
     model's ``base_score``, and ``score``, the log10 probability of the text under the piece model. With no
-    ``rounds`` of adaptation, the pieces keep the vocabulary's own weights.
+    ``iterations`` of adaptation, the pieces keep the vocabulary's own weights.
 
     A null or blank text is the end alone, and long texts and words are scored whole. Repeated rows each count in
     training and each get a row; a null id stays null. Without any training rows the vocabulary's weights apply.
@@ -96,7 +96,7 @@ def score_documents(docs: DataFrame, model_file: str, training: Column, rounds:
     with Workspace() as work:
         vocabulary = work.table(index.vocabulary().filter(F.col("count") > 0))
         n_words, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        model = adapt_weights(load_piece_model(model_file), vocabulary, rounds)
+        model = adapt_weights(load_piece_model(model_file), vocabulary, iterations)
 
     def score_words(words: list[str], counts: np.ndarray) -> pa.ListArray:
         terms = np.column_stack([counts > 0, _log_smoothed(counts), model.lattice(words).log_marginals()])

@@ -84,7 +84,7 @@ _PARTS = {
     **{name: lambda draw, words=words: draw.choice(words) for name, words in CUES.items()},
     "word": _letters,
     "Word": lambda draw: _letters(draw).title(),
-    "user": lambda draw: _fill(draw.choice(["{word}", "{word}.{word}", "{word}.99", "{word}99", "{word}_{word}"]), draw),
+    "user": lambda draw: _fill("{word}" + draw.choice(["", ".{word}", ".99", "99", "_{word}"]), draw),
     "octet": lambda draw: str(draw.randrange(draw.choice([10, 256, 256]))),
     "too_large": lambda draw: str(draw.randrange(256, 1000)),
     "card_number": lambda draw: _sixteen_digits(draw, valid=True),
@@ -95,7 +95,7 @@ _PARTS = {
 
 
 def labelled_examples(spark: SparkSession, n_lines: int = 6000, seed: int = 0) -> DataFrame:
-    """Lines of ``text`` with their ``spans`` of personal data: prose, look-alikes and both of these among junk."""
+    """Lines of ``text`` with their ``spans`` of personal data, among plain words, look-alikes and junk."""
     draw = random.Random(seed)
     return local_frame(spark, (_line(draw) for _ in range(n_lines)), LABELLED)
 

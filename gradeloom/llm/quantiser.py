@@ -16,7 +16,7 @@ import numpy as np
 
 MAX_KEY_BITS = 31
 _MAX_AXES = 64
-_ROUNDS = 20
+_ITERATIONS = 20
 _PROBES = 4096
 
 
@@ -46,10 +46,10 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def learn_rotation(points: np.ndarray, random: np.random.Generator, rounds: int = _ROUNDS) -> np.ndarray:
+def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations: int = _ITERATIONS) -> np.ndarray:
     """From a random rotation, in turn take the nearest corners and the rotation that fits them best."""
     rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2))[0].astype(points.dtype)
-    for _ in range(rounds):
+    for _ in range(iterations):
         corners = np.copysign(1, points @ rotation)
         # The trace of the old rotation keeps it in the directions that the points leave open.
         left, _, right = np.linalg.svd(points.T @ corners + 1e-3 * rotation)

@@ -4,7 +4,7 @@ Documents are ordered by a hash of their text, which mixes the sources and bring
 are sampled in proportion to their size, and quantiles of the sample cut the order into ranges, many per shard.
 The ranges are then measured exactly. One that is overfull, as with a large group of copies, is sampled and
 cut again on a longer key. A shard is a run of consecutive ranges, and each range is numbered by one task.
-The driver holds only the sample, whose size depends on the number of ranges and not on that of the documents.
+Only the sample is fetched, and its size depends on the number of ranges and not on that of the documents.
 """
 
 from __future__ import annotations

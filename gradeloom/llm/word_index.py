@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.corpus import arrow_schema, bounded_batches, bounded_ranges, document_id, offsets_of, whole_text
@@ -104,7 +104,7 @@ class WordIndex:
     def look_up(self, make_describe: Callable[[], Describe], finish: Finish, schema: str) -> DataFrame:
         """Describe each distinct word once, and give ``finish`` every document's words in described form.
 
-        ``make_describe`` is called once per bucket, so it may load a model.
+        ``make_describe`` is called once per bucket, so it may load a model. ``finish`` makes the rows of ``schema``.
         """
 
         def answer(parcels: pa.Table) -> pa.Table:

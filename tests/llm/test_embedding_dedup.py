@@ -66,7 +66,7 @@ def test_recall_at_the_threshold_when_all_vectors_point_much_the_same_way():
 
 def test_learning_the_rotation_moves_points_towards_the_corners():
     points = np.random.default_rng(2).normal(size=(500, 8)) * np.arange(1, 9)
-    start, learnt = (learn_rotation(points, np.random.default_rng(3), rounds) for rounds in (0, 20))
+    start, learnt = (learn_rotation(points, np.random.default_rng(3), steps) for steps in (0, 20))
     assert np.allclose(learnt @ learnt.T, np.eye(8))
     assert np.abs(points @ learnt).sum() > np.abs(points @ start).sum()
 

@@ -78,7 +78,7 @@ def test_job_counts_all_training_words(spark, mixed_rows, mixed_dir):
 
 def test_adapting_raises_the_likelihood_of_held_out_documents(spark, mixed_rows, piece_model):
     docs, training = documents(spark, mixed_rows[:200]), F.col("doc_id") % 4 > 0
-    before, after = (score_documents(docs, piece_model, training, rounds).filter(~training) for rounds in (0, 1))
+    before, after = (score_documents(docs, piece_model, training, steps).filter(~training) for steps in (0, 1))
     assert np.sum(collect(before, "score")) * 0.8 < np.sum(collect(after, "score")) < 0
 
 
