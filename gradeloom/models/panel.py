@@ -2,7 +2,7 @@
 
 This is a least-squares fit with one term per student and one per month. Taking each student's mean out of every
 column removes the student terms exactly (Frisch, Waugh and Lovell). What is left has one term per month and one for
-the programme, so the calendar bounds the equations that the driver solves, whatever the number of students.
+the programme, so the calendar bounds the equations that are fetched, whatever the number of students.
 """
 
 from __future__ import annotations

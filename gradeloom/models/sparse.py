@@ -36,7 +36,7 @@ class SparseMatrix:
         """The ``solution`` per ``key``, given each one's ``target`` and its ``diagonal`` entry of this matrix.
 
         The matrix must be symmetric and positive semi-definite. This is the preconditioned conjugate gradient
-        method in the form of Chronopoulos and Gear (1989), in which a step has one product and one round of sums.
+        method in the form of Chronopoulos and Gear (1989), in which a step has one product and one pass for its sums.
         """
         residual, product = F.col("residual"), F.col("product")
         gradient = residual / F.col("diagonal")

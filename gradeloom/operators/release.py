@@ -18,12 +18,13 @@ def anonymize(df: DataFrame, key: str, traits: Sequence[str], min_count: int = 5
     without the first trait, then without the first two, and so on. Whoever is left at the end is withheld.
     """
     with Workspace() as work:
-        waiting, rounds = df.select(key, *traits), []
+        waiting, left_over = df.select(key, *traits), []
         for n_hidden in range(len(traits) + 1):
             waiting = work.table(_in_small_groups(waiting, key, traits[n_hidden:], min_count))
-            rounds.append(waiting.select(key))
+            left_over.append(waiting.select(key))
         n_withheld = waiting.count()
-        waits = work.keep(work.table(reduce(DataFrame.union, rounds).groupBy(key).agg(F.count("*").alias("n_hidden"))))
+        waits = reduce(DataFrame.union, left_over).groupBy(key).agg(F.count("*").alias("n_hidden"))
+        waits = work.keep(work.table(waits))
     n_hidden = F.zeroifnull("n_hidden").cast("int")
     shown = {name: F.when(n_hidden <= place, F.col(name)) for place, name in enumerate(traits)}
     released = df.join(waits, key, "left").filter(n_hidden <= len(traits))
