@@ -85,7 +85,7 @@ class Tagger:
     shaper: Shaper
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Per text, the patterns' spans and those of the model that overlap none of them, by kind and then start."""
+        """Per text, the patterns' spans and those of the model that reach beyond them, by kind and then start."""
         found = [pattern_spans(text) for text in texts]
         firsts = offsets_of([len(text) + 1 for text in texts]).tolist()
         matched = np.zeros(firsts[-1], bool)
@@ -94,7 +94,7 @@ class Tagger:
                 matched[first + span.start : first + span.end] = True
         kinds, starts, ends = self._decode("\n".join(texts))
         for kind, start, end, row in zip(kinds, starts, ends, np.searchsorted(firsts, starts, side="right") - 1):
-            if not matched[start:end].any():
+            if not matched[start:end].all():
                 found[row].append(Span(self.kinds[kind], start - firsts[row], end - firsts[row], False))
         return [sorted(spans, key=lambda span: (self.kinds.index(span.kind), span.start)) for spans in found]
 
@@ -134,9 +134,8 @@ def fit_tagger(labelled: DataFrame, max_rows: int = 20_000) -> Tagger:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per row of ``docs``, its ``doc_id`` and its ``spans``, as :meth:`Tagger.spans` gives them.
 
-    A null or empty text has no spans, and texts and lines of any length are read whole. Spans of two patterns may
-    overlap. Null ids and repeated rows come out as they went in, other columns are left out, and an empty table
-    gives an empty one.
+    A null or empty text has no spans, and texts and lines of any length are read whole. Spans may overlap. Null ids
+    and repeated rows come out as they went in, other columns are left out, and an empty table gives an empty one.
     """
     data_type = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
     spans = _per_text(tagger, lambda _, spans: spans, data_type, pa.list_(_SPAN))

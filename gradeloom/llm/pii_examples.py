@@ -48,7 +48,13 @@ _PERSONAL = {
         "{phone} «9999 999999»",
     ],
     "name": ["{title}. «{Word}»", "{title}. «{Word} {Word}»", "{title} «{Word} {Word}»", "{title}. «X. {Word}»"],
-    "secret": ['{secret} = "«{code}»"', "{secret}: «{code}»", "{secret}=«{code}»", "{secret} «{code}»"],
+    "secret": [
+        '{secret} = "«{code}»"',
+        "{secret}: «{code}»",
+        "{secret}=«{code}»",
+        "{secret} «{code}»",
+        "«XXXXXX99XXX9XXXXXXXX»",
+    ],
 }
 
 # Things that look a little like personal data, but are not.

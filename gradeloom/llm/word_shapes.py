@@ -27,9 +27,10 @@ CUES = {
 }
 
 _NUMBER_LENGTHS = (1, 2, 3, 4, 5, 8, 12, 19)
-_LONG_CODE = 20
+_LONG_CODE = 16
 _NAMES = [
-    *("line end", "lower", "title", "upper", "initial", "mixed", "code", "long code", "symbol", "octet", "card number"),
+    *("line end", "lower", "title", "upper", "initial", "mixed", "symbol"),
+    *("code", "long code", "long upper code", "octet", "card number"),
     *(f"number {rank}" for rank in range(len(_NUMBER_LENGTHS) + 1)),
     *(f"cue {name}" for name in CUES),
     *string.punctuation,
@@ -103,6 +104,7 @@ def _character_class(character: str) -> int:
 def _letter_shapes(first: np.ndarray, rest: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     has_digit = (first | rest) & _DIGIT > 0
     cases = {
+        "long upper code": ((first | rest) == _UPPER | _DIGIT) & (lengths >= _LONG_CODE),
         "long code": has_digit & (lengths >= _LONG_CODE),
         "code": has_digit,
         "lower": (first | rest) == _LOWER,

@@ -110,6 +110,7 @@ def test_redaction_covers_patterns_and_model_and_leaves_the_rest(spark, tagger):
             "Ask Dr. <NAME> on <PHONE> or\nat <EMAIL>"
         ),
         'set token = "04dbebab91ab85687d33eeaaf9ac699e" on 10.0.0.7': 'set token = "<SECRET>" on <IP>',
+        "with password=00ff00ff00ff00ff00 and MADEUP00KEY11FOR22TEST": "with password=<SECRET> and <SECRET>",
         "both at once +4222222222222 here": "both at once <PHONE> here",
     }
     lookalikes = "Version 2.0 of the Apache License came out on 2004-01-15, as order 1234567812345678."
