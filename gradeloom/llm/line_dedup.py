@@ -90,13 +90,14 @@ def _later_near_copies(lines: DataFrame, similarity: LineSimilarity, work: Works
     banded = work.table(_band(lines, similarity))
     members = work.table(_shared_buckets(banded))
     work.release(banded)
-    buckets = members.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    buckets = members.repartition("node").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     candidates = work.table(lines.join(buckets.hint("shuffle_hash"), "node"), clustered_by="node")
 
-    followers = members.filter(F.col("node") != F.col("leader"))
+    following = members.filter(F.col("node") != F.col("leader")).repartition("node").groupBy("node", "leader")
+    followers = work.table(following.agg(F.collect_list("bucket").alias("led_buckets")))
     hot = find_hot_keys(followers, ["leader"])
     roots = find_roots(_links_to_leaders(followers, hot, candidates, similarity), work)
-    unsettled = work.table(_unsettled_buckets(followers, hot, roots))
+    unsettled = work.table(_unsettled_followers(followers, hot, roots))
     roots = find_roots(roots.union(_links_of_strays(unsettled.join(candidates, "node"), similarity)), work)
 
     rooted = with_roots(candidates.select("node", "first"), roots)
@@ -202,7 +203,7 @@ def _links_to_leaders(
 ) -> DataFrame:
     """The links that comparing each line with each of its different leaders confirms."""
     texts = candidates.select("node", "line")
-    pairs = followers.select("node", "leader").distinct().join(texts, "node")
+    pairs = followers.select("node", "leader").join(texts, "node")
     pairs = attach(pairs, texts.toDF("leader", "leading_line"), ["leader"], "inner", hot, match_nulls=False)
     sides = ("line", "leading_line")
     sets = spread(pairs, ["node", "leader"]).withColumns({side: _shingles(side, similarity) for side in sides})
@@ -211,19 +212,22 @@ def _links_to_leaders(
     return sets.select("node", F.explode(linked))
 
 
-def _unsettled_buckets(followers: DataFrame, hot: HotKeys, roots: DataFrame) -> DataFrame:
-    """The followers in buckets where they are not all of one component. A ``stray`` is outside that of its leader."""
+def _unsettled_followers(followers: DataFrame, hot: HotKeys, roots: DataFrame) -> DataFrame:
+    """Each leader's followers, unless they are all of one component. A ``stray`` is outside that of its leader."""
     rooted = attach(with_roots(followers, roots), roots.toDF("leader", "main"), ["leader"], hot=hot, match_nulls=False)
     rooted = rooted.withColumn("stray", F.col("root") != F.coalesce("main", "leader"))
     counts = F.count("*").alias("n_lines"), F.count_if("stray").alias("n_strays")
     is_mixed = F.min("root") < F.max("root")
-    mixed = rooted.groupBy("leader", "bucket").agg(*counts, is_mixed.alias("mixed")).filter("mixed")
-    return attach(rooted, mixed, ["leader", "bucket"], "inner", hot, match_nulls=False).drop("leader", "main", "mixed")
+    mixed = rooted.groupBy("leader").agg(*counts, is_mixed.alias("mixed")).filter("mixed")
+    return attach(rooted, mixed, ["leader"], "inner", hot, match_nulls=False).drop("main", "mixed")
 
 
 def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links between components, from comparing each block of a bucket's strays with each block of its lines."""
-    tile = ["bucket", "stray_block", "line_block"]
+    """Links between components, from comparing each block of a leader's strays with each block of its followers.
+
+    Near copies follow the same leader in most bands, so a line's shingles are made once for all those buckets.
+    """
+    tile = ["leader", "stray_block", "line_block"]
 
     def n_blocks(count: str) -> Column:
         return F.ceil(F.col(count) / similarity.block_lines)
@@ -237,16 +241,15 @@ def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFr
     def side(name: str, lines: DataFrame, **blocks: Column) -> DataFrame:
         dealt = spread(lines.withColumns(blocks), tile)
         shingles = _shingles("line", similarity).alias("shingles")
-        earlier = F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier")
-        return dealt.select(*tile, "node", "root", "stray", earlier, shingles).alias(name)
+        return dealt.select(*tile, "node", "root", "stray", "buckets", "led_buckets", shingles).alias(name)
 
     strays = unsettled.filter("stray")
     strays = side("one", strays, stray_block=own_block("n_strays"), line_block=every_block("n_lines"))
     others = side("other", unsettled, stray_block=every_block("n_strays"), line_block=own_block("n_lines"))
     apart = F.col("one.root") != F.col("other.root")
-    # Two lines are compared once: in one order, and in the first of the buckets that they share.
+    # Two lines are compared once: in one order, and under the leader of the first bucket that they share.
     in_order = ~F.col("other.stray") | (F.col("one.node") < F.col("other.node"))
-    met_before = F.arrays_overlap("one.earlier", "other.earlier")
+    meet_here = F.array_contains("one.led_buckets", F.array_min(F.array_intersect("one.buckets", "other.buckets")))
     similar = _are_similar(F.col("one.shingles"), F.col("other.shingles"), similarity.threshold)
-    linked = strays.hint("merge").join(others, tile).filter(apart & in_order & ~met_before & similar)
+    linked = strays.hint("merge").join(others, tile).filter(apart & in_order & meet_here & similar)
     return linked.select("one.root", "other.root")

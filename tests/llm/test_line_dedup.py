@@ -67,6 +67,14 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert len(found) >= 0.99 * len(similar) > 900
 
 
+def test_long_lines_with_few_different_shingles_find_their_near_copies(spark):
+    lines = [(prose(seed, 3) + " ") * repeats for seed in range(20) for repeats in (2, 40, 900)]
+    rows = list(enumerate([*lines, "=" * 8, "=" * 5000, "-" * 5000]))
+    expected = compare_all_lines(rows)
+    assert sum(bool(text) for _, text in expected) == 22
+    assert collect(dedup_lines(documents(spark, rows))) == as_documents(expected)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     result = dedup_lines(docs)
