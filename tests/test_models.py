@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
-from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from gradeloom.models import risk, sparse, tree, value_added, weighting
 from gradeloom.plans import audits, comparisons, practice, predictions, schools
+from gradeloom.sources import scratch
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.schemas import ATTRIBUTES, SCORES
-from gradeloom.sources.scratch import shared_root
 from gradeloom.sources.tables import read_table
 from tests.support import assert_rows, grouped, once, read_records, rows_of, write_tables
 
@@ -143,11 +142,11 @@ def test_absence_weights_match_raking_row_by_row(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [predictions.absence_weights, practice.paper_difficulty])
-def test_iterating_leaves_no_table_per_step(spark, small_dir, job):
-    root = Path(shared_root(spark).removeprefix("file:"))
-    before = set(root.glob("*/scratch-*"))
+def test_iterating_leaves_no_table_per_step(spark, small_dir, job, tmp_path, monkeypatch):
+    # Other applications write to the shared folder too, so the tables are counted in one of the test's own.
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
     assert not job(spark, small_dir, iterations=4).isEmpty()
-    assert 1 <= len(set(root.glob("*/scratch-*")) - before) <= 2
+    assert 1 <= len(list(tmp_path.glob("*/scratch-*"))) <= 2
 
 
 def test_a_fit_that_does_not_converge_raises(spark, small_dir, monkeypatch):
