@@ -3,6 +3,7 @@
 Prose gives a steady number of characters per token, few byte-fallback tokens and a varied mix of tokens. Menus,
 symbol soup, shouting, encoded data and damaged text do not. What is usual depends on the language, the script
 and the length of a text, so the bands are learnt from the whole corpus, for each combination of the three.
+A text of a rare length is judged by the texts of other lengths.
 
 The texts are measured where they are stored. Only their measures are shuffled.
 """
@@ -48,7 +49,8 @@ class Band:
 
     That is ``sigmas`` robust standard deviations, or if it is more, ``margin`` plus a share of the median. The
     share is ``share + noise / sqrt(characters)``, since short texts vary more. These floors also keep a large group
-    of near copies from narrowing the band. A document with too few peers only has to lie within ``fixed``.
+    of near copies from narrowing the band. ``fixed`` holds where not even the script has enough documents to learn
+    from. ``growth`` is the most that the measure of an even text gains when its length doubles.
     """
 
     fixed: tuple[float, float]
@@ -58,13 +60,14 @@ class Band:
     sigmas: float = 6.0
     below: bool = True
     above: bool = True
+    growth: float = 0.0
 
 
 BANDS = {
     "chars_per_piece": Band(fixed=(0.25, 12), share=0.12, noise=3),
     "chars_per_byte_pair": Band(fixed=(0.25, 12), share=0.12, noise=3),
     "byte_fallback_share": Band(fixed=(0, 1), share=0.25, noise=3, margin=0.15, below=False),
-    "piece_entropy": Band(fixed=(2, 32), share=0.03, noise=1.5, sigmas=5, above=False),
+    "piece_entropy": Band(fixed=(2, 32), share=0.03, noise=1.5, sigmas=5, above=False, growth=1),
 }
 
 
@@ -75,7 +78,9 @@ def judge_quality(docs: DataFrame, model_file: str, ranks_file: str, bands: Mapp
     base rules if it has under 10 words, or over 20% of them lie in repeated windows of five. ``out_of_band`` names
     the measures that are outside their band, and a document is kept if it passes both. Its peers are the distinct
     documents that pass the base rules and have its ``lang``, its main script and its length to within a power of two.
-    If there are under 20, the bands are those of the script and length, at twice the width.
+    If there are under 20, the bands are those of its language and script over all lengths, and for entropy, which
+    grows with length, those of the nearest length that has 20. Where the language has too few for that, the script's
+    bands are chosen in the same way, at twice the width. Where the script has too few as well, the fixed limits hold.
 
     A null or blank text has zero counts and null token measures, and fails. Long texts are measured whole. A null
     or missing ``lang`` is a language of its own, and a value on a band's edge is inside. Repeated rows get equal
@@ -87,8 +92,9 @@ def judge_quality(docs: DataFrame, model_file: str, ranks_file: str, bands: Mapp
         {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive, "size_class": F.floor(F.log2("word_chars"))}
     )
     peers = materialize(rows.filter(~F.col("base_failed")).select("lang", "script", "size_class", *bands).distinct())
-    for name, by in {"by_language": ["lang", "script", "size_class"], "by_script": ["script", "size_class"]}.items():
-        rows = attach_summary(rows, _quartiles(peers, by, list(bands)).withColumnRenamed("quartiles", name), by)
+    for name, by in {"by_language": ["lang", "script"], "by_script": ["script"]}.items():
+        rows = attach_summary(rows, _quartiles(peers, by, list(bands)), by)
+        rows = rows.withColumn(name, F.struct(_nearest_class().alias("nearest"), "pooled")).drop("classes", "pooled")
     reasons = (F.when(~_in_band(measure, band), measure) for measure, band in bands.items())
     judged = rows.select(*measured.columns, "base_failed", F.array_compact(F.array(*reasons)).alias("out_of_band"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
@@ -121,23 +127,50 @@ def _measure(docs: DataFrame, model_file: str, ranks_file: str) -> DataFrame:
 
 
 def _quartiles(peers: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Exact quartiles per group that is large enough. Rounding bounds the values that a group has to count."""
-    quartiles = F.struct(*(F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in measures))
-    summary = peers.groupBy(*by).agg(quartiles.alias("quartiles"), F.count("*").alias("n_peers"))
-    return summary.filter(F.col("n_peers") >= MIN_PEERS).drop("n_peers")
+    """Per group, the exact quartiles of each of its size ``classes``, and of all of them ``pooled``, if large enough.
+
+    Rounding bounds the values that a group has to count.
+    """
+    quartiles = (F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in measures)
+    is_pooled = F.col("size_class").isNull()
+    return (
+        peers.withColumn("size_class", F.explode(F.array("size_class", F.lit(None))))
+        .groupBy(*by, "size_class")
+        .agg(F.struct("size_class", *quartiles).alias("quartiles"), F.count("*").alias("n_peers"))
+        .filter(F.col("n_peers") >= MIN_PEERS)
+        .groupBy(*by)
+        .agg(
+            F.collect_list(F.when(~is_pooled, F.col("quartiles"))).alias("classes"),
+            F.first(F.when(is_pooled, F.col("quartiles")), ignorenulls=True).alias("pooled"),
+        )
+    )
+
+
+def _nearest_class() -> Column:
+    """The one of ``classes`` that is nearest to a document's own size. Of two, it is the shorter."""
+
+    def with_distance(peers: Column) -> Column:
+        return F.struct(F.abs(peers["size_class"] - F.col("size_class")).alias("distance"), peers.alias("peers"))
+
+    return F.array_min(F.transform("classes", with_distance))["peers"]
 
 
 def _in_band(measure: str, band: Band) -> Column:
     value = F.col(measure)
 
-    def near_median(quartiles: Column, widening: int) -> Column:
-        low, median, high = (quartiles[number] for number in range(3))
+    def near_median(group: Column, widening: int) -> Column:
+        nearest = group["nearest"]
+        halvings = nearest["size_class"] - F.col("size_class")
+        peers = nearest if band.growth else F.when(halvings == 0, nearest).otherwise(group["pooled"])
+        low, median, high = (peers[measure][number] for number in range(3))
         # Junk gathers on one side of the median, so the other side tells the spread of the rest.
         sigma = F.least(median - low, high - median) / _QUARTILE_SIGMAS
         floor = band.margin + median * (band.share + F.try_divide(F.lit(band.noise), F.sqrt("word_chars")))
         width = widening * F.greatest(band.sigmas * sigma, floor)
-        outside = (F.lit(band.below) & (value < median - width)) | (F.lit(band.above) & (value > median + width))
-        return ~outside
+        # A text that is shorter than its peers may lack what they gained by their length, down to the fixed limit.
+        allowance = F.when((halvings > 0) & (value >= band.fixed[0]), band.growth * halvings).otherwise(0)
+        too_low, too_high = value + allowance < median - width, value > median + width
+        return ~((F.lit(band.below) & too_low) | (F.lit(band.above) & too_high))
 
-    by_language, by_script = F.col("by_language")[measure], F.col("by_script")[measure]
+    by_language, by_script = F.col("by_language"), F.col("by_script")
     return F.coalesce(near_median(by_language, 1), near_median(by_script, 2), value.between(*band.fixed))

@@ -59,6 +59,23 @@ def test_bands_follow_the_script_and_survive_a_flood_of_copies(spark, vocabulari
     assert collect(drop_low_quality(docs, *vocabularies).drop("lang")) == as_documents(clean)
 
 
+def test_texts_of_a_rare_length_are_judged_by_the_other_lengths(spark, vocabularies):
+    clean = [(seed, prose(seed, 180)) for seed in range(30)] + [(30, prose(30, 12)), (31, prose(31, 9000))]
+    # Junk made up for the test: symbol soup, and a few words in random order.
+    draw = random.Random(1)
+    soup = " ".join(word + "".join(draw.choices("#*$%&|<>", k=8)) for word in prose(40, 9000).split())
+    monotonous = " ".join(draw.choices(prose(41, 30).split(), k=9000))
+    # The negative ids are in a language that is too rare to have bands.
+    rows = clean + [(40, soup), (41, monotonous), (-1, prose(32, 9000)), (-2, soup), (-3, monotonous)]
+    docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") < 0, "eu").otherwise("en"))
+    judged = collect(judge_quality(docs, *vocabularies), "doc_id", "base_failed", "kept", "out_of_band")
+    assert not any(base_failed for _, base_failed, _, _ in judged)
+    rejected = {doc_id: list(reasons) for doc_id, _, kept, reasons in judged if not kept}
+    assert set(rejected) == {40, 41, -2, -3}
+    assert "chars_per_byte_pair" in rejected[40]
+    assert rejected[41] == ["piece_entropy"]
+
+
 def test_labelled_prose_is_kept_and_the_bands_catch_junk_that_the_base_rules_miss(spark, sample_dir):
     quality = {row["doc_id"]: row["quality"] for row in read_records(sample_dir, "labels")}
     judged = collect(jobs.fertility_quality(spark, sample_dir), "doc_id", "base_failed", "kept")
