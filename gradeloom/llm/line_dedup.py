@@ -14,7 +14,6 @@ Lines and shingles are known by 64-bit hashes. Among 10^12 distinct lines, one i
 
 from __future__ import annotations
 
-import random
 import string
 from dataclasses import dataclass
 
@@ -124,18 +123,12 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _permutations(similarity: LineSimilarity) -> list[list[int]]:
-    """Per band and row, the mask whose XOR permutes the 64-bit shingle hashes.
+def _seeds(similarity: LineSimilarity) -> list[range]:
+    """Per band and row, the seed with which the shingle hashes are hashed again.
 
-    A mask ranks the hashes by how far their leading bits go with its own. The masks are spread evenly, with the rows
-    of a band furthest apart, so that these pick different shingles, and the bands do too where the line has enough.
+    Each seed ranks the shingles independently of the others, so the bands do not fail together on a line that has few.
     """
-    stride = 2**64 // (similarity.bands * similarity.band_rows)
-    draw = random.Random(0).randrange
-    return [
-        [(row * similarity.bands + band) * stride + draw(stride // 4) - 2**63 for row in range(similarity.band_rows)]
-        for band in range(similarity.bands)
-    ]
+    return [range(band * similarity.band_rows, (band + 1) * similarity.band_rows) for band in range(similarity.bands)]
 
 
 def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -143,12 +136,17 @@ def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # UTF-16 is the cheaper encoding. That it takes a rare character for two only nudges the choice of candidates.
     shingler, chars = _Shingler(similarity.shingle_chars, "UTF-16BE", 2), F.col("chars")
     steps = range(0, _SHINGLES_PER_ROW * shingler.char_bytes, shingler.char_bytes)
-    hashes = {f"hash_{step}": shingler.hash_at(chars, F.least(F.col("start") + step, "last_start")) for step in steps}
 
-    def min_hash(mask: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
+    def short_hash(step: int) -> Column:
+        # 32 bits are cheaper to hash again. They only choose the candidates, which are compared by all 64.
+        return F.shiftright(shingler.hash_at(chars, F.least(F.col("start") + step, "last_start")), 32).cast("int")
 
-    buckets = (F.xxhash64(*map(min_hash, masks)) for masks in _permutations(similarity))
+    hashes = {f"hash_{step}": short_hash(step) for step in steps}
+
+    def min_hash(seed: int) -> Column:
+        return F.expr(f"min(least({', '.join(f'hash({seed}, {name})' for name in hashes)}))")
+
+    buckets = (F.xxhash64(*map(min_hash, seeds)) for seeds in _seeds(similarity))
     return (
         lines.select("node", "copies", shingler.encode("line").alias("chars"))
         .withColumn("last_start", shingler.last_start(chars))

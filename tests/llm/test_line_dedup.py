@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -67,6 +69,21 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert len(found) >= 0.99 * len(similar) > 900
 
 
+def test_default_bands_find_short_near_copies_at_the_stated_rate(spark):
+    draw = random.Random(4)
+    # The lengths of a line and of its shortened copy. Their similarity is 0.8, or for the last pair 0.9.
+    lengths = [(12, 11), (17, 15), (22, 19), (27, 23), (32, 27), (17, 16)] * 1000
+    lines = ("".join(draw.choices(string.ascii_lowercase, k=whole)) for whole, _ in lengths)
+    texts = [f"{line}\n{line[:cut]}" for line, (_, cut) in zip(lines, lengths)]
+    result = collect(dedup_lines(documents(spark, list(enumerate(texts)))), "doc_id", "text")
+    assert sorted(text.split("\n")[0] for _, text in result) == sorted(text.split("\n")[0] for text in texts)
+    missed = Counter(lengths[doc_id] for doc_id, text in result if "\n" in text)
+    # About 5 in 1,000 are expected at 0.8, and 0.02 at 0.9.
+    assert max(missed.values(), default=0) <= 15
+    assert missed.total() <= 45
+    assert missed[17, 16] <= 1
+
+
 def test_long_lines_with_few_different_shingles_find_their_near_copies(spark):
     lines = [(prose(seed, 3) + " ") * repeats for seed in range(20) for repeats in (2, 40, 900)]
     rows = list(enumerate([*lines, "=" * 8, "=" * 5000, "-" * 5000]))
