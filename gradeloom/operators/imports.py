@@ -31,10 +31,13 @@ def read_records(lines: DataFrame, schema: StructType = STUDENT_RECORD) -> DataF
         return F.when(has_fields(line, [text_field(separator)] * len(schema), separator), raw_fields(line, separator))
 
     def layout(separator: str) -> Column:
-        names = F.transform(F.split(line, separator), snake_case)
-        places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name).cast("int") - 1)
-        is_usable = F.sort_array(names) == F.lit(sorted(schema.names))
-        return F.when(is_usable, F.struct(F.lit(separator).alias("separator"), places.alias("places")))
+        def of_names(names: Column) -> Column:
+            places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name).cast("int") - 1)
+            is_usable = F.sort_array(names) == F.lit(sorted(schema.names))
+            return F.when(is_usable, F.struct(F.lit(separator).alias("separator"), places.alias("places")))
+
+        # As the argument of a function the names are made once, and not again for each column that is looked up.
+        return F.transform(F.array(F.transform(F.split(line, separator), snake_case)), of_names)[0]
 
     layouts = lines.filter(is_header).select("file_path", F.coalesce(*map(layout, SEPARATORS)).alias("layout"))
     split = F.coalesce(*(F.when(F.col("layout.separator") == separator, fields(separator)) for separator in SEPARATORS))

@@ -5,26 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradeloom.session import overridden
 from gradeloom.sources.scratch import materialize
 
+# Spark counts opening a file as reading 4 MiB, which gives every 32 small uploads a task and an output file.
+_OPEN_COST_BYTES = 32 * 2**10
+
+# By default each subfolder is listed by a task of its own, up to 10,000 of them.
+_LISTING_TASKS_PER_CORE = 4
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Turn the UTF-8 files in and below a folder into the shape of ``result_lines``, with ``file_path`` added.
 
     ``file_id`` is a hash of the path, so a file keeps its id from run to run. A large file is read
     in blocks by many tasks. Each numbers its own lines, and the sizes of the blocks before it turn
-    those numbers into ``line_no``. A line ends in LF or CR LF.
+    those numbers into ``line_no``. Small files are read thousands to a task. A line ends in LF or CR LF.
     """
     block, line = ["file_path", "block_start"], F.col("value")
-    # The running ids depend on how files are packed into tasks, so they are fixed before their two uses.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("running_id"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for_small_files = {
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    with overridden(spark, for_small_files):
+        # The running ids depend on how files are packed into tasks, so they are fixed before their two uses.
+        lines = materialize(
+            spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+                F.col("_metadata.file_path").alias("file_path"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                F.monotonically_increasing_id().alias("running_id"),
+                F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+            )
         )
-    )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = (
         lines.groupBy(*block)

@@ -139,7 +139,7 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
 
 
 def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]:
-    """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs."""
+    """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs, in how many ``tasks``."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -152,4 +152,5 @@ def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            work.update(tasks=stage.numCompleteTasks())
     return work

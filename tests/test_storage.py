@@ -18,7 +18,7 @@ from gradeloom.sources.scratch import Workspace, materialize, shared_root
 from gradeloom.sources.versioned import KeyedTable, VersionedTable
 from gradeloom.streaming.live import SittingLog
 from tests.awkward import BAD_HEADERS, HEADERS
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of, settings, work_done
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 PAIRS = "key int, value string"
@@ -181,6 +181,22 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert read.select("file_id").distinct().count() == 2
 
 
+def test_small_files_share_the_tasks_that_list_and_read_them(spark, tmp_path):
+    n_files = 100 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / f"school-{number}").mkdir()
+        (tmp_path / f"school-{number}" / "results.csv").write_text(f"header\n{number}\n")
+    tuning = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "4m"}
+    expected = [line for number in range(n_files) for line in ((1, "header"), (2, str(number)))]
+
+    def read():
+        assert_rows(read_lines(spark, str(tmp_path)).select("line_no", "line_text"), expected)
+
+    with settings(spark, tuning):
+        assert work_done(spark, read)["tasks"] < n_files / 5
+        assert {name: spark.conf.get(name) for name in tuning} == tuning
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
