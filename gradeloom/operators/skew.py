@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS = "spark.gradeloom.minSliceRows"
+MAX_TASK_ROWS = "spark.gradeloom.maxTaskRows"
 SAMPLES_PER_SLICE = 32
 MAX_SLICES = 2**16
 
@@ -29,6 +30,19 @@ def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def in_bounded_tasks(df: DataFrame, by: Sequence[str], n_rows: float) -> DataFrame:
+    """Shuffle a table of about ``n_rows`` so that the tasks grow in number with it, and not in size.
+
+    Spark never adds to the session's partitions, and merges them by their compressed bytes. Narrow rows take
+    many times that room in the sorts and hash tables of a task.
+    """
+    conf = df.sparkSession.conf
+    n_tasks = min(math.ceil(n_rows / int(conf.get(MAX_TASK_ROWS, "500000"))), MAX_SLICES)
+    if n_tasks <= 1:
+        return df.repartition(*by)
+    return df.repartition(max(n_tasks, int(conf.get("spark.sql.shuffle.partitions"))), *by)
+
+
 def _wanted_slices(spark: SparkSession) -> int:
     """Into how many equal slices a table has to be cut to keep the cluster busy."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -56,11 +70,15 @@ def in_groups(by: Sequence[str], hashes: Iterable[int]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The frequent values of some columns, by hash, with the number of tasks of ``task_rows`` that each fills."""
+    """The frequent values of some columns, by hash, with the number of tasks of ``task_rows`` that each fills.
+
+    ``n_rows`` estimates the whole table, or is 0 if that is too small to split.
+    """
 
     columns: Sequence[str]
     tasks: Mapping[int, int]
     task_rows: int
+    n_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
@@ -100,7 +118,7 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], task_rows: int | None =
     size = task_rows or slice_size(spark, n_rows)
     tasks = {key: min(n / size, n_slices) for key, n in sizes.items() if n > size}
     # Powers of two keep the number of different answers, and so the lookup expression, small.
-    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n)) for key, n in tasks.items()}, size)
+    return HotKeys(columns, {key: 2 ** math.ceil(math.log2(n)) for key, n in tasks.items()}, size, n_rows)
 
 
 def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
@@ -113,6 +131,6 @@ def per_group(df: DataFrame, by: Sequence[str], ordinary: Step, hot: Step) -> Da
         return hot(df)
     hot_keys = find_hot_keys(df, by)
     if not hot_keys:
-        return ordinary(df.repartition(*by))
+        return ordinary(in_bounded_tasks(df, by, hot_keys.n_rows))
     is_hot = hot_keys.is_hot()
-    return ordinary(df.filter(~is_hot).repartition(*by)).unionByName(hot(df.filter(is_hot)))
+    return ordinary(in_bounded_tasks(df.filter(~is_hot), by, hot_keys.n_rows)).unionByName(hot(df.filter(is_hot)))

@@ -138,6 +138,20 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The largest number of rows that any task of an action has read from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first, most = context.dagScheduler().nextStageId(), 0
+    action()
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage_id, 0, 2**31 - 1)
+        for metrics in (tasks.apply(place).taskMetrics() for place in range(tasks.size())):
+            if metrics.isDefined():
+                most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
+    return most
+
+
 def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]:
     """How many rows an action has ``read``, ``shuffled`` and ``written`` in all its jobs, in how many ``tasks``."""
     context = spark.sparkContext._jsc.sc()
