@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.times import utc_date, utc_month
 from gradeloom.operators.joins import attach
-from gradeloom.operators.practice import STUDENT_SUBJECT, distinct_sittings, marked
-from gradeloom.operators.skew import find_hot_keys
+from gradeloom.operators.practice import STUDENT_SUBJECT, marked, summarize_sittings
+from gradeloom.operators.skew import in_bounded_tasks
 from gradeloom.sources.local import local_frame
 from gradeloom.sources.scratch import materialize
 
@@ -33,6 +33,7 @@ def enrolment_effect(sittings: DataFrame, enrolments: DataFrame, subjects: Seque
     """
     spark = sittings.sparkSession
     cells = materialize(_cells(marked(sittings).filter(F.col("subject").isin(*subjects)), enrolments))
+    cells = in_bounded_tasks(cells, STUDENT_SUBJECT, cells.count())
     products = _products_within_students(cells).collect()
     terms = (term for subject in subjects for term in _month_terms(subject, products))
     months = local_frame(spark, terms, "subject string, month string, month_enrolled double, month_score double")
@@ -65,13 +66,19 @@ def enrolment_effect(sittings: DataFrame, enrolments: DataFrame, subjects: Seque
 def _cells(sittings: DataFrame, enrolments: DataFrame) -> DataFrame:
     """The number and points of the sittings per student, subject, month and state of enrolment."""
     joined = enrolments.groupBy("student_id").agg(F.min("joined_on").alias("joined_on"))
-    once = distinct_sittings(sittings, *STUDENT_SUBJECT, "score", "taken_at")
-    enrolled = (utc_date("taken_at") >= F.col("joined_on")).eqNullSafe(True).cast("int")
-    return (
-        attach(once, joined, ["student_id"], hot=find_hot_keys(sittings, ["student_id"]), match_nulls=False)
-        .groupBy(*STUDENT_SUBJECT, utc_month("taken_at").cast("string").alias("month"), enrolled.alias(_ENROLLED))
-        .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
-    )
+    enrolled = (F.col("day") >= F.col("joined_on")).eqNullSafe(True).cast("int")
+
+    def summarize(once: DataFrame) -> DataFrame:
+        # The calendar bounds a student's days, so even a hot student brings few rows to the join.
+        days = once.groupBy(*STUDENT_SUBJECT, utc_date("taken_at").alias("day"))
+        totals = days.agg(F.count("*").alias("n"), F.sum("score").alias("points"))
+        return (
+            attach(totals, joined, ["student_id"], match_nulls=False)
+            .groupBy(*STUDENT_SUBJECT, F.trunc("day", "month").cast("string").alias("month"), enrolled.alias(_ENROLLED))
+            .agg(F.sum("n").alias("n"), F.sum("points").alias("points"))
+        )
+
+    return summarize_sittings(sittings, ["student_id"], ["subject", "score", "taken_at"], summarize)
 
 
 def _products_within_students(cells: DataFrame) -> DataFrame:

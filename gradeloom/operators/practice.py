@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def distinct_sittings(sittings: DataFrame, *columns: str) -> DataFrame:
 
     Deliveries of a sitting are equal in all columns, so only the columns in use are shuffled.
     """
-    return sittings.select("sitting_id", *columns).distinct()
+    deliveries = sittings.select("sitting_id", *columns)
+    return per_group(deliveries, ["sitting_id"], ordinary=methodcaller("distinct"), hot=methodcaller("distinct"))
 
 
 def summarize_sittings(sittings: DataFrame, by: Sequence[str], columns: Sequence[str], summarize: Step) -> DataFrame:
@@ -40,7 +42,7 @@ def summarize_sittings(sittings: DataFrame, by: Sequence[str], columns: Sequence
         sittings.select("sitting_id", *by, *columns),
         by,
         ordinary=lambda rows: summarize(_first_deliveries(rows, Window.partitionBy(*by).orderBy("sitting_id"))),
-        hot=lambda rows: summarize(rows.distinct()),
+        hot=lambda rows: summarize(distinct_sittings(rows, *by, *columns)),
     )
 
 

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from gradeloom.operators.practice import distinct_sittings
 from gradeloom.plans import practice
+from gradeloom.sources.tables import read_table
 from tests.support import assert_rows, at, most_rows_shuffled_to_a_task, rows_of, settings, write_tables
 
 SMALL_TASKS = {"spark.sql.shuffle.partitions": "2", "spark.gradeloom.maxTaskRows": "2000"}
@@ -25,7 +27,7 @@ def feed_dir(tmp_path_factory):
             "taken_at": at(days=draw.randrange(110)),
             "reported_at": at(days=110),
         }
-        for number in range(20_000)
+        for number in range(30_000)
     ]
     rosters = [
         {"student_id": student, "roster_name": "tutoring", "joined_on": at(days=draw.randrange(110)).date()}
@@ -42,3 +44,15 @@ def assert_same_rows_from_small_tasks(spark, job):
 
 def test_papers_are_rated_in_tasks_of_bounded_size(spark, feed_dir):
     assert_same_rows_from_small_tasks(spark, lambda: practice.paper_difficulty(spark, feed_dir))
+
+
+def test_the_effect_of_tutoring_is_fitted_in_tasks_of_bounded_size(spark, feed_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows_from_small_tasks(spark, lambda: practice.tutoring_effect(spark, feed_dir))
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size_even_if_one_sitting_has_most(spark, feed_dir):
+    repeated = spark.range(60_000).selectExpr("-1L AS sitting_id", "50 AS score")
+    feed = read_table(spark, feed_dir, "sittings").select("sitting_id", "score").union(repeated)
+    assert distinct_sittings(feed, "score").count() == 30_001
+    assert_same_rows_from_small_tasks(spark, lambda: distinct_sittings(feed, "score"))
