@@ -14,6 +14,7 @@ Lines and shingles are known by 64-bit hashes. Among 10^12 distinct lines, one i
 
 from __future__ import annotations
 
+import random
 import string
 from dataclasses import dataclass
 
@@ -24,10 +25,11 @@ from gradeloom.llm.components import find_roots, with_roots
 from gradeloom.llm.corpus import DOCUMENT_KEY, document_key, join_decisions, with_text
 from gradeloom.operators.joins import attach
 from gradeloom.operators.skew import HotKeys, find_hot_keys, per_group, spread
+from gradeloom.session import overridden
 from gradeloom.sources.scratch import Workspace
 
 # Shingles that are hashed per generated row, which spreads the cost of updating the signature.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -123,12 +125,14 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(similarity: LineSimilarity) -> list[range]:
-    """Per band and row, the seed with which the shingle hashes are hashed again.
+def _multipliers(similarity: LineSimilarity) -> list[list[int]]:
+    """Per band and row, the odd number that permutes the shingle hashes by multiplying them modulo 2^32.
 
-    Each seed ranks the shingles independently of the others, so the bands do not fail together on a line that has few.
+    The hashes are well mixed already, and every bit of one reaches the top of the product. So each multiplier ranks
+    the shingles independently of the others, and the bands do not fail together on a line that has few.
     """
-    return [range(band * similarity.band_rows, (band + 1) * similarity.band_rows) for band in range(similarity.bands)]
+    draw, rows = random.Random(0), range(similarity.band_rows)
+    return [[draw.randrange(1 - 2**31, 2**31, 2) for _ in rows] for _ in range(similarity.bands)]
 
 
 def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -138,23 +142,24 @@ def _band(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     steps = range(0, _SHINGLES_PER_ROW * shingler.char_bytes, shingler.char_bytes)
 
     def short_hash(step: int) -> Column:
-        # 32 bits are cheaper to hash again. They only choose the candidates, which are compared by all 64.
+        # 32 bits are cheaper to permute. They only choose the candidates, which are compared by all 64.
         return F.shiftright(shingler.hash_at(chars, F.least(F.col("start") + step, "last_start")), 32).cast("int")
 
     hashes = {f"hash_{step}": short_hash(step) for step in steps}
 
-    def min_hash(seed: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'hash({seed}, {name})' for name in hashes)}))")
+    def min_hash(multiplier: int) -> Column:
+        return F.expr(f"min(least({', '.join(f'{name} * {multiplier}' for name in hashes)}))")
 
-    buckets = (F.xxhash64(*map(min_hash, seeds)) for seeds in _seeds(similarity))
-    return (
+    buckets = (F.xxhash64(*map(min_hash, band)) for band in _multipliers(similarity))
+    shingles = (
         lines.select("node", "copies", shingler.encode("line").alias("chars"))
         .withColumn("last_start", shingler.last_start(chars))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start", F.lit(steps.stop))))
         .withColumns(hashes)
-        .groupBy("node", "copies")
-        .agg(F.array(*buckets).alias("buckets"))
     )
+    # The products are meant to wrap around. An expression keeps the arithmetic under which it was built.
+    with overridden(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return shingles.groupBy("node", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
 def _shared_buckets(banded: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-from gradeloom.llm.line_dedup import LineSimilarity, dedup_lines
+from gradeloom.llm.line_dedup import LineSimilarity, _band, dedup_lines
 from tests.llm.corpora import Document, as_documents, collect, components, documents, prose, words_of
+from tests.support import plan_of, settings
 
 
 def shingles(line: str) -> set[str]:
@@ -92,6 +94,19 @@ def test_long_lines_with_few_different_shingles_find_their_near_copies(spark):
     assert collect(dedup_lines(documents(spark, rows))) == as_documents(expected)
 
 
+def test_signatures_hash_a_shingle_once_and_leave_the_arithmetic_of_the_session(spark):
+    lines = spark.range(50).selectExpr("id AS node", "1 AS copies", "repeat(md5(string(id)), 3) AS line")
+    signatures = []
+    for ansi in ("true", "false"):
+        with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+            banded = _band(lines, LineSimilarity(bands=2))
+            assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+            assert not re.search(r"\bhash\(", plan_of(banded))
+            signatures.append(sorted(banded.collect()))
+    assert signatures[0] == signatures[1]
+    assert len({bucket for row in signatures[0] for bucket in row.buckets}) == 100
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     result = dedup_lines(docs)
