@@ -6,7 +6,8 @@
 3. Candidates are linked if their exact Jaccard similarity reaches the threshold. Each line is first
    compared with just one line of its bucket, the leader, which joins a group of near copies in linear
    time. Only the lines that this leaves apart from their leader meet the rest of the bucket, block by
-   block. The components are the same as if all candidates had been compared.
+   block, and what they add to the leader rules out most of those pairs before any text is read again.
+   The components are the same as if all candidates had been compared.
 4. Union-find gives the components, and each keeps the one line that comes first in the corpus.
 
 Lines and shingles are known by 64-bit hashes. Among 10^12 distinct lines, one in 10^7 is mistaken for another.
@@ -31,6 +32,9 @@ from gradeloom.sources.scratch import Workspace
 # Shingles that are hashed per generated row, which spreads the cost of updating the signature.
 _SHINGLES_PER_ROW = 32
 
+# Where a block of a leader's strays meets a block of its followers.
+_STRAY_TILE = ["leader", "stray_block", "line_block"]
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -78,9 +82,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     """
     with Workspace() as work:
         lines = work.table(_distinct_lines(docs), clustered_by="node")
-        firsts = lines.join(_later_near_copies(lines, similarity, work), "node", "left_anti").select("first.*")
+        later = _later_near_copies(lines, similarity, work).hint("shuffle_hash")
+        # A document's lines lie scattered, so listing them before the shuffle would combine next to nothing.
+        firsts = lines.join(later, "node", "left_anti").select("first.*").repartition(*DOCUMENT_KEY)
         kept = work.keep(work.table(firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))))
-    rows = join_decisions(docs, kept, "left").withColumn("lines", F.split("row.text", "\n"))
+    rows = join_decisions(docs, kept.hint("shuffle_hash"), "left").withColumn("lines", F.split("row.text", "\n"))
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(_is_blank(line), line_no)))
     staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
     return with_text(rows, F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n"))
@@ -97,9 +103,14 @@ def _later_near_copies(lines: DataFrame, similarity: LineSimilarity, work: Works
     following = members.filter(F.col("node") != F.col("leader")).repartition("node").groupBy("node", "leader")
     followers = work.table(following.agg(F.collect_list("bucket").alias("led_buckets")))
     hot = find_hot_keys(followers, ["leader"])
-    roots = find_roots(_links_to_leaders(followers, hot, candidates, similarity), work)
-    unsettled = work.table(_unsettled_followers(followers, hot, roots))
-    roots = find_roots(roots.union(_links_of_strays(unsettled.join(candidates, "node"), similarity)), work)
+    compared = work.table(_compare_with_leaders(followers, hot, candidates, similarity))
+    roots = find_roots(compared.filter("linked").select("node", "leader"), work)
+    unsettled = _unsettled_followers(followers, hot, roots).join(candidates.select("node", "buckets"), "node")
+    unsettled = work.table(unsettled.join(compared.drop("linked"), ["node", "leader"]))
+    work.release(compared)
+    in_doubt = work.table(_followers_in_doubt(unsettled, similarity))
+    work.release(unsettled)
+    roots = find_roots(roots.union(_links_of_strays(in_doubt, candidates, similarity)), work)
 
     rooted = with_roots(candidates.select("node", "first"), roots)
     earliest = rooted.groupBy("root").agg(F.min_by("node", "first").alias("node"))
@@ -194,25 +205,49 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
     return F.array_distinct(F.transform(F.array(shingler.encode(line)), hashes)[0])
 
 
-def _are_similar(one: Column, other: Column, threshold: float) -> Column:
-    """Whether two sets reach a Jaccard similarity, which is stated in terms of their overlap."""
-    needed = (F.size(one) + F.size(other)) * (threshold / (1 + threshold)) - 1e-9
-    overlap = F.size(one) - F.size(F.array_except(one, other))
-    return (F.least(F.size(one), F.size(other)) >= needed) & (overlap >= needed)
+def _needed_overlap(n_one: Column, n_other: Column, similarity: LineSimilarity) -> Column:
+    """How many shingles two sets of these sizes have to share to reach the Jaccard threshold."""
+    return (n_one + n_other) * (similarity.threshold / (1 + similarity.threshold)) - 1e-9
+
+
+def _n_blocks(count: str, similarity: LineSimilarity) -> Column:
+    return F.ceil(F.col(count) / similarity.block_lines)
+
+
+def _own_block(count: str, similarity: LineSimilarity) -> Column:
+    return F.pmod(F.xxhash64("node"), _n_blocks(count, similarity))
+
 
+def _every_block(count: str, similarity: LineSimilarity) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), _n_blocks(count, similarity) - 1))
 
-def _links_to_leaders(
+
+def _compare_with_leaders(
     followers: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """The links that comparing each line with each of its different leaders confirms."""
-    texts = candidates.select("node", "line")
-    pairs = followers.select("node", "leader").join(texts, "node")
-    pairs = attach(pairs, texts.toDF("leader", "leading_line"), ["leader"], "inner", hot, match_nulls=False)
-    sides = ("line", "leading_line")
-    sets = spread(pairs, ["node", "leader"]).withColumns({side: _shingles(side, similarity) for side in sides})
-    # As a filter, the test would be pushed below the shuffle, and would build each set several times over.
-    linked = F.when(_are_similar(*map(F.col, sides), similarity.threshold), F.array("leader"))
-    return sets.select("node", F.explode(linked))
+    """Whether each line is ``linked`` to each of its different leaders, whose shingles are made once per block.
+
+    Of the line's ``n_shingles``, the leader lacks ``n_added``. They are listed in ``added`` if they are at most a
+    third, which bounds the room that the lists take. Without a list, fewer pairs can be ruled out later.
+    """
+    texts, tile = candidates.select("node", "line"), ["leader", "block"]
+    counts = followers.groupBy("leader").agg(F.count("*").alias("n_lines"))
+    leaders = counts.join(texts.toDF("leader", "line"), "leader")
+    # The lines are sorted for the join before their shingles are made, which take eight times the room.
+    leaders = spread(leaders.withColumn("block", _every_block("n_lines", similarity)), tile).sortWithinPartitions(*tile)
+    leaders = leaders.select(*tile, _shingles("line", similarity).alias("leading"))
+    lines = attach(followers.select("node", "leader"), counts, ["leader"], "inner", hot, match_nulls=False)
+    lines = spread(lines.join(texts, "node").withColumn("block", _own_block("n_lines", similarity)), tile)
+    sets = lines.hint("merge").join(leaders, tile).withColumn("shingles", _shingles("line", similarity))
+    n_shingles, n_added = F.size("shingles"), F.size("added")
+    return sets.withColumn("added", F.array_except("shingles", "leading")).select(
+        "node",
+        "leader",
+        (n_shingles - n_added >= _needed_overlap(n_shingles, F.size("leading"), similarity)).alias("linked"),
+        n_shingles.alias("n_shingles"),
+        n_added.alias("n_added"),
+        F.when(n_added <= n_shingles / 3, F.col("added")).otherwise(F.array()).alias("added"),
+    )
 
 
 def _unsettled_followers(followers: DataFrame, hot: HotKeys, roots: DataFrame) -> DataFrame:
@@ -225,34 +260,59 @@ def _unsettled_followers(followers: DataFrame, hot: HotKeys, roots: DataFrame) -
     return attach(rooted, mixed, ["leader"], "inner", hot, match_nulls=False).drop("main", "mixed")
 
 
-def _links_of_strays(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links between components, from comparing each block of a leader's strays with each block of its followers.
+def _tiled(unsettled: DataFrame, similarity: LineSimilarity, *computed: Column) -> tuple[DataFrame, DataFrame]:
+    """The strays as ``one`` and all followers as ``other``, dealt so that two of one leader share exactly one tile.
 
-    Near copies follow the same leader in most bands, so a line's shingles are made once for all those buckets.
+    The ``computed`` columns are made after the shuffle, once per line and block that it meets.
     """
-    tile = ["leader", "stray_block", "line_block"]
+    columns = [*_STRAY_TILE, "node", "root", "stray", "buckets", "led_buckets", "n_shingles", "n_added", "added"]
 
-    def n_blocks(count: str) -> Column:
-        return F.ceil(F.col(count) / similarity.block_lines)
+    def side(name: str, lines: DataFrame, stray_block: Column, line_block: Column) -> DataFrame:
+        dealt = spread(lines.withColumns({"stray_block": stray_block, "line_block": line_block}), _STRAY_TILE)
+        return dealt.select(*columns, *computed).alias(name).hint("merge")
 
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), n_blocks(count))
+    strays = unsettled.filter("stray")
+    strays = side("one", strays, _own_block("n_strays", similarity), _every_block("n_lines", similarity))
+    others = side("other", unsettled, _every_block("n_strays", similarity), _own_block("n_lines", similarity))
+    return strays, others
 
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), n_blocks(count) - 1))
 
-    def side(name: str, lines: DataFrame, **blocks: Column) -> DataFrame:
-        dealt = spread(lines.withColumns(blocks), tile)
-        shingles = _shingles("line", similarity).alias("shingles")
-        return dealt.select(*tile, "node", "root", "stray", "buckets", "led_buckets", shingles).alias(name)
+def _may_link(similarity: LineSimilarity) -> Column:
+    """Whether two :func:`_tiled` lines may link two components, as far as can be told without their texts."""
+
+    def both(expression: str) -> list[Column]:
+        return [F.expr(expression.format(name)) for name in ("one", "other")]
 
-    strays = unsettled.filter("stray")
-    strays = side("one", strays, stray_block=own_block("n_strays"), line_block=every_block("n_lines"))
-    others = side("other", unsettled, stray_block=every_block("n_strays"), line_block=own_block("n_lines"))
     apart = F.col("one.root") != F.col("other.root")
     # Two lines are compared once: in one order, and under the leader of the first bucket that they share.
     in_order = ~F.col("other.stray") | (F.col("one.node") < F.col("other.node"))
     meet_here = F.array_contains("one.led_buckets", F.array_min(F.array_intersect("one.buckets", "other.buckets")))
-    similar = _are_similar(F.col("one.shingles"), F.col("other.shingles"), similarity.threshold)
-    linked = strays.hint("merge").join(others, tile).filter(apart & in_order & meet_here & similar)
+    # Of the leader's shingles, two lines share no more than either has. The rest they must both have added.
+    needed = _needed_overlap(*both("{0}.n_shingles"), similarity) - F.least(*both("{0}.n_shingles - {0}.n_added"))
+    add_enough = F.least(*both("{0}.n_added")) >= needed
+    n_unlisted = sum(both("{0}.n_added - size({0}.added)"))
+    add_the_same = (n_unlisted >= needed) | (F.size(F.array_intersect(*both("{0}.added"))) + n_unlisted >= needed)
+    return apart & in_order & add_enough & meet_here & add_the_same
+
+
+def _followers_in_doubt(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The rows of ``unsettled`` that have a possible link. Only their shingles need to be made again."""
+    one, other = _tiled(unsettled, similarity)
+    on = [*(F.col(f"one.{name}") == F.col(f"other.{name}") for name in _STRAY_TILE), _may_link(similarity)]
+    # A semi join stops at a line's first match, so the pairs of a large group are never listed.
+    ends = one.join(other, on, "left_semi").union(other.join(one, on, "left_semi"))
+    return unsettled.join(ends.select("node", "leader").distinct(), ["node", "leader"])
+
+
+def _links_of_strays(in_doubt: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The possible links between components that comparing all shingles of the two lines confirms.
+
+    Near copies follow the same leader in most bands, so a line's shingles are made once for all those buckets.
+    """
+    lines = in_doubt.join(candidates.select("node", "line"), "node")
+    one, other = _tiled(lines, similarity, _shingles("line", similarity).alias("shingles"))
+    overlap = F.col("one.n_shingles") - F.size(F.array_except("one.shingles", "other.shingles"))
+    needed = _needed_overlap(F.col("one.n_shingles"), F.col("other.n_shingles"), similarity)
+    # In one filter, the cheap tests stay ahead of the costly one.
+    linked = one.join(other, _STRAY_TILE).filter(_may_link(similarity) & (overlap >= needed))
     return linked.select("one.root", "other.root")

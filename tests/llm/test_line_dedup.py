@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+from gradeloom.llm import line_dedup
 from gradeloom.llm.line_dedup import LineSimilarity, _band, dedup_lines
 from tests.llm.corpora import Document, as_documents, collect, components, documents, prose, words_of
 from tests.support import plan_of, settings
@@ -94,6 +95,29 @@ def test_long_lines_with_few_different_shingles_find_their_near_copies(spark):
     assert collect(dedup_lines(documents(spark, rows))) == as_documents(expected)
 
 
+def test_only_strays_that_may_match_each_other_are_shingled_again(spark, monkeypatch):
+    draw, n_shingled, links_of_strays = random.Random(5), [], line_dedup._links_of_strays
+
+    def filled(start: str) -> str:
+        return start + "".join(draw.choices(string.ascii_lowercase, k=200 - len(start)))
+
+    def counting(lines, *rest):
+        n_shingled.append(lines.select("node").distinct().count())
+        return links_of_strays(lines, *rest)
+
+    # No variant is similar to its original. Only twins match, whether they add a fifth to it or over a third.
+    originals = [filled("") for _ in range(31)]
+    loners = [filled(originals[0][:165]) for _ in range(100)]
+    variants = [filled(original[:shared]) for original, shared in zip(originals[1:], [165, 125] * 15)]
+    twins = variants + [variant[:-1] + "!" for variant in variants]
+    rows = list(enumerate(originals * 2 + loners + twins))
+    monkeypatch.setattr(line_dedup, "_links_of_strays", counting)
+    # With three bands all twins are candidates, and some meet only in buckets that their original leads.
+    result = dedup_lines(documents(spark, rows), LineSimilarity(bands=3, band_rows=1, block_lines=16))
+    assert collect(result) == as_documents(compare_all_lines(rows))
+    assert 0 < sum(n_shingled) <= len(twins)
+
+
 def test_signatures_hash_a_shingle_once_and_leave_the_arithmetic_of_the_session(spark):
     lines = spark.range(50).selectExpr("id AS node", "1 AS copies", "repeat(md5(string(id)), 3) AS line")
     signatures = []
