anonymous_release: decide on school and district in one shuffle

Symptom: Releasing 1.5 million students from 13 MB of input wrote 237 MB of shuffle and read 319 MB.
Evidence: The tries with and without the school each shuffled nearly all students (49 and 33 MB), and joining the outcome back by id took 82 MB more, which the final sort read twice.
Fix: The first two tries share one shuffle that carries the scores along, with hot groups counted apart; only ids with rare attribute combinations are joined back, by broadcast only if they measure small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 532 s, shuffle 2.42 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.55 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2797 -> 2322 s, shuffle 21.38 -> 11.93 GB, spill 1.82 -> 0.00 GB, read 3.85 -> 7.54 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 610 -> 588 s, shuffle 2.19 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.49 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloom.operators.joins import attach_summary
+from gradeloom.operators.skew import per_group
 from gradeloom.sources.scratch import Workspace
 
 
@@ -16,19 +18,42 @@ def anonymize(df: DataFrame, key: str, traits: Sequence[str], min_count: int = 5
 
     Rows are released in every group of ``min_count`` or more that agree in all traits. The others try again
     without the first trait, then without the first two, and so on. Whoever is left at the end is withheld.
+
+    A group of the first try lies within one of the second, so those two share one shuffle of the whole rows.
+    Only the keys that fail a later try as well have to be joined back.
     """
+    try_twice, failed = partial(_try_twice, traits=traits, min_count=min_count), F.col("_failed")
     with Workspace() as work:
-        waiting, left_over = df.select(key, *traits), []
-        for n_hidden in range(len(traits) + 1):
+        # Looking for hot groups reads the rows once more, which must not repeat a join that made them.
+        tried = per_group(work.table(df), traits[1:], ordinary=try_twice, hot=partial(try_twice, hot=True))
+        tried = work.keep(work.table(tried))
+        waiting, failures = tried.filter(failed == 2), [tried.select(key, failed)]
+        for n_hidden in range(2, len(traits) + 1):
             waiting = work.table(_in_small_groups(waiting, key, traits[n_hidden:], min_count))
-            left_over.append(waiting.select(key))
+            failures.append(waiting.select(key, F.lit(1)))
         n_withheld = waiting.count()
-        waits = reduce(DataFrame.union, left_over).groupBy(key).agg(F.count("*").alias("n_hidden"))
-        waits = work.keep(work.table(waits))
-    n_hidden = F.zeroifnull("n_hidden").cast("int")
+        sums = F.sum(failed).alias("n_hidden"), F.count("*").alias("_entries")
+        waits = reduce(DataFrame.union, failures).groupBy(key).agg(*sums)
+        # A key with a single entry has its total on its row already.
+        waits = work.keep(work.table(waits.filter(F.col("_entries") > 1).drop("_entries")))
+    n_hidden = F.when(F.col(key).isNull(), 0).otherwise(F.coalesce("n_hidden", failed)).cast("int")
     shown = {name: F.when(n_hidden <= place, F.col(name)) for place, name in enumerate(traits)}
-    released = df.join(waits, key, "left").filter(n_hidden <= len(traits))
-    return released.withColumns({**shown, "n_hidden": n_hidden}).drop(key), n_withheld
+    released = attach_summary(tried, waits, [key]).filter(n_hidden <= len(traits))
+    return released.withColumns({**shown, "n_hidden": n_hidden}).drop(key, "_failed"), n_withheld
+
+
+def _try_twice(rows: DataFrame, traits: Sequence[str], min_count: int, hot: bool = False) -> DataFrame:
+    """Add how many of the first two tries a row has ``_failed``. ``hot`` groups are counted without being gathered."""
+    rows, failed = rows.withColumn("_failed", F.lit(0)), F.col("_failed")
+    # With the first trait put last, one sort serves both windows.
+    for n_hidden, by in enumerate(([*traits[1:], *traits[:1]], traits[1:])):
+        waits = failed == n_hidden
+        if hot:
+            sized = attach_summary(rows, rows.groupBy(*by).agg(F.count_if(waits).alias("_size")), by)
+        else:
+            sized = rows.withColumn("_size", F.count_if(waits).over(Window.partitionBy(*by)))
+        rows = sized.withColumn("_failed", failed + (waits & (F.col("_size") < min_count)).cast("int")).drop("_size")
+    return rows
 
 
 def _in_small_groups(rows: DataFrame, key: str, by: Sequence[str], min_count: int) -> DataFrame:
