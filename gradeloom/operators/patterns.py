stream_retake_pairs: take fails and passes from the same scan

Symptom: Pairing a feed of 3.5 million sittings read 25.6 million rows.
Evidence: The timeline was a union of one scan for passes and one for fails, and it is read both for the hot-key sample and for the sort: four scans of the same batch, 13.5 million rows.
Fix: When retake_pairs gets one table as both sides, as in a stream's first batch, a single scan turns each sitting into its events.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 582 -> 523 s, shuffle 2.35 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.79 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 1999 -> 1787 s, shuffle 14.41 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 10.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -72,19 +72,23 @@ def retake_pairs(
 
     A student's passes are numbered in time. Counting them up to a fail, and up to the end of its window,
     gives the range of numbers that it pairs with. The fail then meets only the blocks of passes in that
-    range, so the work follows the number of pairs that come out.
+    range, so the work follows the number of pairs that come out. A table given as both sides is scanned
+    for its fails and its passes together.
     """
 
-    def events(sittings: DataFrame, wanted: Column, kind: Column) -> DataFrame:
-        chosen = sittings.filter(F.col("student_id").isNotNull() & wanted).withColumn("kind", kind)
+    def events(sittings: DataFrame, wanted: Column) -> DataFrame:
+        kinds = F.when(reaches_mark, F.lit([passed])).otherwise(F.lit([opens, closes]))
+        chosen = sittings.filter(F.col("student_id").isNotNull() & wanted).withColumn("kind", F.explode(kinds))
         instant = F.unix_micros("taken_at") + F.when(F.col("kind") == closes, micros(within)).otherwise(0)
         return chosen.select(*STUDENT_SUBJECT, instant.alias("instant"), "kind", "sitting_id", "score")
 
     # Of events at one instant, a pass comes first: it is too early for a fail there, and in time for a window's end.
     passed, opens, closes = 0, 1, 2
-    timeline = events(retakes, F.col("score") >= mark, F.lit(passed)).union(
-        events(attempts, F.col("score") < mark, F.explode(F.lit([opens, closes])))
-    )
+    reaches_mark = F.col("score") >= mark
+    if attempts is retakes:
+        timeline = events(attempts, F.col("score").isNotNull())
+    else:
+        timeline = events(retakes, reaches_mark).union(events(attempts, ~reaches_mark))
     is_pass, n_passes = F.col("kind") == passed, F.col("n_passes")
     ordering = Ordering(timeline, STUDENT_SUBJECT, ["instant", "kind", "sitting_id"])
     ranges = materialize(
