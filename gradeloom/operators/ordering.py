stream_retake_pairs: stop storing passes that no fail can reach

Symptom: 8.4 of the 18.9 million rows read came from one scratch table, for a result of 238,000 pairs.
Evidence: That table held all 1.93 million passes and is scanned four times by the join, though only 273,000 of them lie between the student's first fail and the end of the last fail's window.
Fix: The window that numbers the passes also counts the window edges around them, so passes outside that span are dropped before the table is written, with no further shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 582 -> 523 s, shuffle 2.35 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.79 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 1999 -> 1787 s, shuffle 14.41 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 10.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -87,6 +87,16 @@ def group_size() -> Running:
     )
 
 
+def group_count(condition: Column) -> Running:
+    """The number of rows in the whole group that meet a condition."""
+    value, everything = F.zeroifnull(condition.cast("long")), (Window.unboundedPreceding, Window.unboundedFollowing)
+    return replace(
+        group_size(),
+        within=lambda window: F.sum(value).over(window.rowsBetween(*everything)),
+        summary=lambda _: F.sum(value),
+    )
+
+
 def running_min(value: Column) -> Running:
     """The least value so far."""
     return _running(value, F.min, F.least)

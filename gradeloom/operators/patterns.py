@@ -15,7 +15,7 @@ from gradeloom.functions.arithmetic import quotient
 from gradeloom.functions.scores import PASS_MARK
 from gradeloom.functions.times import micros, micros_between, period_no
 from gradeloom.operators.joins import join_many_to_many
-from gradeloom.operators.ordering import Ordering, earlier, row_number, running_count
+from gradeloom.operators.ordering import Ordering, earlier, group_count, row_number, running_count
 from gradeloom.operators.practice import SITTING_ORDER, STUDENT_SUBJECT
 from gradeloom.operators.skew import per_group
 from gradeloom.sources.scratch import materialize
@@ -89,12 +89,19 @@ def retake_pairs(
         timeline = events(attempts, F.col("score").isNotNull())
     else:
         timeline = events(retakes, reaches_mark).union(events(attempts, ~reaches_mark))
-    is_pass, n_passes = F.col("kind") == passed, F.col("n_passes")
+    is_pass, n_edges, all_edges = F.col("kind") == passed, F.col("n_edges"), F.col("all_edges")
     ordering = Ordering(timeline, STUDENT_SUBJECT, ["instant", "kind", "sitting_id"])
+    counts = {"place": row_number(), "n_edges": running_count(~is_pass), "all_edges": group_count(~is_pass)}
+    n_passes = F.col("place") - n_edges
+    # An edge is where a window opens or closes. A pass after all edges or before any pairs with nothing,
+    # so its range gets no beginning or no end, and is not stored.
+    first = F.min(F.when(n_edges < all_edges, n_passes + (~is_pass).cast("long")))
+    last = F.max(F.when(n_edges > 0, n_passes))
     ranges = materialize(
-        ordering.scan(timeline, n_passes=running_count(is_pass))
+        ordering.scan(timeline, **counts)
+        .filter(all_edges > 0)
         .groupBy(*STUDENT_SUBJECT, "sitting_id", "score", is_pass.alias("is_pass"))
-        .agg(F.min(n_passes + (~is_pass).cast("long")).alias("first"), F.max(n_passes).alias("last"))
+        .agg(first.alias("first"), last.alias("last"))
         .filter(F.col("first") <= F.col("last"))
     )
     blocks = F.sequence(*(quotient(F.col(end), _PASSES_PER_BLOCK) for end in ("first", "last")))

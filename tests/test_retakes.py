@@ -34,6 +34,16 @@ def test_fails_and_passes_of_one_table_share_their_scans(spark):
     assert 0 < work["read"] <= 2 * N_SITTINGS + 2 * work["written"]
 
 
+def test_passes_before_or_after_all_windows_are_not_stored(spark):
+    sittings = series(spark, [90, 10, 70, 90, 90], days_apart=20)
+    n_pairs = N_SITTINGS // 5
+
+    def pair():
+        assert_rows(retake_pairs(sittings, sittings).groupBy("gain").count(), [(60, n_pairs)])
+
+    assert work_done(spark, pair)["written"] == 2 * n_pairs
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_nulls_ties_and_repeated_ids_pair_alike_from_one_table_and_from_two(spark, request, large):
     if large:
