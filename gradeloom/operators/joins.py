@@ -5,7 +5,7 @@ A side is broadcast only once it has been measured to be small, by Spark or by :
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,22 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how:
     return attach(rows, summary, on, how, find_hot_keys(rows, on))
 
 
+def attach_to_each(rows: DataFrame, summary: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Look up several columns in one summary of a key and a value. ``names`` gives each the name of its value.
+
+    The joins are those of :func:`attach_summary`, but the summary is computed, measured and broadcast only once.
+    """
+    summary, joined = materialize(summary), rows
+    small = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1" and is_small(summary)
+    for key, value in names.items():
+        lookup = summary.toDF(key, value)
+        if small:
+            joined = attach(joined, F.broadcast(lookup), [key])
+        else:
+            joined = attach(joined, lookup, [key], hot=find_hot_keys(rows, [key]))
+    return joined
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join of distinct rows, for keys that may be frequent on either side or on both.
 
